@@ -43,6 +43,10 @@ class Feed:
         """Every source path that the feed maps, once each."""
         return tuple(dict.fromkeys(path for paths in self.sources.values() for path in paths))
 
+    def steps(self, path: str) -> tuple[str, ...]:
+        """Split a source path into field names. In a CSV column's name a dot is just a dot."""
+        return (path,) if self.file_format == "csv" else tuple(path.split("."))
+
 
 #: Vendor A: JSON records whose fields are nested, flat or inside a ``data`` envelope.
 CAMPAIGN_FEED = Feed(

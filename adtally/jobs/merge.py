@@ -16,11 +16,11 @@ from adtally.session import cached
 from adtally.sources.store import PartitionedStore, days_of
 
 
-def _days_with_undated_keys(store: PartitionedStore, batch: DataFrame) -> list[str]:
+def _days_with_undated_keys(store: PartitionedStore, batch: DataFrame) -> set[str]:
     """Find every day that holds one of the batch's keys without a time."""
     timeless = F.isnull("event_timestamp")
     keys = batch.where(timeless).select(*FACT_KEY)
-    return days_of(join_on(store.read().where(timeless), keys, FACT_KEY, "semi"))
+    return set(days_of(join_on(store.read().where(timeless), keys, FACT_KEY, "semi")))
 
 
 def upsert(
@@ -37,9 +37,13 @@ def upsert(
     """
     store.finish_rewrites()
     with cached(keep_latest(records).drop("received_at")) as batch:
-        days = days_of(batch) + (_days_with_undated_keys(store, batch) if find_misfiled else [])
-        untouched = without_keys(store.read_days(days), batch)
+        days = set(days_of(batch))
+        other_days = _days_with_undated_keys(store, batch) - days if find_misfiled else set()
+        untouched = without_keys(store.read_days(days | other_days), batch)
+        emptied = other_days and other_days - set(days_of(untouched))
         store.rewrite_partitions(untouched.unionByName(with_load_time(batch, load_time)))
+        if emptied:
+            store.clear_days(emptied)
 
 
 def merge_latest(records: DataFrame, store: PartitionedStore) -> list[str]:

@@ -4,19 +4,23 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtally.analytics.reports import STANDARD_REPORTS, Report
 from adtally.operators.conform import unite
 from adtally.scratch import checkpoint
-from adtally.session import run_together
+from adtally.session import empty_table, run_together
 from adtally.sources.report_files import write_report
 
 logger = logging.getLogger(__name__)
 
-_STACKED_KEYS = ("report", "vendor", "id", "name", "event_timestamp")
-_STACKED_FIGURES = ("total_spend", "total_clicks", "total_conversions", "campaigns", "rows")
+_STACKED_SCHEMA = (
+    "report string, vendor string, id string, name string, event_timestamp string,"
+    " total_spend double, total_clicks bigint, total_conversions bigint, campaigns bigint,"
+    " rows bigint"
+)
 
 
 def publish_report(facts: DataFrame, folder: str, report: Report) -> DataFrame:
@@ -36,7 +40,7 @@ def publish_reports(
     return {report.name: rows for report, rows in zip(reports, published)}
 
 
-def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+def stack_reports(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
     """Put the standard reports in one table, named by ``report`` and null in what they lack."""
-    stacked = unite(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
-    return stacked.select(*_STACKED_KEYS, *_STACKED_FIGURES)
+    named = (rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
+    return unite([empty_table(spark, StructType.fromDDL(_STACKED_SCHEMA)), *named])

@@ -1,7 +1,7 @@
 """Suggest the fact column that an unknown JSON field or CSV column belongs to.
 
 The mapped fields teach what each fact column's values look like: their shapes, the magnitudes
-of its numbers and its vocabulary of texts. An unknown field is a likely new name for a column
+of its numbers and the words of its texts. An unknown field is a likely new name for a column
 if its values look the same and it turns up in records where that column is missing.
 """
 
@@ -43,24 +43,31 @@ def _field_values(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _traits(value: str) -> Column:
-    """Describe a value by its shape and by either its magnitude or its folded text."""
-    shape = F.trim(value)
+    """Describe a value by its shape and, with equal weight, by its magnitude or its words."""
+
+    def trait(kind: str, content: Column, weight: Column) -> Column:
+        return F.struct(F.concat(F.lit(f"{kind} "), content).alias("trait"), weight.alias("weight"))
+
+    shape, whole = F.trim(value), F.lit(1.0)
     for run, stand_in in ((r"\p{L}+", "a"), (r"\.\d{3,}", ".#"), (r"\d+", "9")):
         shape = F.regexp_replace(shape, run, stand_in)
     number = read_amount(value)
-    magnitude = F.concat(F.lit("magnitude "), F.floor(F.log2(F.abs(number) + 0.125)))
-    text = F.concat(F.lit("text "), fold_label(value))
-    return F.array(
-        F.concat(F.lit("shape "), shape), F.when(is_finite(number), magnitude).otherwise(text)
-    )
+    magnitude = trait("magnitude", F.floor(F.log2(F.abs(number) + 0.125)), whole)
+    words = F.transform("words", lambda word: trait("word", word, 1 / F.size("words")))
+    content = F.when(is_finite(number), F.array(magnitude)).otherwise(words)
+    return F.array_append(content, trait("shape", shape, whole))
 
 
 def _trait_shares(values: DataFrame, owner: str) -> DataFrame:
-    """The share of an owner's values, a field's or a column's, that has each trait."""
+    """The share of an owner's values, a field's or a column's, that falls to each trait."""
     sizes = values.groupBy("vendor", owner).agg(F.sum("count").alias("size"))
-    traits = values.withColumn("trait", F.explode("traits")).groupBy("vendor", owner, "trait")
-    return join_on(traits.agg(F.sum("count").alias("count")), sizes, ["vendor", owner]).select(
-        "vendor", owner, "trait", (F.col("count") / F.col("size")).alias(f"{owner}_share")
+    weights = (
+        values.select("vendor", owner, "count", F.inline("traits"))
+        .groupBy("vendor", owner, "trait")
+        .agg(F.sum(F.col("count") * F.col("weight")).alias("weight"))
+    )
+    return join_on(weights, sizes, ["vendor", owner]).select(
+        "vendor", owner, "trait", (F.col("weight") / F.col("size")).alias(f"{owner}_share")
     )
 
 
@@ -69,13 +76,14 @@ def _value_similarity(values: DataFrame) -> DataFrame:
     counted = materialize(
         values.groupBy("vendor", "field", "columns", "value")
         .count()
+        .withColumn("words", F.regexp_extract_all(fold_label("value"), F.lit(r"\p{L}+|\d+"), 0))
         .select("vendor", "field", "columns", "count", _traits("value").alias("traits"))
     )
     unknown = _trait_shares(counted.where(F.isnull("columns")), "field")
     known = _trait_shares(counted.withColumn("column", F.explode("columns")), "column")
-    # A text counts in full if the column has it at all, since a small sample of ids covers
+    # A word counts in full if the column has it at all, since a small sample of ids covers
     # little of a large vocabulary. Shapes and magnitudes are compared as distributions.
-    agreement = F.when(F.col("trait").startswith("text "), F.col("field_share")).otherwise(
+    agreement = F.when(F.col("trait").startswith("word "), F.col("field_share")).otherwise(
         F.sqrt(F.col("field_share") * F.col("column_share"))
     )
     return (

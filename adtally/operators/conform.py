@@ -21,9 +21,9 @@ from adtally.operators.flatten import Leaf, find_leaves
 from adtally.schema import FACT_SCHEMA, LOAD_TIME, METRICS, RECORD_COLUMNS
 
 
-def _locate(records: DataFrame, paths: Sequence[str]) -> tuple[DataFrame, dict[str, Leaf]]:
-    """Find the paths that the records have. Only lists that lie on such a path are opened."""
-    wanted = {tuple(path.split(".")) for path in paths}
+def _locate(records: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Leaf]]:
+    """Find the feed's paths in the records. Only lists that lie on such a path are opened."""
+    wanted = {feed.steps(path) for path in feed.paths}
     on_the_way = {steps[:length] for steps in wanted for length in range(1, len(steps) + 1)}
     records, leaves = find_leaves(records, lambda path: path in on_the_way)
     return records, {
@@ -57,7 +57,7 @@ def find_candidates(
     The values belong to the returned table, in which lists on mapped paths are opened.
     Paths that the records lack are left out.
     """
-    records, found = _locate(records, feed.paths)
+    records, found = _locate(records, feed)
     candidates = {
         column: {
             path: _convert(found[path], column, feed)

@@ -29,7 +29,7 @@ def approx_heavy_campaigns(spark: SparkSession, archive: str) -> DataFrame:
     return heavy_campaigns(conform(Archive(spark, archive).table("campaign_feed"), CAMPAIGN_FEED))
 
 
-HEAVY_CAMPAIGNS_SQL = """
+APPROX_HEAVY_CAMPAIGNS_SQL = """
 SELECT id, count(*) AS records, (sum(count(*)) OVER ())::BIGINT AS total_records
 FROM (SELECT coalesce(campaign_id, data.campaign_id) AS id FROM campaign_feed)
 WHERE id IS NOT NULL GROUP BY id ORDER BY records DESC, id LIMIT 20

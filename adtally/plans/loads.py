@@ -72,7 +72,8 @@ def run_load_and_reports(spark: SparkSession, archive: str) -> DataFrame:
     """Load the landed files into the existing store, then publish and return all reports."""
     tables = Archive(spark, archive)
     landing, store = run_together(spark, tables.restore_landing_folder, tables.restore_store)
-    return stack_reports(load_and_report(spark, landing, store.path, new_folder(spark, "reports")))
+    reports = load_and_report(spark, landing, store.path, new_folder(spark, "reports"))
+    return stack_reports(spark, reports)
 
 
 def reload_store_partitions(

@@ -76,7 +76,7 @@ FROM {sql.REPORTED_FACTS} WHERE date_str = 'invalid_date' GROUP BY vendor, id, n
 def build_reports(spark: SparkSession, archive: str) -> DataFrame:
     """Publish all four reports from the partitioned store and return them in one table."""
     store = Archive(spark, archive).restore_store()
-    return stack_reports(publish_reports(store.read(), new_folder(spark, "reports")))
+    return stack_reports(spark, publish_reports(store.read(), new_folder(spark, "reports")))
 
 
 BUILD_REPORTS_SQL = f"""

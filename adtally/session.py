@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The jobs give the same results without these. They rely on adaptive execution only to
 # split crowded join keys and crowded days over several tasks.
@@ -21,7 +23,9 @@ _RECOMMENDED_SETTINGS = {
 _settings_lock = threading.RLock()
 
 
-def build_session(app_name: str = "adtally", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "adtally", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
     options = {**_RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
@@ -50,6 +54,12 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return a table without rows, which the optimizer can drop from joins and unions."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""

@@ -161,18 +161,23 @@ class EvolvingLake:
 
     def _sightings(self, records: DataFrame) -> list[tuple]:
         """Return the first day of each path and type, or enough of them to exceed the limit."""
-        number, path = F.col("number_value"), F.regexp_replace("field", r"(?s)(?<=.)/\*(/.*)?\z", "")
+        number, in_list = F.col("number_value"), F.col("path") != F.col("field")
         # Whole numbers beyond the precision of a double are ids, so all their digits are kept.
         seen_type = (
-            F.when((path != F.col("field")) | (F.abs(number) >= 2**53), "string")
+            F.when(in_list | (F.abs(number) >= 2**53), "string")
             .when(number == F.rint(number), "bigint")
             .when(F.col("kind") == "number", "double")
             .otherwise(F.col("kind"))
         )
+        steps = F.split("path", "/")
+        is_position = F.zip_with(steps, F.split("field", "/"), lambda step, key: step != key)
+        list_path = F.array_join(F.slice(steps, 1, F.array_position(is_position, True) - 1), "/")
         first_days = (
             json_values(records.select("received_day", "record"))
-            .groupBy(path.alias("path"), seen_type.alias("type"))
+            .groupBy("path", "field", seen_type.alias("type"))
             .agg(F.min("received_day").alias("day"))
+            .groupBy(F.when(in_list, list_path).otherwise(F.col("path")).alias("path"), "type")
+            .agg(F.min("day").alias("day"))
         )
         most = 4 * self.max_columns + 1
         return [tuple(row) for row in first_days.select("day", "path", "type").take(most)]

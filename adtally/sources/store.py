@@ -5,11 +5,10 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.schema import FACT_SCHEMA
-from adtally.session import listing_settings, session_settings
+from adtally.session import empty_table, listing_settings, session_settings
 from adtally.sources.filesystem import FileSystem
 
 # Readers skip names that begin with an underscore.
@@ -75,6 +74,13 @@ class PartitionedStore:
         self.finish_rewrites()
         self._write(self._gather_partitions(rows), "overwrite")
 
+    def clear_days(self, days: Collection[str]) -> None:
+        """Replace the rows of some days by none, which a write of rows cannot express."""
+        nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
+        for folder, day in self._folders("date_str").items():
+            if day in days:
+                nothing.write.mode("overwrite").parquet(folder)
+
     def rewrite_partitions(
         self,
         rows: DataFrame,
@@ -136,8 +142,7 @@ class PartitionedStore:
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         with session_settings(self.spark, listing_settings(self.spark)):
             return reader.parquet(*folders).select(*self.schema.names)
