@@ -14,6 +14,10 @@ def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
 
 
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
-    """Tell whether the join sides aliased ``left`` and ``right`` agree in all ``columns``."""
-    agreements = (F.equal_null(f"{left}.{column}", f"{right}.{column}") for column in columns)
-    return reduce(operator.and_, agreements)
+    """Tell whether the join sides aliased ``left`` and ``right`` agree in all ``columns``.
+
+    Their hashes are compared first, so that a sort-merge join sorts by a number.
+    """
+    ours, theirs = ([f"{side}.{column}" for column in columns] for side in (left, right))
+    same_hash = F.xxhash64(*ours) == F.xxhash64(*theirs)
+    return reduce(operator.and_, map(F.equal_null, ours, theirs), same_hash)

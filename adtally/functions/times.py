@@ -32,6 +32,7 @@ _PART_SHAPES = {
     "XXX": r"(?:Z|[+-]\d\d:\d\d)",
 }
 _PATTERN_PART = re.compile(r"'(?P<quoted>[^']*)'|(?P<field>([A-Za-z])\3*)|.")
+_SECONDS_PER_DAY = 24 * 60 * 60
 _ISO_DATE = "yyyy-MM-dd"
 _ISO_TIME = re.compile(r"yyyy-MM-dd( |'T')HH:mm:ss(\.S+)?X*")
 
@@ -121,9 +122,14 @@ def received_time() -> Column:
     return time_text(instant_of("received_at"))
 
 
+def received_date() -> Column:
+    """Return the UTC day of a delivery's ``received_at`` as a date."""
+    return F.date_from_unix_date(F.floor(instant_of("received_at") / _SECONDS_PER_DAY))
+
+
 def received_day() -> Column:
     """Show the day of a delivery's ``received_at`` as ``yyyy-MM-dd``."""
-    return day_text(received_time())
+    return received_date().cast("string")
 
 
 def current_load_time() -> str:

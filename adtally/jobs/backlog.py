@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from adtally.functions.times import month_text, received_time
-from adtally.operators.conform import with_load_time
-from adtally.operators.dedup import deduplicate
-from adtally.schema import FACT_KEY, FACT_SCHEMA
-from adtally.scratch import temporary_folder
+from adtally.functions.times import received_date
+from adtally.jobs.load import load_records
+from adtally.schema import FACT_SCHEMA
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.store import PartitionedStore
 
@@ -48,22 +46,13 @@ class Backlog:
 
     def steps(self) -> Iterator[tuple[str, str]]:
         """Do the work one lasting step at a time, yielding the month and what was done."""
-        batches = self._unfinished_batches()
-        for month in batches.partition_values("batch_month"):
-            batch = batches.read().where(F.col("batch_month") == month)
-            self.store.replace_partitions(with_load_time(batch))
+        month_start = F.trunc(received_date(), "month")
+        starts = self.records.select(month_start).distinct().collect()
+        months = {start.isoformat()[:7]: start for [start] in starts}
+        for month in sorted(months.keys() - self.finished_months()):
+            # Spark applies this filter first, so each record is conformed in one batch only.
+            batch = self.records.where(month_start == months[month]).drop("received_at")
+            load_records(batch.withColumn("batch_month", F.lit(month)), self.store)
             yield month, "written"
             FileSystem(self.store.spark).touch(f"{self.ledger_folder}/{month}.done")
             yield month, "recorded"
-
-    def _unfinished_batches(self) -> PartitionedStore:
-        """Prepare all batches in one pass, so that a long backlog is not read once per month."""
-        records = (
-            self.records.withColumn("batch_month", month_text(received_time()))
-            .where(~F.col("batch_month").isin(self.finished_months()))
-            .drop("received_at")
-        )
-        spark = self.store.spark
-        batches = PartitionedStore(spark, temporary_folder(spark), records.schema, ("batch_month",))
-        batches.append(deduplicate(records, [*FACT_KEY, "batch_month"]))
-        return batches

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from adtally.functions.numbers import amount_or_zero, sum_money
 from adtally.operators.conform import with_load_time
-from adtally.operators.dedup import SURVIVOR_ORDER, deduplicate, keep_latest, without_keys
+from adtally.operators.dedup import (
+    SURVIVOR_ORDER,
+    deduplicate,
+    group_by_key,
+    keep_latest,
+    without_keys,
+)
 from adtally.operators.lookup import join_on
 from adtally.schema import FACT_KEY, RECORD_COLUMNS
 from adtally.scratch import materialize
@@ -76,7 +82,7 @@ def preview_reload(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
     content, is_new = F.struct(*SURVIVOR_ORDER), F.col("is_new")
     # All stored rows of a key equal the new fact exactly if their least and greatest do.
-    keys = both.groupBy(F.xxhash64(*FACT_KEY), *FACT_KEY, "date_str").agg(
+    keys = group_by_key(both, [*FACT_KEY, "date_str"]).agg(
         F.max(F.when(is_new, content)).alias("new"),
         F.min(F.when(~is_new, content)).alias("least_old"),
         F.max(F.when(~is_new, content)).alias("greatest_old"),

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from adtally.analytics.reports import identified
 from adtally.functions.numbers import is_finite
-from adtally.operators.lookup import look_up
+from adtally.operators.dedup import group_by_key
+from adtally.operators.lookup import join_on, look_up
 from adtally.operators.ordering import with_position
 from adtally.schema import CAMPAIGN_KEY, FACT_KEY, METRICS
+from adtally.scratch import materialize
 
-# With fewer facts than this a campaign is compared with its vendor's mix instead of its own.
+# With fewer facts than this a campaign is compared with its vendor's typical campaign.
 _LEAST_FACTS = 5
 _MEDIAN_ACCURACY = 1_000
 _DEVIATION_PER_MEDIAN_GAP = 1.4826
@@ -76,11 +78,14 @@ def _medians(values: list[Column]) -> Column:
 
 def _with_normal_mix(facts: DataFrame) -> DataFrame:
     mix = _medians([F.try_divide(ratio.observed(), ratio.units()) for ratio in _RATIOS])
-    campaigns = facts.groupBy("id", "vendor").agg(
-        F.when(F.count("*") >= _LEAST_FACTS, mix).alias("own_mix")
+    campaigns = materialize(
+        group_by_key(facts, CAMPAIGN_KEY)
+        .agg(F.when(F.count("*") >= _LEAST_FACTS, mix).alias("own_mix"))
+        .select(*CAMPAIGN_KEY, "own_mix")
     )
-    vendors = facts.groupBy("vendor").agg(mix.alias("vendor_mix"))
-    return look_up(look_up(facts, campaigns, CAMPAIGN_KEY), vendors, ["vendor"]).select(
+    typical_mix = _medians([F.col(f"own_mix.{ratio.amount}") for ratio in _RATIOS])
+    vendors = campaigns.groupBy("vendor").agg(typical_mix.alias("vendor_mix"))
+    return look_up(join_on(facts, campaigns, CAMPAIGN_KEY), vendors, ["vendor"]).select(
         *facts.columns,
         F.coalesce("own_mix", "vendor_mix").alias("normal"),
         F.when(F.isnull("own_mix"), "vendor").otherwise("campaign").alias("compared_with"),
@@ -112,4 +117,4 @@ def flag_suspicious_traffic(facts: DataFrame, min_score: float = 8.0) -> DataFra
         )
     )
     order = [F.desc("score"), *(F.asc(column) for column in (*FACT_KEY, *METRICS))]
-    return with_position(scored.where(F.col("score") >= min_score), order)
+    return with_position(materialize(scored.where(F.col("score") >= min_score)), order)

@@ -82,11 +82,11 @@ def conform(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
             return F.lit(None).cast(FACT_SCHEMA[column].dataType)
         return F.coalesce(*candidates[column].values())
 
-    return (
-        records.select(*(resolve(column).alias(column) for column in MAPPED_COLUMNS), *keep)
-        .withColumns({"vendor": F.lit(feed.vendor), "date_str": partition_day("event_timestamp")})
-        .select(*RECORD_COLUMNS, *keep)
-    )
+    values = {column: resolve(column) for column in MAPPED_COLUMNS}
+    # Spark evaluates the time once for both columns. Being shared, it also gets a method of its
+    # own, which keeps the generated code small enough for the JVM to compile.
+    values |= {"vendor": F.lit(feed.vendor), "date_str": partition_day(values["event_timestamp"])}
+    return records.select(*(values[column].alias(column) for column in RECORD_COLUMNS), *keep)
 
 
 def unite(tables: Iterable[DataFrame]) -> DataFrame:

@@ -14,10 +14,11 @@ from adtally.plans.quality import CHECKED_RECORDS_SQL
 from adtally.plans.reports import TOTALS_BY_VENDOR_SQL
 from adtally.schema import LOAD_TIME
 from adtally.scratch import new_folder
+from adtally.session import run_together
 from adtally.sources.archive import Archive
 from adtally.sources.store import PartitionedStore
 from adtally.streaming import reports, stores
-from adtally.streaming.replay import Inbox, LandingInbox, replay
+from adtally.streaming.replay import Inbox, LandingInbox, TableInbox, replay
 from adtally.streaming.runner import Runner
 
 _Start = Callable[[DataFrame, Runner], StreamingQuery]
@@ -25,16 +26,20 @@ _Start = Callable[[DataFrame, Runner], StreamingQuery]
 
 def _replay(stream: DataFrame, start: _Start, *inboxes: Inbox) -> None:
     runner = Runner(new_folder(stream.sparkSession, "progress"))
-    replay(lambda: start(stream, runner), *inboxes)
+    replay(stream.sparkSession, lambda: start(stream, runner), *inboxes)
 
 
 def _replay_campaigns(tables: Archive, start: _Start) -> None:
-    inbox = Inbox(tables.table("campaign_feed"))
+    inbox = TableInbox(tables.table("campaign_feed"))
     _replay(conform(inbox.stream(), CAMPAIGN_FEED, ["received_at"]), start, inbox)
 
 
 def _replay_both_feeds(tables: Archive, start: _Start) -> None:
-    campaigns, networks = Inbox(tables.table("campaign_feed")), Inbox(tables.table("network_feed"))
+    campaigns, networks = run_together(
+        tables.spark,
+        lambda: TableInbox(tables.table("campaign_feed")),
+        lambda: TableInbox(tables.table("network_feed")),
+    )
     records = conform_standard_feeds(campaigns.stream(), networks.stream(), ["received_at"])
     _replay(records, start, campaigns, networks)
 
@@ -78,7 +83,7 @@ FROM ({CHECKED_RECORDS_SQL}) GROUP BY vendor, received_day
 
 def stream_totals_by_vendor(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the vendor report current while facts are appended, and read its last version."""
-    inbox = Inbox(Archive(spark, archive).facts(), arrival=text_instant(LOAD_TIME))
+    inbox = TableInbox(Archive(spark, archive).facts(), arrival=text_instant(LOAD_TIME))
     report = reports.VendorTotals(spark, new_folder(spark, "vendor-totals"))
     _replay(inbox.stream(), report.start, inbox)
     return report.read()

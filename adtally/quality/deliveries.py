@@ -14,7 +14,7 @@ from adtally.functions.numbers import (
     without_nan,
 )
 from adtally.operators.conform import find_candidates
-from adtally.operators.dedup import SURVIVOR_ORDER, deduplicate
+from adtally.operators.dedup import SURVIVOR_ORDER, group_by_key
 from adtally.operators.lookup import join_on
 from adtally.schema import FACT_KEY
 
@@ -24,29 +24,30 @@ _CTR_TOLERANCE = 0.001
 def alias_usage(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """Count which source path supplies each fact column, and how often a later one disagrees."""
     deliveries, candidates = find_candidates(deliveries, feed)
-    converted = deliveries.select(
-        *(F.array(*values.values()).alias(column) for column, values in candidates.items())
-    )
 
-    def outcome(column: str) -> Column:
-        filled = (
-            F.when(F.isnotnull(F.get(column, place)), path)
-            for place, path in enumerate(candidates[column])
-        )
+    def outcome(values: list[Column]) -> Column:
+        """Number the first value that is there from 1, negated if a later one differs."""
+        filled = (F.when(F.isnotnull(value), place) for place, value in enumerate(values, 1))
+        winner = F.coalesce(*filled, F.lit(0))
+        if len(values) < 2:
+            return winner
+        return winner * F.when(F.equal_null(F.least(*values), F.greatest(*values)), 1).otherwise(-1)
+
+    def usage(column: str) -> Column:
         return F.struct(
-            F.coalesce(*filled, F.lit("none")).alias("source"),
-            (~F.equal_null(F.array_min(column), F.array_max(column))).alias("disputed"),
-        ).alias(column)
+            F.lit(column).alias("column_name"),
+            F.get(F.lit(["none", *candidates[column]]), F.abs(column)).alias("source"),
+            F.when(F.col(column) < 0, F.col("count")).otherwise(0).alias("disputed"),
+        )
 
     # Records come in few layouts, so they are counted before being spread over the columns.
-    layouts = converted.groupBy(*(outcome(column) for column in candidates)).count()
+    outcomes = (outcome([*values.values()]).alias(column) for column, values in candidates.items())
     return (
-        layouts.unpivot("count", list(candidates), "column_name", "outcome")
-        .groupBy("column_name", "outcome.source")
-        .agg(
-            F.sum("count").alias("records"),
-            F.sum(F.col("count") * F.col("outcome.disputed").cast("int")).alias("overruled"),
-        )
+        deliveries.groupBy(*outcomes)
+        .count()
+        .select("count", F.inline(F.array(*map(usage, candidates))))
+        .groupBy("column_name", "source")
+        .agg(F.sum("count").alias("records"), F.sum("disputed").alias("overruled"))
     )
 
 
@@ -80,7 +81,12 @@ def reconcile_load_stages(records: DataFrame) -> DataFrame:
     """
     versions = _versions(records)
     content, copies = F.struct(*SURVIVOR_ORDER, "copies"), F.col("copies")
-    survivors = deduplicate(versions).select(*FACT_KEY, content.alias("survivor"))
+    contested = (
+        group_by_key(versions, FACT_KEY)
+        .agg(F.max(content).alias("survivor"), F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
+        .select(*FACT_KEY, "survivor")
+    )
 
     def part(outcome: Column, count: Column) -> Column:
         return F.struct(outcome.alias("outcome"), count.cast("bigint").alias("count"))
@@ -91,11 +97,11 @@ def reconcile_load_stages(records: DataFrame) -> DataFrame:
         .otherwise("reported")
     )
     parts = F.when(
-        content == F.col("survivor"),
+        F.isnull("survivor") | (content == F.col("survivor")),
         F.array(part(fate, F.lit(1)), part(F.lit("repeat"), copies - 1)),
     ).otherwise(F.array(part(F.lit("overruled"), copies)))
     return (
-        join_on(versions, survivors, ["id", "event_timestamp", "vendor"])
+        join_on(versions, contested, FACT_KEY)
         .select("vendor", "clicks", "spend", F.inline(parts))
         .where(F.col("count") > 0)
         .groupBy("vendor", "outcome")

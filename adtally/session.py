@@ -1,6 +1,5 @@
 """Creating a Spark session and running work on it."""
 
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,8 +19,6 @@ _RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
-
 
 def build_session(
     app_name: str = "adtally", settings: Mapping[str, str] | None = None
@@ -34,18 +31,19 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the session its own values back after it."""
-    with _settings_lock:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # A value that is in force already belongs to an outer block or to another thread.
+    replaced = {key: value for key, value in current.items() if value != settings[key]}
+    try:
+        for key in replaced:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key, value in replaced.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

@@ -1,62 +1,87 @@
 """Play archived deliveries to a stream in their order of arrival, as for a backfill."""
 
+import math
 from collections.abc import Callable
-from itertools import pairwise
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import instant_of
 from adtally.scratch import new_folder
+from adtally.session import listing_settings, session_settings
 from adtally.sources.archive import write_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_landing_folder
 
 WAVES = 3
 
+_LEAST_ROWS_PER_FILE = 10_000
 
-class Inbox:
-    """A new watched folder that an archived table is delivered to, wave by wave.
 
-    The waves are of about equal size and together hold every row.
-    """
+class Inbox(Protocol):
+    """A watched folder that an archived table is delivered to, wave by wave."""
+
+    def stream(self) -> DataFrame:
+        """Read what arrives in the folder."""
+
+    def deliver(self, wave: int) -> None:
+        """Let the files of one wave arrive."""
+
+
+def _in_waves(table: DataFrame, arrival: Column) -> tuple[DataFrame, int]:
+    """Give every row a ``wave``, in about equal shares by its instant of arrival; count them."""
+    shares = [wave / WAVES for wave in range(1, WAVES)]
+    cuts, rows = table.agg(F.percentile_approx(arrival, shares, 100), F.count("*")).first()
+    early_waves = (F.when(arrival <= cut, wave) for wave, cut in enumerate(cuts or []))
+    return table.withColumn("wave", F.coalesce(*early_waves, F.lit(WAVES - 1))), rows
+
+
+class TableInbox:
+    """An inbox of Parquet files. All waves are written in one pass and then moved in one by one."""
 
     def __init__(self, table: DataFrame, arrival: Column | None = None) -> None:
         self._table = table
-        self._arrival = F.coalesce(instant_of("received_at") if arrival is None else arrival, F.lit(0))
-        self.folder = new_folder(table.sparkSession, "inbox")
-        FileSystem(table.sparkSession).create_folder(self.folder)
-        shares = [wave / WAVES for wave in range(1, WAVES)]
-        [cuts] = table.agg(F.percentile_approx(self._arrival, shares, 100)).first()
-        self._spans = list(pairwise([float("-inf"), *(cuts or shares), float("inf")]))
+        self._files = FileSystem(table.sparkSession)
+        self._folder = new_folder(table.sparkSession, "inbox")
+        waves, rows = _in_waves(table, instant_of("received_at") if arrival is None else arrival)
+        rows_per_core = math.ceil(rows / WAVES / table.sparkSession.sparkContext.defaultParallelism)
+        writer = waves.write.option("maxRecordsPerFile", max(rows_per_core, _LEAST_ROWS_PER_FILE))
+        writer.partitionBy("wave").parquet(f"{self._folder}/waiting")
+        self._files.create_folder(f"{self._folder}/arrived")
 
     def stream(self) -> DataFrame:
-        """Read what arrives in the folder."""
-        return self._table.sparkSession.readStream.schema(self._table.schema).parquet(self.folder)
+        reader = self._table.sparkSession.readStream.schema(self._table.schema)
+        return reader.parquet(f"{self._folder}/arrived", recursiveFileLookup=True)
 
     def deliver(self, wave: int) -> None:
-        after, until = self._spans[wave]
-        self._write(self._table.where((self._arrival > after) & (self._arrival <= until)))
+        waiting, arrived = f"{self._folder}/waiting/wave={wave}", f"{self._folder}/arrived/{wave}"
+        if self._files.exists(waiting):
+            self._files.rename(waiting, arrived)
+        else:
+            self._table.limit(0).write.parquet(arrived)
 
-    def _write(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.folder)
 
+class LandingInbox:
+    """An inbox in which archived files arrive as themselves. Its stream has conformed records."""
 
-class LandingInbox(Inbox):
-    """An inbox in which the rows of ``landing_files`` arrive as the files they were."""
+    def __init__(self, files: DataFrame) -> None:
+        self._waves, _ = _in_waves(files, instant_of("received_at"))
+        self._folder = new_folder(files.sparkSession, "landing")
+        FileSystem(files.sparkSession).create_folder(self._folder)
 
     def stream(self) -> DataFrame:
-        """Read the conformed records of the files that arrive in the folder."""
-        return read_landing_folder(self._table.sparkSession, self.folder, streaming=True)
+        return read_landing_folder(self._waves.sparkSession, self._folder, streaming=True)
 
-    def _write(self, rows: DataFrame) -> None:
-        write_files(rows, self.folder)
+    def deliver(self, wave: int) -> None:
+        write_files(self._waves.where(F.col("wave") == wave), self._folder)
 
 
-def replay(start: Callable[[], StreamingQuery], *inboxes: Inbox) -> None:
+def replay(spark: SparkSession, start: Callable[[], StreamingQuery], *inboxes: Inbox) -> None:
     """Deliver each wave, then let the stream resume from its saved progress and stop again."""
-    for wave in range(WAVES):
-        for inbox in inboxes:
-            inbox.deliver(wave)
-        start().awaitTermination()
+    with session_settings(spark, listing_settings(spark)):
+        for wave in range(WAVES):
+            for inbox in inboxes:
+                inbox.deliver(wave)
+            start().awaitTermination()

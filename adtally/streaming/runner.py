@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adtally.session import listing_settings, session_settings
+from adtally.session import session_settings
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,9 @@ class Runner:
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start the stream. After a failure ``write_batch`` may get the same batch again."""
-        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A stream keeps the settings that it was started under.
-        with session_settings(spark, {**listing_settings(spark), **(settings or {})}):
+        with session_settings(stream.sparkSession, settings or {}):
             return (
                 stream.writeStream.outputMode(output_mode)
                 .foreachBatch(write_batch)
