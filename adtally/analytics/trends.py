@@ -48,7 +48,8 @@ def weekly_platform_change(facts: DataFrame) -> DataFrame:
         .agg(*totals("spend", "clicks"))
         .withColumn("day_number", F.unix_date("week"))
     )
-    week_before = Window.partitionBy("vendor", "platform").orderBy("day_number").rangeBetween(-7, -7)
+    platform = Window.partitionBy("vendor", "platform")
+    week_before = platform.orderBy("day_number").rangeBetween(-7, -7)
     previous = F.col("previous_spend")
     return weeks.select(
         "vendor",

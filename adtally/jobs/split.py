@@ -12,7 +12,7 @@ from adtally.sources.json_files import (
     with_text_fields,
     write_json_lines,
 )
-from adtally.sources.landing import read_files
+from adtally.sources.landing import read_pieces
 
 
 def split_json_files(
@@ -25,7 +25,7 @@ def split_json_files(
     """Write every record of the well-formed files, whole, to a new folder by its event day."""
     if feed.file_format != "json" or feed.list_paths:
         raise ValueError(f"{feed.vendor}: only JSON with one event per record can be split by day")
-    records = json_records(read_files(spark, landing_folder, feed).select("content"))
+    records = json_records(read_pieces(spark, landing_folder, feed).select("content"))
     with_days = conform(with_text_fields(records, feed.paths), feed, keep=["record"])
     write_json_lines(with_days, split_folder, records_per_file)
 

@@ -123,6 +123,7 @@ def suggest_field_mapping(
     fills_gap = 1 - F.coalesce("both", F.lit(0)) / F.col("records")
     score = F.coalesce(F.col("value_similarity") * (1 + F.col("fills_gap")) / 2, F.lit(0.0))
     evidence = F.struct(score.alias("score"), "column", "value_similarity", "fills_gap")
+    suggestion = F.when(F.col("best.score") >= min_score, F.col("best.column"))
     return (
         fields.join(_value_similarity(values), field, "left")
         .join(both, [*field, "column"], "left")
@@ -132,7 +133,7 @@ def suggest_field_mapping(
         .select(
             *field,
             "records",
-            F.when(F.col("best.score") >= min_score, F.col("best.column")).alias("suggested_column"),
+            suggestion.alias("suggested_column"),
             F.col("best.column").alias("closest_column"),
             "best.score",
             "best.value_similarity",

@@ -13,7 +13,9 @@ from adtally.scratch import materialize
 from adtally.session import cached
 
 _PLATFORM_KEY = ["vendor", "platform"]
-_RANGE_SCHEMA = "vendor string, platform string, rows bigint, kept bigint, mean double, spread double"
+_RANGE_SCHEMA = (
+    "vendor string, platform string, rows bigint, kept bigint, mean double, spread double"
+)
 
 # A log cost is an outlier if it lies more than this many deviations, plus slack for
 # floating-point error, from the mean.

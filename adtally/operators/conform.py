@@ -9,7 +9,6 @@ from pyspark.sql.types import AtomicType, NumericType, StringType, TimestampNTZT
 
 from adtally.feeds import CAMPAIGN_FEED, MAPPED_COLUMNS, NETWORK_FEED, Feed
 from adtally.functions.numbers import read_amount, read_count
-from adtally.functions.text import quote_name
 from adtally.functions.times import (
     current_load_time,
     instant_of,

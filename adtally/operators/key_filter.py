@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.keys import fingerprint
+from adtally.functions.times import partition_day
 from adtally.schema import FACT_KEY
 
 _KEYS_PER_WORD = 4
@@ -26,6 +27,11 @@ def _mask() -> Column:
     return reduce(Column.bitwiseOR, bits)
 
 
+def _keys_by_day(rows: DataFrame) -> DataFrame:
+    # The day is taken from the key itself, so that a misfiled fact is still found.
+    return rows.select(*FACT_KEY, partition_day("event_timestamp").alias("date_str"))
+
+
 def _place(keys: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add each key's ``word`` and ``mask``. ``sizes`` has at most one row per calendar day."""
     return (
@@ -41,9 +47,10 @@ def _read_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_key_filter(facts: DataFrame, folder: str) -> None:
     """Save a filter of the facts' keys, of some three bytes per fact, to a new folder."""
-    sizes = facts.groupBy("date_str").agg(F.ceil(F.count("*") / _KEYS_PER_WORD).alias("words"))
+    keys = _keys_by_day(facts)
+    sizes = keys.groupBy("date_str").agg(F.ceil(F.count("*") / _KEYS_PER_WORD).alias("words"))
     sizes.write.parquet(f"{folder}/sizes")
-    placed = _place(facts, _read_sizes(facts.sparkSession, folder))
+    placed = _place(keys, _read_sizes(facts.sparkSession, folder))
     words = placed.groupBy("date_str", "word").agg(F.bit_or("mask").alias("bits"))
     words.write.parquet(f"{folder}/words")
 
@@ -52,7 +59,7 @@ def screen_keys(records: DataFrame, folder: str) -> DataFrame:
     """Return each different key with ``maybe_stored``, which is false only for surely new keys."""
     spark = records.sparkSession
     words = spark.read.schema(_WORDS_SCHEMA).parquet(f"{folder}/words")
-    keys = records.select(*FACT_KEY, "date_str").distinct()
+    keys = _keys_by_day(records.select(*FACT_KEY).distinct())
     all_bits_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return (
         _place(keys, _read_sizes(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.keys import fingerprint
-from adtally.operators.lookup import join_on
+from adtally.operators.lookup import join_on, look_up
 
 
 def _wait(copy: Column) -> Column:
@@ -32,11 +32,10 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     equal rows are separate candidates. Adds ``stratum_rows`` and ``weight``, the number of
     rows that each drawn row stands for.
     """
-    different = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_row", fingerprint(rows.columns, seed))
-    )
+    # The race is run on fingerprints, so that only the winners' content is ever shuffled.
+    marked = rows.withColumn("_row", fingerprint(rows.columns, seed))
+    row_key = ["_row", *strata]
+    different = marked.groupBy(*row_key).agg(F.count("*").alias("_copies"))
     # Only rows whose first copy is among the leaders can have any copy drawn.
     copies = _first(different, strata, size, _wait(F.lit(1))).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size))))
@@ -44,8 +43,12 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     finish = F.aggregate(
         F.sequence(F.lit(1), "_copy"), F.lit(0.0), lambda time, copy: time + _wait(copy)
     )
+    winners = _first(copies, strata, size, finish).groupBy(*row_key).agg(F.count("*").alias("_won"))
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return join_on(_first(copies, strata, size, finish), sizes, strata, "inner").select(
-        *rows.columns, "stratum_rows", weight.alias("weight")
+    return (
+        look_up(marked, join_on(winners, sizes, strata), row_key, "inner")
+        .distinct()
+        .withColumn("_draw", F.explode(F.sequence(F.lit(1), "_won")))
+        .select(*rows.columns, "stratum_rows", weight.alias("weight"))
     )

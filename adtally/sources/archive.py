@@ -8,40 +8,16 @@ An archive is a folder of Parquet tables, each named ``<table>.parquet``:
 - ``repair_rules``: fixes for text fields
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.feeds import CAMPAIGN_FEED
 from adtally.operators.conform import conform_standard_feeds
 from adtally.scratch import new_folder
-from adtally.sources.filesystem import FileSystem
 from adtally.sources.store import PartitionedStore
-
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` to ``<folder>/<file_name>``, from the executors.
-
-    A task that runs again writes the same bytes to the same names.
-    """
-
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(folder_uri)
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or name in ("", ".", ".."):
-                    raise ValueError(f"{name!r} is not a plain file name")
-                with system.open_output_stream(f"{root}/{name}", compression=None) as target:
-                    target.write(content.as_buffer())
-            yield batch.select(["file_name"])
-
-    folder_uri = FileSystem(files.sparkSession).create_folder(folder)
-    written = files.select("file_name", "content").mapInArrow(write_batches, "file_name string")
-    written.write.format("noop").mode("append").save()
+from adtally.sources.task_files import write_files
 
 
 @dataclass(frozen=True)

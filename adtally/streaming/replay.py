@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from adtally.functions.times import instant_of
 from adtally.scratch import new_folder
 from adtally.session import listing_settings, session_settings
-from adtally.sources.archive import write_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_landing_folder
+from adtally.sources.task_files import write_files
 
 WAVES = 3
 

@@ -68,7 +68,7 @@ def read_table(archive: str, name: str) -> list[dict]:
     return pq.read_table(f"{archive}/{name}.parquet").to_pylist()
 
 
-# One id holds a third of the rows. U+FF5E sorts before U+1F600 by code point, but after it in UTF-16.
+# One id holds a third of the rows. U+FF5E precedes U+1F600 by code point, but not in UTF-16.
 IDS = ["hot"] * 6 + ["a", "A", "a ", "b", "c", "d", "", " ", "～", "\U0001f600", None, None]
 NAMES = ["Spring", "spring ", "Été", "Été", 'say "hi", ok', "two\r\nlines", "", None]
 LABELS = ["live", "live", "live", "LIVE", " live", "held", "İ", "～", "\U0001f600", "", None]
@@ -121,7 +121,7 @@ JSON_FILES = {
 CSV_FILES = {
     "zero length.csv": "",
     "header only.csv": "ad_network_id,clicks\n",
-    "reordered.csv": 'clicks,"report_date",ad_network_id,clicks\r\n\r\n1,03/09/25,a,2\r\n,"",b,\r\n',
+    "shuffled.csv": 'clicks,"report_date",ad_network_id,clicks\r\n\r\n1,03/09/25,a,2\r\n,"",b,\r\n',
     "quoted.csv": 'ad_network_id,network_name\n"a,1","two\r\nlines ""q"""\n 5" tv , x \n""""\n',
     "ragged.csv": f"{NETWORK_COLUMNS.replace(' ', ',')}\na,b\n{'1,' * 12}\n\n ",
     "notes.txt": "ad_network_id\nhidden\n",

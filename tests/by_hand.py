@@ -79,7 +79,8 @@ def scanned_json(files: list[dict]):
     for file in files:
         if is_read(file, ".json"):
             found = json_records(file["content"])
-            yield from ((file["file_name"], record) for record in ([{}] if found is None else found))
+            for record in [{}] if found is None else found:
+                yield file["file_name"], record
 
 
 def csv_lines(content: str) -> tuple[list[str], list[list[str]]]:
@@ -129,7 +130,8 @@ def kind_of(value) -> str:
 
 def campaign_fact(record: dict) -> tuple:
     def first(convert, *paths):
-        values = (convert(text_at(record, start + path)) for path in paths for start in ("", "data."))
+        places = (start + path for path in paths for start in ("", "data."))
+        values = (convert(text_at(record, place)) for place in places)
         return next((value for value in values if value is not None), None)
 
     def label(*paths):

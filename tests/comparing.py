@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("campaign_feed", "network_feed", "paged_feed", "landing_files", "fact_store", "repair_rules")
+from tests.archives import SCHEMAS
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
@@ -17,7 +17,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 def run_sql(statement: str, archive: str) -> tuple[list[str], list[tuple]]:
     """Run a statement in DuckDB over an archive's tables; return its column names and rows."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(archive, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")

@@ -135,7 +135,8 @@ def test_report_files_follow_the_row_order_when_read_by_name(spark, tmp_path):
     def column(report, name):
         parts = sorted((tmp_path / report).glob("*.csv"))
         assert len(parts) > 1
-        return [row[name] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+        readers = (csv.DictReader(part.read_text().splitlines()) for part in parts)
+        return [row[name] for reader in readers for row in reader]
 
     assert column("totals_by_campaign", "id") == column("numbered", "id") == [*ids, ""]
     assert column("numbered", "position") == [str(number) for number in range(1, 302)]

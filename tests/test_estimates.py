@@ -82,6 +82,11 @@ def test_screening_passes_every_stored_key_and_few_others(spark, archive, stored
     assert sum(new) <= max(10, 0.02 * len(new))
 
 
+def test_screening_finds_an_undated_fact_that_was_filed_under_a_day(spark, tmp_path):
+    save_key_filter(facts(spark, fact(time=None, date_str="2025-03-01")), str(tmp_path))
+    assert screen_keys(facts(spark, fact(time=None)), str(tmp_path)).first().maybe_stored
+
+
 def test_a_full_key_filter_mistakes_under_one_percent(spark, tmp_path):
     day = "2025-03-01 00:00:00"
     save_key_filter(numbered_facts(spark, 0, 50_000, day), str(tmp_path))
@@ -122,7 +127,9 @@ def assert_similar_pairs(found, names):
         return {text[start : start + 3] for start in range(len(text) - 2)}
 
     sets = {name: pieces(name) for name in sorted(names) if pieces(name)}
-    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    pairs = (
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    )
     expected = {pair for pair in pairs if pair[2] >= 0.8}
     missed = expected - set(found)
     assert expected and len(found) == len(set(found)) and set(found) <= expected

@@ -6,7 +6,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from adtally import CAMPAIGN_FEED, NETWORK_FEED
 from adtally.functions.keys import fingerprint

@@ -1,21 +1,24 @@
 """Jobs over landed files, against the same rules worked out in plain Python."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 
 import pytest
 
-from adtally import PAGED_FEED, Feed
-from adtally.feeds import NETWORK_FEED
+from adtally import PAGED_FEED, Feed, conform
+from adtally.feeds import NETWORK_FEED, STANDARD_FEEDS
 from adtally.jobs.split import read_split_files, split_json_files, split_summary
 from adtally.plans import landing, loads, reports, streams
 from adtally.schema import LOAD_TIME, RECORD_COLUMNS
-from adtally.sources.archive import Archive, write_files
+from adtally.scratch import checkpoint
+from adtally.sources.archive import Archive
 from adtally.sources.csv_files import csv_records
-from adtally.sources.landing import read_landing_folder
+from adtally.sources.landing import feed_records, read_files, read_landing_folder, read_pieces
+from adtally.sources.task_files import write_files
 from tests import by_hand
-from tests.archives import read_table, write_archive
+from tests.archives import CSV_FILES, JSON_FILES, read_table, write_archive
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -166,6 +169,29 @@ def test_split_summary(spark, archive, files):
     assert_same_rows(landing.split_json_files(spark, archive).drop("files"), expected)
 
 
+@pytest.mark.parametrize("feed", STANDARD_FEEDS, ids=lambda feed: feed.file_format)
+@pytest.mark.parametrize("piece_bytes", [1, 7, 150])
+def test_files_read_in_pieces_hold_the_same_records(spark, tmp_path, feed, piece_bytes):
+    # Made-up text, dense with everything that could be mistaken for the end of a record.
+    rng = random.Random(piece_bytes)
+    noise = ["".join(rng.choices('"\\,[]{}\né ', k=rng.randrange(9))) for _ in range(60)]
+    nested = [{"campaign_id": text, "more": [[text], {text: []}]} for text in noise]
+    files = {
+        **JSON_FILES,
+        **CSV_FILES,
+        "noise.json": "\ufeff" + json.dumps(nested, ensure_ascii=False),
+        "lone.json": json.dumps({"campaign_id": "lone", "more": nested[:3]}),
+        "last comma.json": '[{"campaign_id": "a"}, {}, ]',
+        "noise.csv": "\nad_network_id,region\n" + "\n".join(noise),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    whole = read_files(spark, str(tmp_path), feed)
+    pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, piece_bytes))
+    assert pieces.count() > whole.count()
+    assert_same_rows(*(conform(feed_records(rows, feed), feed) for rows in (pieces, whole)))
+
+
 def test_byte_order_marks_are_ignored(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"campaign_id": "c1"}]', encoding="utf-8-sig")
     (tmp_path / "b.csv").write_text("ad_network_id\nn1\n", encoding="utf-8-sig")
@@ -173,8 +199,8 @@ def test_byte_order_marks_are_ignored(spark, tmp_path):
 
 
 def test_paged_files_give_one_record_per_element(spark, tmp_path):
-    pages = [{"platform": "p", "data": [{"campaign_id": "c1"}, {"campaign_id": "c2"}]}, {"data": []}]
-    (tmp_path / "pages.json").write_text(json.dumps(pages))
+    page = {"platform": "p", "data": [{"campaign_id": "c1"}, {"campaign_id": "c2"}]}
+    (tmp_path / "pages.json").write_text(json.dumps([page, {"data": []}]))
     found = read_landing_folder(spark, str(tmp_path), [PAGED_FEED]).select("id", "platform")
     assert_same_rows(found, [("c1", "p"), ("c2", "p"), (None, None)])
 

@@ -33,14 +33,15 @@ def sample(spark, sample_archive):
 def altered_holdout(stored, **values):
     """The same facts in another order, with other values from the start of the holdout on."""
     held_out = F.col("date_str") >= str(HOLDOUT_START)
-    changes = {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in values.items()}
+    changes = {name: F.when(held_out, new).otherwise(F.col(name)) for name, new in values.items()}
     return stored.repartition(5).withColumns(changes)
 
 
 def test_conversion_estimates_beat_one_overall_rate(sample):
     estimates = estimate_missing_conversions(sample, HOLDOUT_START).toPandas().dropna()
     trained = sample.where("vendor = 'vendor_a' AND clicks >= 0 AND date_str < '2025-04-14'")
-    [rate] = trained.dropna(subset="conversions").agg(F.sum("conversions") / F.sum("clicks")).first()
+    trained = trained.dropna(subset="conversions")
+    [rate] = trained.agg(F.sum("conversions") / F.sum("clicks")).first()
     error = (estimates.estimate - estimates.conversions).abs().mean()
     assert error < 0.6 * (estimates.clicks * rate - estimates.conversions).abs().mean()
 
@@ -66,7 +67,8 @@ def test_every_untrained_fact_gets_a_usable_estimate(spark, archive):
 
 def test_estimates_are_zero_without_training_facts(spark):
     rows = facts(spark, fact(clicks=5), fact(time=None, clicks=5, conversions=5))
-    assert [r.estimate for r in estimate_missing_conversions(rows, HOLDOUT_START).collect()] == [0, 0]
+    estimates = estimate_missing_conversions(rows, HOLDOUT_START)
+    assert [row.estimate for row in estimates.collect()] == [0, 0]
 
 
 def test_the_forecast_beats_the_plain_mean_without_seeing_the_future(sample):
@@ -95,7 +97,8 @@ def test_every_active_campaign_gets_a_usable_forecast(spark, archive):
 
 def test_stopped_campaigns_score_higher_without_seeing_the_future(sample):
     scores = predict_campaign_stop(sample, HOLDOUT_START).toPandas().set_index("id").sort_index()
-    gaps = np.subtract.outer(scores.score[scores.stopped].array, scores.score[~scores.stopped].array)
+    stopped, running = scores.score[scores.stopped], scores.score[~scores.stopped]
+    gaps = np.subtract.outer(stopped.to_numpy(), running.to_numpy())
     assert (np.sign(gaps).mean() + 1) / 2 > 0.8
     blind = predict_campaign_stop(altered_holdout(sample, id="new", status="x"), HOLDOUT_START)
     assert blind.toPandas().sort_values("id").score.to_list() == scores.score.to_list()
@@ -126,7 +129,8 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(sample):
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.99
     assert distances[found.index, found.segment].sum() <= 0.3 * (points**2).sum()
-    assert_same_rows(cluster_campaigns(sample.repartition(7).sortWithinPartitions("spend")), clustered)
+    reordered = sample.repartition(7).sortWithinPartitions("spend")
+    assert_same_rows(cluster_campaigns(reordered), clustered)
 
 
 def test_segments_rest_on_each_campaigns_usable_facts(spark, archive):

@@ -32,7 +32,10 @@ SMALL_TASKS = {
 def skewed(spark):
     """Facts of which a third share one key."""
     fixed = facts(spark, fact()).drop("id", "clicks")
-    constants = (F.lit(v).cast(c.dataType).alias(c.name) for v, c in zip(fixed.first(), fixed.schema))
+    constants = (
+        F.lit(value).cast(column.dataType).alias(column.name)
+        for value, column in zip(fixed.first(), fixed.schema)
+    )
     return spark.range(0, 60_000, 1, 8).select(
         F.expr("if(id % 3 = 0, NULL, string(id % 5000))").alias("id"),
         F.xxhash64("id").alias("clicks"),
@@ -68,8 +71,12 @@ def test_reports_prune_partitions_columns_and_rows(spark, tmp_path):
     assert "ReadSchema: struct<id:string,vendor:string,name:string,clicks:bigint>" in plan
 
 
-@pytest.mark.parametrize("plan", [analytics.top_campaigns_by_month, estimates.sample_facts_for_audit])
-def test_ranked_rows_are_limited_before_they_are_shuffled(spark, awkward_archive, plan):
+@pytest.mark.parametrize(
+    "plan", [analytics.top_campaigns_by_month, estimates.sample_facts_for_audit]
+)
+def test_ranked_rows_are_limited_before_a_shuffle(spark, awkward_archive, plan, monkeypatch):
+    # Without the intermediate table, the ranking shows in the final plan.
+    monkeypatch.setattr("adtally.operators.lookup.materialize", lambda rows: rows)
     assert re.search("WindowGroupLimit.*Partial", physical_plan(plan(spark, awkward_archive)))
 
 

@@ -29,8 +29,8 @@ class Stopped(Exception):
 @pytest.fixture
 def store(spark, tmp_path):
     filled = PartitionedStore(spark, str(tmp_path / "the store"))
-    rows = [fact("a", DAY_1), fact("a", DAY_1), fact("b", DAY_1), fact("a", DAY_2), fact(None, None)]
-    filled.append(facts(spark, *rows))
+    rows = [fact("a", DAY_1), fact("a", DAY_1), fact("b", DAY_1), fact("a", DAY_2)]
+    filled.append(facts(spark, *rows, fact(None, None)))
     return filled
 
 
@@ -95,10 +95,10 @@ def test_an_upsert_that_stops_loses_no_row(spark, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_worst_moment(patch, DAY_1)
         upsert(delivery, store)
-    merged = [("a", DAY_1, None), ("b", DAY_1, 1), ("a", DAY_2, 1), ("c", DAY_3, 1), (None, None, 5)]
+    merged = [("a", DAY_1, None), ("b", DAY_1, 1), ("a", DAY_2, 1), ("c", DAY_3, 1)]
     for _ in range(2):
         upsert(delivery, store)
-        assert_same_rows(contents(store), merged)
+        assert_same_rows(contents(store), [*merged, (None, None, 5)])
     assert files_of(store, DAY_2) == untouched
 
 
@@ -114,7 +114,8 @@ def test_a_stopped_rewrite_never_overwrites_a_later_load(spark, store, monkeypat
 def test_an_upsert_can_replace_undated_facts_that_were_filed_under_a_day(spark, store):
     store.append(facts(spark, fact("m", None, date_str="2025-03-03")))
     upsert(records(spark, fact("m", None, clicks=7)), store, find_misfiled=True)
-    assert_same_rows(store.read().where("id = 'm'").select("clicks", "date_str"), [(7, "invalid_date")])
+    found = store.read().where("id = 'm'").select("clicks", "date_str")
+    assert_same_rows(found, [(7, "invalid_date")])
 
 
 def test_inserting_leaves_stored_keys_as_they_are(spark, store):
