@@ -7,8 +7,8 @@ from adtally.analytics.reports import dated, with_clicks
 from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED
 from adtally.functions.numbers import amount_or_zero, totals
 from adtally.functions.text import fold_label
-from adtally.operators.conform import conform
-from adtally.operators.dedup import deduplicate, keep_greatest
+from adtally.operators.conform import conform, unite
+from adtally.operators.dedup import SURVIVOR_ORDER, group_by_key, keep_greatest
 from adtally.operators.lookup import join_on
 
 _BREAKDOWN_KEY = ("id", "date_str", "region", "device_type")
@@ -39,10 +39,15 @@ def spend_by_interest(campaign_feed: DataFrame) -> DataFrame:
         .where(F.isnotnull("interest"))
         .distinct()
     )
-    counts = interests.groupBy(*key).agg(F.count("*").alias("parts"))
-    facts = with_clicks(deduplicate(records.drop("interests")))
+    # One aggregate over both picks each key's survivor and counts its interests.
+    contents = records.select(*key, F.struct(*SURVIVOR_ORDER).alias("content"))
+    facts = (
+        group_by_key(unite([contents, interests]), key)
+        .agg(F.max("content").alias("survivor"), F.count("interest").alias("parts"))
+        .select(*key, "survivor.clicks", "survivor.spend", "parts")
+    )
     return (
-        join_on(join_on(facts, counts, key), interests, key)
+        join_on(with_clicks(facts), interests, key)
         .groupBy("interest")
         .agg(
             F.count("*").alias("facts"),

@@ -26,7 +26,7 @@ _STACKED_SCHEMA = (
 def publish_report(facts: DataFrame, folder: str, report: Report) -> DataFrame:
     """Overwrite ``<folder>/<report name>`` and return the rows that were written."""
     rows = checkpoint(report.sorted_rows(facts))
-    write_report(rows, f"{folder}/{report.name}")
+    write_report(rows, folder, report.name)
     logger.info("Published %s in %s", report.name, folder)
     return rows
 

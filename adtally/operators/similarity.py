@@ -4,18 +4,21 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.text import trigrams
 from adtally.operators.lookup import join_on
 from adtally.scratch import materialize
+from adtally.session import use_all_cores
 
 # Long bands keep chance meetings rare: at a similarity of 0.3 a band agrees six times in a
 # million. There are as many bands as it takes to miss at most this share of pairs that lie
 # exactly on the threshold; more similar pairs are missed far less often.
 _HASHES_PER_BAND = 10
 _MISSED_SHARE = 0.005
+
+_CROWDED_ABOVE = 100
 _TILE_SIZE = 1_000
 
 
@@ -39,29 +42,55 @@ def _band_keys(pieces: Column | str, bands: int) -> Column:
     return keys_of(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pair the sets that share a band key and are close enough in size to qualify."""
-    bands = math.ceil(math.log(_MISSED_SHARE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    members = materialize(
-        sets.select(
-            "text_id",
-            F.size("pieces").alias("size"),
-            F.explode_outer(_band_keys("pieces", bands)).alias("bucket"),
-        )
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """Keep the members that are not alone in their bucket, with that bucket's ``crowd``."""
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    return materialize(join_on(members, crowds, ["bucket"], "inner"))
+
+
+def _split_by_rare_pieces(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Subdivide buckets, such as those of texts made from one template, without losing a pair.
+
+    A set can lack only so many of a similar set's pieces. If all sets list their pieces from
+    rare to common, two similar ones therefore share a piece near the front of both lists.
+    """
+    pieces = sets.join(members, "text_id", "semi").select(
+        "text_id", F.size("pieces").alias("size"), F.explode("pieces").alias("piece")
+    )
+    rarer_pieces = F.row_number().over(Window.partitionBy("text_id").orderBy("count", "piece")) - 1
+    fronts = (
+        join_on(pieces, pieces.groupBy("piece").count(), ["piece"])
+        .withColumn("from_here_on", F.col("size") - rarer_pieces)
+        .where(F.col("from_here_on") / F.col("size") >= threshold)
+        .select("text_id", "piece")
     )
-    # A crowded bucket is cut into tiles, which meet pairwise in tasks of bounded size.
-    tile_counts = (
-        members.groupBy("bucket")
-        .count()
-        .where("count > 1")
-        .select("bucket", F.ceil(F.col("count") / _TILE_SIZE).alias("tiles"))
+    return members.join(fronts, "text_id").select(
+        "text_id", "size", F.xxhash64("bucket", "piece").alias("bucket")
     )
-    tiled = join_on(members, tile_counts, ["bucket"], "inner").select(
+
+
+def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
+    """Put each set in one bucket per band, and subdivide the buckets that turn out crowded."""
+    bands = math.ceil(math.log(_MISSED_SHARE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
+    banded = use_all_cores(sets).select(
         "text_id",
-        "size",
-        "bucket",
-        F.pmod(F.xxhash64("text_id"), "tiles").alias("own_tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("met_tile"),
+        F.size("pieces").alias("size"),
+        F.explode_outer(_band_keys("pieces", bands)).alias("bucket"),
+    )
+    members = _shared_buckets(materialize(banded))
+    is_crowded = F.col("crowd") > _CROWDED_ABOVE
+    if members.where(is_crowded).isEmpty():
+        return members
+    subdivided = materialize(_split_by_rare_pieces(members.where(is_crowded), sets, threshold))
+    return members.where(~is_crowded).unionByName(_shared_buckets(subdivided))
+
+
+def _candidates(members: DataFrame, threshold: float) -> DataFrame:
+    """Pair the sets that share a bucket and are close enough in size to qualify."""
+    # A bucket that is still large is cut into tiles, which meet in tasks of bounded size.
+    tiles = F.ceil(F.col("crowd") / _TILE_SIZE)
+    tiled = members.withColumn("own_tile", F.pmod(F.xxhash64("text_id"), tiles)).withColumn(
+        "met_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
     )
     meet = F.expr(
         "a.bucket = b.bucket AND a.own_tile = b.met_tile AND a.met_tile = b.own_tile"
@@ -94,7 +123,7 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
     similarity = shared / (F.size("pieces_a") + F.size("pieces_b") - shared)
     return (
-        _candidates(sets, threshold)
+        _candidates(_bucket_members(sets, threshold), threshold)
         .join(sets.toDF("id_a", "text_a", "pieces_a"), "id_a")
         .join(sets.toDF("id_b", "text_b", "pieces_b"), "id_b")
         .select("text_a", "text_b", similarity.alias("similarity"))

@@ -66,6 +66,14 @@ def estimate_missing_conversions(
     return conversions.estimate_missing_conversions(Archive(spark, archive).facts(), as_of)
 
 
+#: The result of ``estimate_missing_conversions`` without the estimate.
+UNTRAINED_FACTS_SQL = """
+SELECT id, event_timestamp, clicks, conversions FROM fact_store
+WHERE vendor = 'vendor_a' AND clicks >= 0
+  AND (conversions IS NULL OR event_timestamp IS NULL OR event_timestamp >= '2025-04-14')
+"""
+
+
 def forecast_daily_clicks(
     spark: SparkSession, archive: str, as_of: date = HOLDOUT_START
 ) -> DataFrame:
@@ -73,6 +81,20 @@ def forecast_daily_clicks(
     return forecast.forecast_daily_clicks(Archive(spark, archive).facts(), as_of)
 
 
+#: The result of ``forecast_daily_clicks`` without the forecast.
+FORECAST_DAYS_SQL = f"""
+WITH wanted AS (
+    SELECT vendor, id, sum(clicks) / 28 AS baseline_clicks,
+           (DATE '2025-04-14' + unnest(range(14))::INT)::VARCHAR AS date_str
+    FROM {sql.CAMPAIGN_FACTS} f WHERE f.date_str BETWEEN '2025-03-17' AND '2025-04-13'
+    GROUP BY vendor, id
+)
+SELECT vendor, id, date_str, coalesce(sum(clicks), 0)::BIGINT AS actual_clicks, baseline_clicks
+FROM wanted LEFT JOIN fact_store USING (vendor, id, date_str)
+GROUP BY vendor, id, date_str, baseline_clicks
+"""
+
+
 def predict_campaign_stop(
     spark: SparkSession, archive: str, as_of: date = HOLDOUT_START
 ) -> DataFrame:
@@ -80,11 +102,29 @@ def predict_campaign_stop(
     return stops.predict_campaign_stop(Archive(spark, archive).facts(), as_of)
 
 
+#: The result of ``predict_campaign_stop`` without the score.
+RUNNING_CAMPAIGNS_SQL = """
+SELECT id, NOT bool_or(date_str BETWEEN '2025-04-21' AND '2025-04-27') AS stopped
+FROM fact_store WHERE vendor = 'vendor_a' AND id IS NOT NULL
+GROUP BY id HAVING bool_or(date_str BETWEEN '2025-04-07' AND '2025-04-13')
+"""
+
+
 def cluster_campaigns(spark: SparkSession, archive: str) -> DataFrame:
     """Sort campaigns into five peer groups by volume, click-through rate and click cost."""
     return segments.cluster_campaigns(Archive(spark, archive).facts())
 
 
+#: The result of ``cluster_campaigns`` without the segment.
+CAMPAIGN_MEASURES_SQL = """
+SELECT vendor, id, avg(impressions) AS mean_impressions,
+       sum(clicks) / sum(impressions) AS ctr, sum(spend) / sum(clicks) AS cost_per_click
+FROM fact_store
+WHERE id IS NOT NULL AND impressions > 0 AND clicks > 0 AND spend > 0 AND isfinite(spend)
+GROUP BY vendor, id
+"""
+
+
 def flag_suspicious_traffic(spark: SparkSession, archive: str) -> DataFrame:
     """Rank the facts that stray so far from their campaign's mix that they look invalid."""
     return traffic.flag_suspicious_traffic(Archive(spark, archive).facts())

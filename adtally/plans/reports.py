@@ -95,7 +95,7 @@ FROM (
 def sort_report(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the campaign report in one total order, with row numbers for paging."""
     report = reports.numbered_campaign_report(Archive(spark, archive).facts())
-    write_report(report, new_folder(spark, "numbered-report"))
+    write_report(report, new_folder(spark, "reports"), "numbered_campaigns")
     return report
 
 

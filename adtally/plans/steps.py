@@ -192,7 +192,7 @@ def sink_csv_reports(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the campaign report and read it back from its CSV files."""
     report, folder = reports.CAMPAIGN_REPORT, new_folder(spark, "reports")
     written = publish_report(Archive(spark, archive).facts(), folder, report)
-    return read_report(spark, f"{folder}/{report.name}", written.schema)
+    return read_report(spark, folder, report.name, written.schema)
 
 
 SINK_CSV_REPORTS_SQL = TOTALS_BY_CAMPAIGN_SQL

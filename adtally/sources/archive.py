@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from adtally.feeds import CAMPAIGN_FEED
 from adtally.operators.conform import conform_standard_feeds
 from adtally.scratch import new_folder
+from adtally.session import use_all_cores
 from adtally.sources.store import PartitionedStore
 from adtally.sources.task_files import write_files
 
@@ -34,6 +35,10 @@ class Archive:
         """Read the snapshot of the store."""
         return self.table("fact_store")
 
+    def landed_files(self) -> DataFrame:
+        """Read the landed files. They compress so well that few splits can hide much work."""
+        return use_all_cores(self.table("landing_files"))
+
     def records(self, *keep: str) -> DataFrame:
         """Read both vendors' deliveries, conformed, along with the source columns in ``keep``."""
         return conform_standard_feeds(self.table("campaign_feed"), self.table("network_feed"), keep)
@@ -52,7 +57,7 @@ class Archive:
         return store
 
     def restore_appended_store(self) -> PartitionedStore:
-        """Write the snapshot to a new store the way it grew, in appends of its own per vendor."""
+        """Write the snapshot to a new store in separate appends, leaving several files a day."""
         store = PartitionedStore(self.spark, new_folder(self.spark, "store"))
         is_first_vendor = F.col("vendor") == CAMPAIGN_FEED.vendor
         store.append(self.facts().where(is_first_vendor))

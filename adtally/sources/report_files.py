@@ -21,15 +21,15 @@ def _plain_notation(column: str) -> Column:
     return F.coalesce(large, amount.cast("string"))
 
 
-def write_report(rows: DataFrame, folder: str) -> None:
-    """Overwrite a report with rows that are already in order. Every file has a header."""
+def write_report(rows: DataFrame, folder: str, name: str) -> None:
+    """Overwrite ``<folder>/<name>`` with rows that are in order. Every file has a header."""
     amounts = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
     shown = rows.withColumns({column: _plain_notation(column) for column in amounts})
-    shown.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    shown.write.mode("overwrite").options(**_DIALECT).csv(f"{folder}/{name}")
 
 
-def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_report(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a report back with the given column types."""
     # An empty cell is null in any case. Naming another null value keeps "" as empty text.
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(folder, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue="\0", mode="FAILFAST")
+    return reader.csv(f"{folder}/{name}", multiLine=True, lineSep="\n")

@@ -37,7 +37,7 @@ _DAILY_TOTALS_SCHEMA = StructType(
 
 @dataclass(frozen=True)
 class LiveReport(ABC):
-    """A report held in streaming state and overwritten in ``folder`` after each batch."""
+    """A report held in streaming state and overwritten in ``<folder>/report`` after each batch."""
 
     spark: SparkSession
     folder: str
@@ -52,13 +52,13 @@ class LiveReport(ABC):
 
     def start(self, stream: DataFrame, runner: Runner) -> StreamingQuery:
         def publish(state: DataFrame, _: int) -> None:
-            self.finish(state).write.mode("overwrite").parquet(self.folder)
+            self.finish(state).write.mode("overwrite").parquet(f"{self.folder}/report")
 
         return runner.start(self.aggregate(stream), publish, "complete", _MERGE_SESSIONS_EARLY)
 
     def read(self) -> DataFrame:
         """Read the report as it was last published."""
-        return self.spark.read.parquet(self.folder)
+        return self.spark.read.parquet(f"{self.folder}/report")
 
 
 class VendorTotals(LiveReport):

@@ -129,7 +129,7 @@ def test_report_files_follow_the_row_order_when_read_by_name(spark, tmp_path):
     ids = [f"{number:03}" for number in range(300)]
     rows = facts(spark, fact(None), *(fact(campaign) for campaign in reversed(ids)))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_report(numbered_campaign_report(rows), str(tmp_path / "numbered"))
+        write_report(numbered_campaign_report(rows), str(tmp_path), "numbered")
         publish_reports(rows, str(tmp_path))
 
     def column(report, name):

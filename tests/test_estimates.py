@@ -142,6 +142,7 @@ def test_similar_names_in_the_store(spark, archive, stored):
 
 
 def test_similar_names_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWDED_ABOVE", 5)
     monkeypatch.setattr(similarity, "_TILE_SIZE", 7)
     rng = random.Random(5)
     names = {f"Quiet harbor lantern sale {rng.randrange(3_000)}" for _ in range(150)}

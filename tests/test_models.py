@@ -56,12 +56,7 @@ def test_held_out_conversions_do_not_influence_estimates(sample):
 
 def test_every_untrained_fact_gets_a_usable_estimate(spark, archive):
     estimates = models.estimate_missing_conversions(spark, archive)
-    untrained = """
-        SELECT id, event_timestamp, clicks, conversions FROM fact_store
-        WHERE vendor = 'vendor_a' AND clicks >= 0
-          AND (conversions IS NULL OR event_timestamp IS NULL OR event_timestamp >= '2025-04-14')
-    """
-    assert_matches_sql(estimates.drop("estimate"), untrained, archive)
+    assert_matches_sql(estimates.drop("estimate"), models.UNTRAINED_FACTS_SQL, archive)
     assert all(0 <= row.estimate < math.inf for row in estimates.collect())
 
 
@@ -82,16 +77,7 @@ def test_the_forecast_beats_the_plain_mean_without_seeing_the_future(sample):
 
 def test_every_active_campaign_gets_a_usable_forecast(spark, archive):
     forecast = models.forecast_daily_clicks(spark, archive)
-    active_days = """
-        SELECT vendor, id, (DATE '2025-04-14' + n::INT)::VARCHAR AS day,
-               coalesce(sum(clicks) FILTER (date_str = day), 0)::BIGINT AS actual_clicks,
-               sum(clicks) FILTER (date_str BETWEEN '2025-03-17' AND '2025-04-13') / 28
-                   AS baseline_clicks
-        FROM fact_store, range(14) days(n) WHERE id IS NOT NULL
-        GROUP BY vendor, id, day HAVING baseline_clicks IS NOT NULL
-    """
-    known = forecast.drop("forecast_clicks").withColumnRenamed("date_str", "day")
-    assert_matches_sql(known, active_days, archive)
+    assert_matches_sql(forecast.drop("forecast_clicks"), models.FORECAST_DAYS_SQL, archive)
     assert all(0 <= row.forecast_clicks < math.inf for row in forecast.collect())
 
 
@@ -106,12 +92,7 @@ def test_stopped_campaigns_score_higher_without_seeing_the_future(sample):
 
 def test_every_running_campaign_gets_a_chance_of_stopping(spark, archive):
     scores = models.predict_campaign_stop(spark, archive)
-    running = """
-        SELECT id, NOT bool_or(date_str BETWEEN '2025-04-21' AND '2025-04-27') AS stopped
-        FROM fact_store WHERE vendor = 'vendor_a' AND id IS NOT NULL
-        GROUP BY id HAVING bool_or(date_str BETWEEN '2025-04-07' AND '2025-04-13')
-    """
-    assert_matches_sql(scores.drop("score"), running, archive)
+    assert_matches_sql(scores.drop("score"), models.RUNNING_CAMPAIGNS_SQL, archive)
     assert all(0 <= row.score <= 1 for row in scores.collect())
 
 
@@ -134,14 +115,8 @@ def test_segments_are_tight_and_do_not_depend_on_row_order(sample):
 
 
 def test_segments_rest_on_each_campaigns_usable_facts(spark, archive):
-    measures = """
-        SELECT vendor, id, avg(impressions) AS mean_impressions,
-               sum(clicks) / sum(impressions) AS ctr, sum(spend) / sum(clicks) AS cost_per_click
-        FROM fact_store
-        WHERE id IS NOT NULL AND impressions > 0 AND clicks > 0 AND spend > 0 AND isfinite(spend)
-        GROUP BY vendor, id
-    """
-    assert_matches_sql(models.cluster_campaigns(spark, archive).drop("segment"), measures, archive)
+    measures = models.cluster_campaigns(spark, archive).drop("segment")
+    assert_matches_sql(measures, models.CAMPAIGN_MEASURES_SQL, archive)
 
 
 def test_identical_campaigns_share_one_segment(spark):
