@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import dated, with_clicks
+from adtally.analytics.reports import with_clicks
 from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED
 from adtally.functions.numbers import amount_or_zero, totals
 from adtally.functions.text import fold_label
@@ -60,8 +60,10 @@ def spend_by_interest(campaign_feed: DataFrame) -> DataFrame:
 def latest_breakdowns(network_feed: DataFrame) -> DataFrame:
     """Keep vendor B's latest dated row per network, day, region and device."""
     rows = conform(network_feed, NETWORK_FEED, keep=["device_type", "received_at"])
-    narrow = rows.select(*_BREAKDOWN_KEY, *_BREAKDOWN_ORDER)
-    return keep_greatest(dated(narrow), _BREAKDOWN_KEY, _BREAKDOWN_ORDER)
+    narrow = rows.select(*_BREAKDOWN_KEY, *_BREAKDOWN_ORDER, "event_timestamp")
+    latest = keep_greatest(narrow, _BREAKDOWN_KEY, _BREAKDOWN_ORDER)
+    # Dropping undated rows any earlier would make Spark read every date twice.
+    return latest.where(F.isnotnull("event_timestamp"))
 
 
 def sum_network_breakdowns(network_feed: DataFrame) -> DataFrame:

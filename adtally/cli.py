@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from adtally.analytics.reports import Report
 from adtally.jobs.compact import compact
 from adtally.jobs.load import load_and_report, load_landing_folder
-from adtally.jobs.publish import publish_reports
+from adtally.jobs.publish import publish_report, publish_reports
 from adtally.jobs.split import split_json_files
+from adtally.quality.landed_files import check_landing_files
 from adtally.session import build_session
-from adtally.sources.landing import read_landing_folder
+from adtally.sources.landing import read_files, read_landing_folder
 from adtally.sources.store import PartitionedStore
 from adtally.streaming.runner import Runner
 from adtally.streaming.stores import InsertingStream
@@ -49,6 +51,12 @@ def _catch_up(spark: SparkSession, landing: str, store: str, progress: str) -> N
     stream.start(records, Runner(progress)).awaitTermination()
 
 
+def _check(spark: SparkSession, landing: str, reports: str) -> None:
+    """publish a verdict on each landed file, without loading any"""
+    report = Report("landed_files", check_landing_files, ("file_name",))
+    publish_report(read_files(spark, landing), reports, report)
+
+
 def _compact(spark: SparkSession, store: str) -> None:
     """merge the store's small files"""
     compact(PartitionedStore(spark, store))
@@ -64,6 +72,7 @@ _COMMANDS: dict[str, tuple[Callable[..., None], tuple[str, ...]]] = {
     "load": (_load, ("landing", "store")),
     "report": (_report, ("store", "reports")),
     "catch-up": (_catch_up, ("landing", "store", "progress")),
+    "check": (_check, ("landing", "reports")),
     "compact": (_compact, ("store",)),
     "split": (_split, ("landing", "output")),
 }

@@ -52,17 +52,14 @@ def upsert(
             store.clear_days(emptied)
 
 
-def merge_latest(records: DataFrame, store: PartitionedStore) -> list[str]:
+def merge_latest(records: DataFrame, store: PartitionedStore) -> None:
     """Merge into a store that keeps ``received_at``, so that older deliveries never win.
 
-    The outcome does not depend on the order of merges or on repeating one. Returns the days
-    that were rewritten.
+    The outcome does not depend on the order of merges or on repeating one.
     """
     store.finish_rewrites()
     with cached(records.select(*store.schema.names)) as batch:
-        days = days_of(batch)
-        store.rewrite_partitions(keep_latest(store.read_days(days).unionByName(batch)))
-    return days
+        store.rewrite_partitions(keep_latest(store.read_days(days_of(batch)).unionByName(batch)))
 
 
 def insert_new(records: DataFrame, store: PartitionedStore, load_time: str | None = None) -> None:

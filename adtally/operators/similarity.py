@@ -1,4 +1,12 @@
-"""Find texts with nearly the same trigrams, by MinHash banding and an exact check."""
+"""Find texts with nearly the same trigrams, without comparing all pairs.
+
+1. MinHash banding puts similar trigram sets in common buckets.
+2. Crowded buckets are subdivided by rare trigrams (Xiao et al., "Efficient Similarity Joins for
+   Near Duplicate Detection", 2008) and, if still large, spread over tasks in tiles.
+3. Sets that meet are compared by a short outline first, and only then exactly.
+
+Only the first step can miss a pair.
+"""
 
 import math
 
@@ -42,9 +50,34 @@ def _band_keys(pieces: Column | str, bands: int) -> Column:
     return keys_of(F.transform(pieces, lambda piece: F.xxhash64(piece)))
 
 
+def _outline(pieces: str) -> Column:
+    """Sum a set up by its size and by two words in which each piece flips one bit."""
+
+    def word(seed: int) -> Column:
+        def flip(bits: Column, piece: Column) -> Column:
+            bit = F.call_function("shiftleft", F.expr("1L"), F.hash(F.lit(seed), piece))
+            return bits.bitwiseXOR(bit)
+
+        return F.aggregate(pieces, F.expr("0L"), flip).alias(f"word_{seed}")
+
+    return F.struct(F.size(pieces).alias("size"), word(0), word(1))
+
+
+def _may_reach(a: Column, b: Column, threshold: float) -> Column:
+    """Rule pairs out by their outlines: sets differ in at least as many pieces as bits."""
+    flipped = (F.bit_count(a[word].bitwiseXOR(b[word])) for word in ("word_0", "word_1"))
+    unshared, both = F.greatest(*flipped, F.abs(a["size"] - b["size"])), a["size"] + b["size"]
+    return (both - unshared) / (both + unshared) >= threshold
+
+
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """Keep the members that are not alone in their bucket, with that bucket's ``crowd``."""
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    """Keep the members of buckets that can give a pair, with the size of their ``crowd``."""
+    crowds = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("crowd"), F.bool_or("may_be_smaller").alias("has_smaller"))
+        .where("crowd > 1 AND has_smaller")
+        .drop("has_smaller")
+    )
     return materialize(join_on(members, crowds, ["bucket"], "inner"))
 
 
@@ -52,20 +85,22 @@ def _split_by_rare_pieces(members: DataFrame, sets: DataFrame, threshold: float)
     """Subdivide buckets, such as those of texts made from one template, without losing a pair.
 
     A set can lack only so many of a similar set's pieces. If all sets list their pieces from
-    rare to common, two similar ones therefore share a piece near the front of both lists.
+    rare to common, two similar ones therefore share a piece near the front of both lists,
+    and nearer still in the list of the smaller set.
     """
     pieces = sets.join(members, "text_id", "semi").select(
         "text_id", F.size("pieces").alias("size"), F.explode("pieces").alias("piece")
     )
     rarer_pieces = F.row_number().over(Window.partitionBy("text_id").orderBy("count", "piece")) - 1
+    size, rarer = F.col("size"), F.col("rarer")
     fronts = (
         join_on(pieces, pieces.groupBy("piece").count(), ["piece"])
-        .withColumn("from_here_on", F.col("size") - rarer_pieces)
-        .where(F.col("from_here_on") / F.col("size") >= threshold)
-        .select("text_id", "piece")
+        .withColumn("rarer", rarer_pieces)
+        .where((size - rarer) / size >= threshold)
+        .withColumn("may_be_smaller", (size - rarer) / (size + rarer) >= threshold)
     )
-    return members.join(fronts, "text_id").select(
-        "text_id", "size", F.xxhash64("bucket", "piece").alias("bucket")
+    return fronts.join(members.drop("may_be_smaller"), "text_id").select(
+        "text_id", "outline", "may_be_smaller", F.xxhash64("bucket", "piece").alias("bucket")
     )
 
 
@@ -74,7 +109,8 @@ def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(_MISSED_SHARE) / math.log1p(-(threshold**_HASHES_PER_BAND)))
     banded = use_all_cores(sets).select(
         "text_id",
-        F.size("pieces").alias("size"),
+        "outline",
+        F.lit(True).alias("may_be_smaller"),
         F.explode_outer(_band_keys("pieces", bands)).alias("bucket"),
     )
     members = _shared_buckets(materialize(banded))
@@ -86,20 +122,23 @@ def _bucket_members(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pair the sets that share a bucket and are close enough in size to qualify."""
+    """Pair the sets that share a bucket and whose outlines let them qualify."""
     # A bucket that is still large is cut into tiles, which meet in tasks of bounded size.
     tiles = F.ceil(F.col("crowd") / _TILE_SIZE)
-    tiled = members.withColumn("own_tile", F.pmod(F.xxhash64("text_id"), tiles)).withColumn(
-        "met_tile", F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = (
+        use_all_cores(members)
+        .withColumn("own_tile", F.pmod(F.xxhash64("text_id"), tiles))
+        .withColumn("met_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     )
     meet = F.expr(
         "a.bucket = b.bucket AND a.own_tile = b.met_tile AND a.met_tile = b.own_tile"
-        " AND a.text_id < b.text_id"
+        " AND (a.outline.size, a.text_id) < (b.outline.size, b.text_id)"
     )
-    sizes_fit = F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold
     return (
-        tiled.alias("a")
-        .join(tiled.alias("b"), meet & sizes_fit)
+        tiled.where("may_be_smaller")
+        .alias("a")
+        .join(tiled.alias("b"), meet)
+        .where(_may_reach(F.col("a.outline"), F.col("b.outline"), threshold))
         .select(F.col("a.text_id").alias("id_a"), F.col("b.text_id").alias("id_b"))
         .distinct()
     )
@@ -119,13 +158,15 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
         .distinct()
         .select(F.monotonically_increasing_id().alias("text_id"), "text")
         .withColumn("pieces", trigrams("text"))
+        .withColumn("outline", _outline("pieces"))
     )
+    contents = sets.drop("outline")
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
     similarity = shared / (F.size("pieces_a") + F.size("pieces_b") - shared)
     return (
         _candidates(_bucket_members(sets, threshold), threshold)
-        .join(sets.toDF("id_a", "text_a", "pieces_a"), "id_a")
-        .join(sets.toDF("id_b", "text_b", "pieces_b"), "id_b")
+        .join(contents.toDF("id_a", "text_a", "pieces_a"), "id_a")
+        .join(contents.toDF("id_b", "text_b", "pieces_b"), "id_b")
         .select("text_a", "text_b", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

@@ -29,6 +29,7 @@ class Archive:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """Read one table as it is."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def facts(self) -> DataFrame:

@@ -19,6 +19,7 @@ class FileSystem:
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
+        """Tell whether there is a file or folder at ``path``."""
         system, location = self._resolve(path)
         return system.exists(location)
 
@@ -43,6 +44,7 @@ class FileSystem:
         system.create(location).close()
 
     def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder an unused name."""
         system, location = self._resolve(path)
         if not system.rename(location, self._path_class(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}")

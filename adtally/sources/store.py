@@ -110,9 +110,12 @@ class PartitionedStore:
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that was staged in full but stopped while replacing partitions."""
-        files = FileSystem(self.spark)
-        for marker in files.glob(f"{self.path}/{_STAGING}/*/{_READY}"):
-            self._publish(marker.removesuffix(f"/{_READY}"))
+        for staging in self._unfinished_rewrites():
+            self._publish(staging)
+
+    def _unfinished_rewrites(self) -> list[str]:
+        markers = FileSystem(self.spark).glob(f"{self.path}/{_STAGING}/*/{_READY}")
+        return [marker.removesuffix(f"/{_READY}") for marker in markers]
 
     def _staged_rows(self, staging: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
@@ -141,6 +144,8 @@ class PartitionedStore:
         return {path: path.rpartition("=")[2] for path in FileSystem(self.spark).glob(pattern)}
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
+        if self._unfinished_rewrites():
+            raise RuntimeError(f"{self.path} may lack rows until a rewrite of it is finished")
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

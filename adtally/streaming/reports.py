@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from adtally.analytics.reports import dated, identified, roll_up, with_clicks
+from adtally.analytics.reports import identified, roll_up, with_clicks
 from adtally.functions.numbers import amount_or_zero, sum_money, totals
 from adtally.functions.times import text_instant, time_text, utc_timestamp
-from adtally.jobs.merge import merge_latest
+from adtally.operators.dedup import keep_latest
 from adtally.quality.dates import LATE_AFTER_SECONDS
 from adtally.schema import CAMPAIGN_KEY
-from adtally.sources.store import PartitionedStore
+from adtally.session import cached
+from adtally.sources.store import PartitionedStore, days_of
 from adtally.streaming.runner import Runner
 from adtally.streaming.stores import RECEIVED_SCHEMA
 
@@ -51,6 +52,8 @@ class LiveReport(ABC):
         return state
 
     def start(self, stream: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start or resume keeping the report current."""
+
         def publish(state: DataFrame, _: int) -> None:
             self.finish(state).write.mode("overwrite").parquet(f"{self.folder}/report")
 
@@ -91,7 +94,7 @@ class HourlyPlatformTotals(LiveReport):
         hour_start = F.concat(F.substring_index("event_timestamp", ":", 1), F.lit(":00:00"))
         late, spend = F.col("late"), amount_or_zero("spend")
         return (
-            dated(with_clicks(stream))
+            with_clicks(stream)
             .withColumn("late", F.col("received_at") > deadline)
             .groupBy("platform", hour_start.alias("hour_start"))
             .agg(
@@ -103,6 +106,10 @@ class HourlyPlatformTotals(LiveReport):
             )
         )
 
+    def finish(self, state: DataFrame) -> DataFrame:
+        # Dropping undated records any earlier would make Spark read every time twice.
+        return state.where(F.isnotnull("hour_start"))
+
 
 @dataclass(frozen=True)
 class CampaignFlights(LiveReport):
@@ -114,9 +121,12 @@ class CampaignFlights(LiveReport):
     longest_pause: str = "24 hours"
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
+        # Session windows drop null times. Behind a generator, their filters cannot be pushed
+        # down to the source, where each would read the time again.
+        instant = F.explode(F.array(text_instant("event_timestamp")))
         return (
-            identified(dated(stream))
-            .select("id", text_instant("event_timestamp").alias("instant"))
+            identified(stream)
+            .select("id", instant.alias("instant"))
             .groupBy("id", F.session_window(F.timestamp_seconds("instant"), self.longest_pause))
             .agg(
                 time_text(F.min("instant")).alias("flight_start"),
@@ -131,8 +141,9 @@ class CampaignFlights(LiveReport):
 class RestatedDailyTotals:
     """Daily totals in which a correction replaces a record's earlier figures.
 
-    The current record of each key is kept in a store. After each batch, the days that it
-    touched are added up afresh from there, which withdraws whatever was corrected.
+    Each batch is appended to a log of records by day. The days that it touches are then added
+    up afresh from the latest record of each key, which withdraws whatever was corrected. No
+    logged file is ever rewritten, and a batch that is logged twice changes no total.
     """
 
     spark: SparkSession
@@ -144,14 +155,17 @@ class RestatedDailyTotals:
         return PartitionedStore(self.spark, self.totals_folder, _DAILY_TOTALS_SCHEMA)
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start or resume keeping the totals current."""
         return runner.start(records, lambda batch, _: self.restate(batch))
 
     def restate(self, records: DataFrame) -> None:
         """Take in conformed records with ``received_at`` and publish the days they change."""
-        current = PartitionedStore(self.spark, self.records_folder, RECEIVED_SCHEMA)
-        touched = current.read_days(merge_latest(records, current))
+        log = PartitionedStore(self.spark, self.records_folder, RECEIVED_SCHEMA)
+        with cached(records) as batch:
+            log.append(batch)
+            current = keep_latest(log.read_days(days_of(batch)))
         # Records without clicks count as 0, so that a day with only such replaces its totals.
-        counting = touched.withColumns(
+        counting = current.withColumns(
             {name: F.when(F.isnotnull("clicks"), F.col(name)) for name in ("conversions", "spend")}
         )
         self._totals.replace_partitions(

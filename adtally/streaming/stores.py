@@ -34,6 +34,7 @@ class InsertingStream:
     store: PartitionedStore
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start or resume on a stream of conformed records."""
         return runner.start(records, lambda batch, _: insert_new(batch, self.store))
 
 
@@ -46,9 +47,11 @@ class MergingStream:
 
     @property
     def store(self) -> PartitionedStore:
+        """The current record of each key."""
         return PartitionedStore(self.spark, self.folder, RECEIVED_SCHEMA)
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start or resume on a stream of conformed records."""
         return runner.start(records, lambda batch, _: merge_latest(batch, self.store))
 
 
@@ -65,16 +68,19 @@ class ValidatingStream:
 
     @property
     def store(self) -> PartitionedStore:
+        """The accepted records."""
         return PartitionedStore(self.spark, self.store_folder, _ACCEPTED_SCHEMA, ("batch",))
 
     @property
     def quarantine(self) -> PartitionedStore:
+        """The rejected records, with the rules they broke."""
         return PartitionedStore(self.spark, self.quarantine_folder, _REJECTED_SCHEMA, ("batch",))
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.start(records, self.write_batch)
+        """Start or resume on a stream of conformed records."""
+        return runner.start(records, self._write_batch)
 
-    def write_batch(self, records: DataFrame, number: int) -> None:
+    def _write_batch(self, records: DataFrame, number: int) -> None:
         with cached(with_failed_rules(records)) as checked:
             accepted, rejected = split_by_verdict(checked.withColumn("batch", F.lit(number)))
             run_together(

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 
 import pytest
 
@@ -102,6 +103,26 @@ def test_the_steps_can_be_run_one_by_one(spark, tmp_path, landing, load):
     assert report_lines(tmp_path / "reports") == EXPECTED_REPORTS
 
 
+def test_landed_files_can_be_checked_and_split_without_loading(spark, tmp_path, landing):
+    (landing / "notes.txt").write_text("not a delivery")
+    assert command(spark, tmp_path, "check", "landing", "reports") == 0
+    assert report_lines(tmp_path / "reports")["landed_files"][1:] == [
+        "campaigns.json,vendor_a,5,ok,",
+        "networks.csv,vendor_b,3,ok,",
+        "notes.txt,,0,ignored,",
+    ]
+    assert command(spark, tmp_path, "split", "landing", "output") == 0
+    assert spark.read.json(str(tmp_path / "output")).count() == len(CAMPAIGNS)
+
+
+def test_a_catch_up_takes_files_with_old_modification_times(spark, tmp_path, landing):
+    assert command(spark, tmp_path, "catch-up", "landing", "store", "progress") == 0
+    (landing / "old.json").write_text('{"campaign_id": "old"}')
+    os.utime(landing / "old.json", (10**9, 10**9))
+    assert command(spark, tmp_path, "catch-up", "landing", "store", "progress") == 0
+    assert PartitionedStore(spark, str(tmp_path / "store")).read().where("id = 'old'").count() == 1
+
+
 def test_a_feed_without_files_adds_nothing(spark, tmp_path, landing):
     (landing / "campaigns.json").unlink()
     assert command(spark, tmp_path, "run", "landing", "store", "reports") == 0

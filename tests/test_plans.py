@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,16 +26,34 @@ PLANS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Run a plan on an archive. The other selected plans are started too, side by side."""
+    runs = {}
+
+    def run(name, folder):
+        return PLANS[name][0](spark, folder)
+
+    def result(test, name, folder):
+        for item in request.session.items:
+            if item.originalname == test.originalname:
+                key = (item.callspec.params["name"], folder)
+                runs[key] = runs.get(key) or pool.submit(run, *key)
+        return runs[name, folder].result()
+
+    pool = ThreadPoolExecutor(4)
+    yield result
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, (_, statement) in PLANS.items() if statement])
-def test_plan_matches_its_statement(spark, archive, name):
-    plan, statement = PLANS[name]
-    assert_matches_sql(plan(spark, archive), statement, archive)
+def test_plan_matches_its_statement(request, result_of, archive, name):
+    assert_matches_sql(result_of(request.node, name, archive), PLANS[name][1], archive)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_gives_no_rows_for_no_input(spark, empty_archive, name):
-    plan, _ = PLANS[name]
-    assert plan(spark, empty_archive).collect() == []
+def test_plan_gives_no_rows_for_no_input(request, result_of, empty_archive, name):
+    assert result_of(request.node, name, empty_archive).collect() == []
 
 
 def test_paged_facts_match_apart_from_their_load_time(spark, archive):

@@ -102,10 +102,12 @@ def test_an_upsert_that_stops_loses_no_row(spark, store, monkeypatch):
     assert files_of(store, DAY_2) == untouched
 
 
-def test_a_stopped_rewrite_never_overwrites_a_later_load(spark, store, monkeypatch):
+def test_a_stopped_rewrite_blocks_readers_and_spares_a_later_load(spark, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_at_worst_moment(patch, DAY_1)
         upsert(records(spark, fact("a", DAY_1, clicks=9)), store)
+    with pytest.raises(RuntimeError, match="may lack rows"):
+        store.read()
     load_records(records(spark, fact("later", DAY_1)), store)
     store.finish_rewrites()
     assert [row.id for row in store.read_days(["2025-03-01"]).collect()] == ["later"]
