@@ -16,13 +16,15 @@ from adtally.operators.lookup import look_up
 from adtally.schema import CAMPAIGN_KEY, FACT_KEY, LABELS
 from adtally.scratch import materialize
 
-_CAMPAIGN_DAY = ("id", "day", "vendor")
+# The hash comes first so that sorting by this key compares numbers.
+_CAMPAIGN_DAY = ("day_hash", "id", "day", "vendor")
 
 
 def _on_timelines(facts: DataFrame) -> DataFrame:
     """Keep the facts that have a campaign and a time, and add that time's ``day``."""
     timed = identified(facts).where(F.isnotnull("event_timestamp"))
-    return timed.withColumn("day", day_text("event_timestamp"))
+    day = day_text("event_timestamp")
+    return timed.withColumns({"day": day, "day_hash": F.xxhash64("id", day)})
 
 
 def _latest_known(column: str) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import identified
+from adtally.analytics.reports import identified, roll_up, with_clicks
+from adtally.functions.numbers import totals
 from adtally.functions.text import fold_name
 from adtally.operators.components import connected_components
 from adtally.operators.lookup import join_on
@@ -62,3 +63,24 @@ def link_renamed_campaigns(facts: DataFrame) -> DataFrame:
         "family_id", F.coalesce("family_id", "id")
     )
     return join_on(campaigns, sizes, ["vendor", "family_id"]).fillna({"family_size": 1})
+
+
+def totals_by_family(facts: DataFrame) -> DataFrame:
+    """Report renamed and recreated campaigns as one: spend, clicks and rows per family.
+
+    A vendor's facts without an id form one family whose id is null, so the totals stay whole.
+    """
+    campaigns = (
+        with_clicks(facts)
+        .groupBy(*CAMPAIGN_KEY)
+        .agg(*totals("spend", "clicks"), F.count("*").alias("rows"))
+    )
+    return (
+        join_on(campaigns, link_renamed_campaigns(facts), CAMPAIGN_KEY)
+        .groupBy("vendor", "family_id")
+        .agg(
+            F.count("id").alias("campaigns"),
+            *roll_up("spend", "clicks"),
+            F.sum("rows").alias("rows"),
+        )
+    )

@@ -13,6 +13,7 @@ from adtally.jobs.publish import publish_report, publish_reports
 from adtally.jobs.split import split_json_files
 from adtally.quality.landed_files import check_landing_files
 from adtally.session import build_session
+from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_files, read_landing_folder
 from adtally.sources.store import PartitionedStore
 from adtally.streaming.runner import Runner
@@ -29,41 +30,48 @@ _FOLDERS = {
 }
 
 
+def _existing_store(spark: SparkSession, folder: str) -> PartitionedStore:
+    # A missing store reads as empty, so a mistyped path would otherwise blank the reports.
+    if not FileSystem(spark).exists(folder):
+        raise FileNotFoundError(f"There is no store in {folder}")
+    return PartitionedStore(spark, folder)
+
+
 def _run(spark: SparkSession, landing: str, store: str, reports: str) -> None:
-    """load the landing folder into the store, then publish the reports"""
+    """Load the landing folder into the store, then publish the reports."""
     load_and_report(spark, landing, store, reports)
 
 
 def _load(spark: SparkSession, landing: str, store: str) -> None:
-    """load the landing folder, replacing the days that it contains"""
+    """Load the landing folder, replacing the days that it contains."""
     load_landing_folder(landing, PartitionedStore(spark, store))
 
 
 def _report(spark: SparkSession, store: str, reports: str) -> None:
-    """publish the reports over the whole store"""
-    publish_reports(PartitionedStore(spark, store).read(), reports)
+    """Publish the reports over the whole store."""
+    publish_reports(_existing_store(spark, store).read(), reports)
 
 
 def _catch_up(spark: SparkSession, landing: str, store: str, progress: str) -> None:
-    """add the new facts of files that have landed since the last catch-up"""
+    """Add the new facts of files that have landed since the last catch-up."""
     records = read_landing_folder(spark, landing, streaming=True)
     stream = InsertingStream(PartitionedStore(spark, store))
     stream.start(records, Runner(progress)).awaitTermination()
 
 
 def _check(spark: SparkSession, landing: str, reports: str) -> None:
-    """publish a verdict on each landed file, without loading any"""
+    """Publish a verdict on each landed file, without loading any."""
     report = Report("landed_files", check_landing_files, ("file_name",))
     publish_report(read_files(spark, landing), reports, report)
 
 
 def _compact(spark: SparkSession, store: str) -> None:
-    """merge the store's small files"""
-    compact(PartitionedStore(spark, store))
+    """Merge the store's small files."""
+    compact(_existing_store(spark, store))
 
 
 def _split(spark: SparkSession, landing: str, output: str) -> None:
-    """split whole-file JSON into line-delimited files by event day"""
+    """Split whole-file JSON into line-delimited files by event day."""
     split_json_files(spark, landing, output)
 
 

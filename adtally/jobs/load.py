@@ -9,6 +9,7 @@ from adtally.feeds import STANDARD_FEEDS, Feed
 from adtally.jobs.publish import publish_reports
 from adtally.operators.conform import with_load_time
 from adtally.operators.dedup import deduplicate
+from adtally.session import many_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_landing_folder
 from adtally.sources.store import PartitionedStore
@@ -32,7 +33,8 @@ def load_landing_folder(
     load_time: str | None = None,
 ) -> None:
     """Load the files of all feeds into the store, replacing the days that they contain."""
-    load_records(read_landing_folder(store.spark, landing_folder, feeds), store, load_time)
+    with many_files(store.spark):
+        load_records(read_landing_folder(store.spark, landing_folder, feeds), store, load_time)
     logger.info("Loaded %s into %s", landing_folder, store.path)
 
 

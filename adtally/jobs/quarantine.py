@@ -11,16 +11,16 @@ from adtally.quality.validation import split_by_verdict, with_failed_rules
 from adtally.schema import RECORD_SCHEMA
 from adtally.scratch import materialize
 from adtally.session import run_together
-from adtally.sources.store import PartitionedStore
+from adtally.sources.store import PartitionedStore, days_of
 
 QUARANTINE_SCHEMA = StructType([*RECORD_SCHEMA, StructField("failed_rules", StringType())])
 
 
-def _append_counting(rows: DataFrame, store: PartitionedStore, days: list[str]) -> int:
-    """Append rows and return by how many the store's files have grown."""
-    before = store.read_days(days).count()
-    store.append(rows)
-    return store.read_days(days).count() - before
+def _replace_days(store: PartitionedStore, rows: DataFrame, days: set[str]) -> int:
+    """Let ``days`` hold exactly ``rows`` and return the number of rows found there afterwards."""
+    store.replace_partitions(rows)
+    store.clear_days(days - set(days_of(rows)))
+    return store.read_days(days).count()
 
 
 def validate_and_quarantine(
@@ -29,18 +29,21 @@ def validate_and_quarantine(
     quarantine: PartitionedStore,
     rules: Mapping[str, Column] | None = None,
 ) -> None:
-    """Append each record to the store or, with the rules it broke, to the quarantine.
+    """Write each record to the store or, with the rules it broke, to the quarantine.
+
+    As in any load, the records replace their days, here in both places. A delivery can thus
+    be repeated, and a corrected one takes its earlier faults out of the quarantine.
 
     Raises:
         RuntimeError: If what can be read back from both does not add up to the input.
     """
     checked = materialize(with_failed_rules(records, rules))
-    delivered = dict(checked.groupBy("date_str").count().collect())
+    per_day = dict(checked.groupBy("date_str").count().collect())
     accepted, rejected = split_by_verdict(checked)
     written = run_together(
         store.spark,
-        partial(_append_counting, with_load_time(accepted), store, list(delivered)),
-        partial(_append_counting, rejected, quarantine, list(delivered)),
+        partial(_replace_days, store, with_load_time(accepted), set(per_day)),
+        partial(_replace_days, quarantine, rejected, set(per_day)),
     )
-    if sum(written) != sum(delivered.values()):
-        raise RuntimeError(f"{sum(delivered.values())} records came in but {written} were written")
+    if sum(written) != sum(per_day.values()):
+        raise RuntimeError(f"{sum(per_day.values())} records came in but {written} were written")

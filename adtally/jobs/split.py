@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adtally.feeds import CAMPAIGN_FEED, Feed
 from adtally.functions.numbers import totals
 from adtally.operators.conform import conform
+from adtally.session import many_files
 from adtally.sources.json_files import (
     json_records,
     read_json_lines,
@@ -27,7 +28,8 @@ def split_json_files(
         raise ValueError(f"{feed.vendor}: only JSON with one event per record can be split by day")
     records = json_records(read_pieces(spark, landing_folder, feed).select("content"))
     with_days = conform(with_text_fields(records, feed.paths), feed, keep=["record"])
-    write_json_lines(with_days, split_folder, records_per_file)
+    with many_files(spark):
+        write_json_lines(with_days, split_folder, records_per_file)
 
 
 def read_split_files(spark: SparkSession, folder: str, feed: Feed = CAMPAIGN_FEED) -> DataFrame:

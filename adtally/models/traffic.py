@@ -48,12 +48,12 @@ class _Ratio(NamedTuple):
         return F.col(f"normal.{self.amount}") * self.units()
 
     def log_gap(self) -> Column:
-        return F.log1p(self.observed()) - F.log1p(self.expected())
+        return F.log((self.observed() + 1) / (self.expected() + 1))
 
     def surprise(self) -> Column:
         """How unlikely the gap is, with its reason. Small counts stray more by chance alone."""
         usual = F.col(f"usual_gap.{self.amount}") * _DEVIATION_PER_MEDIAN_GAP
-        variance = F.greatest(usual, F.lit(_LEAST_DEVIATION)) ** 2 + 1 / (self.expected() + 4)
+        variance = F.greatest(usual * usual, F.lit(_LEAST_DEVIATION**2)) + 1 / (self.expected() + 4)
         gap = self.log_gap() / F.sqrt(variance)
         suspect_gap = F.greatest(F.abs(gap) if self.too_low else gap, F.lit(0.0))
         # The drop in the logarithm of Student's density.

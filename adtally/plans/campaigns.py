@@ -103,3 +103,16 @@ reached AS (
 SELECT vendor, id, min(member) AS family_id, count(DISTINCT member) AS family_size
 FROM reached GROUP BY vendor, id
 """
+
+
+def totals_by_family(spark: SparkSession, archive: str) -> DataFrame:
+    """Report spend and clicks per family of renamed and recreated campaigns."""
+    return identity.totals_by_family(Archive(spark, archive).facts())
+
+
+TOTALS_BY_FAMILY_SQL = f"""
+SELECT vendor, family_id, count(DISTINCT id) AS campaigns, {sql.TOTAL_SPEND}, {sql.TOTAL_CLICKS},
+       count(*) AS "rows"
+FROM {sql.REPORTED_FACTS} LEFT JOIN ({LINK_RENAMED_CAMPAIGNS_SQL}) USING (vendor, id)
+GROUP BY vendor, family_id
+"""

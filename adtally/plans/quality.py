@@ -7,8 +7,7 @@ from adtally.jobs import quarantine
 from adtally.operators.conform import unite
 from adtally.plans import sql_terms as sql
 from adtally.plans.conforming import RECEIVED_RECORDS_SQL, UNION_FEEDS_SQL
-from adtally.quality import dates, deliveries, profile
-from adtally.quality.repair import repair_labels
+from adtally.quality import dates, deliveries, profile, repair
 from adtally.schema import LABELS
 from adtally.scratch import new_folder
 from adtally.sources.archive import Archive
@@ -46,7 +45,7 @@ SELECT * EXCLUDE (received_at) FROM ({CHECKED_RECORDS_SQL}) WHERE failed_rules <
 def repair_with_rules(spark: SparkSession, archive: str) -> DataFrame:
     """Apply the repair rules to all facts, write them to a new store and read it back."""
     tables = Archive(spark, archive)
-    repaired = repair_labels(tables.facts(), tables.table("repair_rules"))
+    repaired = repair.repair_labels(tables.facts(), tables.table("repair_rules"))
     store = PartitionedStore(spark, new_folder(spark, "repaired"), repaired.schema)
     store.append(repaired)
     return store.read()
@@ -70,6 +69,22 @@ FROM (SELECT *, {", ".join(_repaired(label) for label in LABELS)} FROM fact_stor
 """
 
 
+def suggest_repair_rules(spark: SparkSession, archive: str) -> DataFrame:
+    """Propose repair rules for labels that differ from the usual one only in case or spaces."""
+    return repair.suggest_repair_rules(Archive(spark, archive).facts())
+
+
+SUGGEST_REPAIR_RULES_SQL = f"""
+SELECT vendor, column_name, bad_value, first(bad_value) OVER (
+           PARTITION BY vendor, column_name, {sql.folded("bad_value")}
+           ORDER BY count(*) DESC, bad_value
+       ) AS new_value, count(*) AS "rows"
+FROM fact_store UNPIVOT (bad_value FOR column_name IN ({", ".join(LABELS)}))
+GROUP BY vendor, column_name, bad_value
+QUALIFY bad_value <> new_value
+"""
+
+
 def recover_invalid_dates(spark: SparkSession, archive: str) -> DataFrame:
     """Give each undated record a day, from further spellings or else from its arrival."""
     tables = Archive(spark, archive)

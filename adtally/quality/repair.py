@@ -1,8 +1,12 @@
-"""Apply a hand-kept table of fixes and defaults to the labels of facts."""
+"""Apply a hand-kept table of fixes and defaults to the labels of facts, and help to keep it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.text import fold_label
+from adtally.operators.dedup import group_by_key
 from adtally.operators.lookup import MAX_BROADCAST_BYTES, broadcast_if_small, join_on
 from adtally.schema import LABELS
 from adtally.scratch import materialize
@@ -48,3 +52,29 @@ def repair_labels(
             .drop("for_vendor", "for_any")
         )
     return repaired
+
+
+def suggest_repair_rules(facts: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
+    """Propose rules that turn stray spellings of a label into its vendor's usual one.
+
+    Spellings belong together if they differ only in case and surrounding spaces. The usual one
+    is the most frequent, then the smallest. ``rows`` is the number of cells a rule would change.
+    """
+    variants = ["vendor", "column_name", "folded"]
+    spellings = materialize(
+        facts.unpivot("vendor", list(labels), "column_name", "bad_value")
+        .where(F.isnotnull("bad_value"))
+        .groupBy("vendor", "column_name", "bad_value")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("folded", fold_label("bad_value"))
+    )
+    usual = (
+        group_by_key(spellings, variants)
+        .agg(F.min_by("bad_value", F.struct(-F.col("rows"), "bad_value")).alias("new_value"))
+        .select(*variants, "new_value")
+    )
+    return (
+        join_on(spellings, usual, variants)
+        .where(F.col("bad_value") != F.col("new_value"))
+        .select("vendor", "column_name", "bad_value", "new_value", "rows")
+    )

@@ -1,10 +1,12 @@
 """Creating a Spark session and running work on it."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,11 @@ _RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: the session's own value, then that of each open block. Blocks in
+# different threads may end in any order.
+_setting_layers: WeakKeyDictionary[SparkSession, dict[str, dict]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "adtally", settings: Mapping[str, str] | None = None
@@ -32,25 +39,39 @@ def build_session(
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and give the session its own values back after it."""
-    current = {key: spark.conf.get(key, None) for key in settings}
-    # A value that is in force already belongs to an outer block or to another thread.
-    replaced = {key: value for key, value in current.items() if value != settings[key]}
+    layers = _setting_layers.setdefault(spark, {})
+    block = object()
+
+    def put_in_force(key: str) -> None:
+        value = next(reversed(layers[key].values()))
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+    with _settings_lock:
+        for key, value in settings.items():
+            layers.setdefault(key, {"session": spark.conf.get(key, None)})[block] = value
+            put_in_force(key)
     try:
-        for key in replaced:
-            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in replaced.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in settings:
+                del layers[key][block]
+                put_in_force(key)
+                if len(layers[key]) == 1:
+                    del layers[key]
 
 
-def listing_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings under which many paths are listed by one task per core, not one per path."""
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, each task lists or reads hundreds of small files instead of a few."""
     cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return session_settings(spark, settings)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

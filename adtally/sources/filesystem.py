@@ -28,11 +28,6 @@ class FileSystem:
         system, location = self._resolve(folder)
         return system.exists(location) and system.listStatusIterator(location).hasNext()
 
-    def size(self, folder: str) -> int:
-        """Return the number of bytes in all files under ``folder``."""
-        system, location = self._resolve(folder)
-        return system.getContentSummary(location).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """Return the paths that match ``pattern``, sorted. Meant for folders and markers."""
         system, location = self._resolve(pattern)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adtally.schema import FACT_SCHEMA
-from adtally.session import empty_table, listing_settings, session_settings
+from adtally.session import empty_table, many_files, session_settings
 from adtally.sources.filesystem import FileSystem
 
 # Readers skip names that begin with an underscore.
@@ -63,16 +63,20 @@ class PartitionedStore:
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that are stored."""
         self.finish_rewrites()
-        self._write(self._gather_partitions(rows), "append")
+        self._write(self._lay_out(rows), "append")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Let each partition that occurs in ``rows`` hold only those; touch no other.
 
         If this stops halfway, call it again. For rows that were read from this store that is
         not possible, so use ``rewrite_partitions`` for them.
+
+        Args:
+            rows: The whole new content of the partitions that occur in it.
+            arranged: Whether the caller has already spread the rows over tasks.
         """
         self.finish_rewrites()
-        self._write(self._gather_partitions(rows), "overwrite")
+        self._write(self._lay_out(rows, arranged), "overwrite")
 
     def clear_days(self, days: Collection[str]) -> None:
         """Replace the rows of some days by none, which a write of rows cannot express."""
@@ -101,8 +105,7 @@ class PartitionedStore:
         """
         files = FileSystem(self.spark)
         with files.staging_folder(f"{self.path}/{_STAGING}") as staging:
-            rows = rows if arranged else self._gather_partitions(rows)
-            rows.select(*self.schema.names).write.parquet(f"{staging}/rows")
+            self._lay_out(rows, arranged).write.parquet(f"{staging}/rows")
             if verify is not None:
                 verify(self._staged_rows(staging))
             files.touch(f"{staging}/{_READY}")
@@ -125,9 +128,10 @@ class PartitionedStore:
             self._write(self._staged_rows(staging), "overwrite")
         FileSystem(self.spark).rename(f"{staging}/{_READY}", f"{staging}/{_PUBLISHED}")
 
-    def _gather_partitions(self, rows: DataFrame) -> DataFrame:
+    def _lay_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        rows = rows.select(*self.schema.names)
         # A small day gets one file, while a crowded day is split over as many tasks as it needs.
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        return rows if arranged else rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
@@ -149,5 +153,5 @@ class PartitionedStore:
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        with session_settings(self.spark, listing_settings(self.spark)):
+        with many_files(self.spark):
             return reader.parquet(*folders).select(*self.schema.names)

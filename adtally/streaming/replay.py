@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adtally.functions.times import instant_of
 from adtally.scratch import new_folder
-from adtally.session import listing_settings, session_settings
+from adtally.session import many_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_landing_folder
 from adtally.sources.task_files import write_files
@@ -80,7 +80,7 @@ class LandingInbox:
 
 def replay(spark: SparkSession, start: Callable[[], StreamingQuery], *inboxes: Inbox) -> None:
     """Deliver each wave, then let the stream resume from its saved progress and stop again."""
-    with session_settings(spark, listing_settings(spark)):
+    with many_files(spark):
         for wave in range(WAVES):
             for inbox in inboxes:
                 inbox.deliver(wave)

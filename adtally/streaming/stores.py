@@ -85,8 +85,8 @@ class ValidatingStream:
             accepted, rejected = split_by_verdict(checked.withColumn("batch", F.lit(number)))
             run_together(
                 self.spark,
-                partial(self.store.replace_partitions, accepted),
-                partial(self.quarantine.replace_partitions, rejected),
+                partial(self.store.replace_partitions, accepted, arranged=True),
+                partial(self.quarantine.replace_partitions, rejected, arranged=True),
             )
 
     def health(self, alert_share: float = 0.25) -> DataFrame:

@@ -146,6 +146,11 @@ def test_a_failed_load_is_signalled_and_publishes_nothing(spark, tmp_path, landi
     assert not (tmp_path / "reports").exists()
 
 
+def test_no_report_is_published_from_a_missing_store(spark, tmp_path):
+    assert command(spark, tmp_path, "report", "store", "reports") == 1
+    assert not (tmp_path / "reports").exists()
+
+
 def test_report_files_follow_the_row_order_when_read_by_name(spark, tmp_path):
     ids = [f"{number:03}" for number in range(300)]
     rows = facts(spark, fact(None), *(fact(campaign) for campaign in reversed(ids)))

@@ -223,8 +223,15 @@ def test_validation_puts_each_record_in_exactly_one_place(spark, store, tmp_path
     ]
 
 
+def test_a_corrected_delivery_empties_its_day_of_the_quarantine(spark, store, tmp_path):
+    quarantine = PartitionedStore(spark, str(tmp_path / "quarantine"), QUARANTINE_SCHEMA)
+    for spend, counts in ((None, [0, 1]), (1.0, [1, 0]), (1.0, [1, 0])):
+        validate_and_quarantine(records(spark, fact(spend=spend)), store, quarantine)
+        assert [place.read_days(["2025-03-01"]).count() for place in (store, quarantine)] == counts
+
+
 def test_validation_notices_records_that_were_not_written(spark, store, tmp_path, monkeypatch):
     quarantine = PartitionedStore(spark, str(tmp_path / "quarantine"), QUARANTINE_SCHEMA)
-    monkeypatch.setattr(PartitionedStore, "append", lambda *_: None)
+    monkeypatch.setattr(PartitionedStore, "replace_partitions", lambda *_: None)
     with pytest.raises(RuntimeError, match="1 records came in"):
         validate_and_quarantine(records(spark, fact()), store, quarantine)
