@@ -18,8 +18,7 @@ logger = logging.getLogger(__name__)
 
 def data_files(store: PartitionedStore) -> DataFrame:
     """Take stock of the store as it is now: each ``file_path``, its partition and its ``rows``."""
-    has_files = store.partition_values(store.partition_by[0])
-    file_path = F.col("_metadata.file_path") if has_files else F.lit("")
+    file_path = F.col("_metadata.file_path") if store.days() else F.lit("")
     files = store.read().groupBy(*store.partition_by, file_path.alias("file_path"))
     return materialize(files.agg(F.count("*").alias("rows")))
 

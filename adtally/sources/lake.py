@@ -1,6 +1,7 @@
 """Lake tables, which keep every delivered field for jobs that need more than the facts."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -17,7 +18,7 @@ from adtally.operators.json_values import json_values, path_keys
 from adtally.scratch import checkpoint
 from adtally.session import run_together
 from adtally.sources.filesystem import FileSystem
-from adtally.sources.store import PartitionedStore
+from adtally.sources.store import PartitionedStore, days_of
 
 _LINEAGE_TYPES = {"received_day": "string", "file_name": "string", "record_no": "bigint"}
 _HISTORY_SCHEMA = "version bigint, since_day string, path string, column string, type string"
@@ -87,6 +88,18 @@ def _plan_changes(history: list[ColumnChange], sightings: list[tuple]) -> list[C
     return sorted(changes.values())
 
 
+def _by_version(
+    records: DataFrame, present_version: int, changes: list[ColumnChange]
+) -> dict[int, DataFrame]:
+    """Divide records among the versions that are in force on their days."""
+    first_days = {present_version: ""}
+    for change in changes:
+        first_days.setdefault(change.version, change.since_day)
+    reached = (F.when(F.col("received_day") >= day, number) for number, day in first_days.items())
+    version = F.array_max(F.array(*reached))
+    return {number: records.where(version == number) for number in first_days}
+
+
 def _value_at(path: str, column_type: str) -> Column:
     """Pick the value at a JSON pointer out of ``record``."""
     keys = path_keys(path)
@@ -124,22 +137,20 @@ class EvolvingLake:
         rows = self.spark.read.schema(_HISTORY_SCHEMA).parquet(f"{self.path}/columns").collect()
         return sorted(ColumnChange(*row) for row in rows)
 
-    def read(self) -> DataFrame:
-        """Read all days under the latest schema."""
-        versions = self._versions(self.history())
-        return unite(version.read().to(versions[-1].schema) for version in versions)
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """Read some days of arrival, or all of them, under the latest schema."""
+        history = self.history()
+        versions = [self._version(history, n) for n in range(_latest_version(history) + 1)]
+        parts = (old.read() if days is None else old.read_days(days) for old in versions)
+        return unite(part.to(versions[-1].schema) for part in parts)
 
     def append(self, records: DataFrame) -> None:
-        """Add whole days of arrival, as ``json_records`` gives them. Known days are skipped."""
+        """Add records as ``json_records`` gives them, of one day of arrival or of many.
+
+        Records that the lake has already are skipped, so an append can safely be repeated.
+        """
+        records = self._unseen(records)
         history = self.history()
-        known_days = [
-            day for old in self._versions(history) for day in old.partition_values("received_day")
-        ]
-        records = checkpoint(
-            records.withColumn("received_day", received_day())
-            .where(~F.col("received_day").isin(known_days))
-            .select(*_LINEAGE_TYPES, "record")
-        )
         changes = _plan_changes(history, self._sightings(records))
         if len({change.path for change in history + changes}) > self.max_columns:
             raise ValueError(f"{self.path} would have more than {self.max_columns} columns")
@@ -147,18 +158,17 @@ class EvolvingLake:
             # Columns are recorded first: after a stop, one may lack rows but never the reverse.
             record = self.spark.createDataFrame(changes, _HISTORY_SCHEMA).repartition(1)
             record.write.mode("append").parquet(f"{self.path}/columns")
-
-        first_days = {_latest_version(history): ""}
-        for change in changes:
-            first_days.setdefault(change.version, change.since_day)
-        reached = (F.when(F.col("received_day") >= day, n) for n, day in first_days.items())
-        version = F.array_max(F.array(*reached))
         writes = (
-            partial(self._write, records.where(version == number), history + changes, number)
-            for number in first_days
+            partial(self._write, part, history + changes, version)
+            for version, part in _by_version(records, _latest_version(history), changes).items()
         )
         run_together(self.spark, *writes)
 
+    def _unseen(self, records: DataFrame) -> DataFrame:
+        dated = records.withColumn("received_day", received_day())
+        arrived = checkpoint(dated.select(*_LINEAGE_TYPES, "record"))
+        return arrived.join(self.read(days_of(arrived, "received_day")), [*_LINEAGE_TYPES], "anti")
+
     def _sightings(self, records: DataFrame) -> list[tuple]:
         """Return the first day of each path and type, or enough of them to exceed the limit."""
         number, in_list = F.col("number_value"), F.col("path") != F.col("field")
@@ -194,4 +204,4 @@ class EvolvingLake:
     def _write(self, records: DataFrame, history: list[ColumnChange], number: int) -> None:
         columns = _columns_at(history, number).values()
         values = (_value_at(column.path, column.type).alias(column.column) for column in columns)
-        self._version(history, number).replace_partitions(records.select(*_LINEAGE_TYPES, *values))
+        self._version(history, number).append(records.select(*_LINEAGE_TYPES, *values))

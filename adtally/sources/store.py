@@ -21,9 +21,9 @@ _ONE_TASK_PER_FILE = {
 }
 
 
-def days_of(rows: DataFrame) -> list[str]:
-    """List the ``date_str`` values that occur. The calendar bounds their number."""
-    return sorted(row.date_str for row in rows.select("date_str").distinct().collect())
+def days_of(rows: DataFrame, column: str = "date_str") -> list[str]:
+    """List the days that occur in a column. The calendar bounds their number."""
+    return sorted(day for [day] in rows.select(column).distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,8 @@ class PartitionedStore:
     """A partitioned Parquet table with a declared schema. It expects one writer at a time.
 
     Declaring the schema keeps ``date_str`` text whether or not there is an ``invalid_date``
-    folder, and lets a store that does not exist yet be read as empty.
+    folder, and lets a store that does not exist yet be read as empty. The methods that take
+    days look for them in the last partition column.
     """
 
     spark: SparkSession
@@ -40,9 +41,9 @@ class PartitionedStore:
     partition_by: tuple[str, ...] = ("date_str",)
     rows_per_file: int = 1_000_000
 
-    def partition_values(self, column: str = "date_str") -> list[str]:
-        """List the values of a partition column from folder names alone."""
-        return sorted(set(self._folders(column).values()))
+    def days(self) -> list[str]:
+        """List the stored days from folder names alone."""
+        return sorted(set(self._day_folders().values()))
 
     def read(self) -> DataFrame:
         """Read the whole store."""
@@ -51,13 +52,13 @@ class PartitionedStore:
     def read_days(self, days: Collection[str]) -> DataFrame:
         """Read some days. The files of other days are neither opened nor listed."""
         wanted = set(days)
-        folders = self._folders("date_str")
+        folders = self._day_folders()
         return self._read_folders([folder for folder, day in folders.items() if day in wanted])
 
     def read_range(self, first_day: date, last_day: date) -> DataFrame:
         """Read the days from ``first_day`` to ``last_day``, both included."""
         first, last = first_day.isoformat(), last_day.isoformat()
-        folders = self._folders("date_str")
+        folders = self._day_folders()
         return self._read_folders([path for path, day in folders.items() if first <= day <= last])
 
     def append(self, rows: DataFrame) -> None:
@@ -81,7 +82,7 @@ class PartitionedStore:
     def clear_days(self, days: Collection[str]) -> None:
         """Replace the rows of some days by none, which a write of rows cannot express."""
         nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-        for folder, day in self._folders("date_str").items():
+        for folder, day in self._day_folders().items():
             if day in days:
                 nothing.write.mode("overwrite").parquet(folder)
 
@@ -141,10 +142,9 @@ class PartitionedStore:
             .parquet(self.path)
         )
 
-    def _folders(self, column: str) -> dict[str, str]:
-        """Map each folder at the level of a partition column to that column's value."""
-        levels = self.partition_by[: self.partition_by.index(column) + 1]
-        pattern = "/".join([self.path, *(f"{level}=*" for level in levels)])
+    def _day_folders(self) -> dict[str, str]:
+        """Map each partition's folder to its day."""
+        pattern = "/".join([self.path, *(f"{column}=*" for column in self.partition_by)])
         return {path: path.rpartition("=")[2] for path in FileSystem(self.spark).glob(pattern)}
 
     def _read_folders(self, folders: list[str]) -> DataFrame:

@@ -91,7 +91,7 @@ def test_every_run_gives_the_same_reports(spark, tmp_path, landing):
     for _ in range(2):
         assert command(spark, tmp_path, "run", "landing", "store", "reports") == 0
         assert report_lines(tmp_path / "reports") == EXPECTED_REPORTS
-    days = PartitionedStore(spark, str(tmp_path / "store")).partition_values()
+    days = PartitionedStore(spark, str(tmp_path / "store")).days()
     assert days == ["2025-02-28", "2025-03-01", "2025-03-02", "invalid_date"]
 
 

@@ -13,6 +13,7 @@ from adtally.jobs.split import read_split_files, split_json_files, split_summary
 from adtally.plans import landing, loads, reports, streams
 from adtally.schema import LOAD_TIME, RECORD_COLUMNS
 from adtally.scratch import checkpoint
+from adtally.session import session_settings
 from adtally.sources.archive import Archive
 from adtally.sources.csv_files import csv_records
 from adtally.sources.landing import feed_records, read_files, read_landing_folder, read_pieces
@@ -187,7 +188,8 @@ def test_files_read_in_pieces_hold_the_same_records(spark, tmp_path, feed, piece
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
     whole = read_files(spark, str(tmp_path), feed)
-    pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, piece_bytes))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(piece_bytes)}):
+        pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, piece_bytes))
     assert pieces.count() > whole.count()
     assert_same_rows(*(conform(feed_records(rows, feed), feed) for rows in (pieces, whole)))
 
