@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import with_clicks
 from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED
 from adtally.functions.numbers import amount_or_zero, totals
 from adtally.functions.text import fold_label
 from adtally.operators.conform import conform, unite
 from adtally.operators.dedup import SURVIVOR_ORDER, group_by_key, keep_greatest
+from adtally.operators.filters import with_clicks
 from adtally.operators.lookup import join_on
 
 _BREAKDOWN_KEY = ("id", "date_str", "region", "device_type")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import roll_up, totals_with_campaigns, with_clicks
-from adtally.functions.numbers import sum_money, totals
+from adtally.analytics.reports import totals_with_campaigns
+from adtally.functions.numbers import roll_up, sum_money, totals
+from adtally.operators.filters import with_clicks
 from adtally.operators.lookup import join_on
 from adtally.schema import CAMPAIGN_KEY, METRICS
 from adtally.scratch import materialize

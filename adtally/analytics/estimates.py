@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.analytics.trends import campaign_facts
 from adtally.functions.numbers import is_finite
 from adtally.functions.times import month_text, week_start
+from adtally.operators.filters import campaign_facts
 
 # A sketch keeps the 2**14 smallest hashes: at most 128 KiB, exact up to that many ids, and
 # with a standard error of 0.8% beyond. Its estimate does not depend on order or repeats.

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import identified
 from adtally.functions.times import day_text
+from adtally.operators.filters import identified
 from adtally.operators.lookup import look_up
 from adtally.schema import CAMPAIGN_KEY, FACT_KEY, LABELS
 from adtally.scratch import materialize

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import identified, roll_up, with_clicks
-from adtally.functions.numbers import totals
+from adtally.functions.numbers import roll_up, totals
 from adtally.functions.text import fold_name
 from adtally.operators.components import connected_components
+from adtally.operators.filters import identified, with_clicks
 from adtally.operators.lookup import join_on
 from adtally.operators.similarity import similar_texts
 from adtally.schema import CAMPAIGN_KEY

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import identified, with_clicks
-from adtally.analytics.trends import campaign_facts
 from adtally.functions.numbers import is_finite, to_cents, totals
 from adtally.functions.times import month_text
+from adtally.operators.filters import campaign_facts, identified, with_clicks
 from adtally.operators.ordering import with_cumulative_share
 from adtally.schema import CAMPAIGN_KEY
 

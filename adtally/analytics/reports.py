@@ -3,32 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.numbers import amount_or_zero, count_or_zero, sum_money, to_cents, totals
+from adtally.functions.numbers import amount_or_zero, count_or_zero, roll_up, to_cents, totals
+from adtally.operators.filters import undated, with_clicks
 from adtally.operators.ordering import with_position
-from adtally.schema import INVALID_DATE, METRICS, RECORD_COLUMNS
-
-
-def with_clicks(facts: DataFrame) -> DataFrame:
-    """Keep the facts that reports count: those whose clicks are known, even if 0."""
-    return facts.where(F.isnotnull("clicks"))
-
-
-def dated(facts: DataFrame) -> DataFrame:
-    """Keep the facts whose event time could be read."""
-    return facts.where(F.col("date_str") != INVALID_DATE)
-
-
-def undated(facts: DataFrame) -> DataFrame:
-    """Keep the facts whose event time could not be read. In a store they share one folder."""
-    return facts.where(F.col("date_str") == INVALID_DATE)
-
-
-def identified(facts: DataFrame) -> DataFrame:
-    """Keep the facts that name their campaign."""
-    return facts.where(F.isnotnull("id"))
+from adtally.schema import METRICS, RECORD_COLUMNS
 
 
 def zero_filled(facts: DataFrame) -> DataFrame:
@@ -51,14 +32,6 @@ def totals_with_campaigns(facts: DataFrame, groups: list[str], *metrics: str) ->
     return per_campaign.groupBy(*groups).agg(F.count("id").alias("campaigns"), *roll_up(*metrics))
 
 
-def roll_up(*metrics: str) -> list[Column]:
-    """Add up ``total_<metric>`` columns that are already partial sums."""
-    return [
-        (sum_money if metric == "spend" else F.sum)(f"total_{metric}").alias(f"total_{metric}")
-        for metric in metrics
-    ]
-
-
 def totals_by_vendor(facts: DataFrame) -> DataFrame:
     """Spend, clicks and the number of campaigns per vendor."""
     report = totals_with_campaigns(with_clicks(facts), ["vendor"], "spend", "clicks")

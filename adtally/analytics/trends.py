@@ -7,19 +7,21 @@ bounds its size even for a campaign or platform that holds most of the rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import dated, identified, roll_up, with_clicks
-from adtally.functions.numbers import amount_or_zero, is_finite, sum_money, to_cents, totals
+from adtally.functions.numbers import (
+    amount_or_zero,
+    is_finite,
+    roll_up,
+    sum_money,
+    to_cents,
+    totals,
+)
 from adtally.functions.times import calendar_day, week_start
+from adtally.operators.filters import campaign_facts, dated, with_clicks
 from adtally.schema import CAMPAIGN_KEY
 
 _HALF_A_CENT = 0.005
 
 
-def campaign_facts(facts: DataFrame) -> DataFrame:
-    """Keep the facts that have a campaign, a day and clicks."""
-    return identified(dated(with_clicks(facts)))
-
-
 def rolling_campaign_spend(facts: DataFrame) -> DataFrame:
     """Each campaign's daily totals, with those of the last seven days and its spend to date."""
     days = (

@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -21,12 +22,14 @@ from adtally.streaming.stores import InsertingStream
 
 logger = logging.getLogger(__name__)
 
-_FOLDERS = {
+_OPTIONS = {
     "landing": "the folder in which the vendors' files arrive",
     "store": "the folder of the partitioned fact store",
     "reports": "the folder for the CSV reports",
     "output": "a new folder for the result",
     "progress": "the folder in which the stream saves its position",
+    "archive": "the folder of archived tables",
+    "name": "a plan's module and name, such as quality.delivery_lag",
 }
 
 
@@ -75,6 +78,12 @@ def _split(spark: SparkSession, landing: str, output: str) -> None:
     split_json_files(spark, landing, output)
 
 
+def _plan(spark: SparkSession, name: str, archive: str, output: str) -> None:
+    """Run any plan over an archive and save its result as Parquet."""
+    plan = pkgutil.resolve_name(f"adtally.plans.{name}")
+    plan(spark, archive).write.parquet(output)
+
+
 _COMMANDS: dict[str, tuple[Callable[..., None], tuple[str, ...]]] = {
     "run": (_run, ("landing", "store", "reports")),
     "load": (_load, ("landing", "store")),
@@ -83,28 +92,29 @@ _COMMANDS: dict[str, tuple[Callable[..., None], tuple[str, ...]]] = {
     "check": (_check, ("landing", "reports")),
     "compact": (_compact, ("store",)),
     "split": (_split, ("landing", "output")),
+    "plan": (_plan, ("name", "archive", "output")),
 }
 
 
 def _argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description="Load and report on ad figures.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, folders) in _COMMANDS.items():
+    for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__)
-        for folder in folders:
-            command.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        for option in options:
+            command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code: 0 for success and 1 for failure."""
-    folders = vars(_argument_parser().parse_args(arguments))
-    command = folders.pop("command")
+    options = vars(_argument_parser().parse_args(arguments))
+    command = options.pop("command")
     job, _ = _COMMANDS[command]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
     try:
-        job(spark or build_session(f"adtally {command}"), **folders)
+        job(spark or build_session(f"adtally {command}"), **options)
     except Exception:
         logger.exception("The %s command failed", command)
         return 1

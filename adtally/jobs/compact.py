@@ -6,8 +6,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import roll_up
-from adtally.functions.numbers import totals
+from adtally.functions.numbers import roll_up, totals
 from adtally.operators.lookup import join_on
 from adtally.schema import CAMPAIGN_KEY
 from adtally.scratch import materialize

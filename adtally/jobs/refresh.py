@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from adtally.analytics.reports import CAMPAIGN_REPORT, Report, roll_up
-from adtally.functions.numbers import to_cents, totals
+from adtally.analytics.reports import CAMPAIGN_REPORT, Report
+from adtally.functions.numbers import roll_up, to_cents, totals
 from adtally.jobs.publish import publish_report
 from adtally.operators.conform import with_load_time
 from adtally.operators.dedup import deduplicate

@@ -10,9 +10,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.trends import campaign_facts
 from adtally.functions.numbers import count_or_zero
 from adtally.functions.times import calendar_day
+from adtally.operators.filters import campaign_facts
 from adtally.schema import CAMPAIGN_KEY
 from adtally.scratch import materialize
 

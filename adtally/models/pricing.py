@@ -5,17 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import dated, identified
-from adtally.functions.numbers import is_finite, sum_money
+from adtally.functions.numbers import sum_money
+from adtally.operators.filters import dated, identified, paid_clicks
 from adtally.operators.lookup import join_on
 from adtally.schema import CAMPAIGN_KEY
 from adtally.scratch import materialize
 from adtally.session import cached
 
 _PLATFORM_KEY = ["vendor", "platform"]
-_RANGE_SCHEMA = (
-    "vendor string, platform string, rows bigint, kept bigint, mean double, spread double"
-)
 
 # A log cost is an outlier if it lies more than this many deviations, plus slack for
 # floating-point error, from the mean.
@@ -23,27 +20,28 @@ _DEVIATIONS = 3
 _SLACK = 1e-9
 
 
-def paid_clicks(facts: DataFrame) -> DataFrame:
-    """Keep the facts that have a cost per click: positive clicks and finite, positive spend."""
-    return facts.where((F.col("clicks") > 0) & (F.col("spend") > 0) & is_finite("spend"))
-
-
 def _trim_in_tasks(costs: DataFrame) -> DataFrame:
     """Trim groups of bounded size, each within one task."""
 
-    def trim(key: tuple, group: pa.Table) -> pa.Table:
-        remaining = np.sort(group["log_cost"].to_numpy())
+    def trim(remaining: np.ndarray) -> tuple[int, float, float]:
         while True:
             mean, spread = remaining.mean(), remaining.std()
             is_near = np.abs(remaining - mean) <= _DEVIATIONS * spread + _SLACK
             if is_near.all():
-                break
+                return len(remaining), mean, spread
             remaining = remaining[is_near]
-        found = {"rows": len(group), "kept": len(remaining), "mean": mean, "spread": spread}
-        keys = {column: group[column][:1] for column in _PLATFORM_KEY}
-        return pa.table({**keys, **{name: [value] for name, value in found.items()}})
 
-    return costs.groupBy(*_PLATFORM_KEY).applyInArrow(trim, _RANGE_SCHEMA)
+    @F.arrow_udf("kept bigint, mean double, spread double")
+    def trim_each(groups: pa.Array) -> pa.Array:
+        outcome = pa.struct({"kept": pa.int64(), "mean": pa.float64(), "spread": pa.float64()})
+        return pa.array([trim(np.sort(group.values.to_numpy())) for group in groups], outcome)
+
+    return (
+        costs.groupBy("platform", "vendor", "rows")
+        .agg(F.collect_list("log_cost").alias("log_costs"))
+        .withColumn("trimmed", trim_each("log_costs"))
+        .select(*_PLATFORM_KEY, "rows", "trimmed.*")
+    )
 
 
 def _trim_in_passes(costs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import sum_money
-from adtally.models.pricing import paid_clicks
+from adtally.operators.filters import paid_clicks
 from adtally.schema import CAMPAIGN_KEY
 from adtally.scratch import checkpoint, materialize
 

@@ -9,61 +9,67 @@ from datetime import date, timedelta
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import identified
 from adtally.feeds import CAMPAIGN_FEED
 from adtally.functions.text import fold_label
 from adtally.functions.times import calendar_day
+from adtally.operators.filters import identified
 from adtally.scratch import materialize
 
 _HISTORY_WEEKS = 26
-_MEASURES = ["active_days", "silent_days", "recent_days", "earlier_days", "volume_change"]
 
 
 def _campaign_weeks(facts: DataFrame, as_of: date) -> DataFrame:
-    """One row per id and week with facts; week -1 is the one that ends just before ``as_of``.
-
-    All columns but ``stopped`` look only at that week and earlier ones.
-    """
+    """One row per id and week with facts; week -1 is the one that ends just before ``as_of``."""
     first, last = as_of - timedelta(weeks=_HISTORY_WEEKS), as_of + timedelta(days=13)
     status = fold_label("status")
-    weeks = (
+    return (
         identified(facts)
         .where(F.col("date_str").between(first.isoformat(), last.isoformat()))
         .withColumn("day", F.datediff(calendar_day("date_str"), F.lit(as_of)))
         .groupBy("id", F.floor(F.col("day") / 7).alias("week"))
         .agg(
             F.bit_count(F.bit_or(F.expr("shiftleft(1, pmod(day, 7))"))).alias("days"),
+            F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            F.max(F.when(status != "", F.struct("event_timestamp", status.alias("status")))).alias(
-                "latest"
-            ),
+            F.max(F.when(status != "", F.array("event_timestamp", status)))[1].alias("status"),
             F.log1p(F.avg(F.abs(F.col("impressions").cast("double")))).alias("volume"),
         )
     )
-    in_order = Window.partitionBy("id").orderBy("week")
-    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _examples(weeks: DataFrame) -> DataFrame:
+    """Give each week its ``measures``, which look only backwards, and the outcome ``stopped``."""
+    so_far = Window.partitionBy("id").orderBy("week")
+    earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
+    week_end = F.col("week") * 7 + 6
+    days_seen, age = F.sum("days").over(so_far), week_end - F.min("first_day").over(so_far)
+    measures = {
+        "active_days": F.log("days"),
+        "silent_days": week_end - F.col("last_day"),
+        "days_seen": F.log(days_seen),
+        "reporting_rate": F.log(days_seen / (age + 3)),
+        "volume_change": F.coalesce(F.col("volume") - F.avg("volume").over(earlier), F.lit(0.0)),
+        # A stray spelling of an id rarely turns up again.
+        "stray_id": (F.col("id") != fold_label("id")).cast("double"),
+    }
     return weeks.select(
         "id",
         "week",
-        "latest.status",
-        F.log("days").alias("active_days"),
-        (6 - F.pmod("last_day", F.lit(7))).alias("silent_days"),
-        F.log(F.avg("days").over(in_order.rowsBetween(-3, 0))).alias("recent_days"),
-        F.log1p(F.sum("days").over(earlier)).alias("earlier_days"),
-        (F.col("volume") - F.avg("volume").over(earlier)).alias("volume_change"),
-        (F.count("*").over(in_order.rangeBetween(2, 2)) == 0).alias("stopped"),
-    ).fillna(0, _MEASURES)
+        "status",
+        array_to_vector(F.array(*measures.values())).alias("measures"),
+        (F.count("*").over(so_far.rangeBetween(2, 2)) == 0).alias("stopped"),
+    )
 
 
 def _classifier() -> Pipeline:
     return Pipeline(
         stages=[
             FeatureHasher(inputCols=["status"], outputCol="status_flags", numFeatures=256),
-            VectorAssembler(inputCols=[*_MEASURES, "status_flags"], outputCol="features"),
+            VectorAssembler(inputCols=["measures", "status_flags"], outputCol="features"),
             LogisticRegression(regParam=0.002, standardization=False, maxIter=40, tol=1e-5),
         ]
     )
@@ -78,7 +84,7 @@ def predict_campaign_stop(
     ``stopped`` tells whether the store has none so far. Facts from ``as_of`` on have no
     influence on any score.
     """
-    weeks = materialize(_campaign_weeks(facts.where(F.col("vendor") == vendor), as_of))
+    weeks = materialize(_examples(_campaign_weeks(facts.where(F.col("vendor") == vendor), as_of)))
     running = weeks.where(F.col("week") == -1)
     examples = weeks.where(F.col("week") <= -3).withColumn("label", F.col("stopped").cast("double"))
     total, stops = examples.agg(F.count("*"), F.count_if("stopped")).first()

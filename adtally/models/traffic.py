@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import identified
 from adtally.functions.numbers import is_finite
 from adtally.operators.dedup import group_by_key
+from adtally.operators.filters import identified
 from adtally.operators.lookup import join_on, look_up
 from adtally.operators.ordering import with_position
 from adtally.schema import CAMPAIGN_KEY, FACT_KEY, METRICS

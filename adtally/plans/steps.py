@@ -8,6 +8,7 @@ from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED
 from adtally.functions.times import received_day, received_time
 from adtally.jobs.publish import publish_report
 from adtally.operators.conform import conform, with_load_time
+from adtally.operators.filters import dated, undated, with_clicks
 from adtally.plans import sql_terms as sql
 from adtally.plans.conforming import (
     CONFORM_FLAT_FEED_SQL,
@@ -69,7 +70,7 @@ SELECT id, region, status, age_group, conversions FROM ({CONFORM_FLAT_FEED_SQL})
 
 def timestamp_to_date(spark: SparkSession, archive: str) -> DataFrame:
     """Show the UTC day of each of vendor A's dated records."""
-    return reports.dated(_campaigns(spark, archive)).select("id", "event_timestamp", "date_str")
+    return dated(_campaigns(spark, archive)).select("id", "event_timestamp", "date_str")
 
 
 TIMESTAMP_TO_DATE_SQL = f"""
@@ -80,7 +81,7 @@ WHERE event_timestamp IS NOT NULL
 
 def date_to_timestamp(spark: SparkSession, archive: str) -> DataFrame:
     """Show the midnight at which each of vendor B's dated rows is placed."""
-    return reports.dated(_networks(spark, archive)).select("id", "date_str", "event_timestamp")
+    return dated(_networks(spark, archive)).select("id", "date_str", "event_timestamp")
 
 
 DATE_TO_TIMESTAMP_SQL = f"""
@@ -159,7 +160,7 @@ GROUP BY date_str, vendor
 
 def filter_reported_clicks(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the facts whose clicks are known."""
-    return reports.with_clicks(Archive(spark, archive).facts())
+    return with_clicks(Archive(spark, archive).facts())
 
 
 FILTER_REPORTED_CLICKS_SQL = f"SELECT * FROM {sql.REPORTED_FACTS}"
@@ -179,8 +180,8 @@ FROM fact_store
 
 def filter_invalid_dates(spark: SparkSession, archive: str) -> DataFrame:
     """List the campaign of every reported fact that has no date."""
-    facts = reports.with_clicks(Archive(spark, archive).facts())
-    return reports.undated(facts).select("vendor", "id", "name")
+    facts = with_clicks(Archive(spark, archive).facts())
+    return undated(facts).select("vendor", "id", "name")
 
 
 FILTER_INVALID_DATES_SQL = f"""

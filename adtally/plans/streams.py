@@ -1,9 +1,6 @@
 """The streams, each fed from the archive in waves and resumed from saved progress in between."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from adtally.feeds import CAMPAIGN_FEED
 from adtally.functions.times import received_time, text_instant
@@ -18,37 +15,29 @@ from adtally.session import run_together
 from adtally.sources.archive import Archive
 from adtally.sources.store import PartitionedStore
 from adtally.streaming import reports, stores
-from adtally.streaming.replay import Inbox, LandingInbox, TableInbox, replay
-from adtally.streaming.runner import Runner
-
-_Start = Callable[[DataFrame, Runner], StreamingQuery]
-
-
-def _replay(stream: DataFrame, start: _Start, *inboxes: Inbox) -> None:
-    runner = Runner(new_folder(stream.sparkSession, "progress"))
-    replay(stream.sparkSession, lambda: start(stream, runner), *inboxes)
+from adtally.streaming.replay import LandingInbox, Start, TableInbox, replay
 
 
-def _replay_campaigns(tables: Archive, start: _Start) -> None:
+def _replay_campaigns(tables: Archive, start: Start) -> None:
     inbox = TableInbox(tables.table("campaign_feed"))
-    _replay(conform(inbox.stream(), CAMPAIGN_FEED, ["received_at"]), start, inbox)
+    replay(conform(inbox.stream(), CAMPAIGN_FEED, ["received_at"]), start, inbox)
 
 
-def _replay_both_feeds(tables: Archive, start: _Start) -> None:
+def _replay_both_feeds(tables: Archive, start: Start) -> None:
     campaigns, networks = run_together(
         tables.spark,
         lambda: TableInbox(tables.table("campaign_feed")),
         lambda: TableInbox(tables.table("network_feed")),
     )
     records = conform_standard_feeds(campaigns.stream(), networks.stream(), ["received_at"])
-    _replay(records, start, campaigns, networks)
+    replay(records, start, campaigns, networks)
 
 
 def stream_landing_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """Watch a landing folder, add each new fact to a store once, and read that back."""
     inbox = LandingInbox(Archive(spark, archive).table("landing_files"))
     store = PartitionedStore(spark, new_folder(spark, "store"))
-    _replay(inbox.stream(), stores.InsertingStream(store).start, inbox)
+    replay(inbox.stream(), stores.InsertingStream(store).start, inbox)
     return store.read()
 
 
@@ -85,7 +74,7 @@ def stream_totals_by_vendor(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the vendor report current while facts are appended, and read its last version."""
     inbox = TableInbox(Archive(spark, archive).facts(), arrival=text_instant(LOAD_TIME))
     report = reports.VendorTotals(spark, new_folder(spark, "vendor-totals"))
-    _replay(inbox.stream(), report.start, inbox)
+    replay(inbox.stream(), report.start, inbox)
     return report.read()
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.analytics.reports import dated, identified, undated
 from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED, Feed
 from adtally.functions.times import (
     calendar_day,
@@ -16,6 +15,7 @@ from adtally.functions.times import (
     time_text,
 )
 from adtally.operators.conform import conform
+from adtally.operators.filters import dated, identified, undated
 from adtally.operators.quantiles import exact_percentiles
 from adtally.scratch import materialize
 

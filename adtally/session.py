@@ -20,6 +20,7 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 # Per session and setting: the session's own value, then that of each open block. Blocks in
@@ -89,7 +90,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    sized_adaptively = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, sized_adaptively):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,7 +1,7 @@
 """Play archived deliveries to a stream in their order of arrival, as for a backfill."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +14,23 @@ from adtally.session import many_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_landing_folder
 from adtally.sources.task_files import write_files
+from adtally.streaming.runner import Runner
 
 WAVES = 3
 
 _LEAST_ROWS_PER_FILE = 10_000
+_LEAST_RECORDS_PER_PARTITION = 1_000_000
+
+#: Starts or resumes a job on a stream.
+Start = Callable[[DataFrame, Runner], StreamingQuery]
 
 
 class Inbox(Protocol):
     """A watched folder that an archived table is delivered to, wave by wave."""
 
+    #: The number of records in all waves, where that is known before they are read.
+    records: int | None
+
     def stream(self) -> DataFrame:
         """Read what arrives in the folder."""
 
@@ -45,8 +53,10 @@ class TableInbox:
         self._table = table
         self._files = FileSystem(table.sparkSession)
         self._folder = new_folder(table.sparkSession, "inbox")
-        waves, rows = _in_waves(table, instant_of("received_at") if arrival is None else arrival)
-        rows_per_core = math.ceil(rows / WAVES / table.sparkSession.sparkContext.defaultParallelism)
+        arrival = instant_of("received_at") if arrival is None else arrival
+        waves, self.records = _in_waves(table, arrival)
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        rows_per_core = math.ceil(self.records / WAVES / cores)
         writer = waves.write.option("maxRecordsPerFile", max(rows_per_core, _LEAST_ROWS_PER_FILE))
         writer.partitionBy("wave").parquet(f"{self._folder}/waiting")
         self._files.create_folder(f"{self._folder}/arrived")
@@ -66,6 +76,8 @@ class TableInbox:
 class LandingInbox:
     """An inbox in which archived files arrive as themselves. Its stream has conformed records."""
 
+    records = None
+
     def __init__(self, files: DataFrame) -> None:
         self._waves, _ = _in_waves(files, instant_of("received_at"))
         self._folder = new_folder(files.sparkSession, "landing")
@@ -78,10 +90,21 @@ class LandingInbox:
         write_files(self._waves.where(F.col("wave") == wave), self._folder)
 
 
-def replay(spark: SparkSession, start: Callable[[], StreamingQuery], *inboxes: Inbox) -> None:
+def _partitions_for(spark: SparkSession, inboxes: Sequence[Inbox]) -> int | None:
+    """Spare a small replay the upkeep of many nearly empty state partitions."""
+    if any(inbox.records is None for inbox in inboxes):
+        return None
+    filled = sum(inbox.records for inbox in inboxes) // _LEAST_RECORDS_PER_PARTITION
+    useful = max(filled, spark.sparkContext.defaultParallelism)
+    return min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def replay(stream: DataFrame, start: Start, *inboxes: Inbox) -> None:
     """Deliver each wave, then let the stream resume from its saved progress and stop again."""
+    spark = stream.sparkSession
+    runner = Runner(new_folder(spark, "progress"), partitions=_partitions_for(spark, inboxes))
     with many_files(spark):
         for wave in range(WAVES):
             for inbox in inboxes:
                 inbox.deliver(wave)
-            start().awaitTermination()
+            start(stream, runner).awaitTermination()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from adtally.analytics.reports import identified, roll_up, with_clicks
-from adtally.functions.numbers import amount_or_zero, sum_money, totals
+from adtally.functions.numbers import amount_or_zero, roll_up, sum_money, totals
 from adtally.functions.times import text_instant, time_text, utc_timestamp
 from adtally.operators.dedup import keep_latest
+from adtally.operators.filters import identified, with_clicks
 from adtally.quality.dates import LATE_AFTER_SECONDS
 from adtally.schema import CAMPAIGN_KEY
 from adtally.session import cached

@@ -18,10 +18,13 @@ class Runner:
             Starting again with the same folder resumes from there.
         interval: How often to look for new input, such as ``"5 minutes"``. Without it the
             stream works off what has arrived and stops, which suits a scheduled job.
+        partitions: Over how many tasks the state is spread, which the first start fixes for
+            good. Without it, the session's number of shuffle partitions applies.
     """
 
     progress_folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(
         self,
@@ -32,8 +35,9 @@ class Runner:
     ) -> StreamingQuery:
         """Start the stream. After a failure ``write_batch`` may get the same batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        spread = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A stream keeps the settings that it was started under.
-        with session_settings(stream.sparkSession, settings or {}):
+        with session_settings(stream.sparkSession, {**spread, **(settings or {})}):
             return (
                 stream.writeStream.outputMode(output_mode)
                 .foreachBatch(write_batch)

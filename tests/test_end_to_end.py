@@ -115,6 +115,12 @@ def test_landed_files_can_be_checked_and_split_without_loading(spark, tmp_path,
     assert spark.read.json(str(tmp_path / "output")).count() == len(CAMPAIGNS)
 
 
+def test_a_plan_can_be_run_by_name(spark, tmp_path, awkward_archive):
+    options = ["--name=reports.totals_by_vendor", f"--archive={awkward_archive}"]
+    assert main(["plan", *options, f"--output={tmp_path / 'result'}"], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 3
+
+
 def test_a_catch_up_takes_files_with_old_modification_times(spark, tmp_path, landing):
     assert command(spark, tmp_path, "catch-up", "landing", "store", "progress") == 0
     (landing / "old.json").write_text('{"campaign_id": "old"}')
