@@ -43,6 +43,14 @@ class Feed:
         """Every source path that the feed maps, once each."""
         return tuple(dict.fromkeys(path for paths in self.sources.values() for path in paths))
 
+    def only(self, *columns: str) -> "Feed":
+        """Return the same feed with just some of its fact columns mapped."""
+        return replace(self, sources={column: self.sources[column] for column in columns})
+
+    def leads_to_source(self, steps: tuple[str, ...]) -> bool:
+        """Tell whether a run of field names is a source path or the start of one."""
+        return any(self.steps(path)[: len(steps)] == steps for path in self.paths)
+
     def steps(self, path: str) -> tuple[str, ...]:
         """Split a source path into field names. In a CSV column's name a dot is just a dot."""
         return (path,) if self.file_format == "csv" else tuple(path.split("."))

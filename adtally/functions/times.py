@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from adtally.schema import INVALID_DATE
 
+SECONDS_PER_DAY = 24 * 60 * 60
+
 # The text that each part of a datetime pattern stands for.
 _PART_SHAPES = {
     "yyyy": r"(?!0000)\d{4}",
@@ -32,7 +34,6 @@ _PART_SHAPES = {
     "XXX": r"(?:Z|[+-]\d\d:\d\d)",
 }
 _PATTERN_PART = re.compile(r"'(?P<quoted>[^']*)'|(?P<field>([A-Za-z])\3*)|.")
-_SECONDS_PER_DAY = 24 * 60 * 60
 _ISO_DATE = "yyyy-MM-dd"
 _ISO_TIME = re.compile(r"yyyy-MM-dd( |'T')HH:mm:ss(\.S+)?X*")
 
@@ -124,7 +125,7 @@ def received_time() -> Column:
 
 def received_date() -> Column:
     """Return the UTC day of a delivery's ``received_at`` as a date."""
-    return F.date_from_unix_date(F.floor(instant_of("received_at") / _SECONDS_PER_DAY))
+    return F.date_from_unix_date(F.floor(instant_of("received_at") / SECONDS_PER_DAY))
 
 
 def received_day() -> Column:

@@ -5,7 +5,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    AtomicType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from adtally.feeds import CAMPAIGN_FEED, MAPPED_COLUMNS, NETWORK_FEED, Feed
 from adtally.functions.numbers import read_amount, read_count
@@ -23,8 +30,7 @@ from adtally.schema import FACT_SCHEMA, LOAD_TIME, METRICS, RECORD_COLUMNS
 def _locate(records: DataFrame, feed: Feed) -> tuple[DataFrame, dict[str, Leaf]]:
     """Find the feed's paths in the records. Only lists that lie on such a path are opened."""
     wanted = {feed.steps(path) for path in feed.paths}
-    on_the_way = {steps[:length] for steps in wanted for length in range(1, len(steps) + 1)}
-    records, leaves = find_leaves(records, lambda path: path in on_the_way)
+    records, leaves = find_leaves(records, feed.leads_to_source)
     return records, {
         ".".join(leaf.path): leaf
         for leaf in leaves
@@ -88,6 +94,21 @@ def conform(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFra
     return records.select(*(values[column].alias(column) for column in RECORD_COLUMNS), *keep)
 
 
+def without_unmapped(records: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """Drop the fields, at any depth, that ``conform`` would not look at."""
+
+    def pruned(fields: StructType, parent: tuple[str, ...]) -> StructType:
+        kept = StructType()
+        for field in fields:
+            steps, data_type = (*parent, field.name), field.dataType
+            if steps[0] in keep or feed.leads_to_source(steps):
+                is_struct = isinstance(data_type, StructType)
+                kept.add(field.name, pruned(data_type, steps) if is_struct else data_type)
+        return kept
+
+    return records.to(pruned(records.schema, ()))
+
+
 def unite(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -1,10 +1,12 @@
 """The streams, each fed from the archive in waves and resumed from saved progress in between."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.feeds import CAMPAIGN_FEED
+from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED, Feed
 from adtally.functions.times import received_time, text_instant
-from adtally.operators.conform import conform, conform_standard_feeds
+from adtally.operators.conform import conform, unite, without_unmapped
 from adtally.plans import sql_terms as sql
 from adtally.plans.conforming import LATEST_RECORDS_SQL, RECEIVED_CAMPAIGNS_SQL
 from adtally.plans.quality import CHECKED_RECORDS_SQL
@@ -14,23 +16,26 @@ from adtally.scratch import new_folder
 from adtally.session import run_together
 from adtally.sources.archive import Archive
 from adtally.sources.store import PartitionedStore
-from adtally.streaming import reports, stores
+from adtally.streaming import flights, reports, stores
 from adtally.streaming.replay import LandingInbox, Start, TableInbox, replay
 
 
-def _replay_campaigns(tables: Archive, start: Start) -> None:
-    inbox = TableInbox(tables.table("campaign_feed"))
-    replay(conform(inbox.stream(), CAMPAIGN_FEED, ["received_at"]), start, inbox)
+def _replay(tables: Archive, start: Start, **feeds: Feed) -> None:
+    """Stream the tables that ``feeds`` names, each conformed as its feed, into one job."""
 
+    def prepare(table: str) -> TableInbox:
+        return TableInbox(without_unmapped(tables.table(table), feeds[table], ["received_at"]))
 
-def _replay_both_feeds(tables: Archive, start: Start) -> None:
-    campaigns, networks = run_together(
-        tables.spark,
-        lambda: TableInbox(tables.table("campaign_feed")),
-        lambda: TableInbox(tables.table("network_feed")),
+    inboxes = run_together(tables.spark, *(partial(prepare, table) for table in feeds))
+    streams = (
+        conform(inbox.stream(), feed, ["received_at"])
+        for inbox, feed in zip(inboxes, feeds.values())
     )
-    records = conform_standard_feeds(campaigns.stream(), networks.stream(), ["received_at"])
-    replay(records, start, campaigns, networks)
+    replay(unite(streams), start, *inboxes)
+
+
+def _replay_both_feeds(tables: Archive, start: Start) -> None:
+    _replay(tables, start, campaign_feed=CAMPAIGN_FEED, network_feed=NETWORK_FEED)
 
 
 def stream_landing_ingest(spark: SparkSession, archive: str) -> DataFrame:
@@ -72,7 +77,8 @@ FROM ({CHECKED_RECORDS_SQL}) GROUP BY vendor, received_day
 
 def stream_totals_by_vendor(spark: SparkSession, archive: str) -> DataFrame:
     """Keep the vendor report current while facts are appended, and read its last version."""
-    inbox = TableInbox(Archive(spark, archive).facts(), arrival=text_instant(LOAD_TIME))
+    facts = Archive(spark, archive).facts().select("vendor", "id", "clicks", "spend", LOAD_TIME)
+    inbox = TableInbox(facts, arrival=text_instant(LOAD_TIME))
     report = reports.VendorTotals(spark, new_folder(spark, "vendor-totals"))
     replay(inbox.stream(), report.start, inbox)
     return report.read()
@@ -84,7 +90,8 @@ STREAM_TOTALS_BY_VENDOR_SQL = TOTALS_BY_VENDOR_SQL
 def stream_hourly_platform_totals(spark: SparkSession, archive: str) -> DataFrame:
     """Monitor vendor A's spend and clicks per platform and hour, with late records apart."""
     report = reports.HourlyPlatformTotals(spark, new_folder(spark, "hourly-totals"))
-    _replay_campaigns(Archive(spark, archive), report.start)
+    feed = CAMPAIGN_FEED.only("platform", "clicks", "spend", "event_timestamp")
+    _replay(Archive(spark, archive), report.start, campaign_feed=feed)
     return report.read()
 
 
@@ -103,8 +110,9 @@ GROUP BY platform, hour_start
 
 def stream_campaign_flights(spark: SparkSession, archive: str) -> DataFrame:
     """Track each of vendor A's campaigns' unbroken runs of reporting."""
-    report = reports.CampaignFlights(spark, new_folder(spark, "flights"))
-    _replay_campaigns(Archive(spark, archive), report.start)
+    report = flights.CampaignFlights(spark, new_folder(spark, "flights"))
+    feed = CAMPAIGN_FEED.only("id", "event_timestamp")
+    _replay(Archive(spark, archive), report.start, campaign_feed=feed)
     return report.read()
 
 

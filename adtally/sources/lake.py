@@ -156,7 +156,7 @@ class EvolvingLake:
             raise ValueError(f"{self.path} would have more than {self.max_columns} columns")
         if changes:
             # Columns are recorded first: after a stop, one may lack rows but never the reverse.
-            record = self.spark.createDataFrame(changes, _HISTORY_SCHEMA).repartition(1)
+            record = self.spark.createDataFrame(changes, _HISTORY_SCHEMA).hint("rebalance")
             record.write.mode("append").parquet(f"{self.path}/columns")
         writes = (
             partial(self._write, part, history + changes, version)

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from adtally.functions.numbers import amount_or_zero, roll_up, sum_money, totals
-from adtally.functions.times import text_instant, time_text, utc_timestamp
+from adtally.functions.times import text_instant, utc_timestamp
 from adtally.operators.dedup import keep_latest
-from adtally.operators.filters import identified, with_clicks
+from adtally.operators.filters import with_clicks
 from adtally.quality.dates import LATE_AFTER_SECONDS
 from adtally.schema import CAMPAIGN_KEY
 from adtally.session import cached
@@ -19,11 +19,6 @@ from adtally.sources.store import PartitionedStore, days_of
 from adtally.streaming.runner import Runner
 from adtally.streaming.stores import RECEIVED_SCHEMA
 
-# With this, a busy campaign's records are merged into flights before they are shuffled.
-_MERGE_SESSIONS_EARLY = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
-
 _DAILY_TOTALS_SCHEMA = StructType(
     [
         StructField("vendor", StringType()),
@@ -57,7 +52,7 @@ class LiveReport(ABC):
         def publish(state: DataFrame, _: int) -> None:
             self.finish(state).write.mode("overwrite").parquet(f"{self.folder}/report")
 
-        return runner.start(self.aggregate(stream), publish, "complete", _MERGE_SESSIONS_EARLY)
+        return runner.start(self.aggregate(stream), publish, "complete")
 
     def read(self) -> DataFrame:
         """Read the report as it was last published."""
@@ -111,32 +106,6 @@ class HourlyPlatformTotals(LiveReport):
         return state.where(F.isnotnull("hour_start"))
 
 
-@dataclass(frozen=True)
-class CampaignFlights(LiveReport):
-    """Each campaign's flights: runs of records with no pause beyond ``longest_pause``.
-
-    The state has one row per flight. A late record that bridges a pause joins two flights.
-    """
-
-    longest_pause: str = "24 hours"
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        # Session windows drop null times. Behind a generator, their filters cannot be pushed
-        # down to the source, where each would read the time again.
-        instant = F.explode(F.array(text_instant("event_timestamp")))
-        return (
-            identified(stream)
-            .select("id", instant.alias("instant"))
-            .groupBy("id", F.session_window(F.timestamp_seconds("instant"), self.longest_pause))
-            .agg(
-                time_text(F.min("instant")).alias("flight_start"),
-                time_text(F.max("instant")).alias("flight_end"),
-                F.count("*").alias("records"),
-            )
-            .drop("session_window")
-        )
-
-
 @dataclass(frozen=True)
 class RestatedDailyTotals:
     """Daily totals in which a correction replaces a record's earlier figures.

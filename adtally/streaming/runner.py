@@ -1,6 +1,6 @@
 """Starting streams so that they can be stopped and resumed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,13 +31,12 @@ class Runner:
         stream: DataFrame,
         write_batch: Callable[[DataFrame, int], object],
         output_mode: str = "append",
-        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start the stream. After a failure ``write_batch`` may get the same batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         spread = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
         # A stream keeps the settings that it was started under.
-        with session_settings(stream.sparkSession, {**spread, **(settings or {})}):
+        with session_settings(stream.sparkSession, spread):
             return (
                 stream.writeStream.outputMode(output_mode)
                 .foreachBatch(write_batch)

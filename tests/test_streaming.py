@@ -5,12 +5,8 @@ from datetime import datetime
 import pytest
 
 from adtally import PartitionedStore
-from adtally.streaming.reports import (
-    CampaignFlights,
-    HourlyPlatformTotals,
-    RestatedDailyTotals,
-    VendorTotals,
-)
+from adtally.streaming.flights import CampaignFlights
+from adtally.streaming.reports import HourlyPlatformTotals, RestatedDailyTotals, VendorTotals
 from adtally.streaming.runner import Runner
 from adtally.streaming.stores import InsertingStream, MergingStream, ValidatingStream
 from tests.building import fact, records
@@ -91,6 +87,18 @@ def test_a_late_record_joins_two_flights(spark, deliver, folder):
     assert_same_rows(job.read(), [("c1", first, third, 4), ("c1", apart, apart, 1)])
 
 
+def test_flights_move_between_months_and_leave_others_untouched(spark, deliver, tmp_path):
+    job = CampaignFlights(spark, str(tmp_path / "flights"))
+    old, march, april = "2025-01-10 00:00:00", "2025-03-31 23:00:00", "2025-04-01 01:00:00"
+    deliver(job, fact(time=old), fact(time=march))
+    january = set(tmp_path.glob("flights/end_month=2025-01/*"))
+    deliver(job, fact(time=None), fact(None))
+    deliver(job, fact(time=april), fact(time="1970-01-01 00:00:00"))
+    expected = [(old, old, 1), (march, april, 2), ("1970-01-01 00:00:00",) * 2 + (1,)]
+    assert_same_rows(job.read().drop("id"), expected)
+    assert january and set(tmp_path.glob("flights/end_month=2025-01/*")) == january
+
+
 def test_a_correction_withdraws_the_earlier_figures(spark, deliver, folder):
     job = RestatedDailyTotals(spark, f"{folder}/records", f"{folder}/totals")
     deliver(job, fact("a", clicks=9, spend=9.0), fact("b", spend=1.0), fact(time=None, spend=4.0))
