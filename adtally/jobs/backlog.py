@@ -36,6 +36,7 @@ class Backlog:
     ledger_folder: str
 
     def finished_months(self) -> list[str]:
+        """Read the ledger."""
         markers = FileSystem(self.store.spark).glob(f"{self.ledger_folder}/*.done")
         return [marker.rpartition("/")[2].removesuffix(".done") for marker in markers]
 

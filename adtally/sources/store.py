@@ -1,5 +1,6 @@
 """A Parquet table with one folder per day: the home of the facts."""
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
@@ -135,8 +136,11 @@ class PartitionedStore:
         return rows if arranged else rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        # Writes share one working folder unless their attempts are numbered apart. An append
+        # would then also publish the finished tasks of an earlier one that was killed.
         (
             rows.write.mode(mode)
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
             .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
             .partitionBy(*self.partition_by)
             .parquet(self.path)

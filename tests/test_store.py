@@ -126,6 +126,16 @@ def test_inserting_leaves_stored_keys_as_they_are(spark, store):
     assert_same_rows(contents(store), [*before, ("", None, 1)])
 
 
+def test_files_left_by_a_killed_append_are_not_published_by_the_next(spark, store):
+    before = contents(store)
+    left_behind = Path(store.path, "_temporary/0/task_1_0001_m_000000/date_str=2025-03-02")
+    left_behind.mkdir(parents=True)
+    [finished_file] = files_of(store, DAY_2)
+    (left_behind / "part-killed.parquet").write_bytes(finished_file.read_bytes())
+    insert_new(records(spark, fact("c", DAY_2)), store)
+    assert_same_rows(contents(store), [*before, ("c", DAY_2, 1)])
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     """A day of 57 rows in 9 files, a day in one file that is too long, and a compact day."""
