@@ -1,19 +1,21 @@
 """The command line: ``python -m adtally <command>``, or the same through ``spark-submit``."""
 
-import argparse
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from adtally.analytics.reports import Report
+from adtally.feeds import STANDARD_FEEDS, read_feeds
 from adtally.jobs.compact import compact
 from adtally.jobs.load import load_and_report, load_landing_folder
 from adtally.jobs.publish import publish_report, publish_reports
 from adtally.jobs.split import split_json_files
 from adtally.quality.landed_files import check_landing_files
-from adtally.session import build_session
+from adtally.session import build_session, many_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_files, read_landing_folder
 from adtally.sources.store import PartitionedStore
@@ -30,7 +32,9 @@ _OPTIONS = {
     "progress": "the folder in which the stream saves its position",
     "archive": "the folder of archived tables",
     "name": "a plan's module and name, such as quality.delivery_lag",
+    "feeds": "a JSON file that describes the feeds to use instead of vendor A's and B's",
 }
+_OPTIONAL = {"feeds": {"type": read_feeds, "default": STANDARD_FEEDS}}
 
 
 def _existing_store(spark: SparkSession, folder: str) -> PartitionedStore:
@@ -40,82 +44,84 @@ def _existing_store(spark: SparkSession, folder: str) -> PartitionedStore:
     return PartitionedStore(spark, folder)
 
 
-def _run(spark: SparkSession, landing: str, store: str, reports: str) -> None:
+def _run(spark: SparkSession, options: Namespace) -> None:
     """Load the landing folder into the store, then publish the reports."""
-    load_and_report(spark, landing, store, reports)
+    load_and_report(spark, options.landing, options.store, options.reports, options.feeds)
 
 
-def _load(spark: SparkSession, landing: str, store: str) -> None:
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the landing folder, replacing the days that it contains."""
-    load_landing_folder(landing, PartitionedStore(spark, store))
+    load_landing_folder(options.landing, PartitionedStore(spark, options.store), options.feeds)
 
 
-def _report(spark: SparkSession, store: str, reports: str) -> None:
+def _report(spark: SparkSession, options: Namespace) -> None:
     """Publish the reports over the whole store."""
-    publish_reports(_existing_store(spark, store).read(), reports)
+    publish_reports(_existing_store(spark, options.store).read(), options.reports)
 
 
-def _catch_up(spark: SparkSession, landing: str, store: str, progress: str) -> None:
+def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Add the new facts of files that have landed since the last catch-up."""
-    records = read_landing_folder(spark, landing, streaming=True)
-    stream = InsertingStream(PartitionedStore(spark, store))
-    stream.start(records, Runner(progress)).awaitTermination()
+    records = read_landing_folder(spark, options.landing, options.feeds, streaming=True)
+    stream = InsertingStream(PartitionedStore(spark, options.store))
+    with many_files(spark):
+        stream.start(records, Runner(options.progress)).awaitTermination()
 
 
-def _check(spark: SparkSession, landing: str, reports: str) -> None:
+def _check(spark: SparkSession, options: Namespace) -> None:
     """Publish a verdict on each landed file, without loading any."""
-    report = Report("landed_files", check_landing_files, ("file_name",))
-    publish_report(read_files(spark, landing), reports, report)
+    check = partial(check_landing_files, feeds=options.feeds)
+    report = Report("landed_files", check, ("file_name",))
+    publish_report(read_files(spark, options.landing), options.reports, report)
 
 
-def _compact(spark: SparkSession, store: str) -> None:
+def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the store's small files."""
-    compact(_existing_store(spark, store))
+    compact(_existing_store(spark, options.store))
 
 
-def _split(spark: SparkSession, landing: str, output: str) -> None:
-    """Split whole-file JSON into line-delimited files by event day."""
-    split_json_files(spark, landing, output)
+def _split(spark: SparkSession, options: Namespace) -> None:
+    """Split vendor A's whole-file JSON into line-delimited files by event day."""
+    split_json_files(spark, options.landing, options.output)
 
 
-def _plan(spark: SparkSession, name: str, archive: str, output: str) -> None:
+def _plan(spark: SparkSession, options: Namespace) -> None:
     """Run any plan over an archive and save its result as Parquet."""
-    plan = pkgutil.resolve_name(f"adtally.plans.{name}")
-    plan(spark, archive).write.parquet(output)
+    plan = pkgutil.resolve_name(f"adtally.plans.{options.name}")
+    plan(spark, options.archive).write.parquet(options.output)
 
 
-_COMMANDS: dict[str, tuple[Callable[..., None], tuple[str, ...]]] = {
-    "run": (_run, ("landing", "store", "reports")),
-    "load": (_load, ("landing", "store")),
+_COMMANDS = {
+    "run": (_run, ("landing", "store", "reports", "feeds")),
+    "load": (_load, ("landing", "store", "feeds")),
     "report": (_report, ("store", "reports")),
-    "catch-up": (_catch_up, ("landing", "store", "progress")),
-    "check": (_check, ("landing", "reports")),
+    "catch-up": (_catch_up, ("landing", "store", "progress", "feeds")),
+    "check": (_check, ("landing", "reports", "feeds")),
     "compact": (_compact, ("store",)),
     "split": (_split, ("landing", "output")),
     "plan": (_plan, ("name", "archive", "output")),
 }
 
 
-def _argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="adtally", description="Load and report on ad figures.")
+def _argument_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="adtally", description="Load and report on ad figures.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__)
+        command.set_defaults(job=job)
         for option in options:
-            command.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
+            handling = _OPTIONAL.get(option, {"required": True})
+            command.add_argument(f"--{option}", help=_OPTIONS[option], **handling)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code: 0 for success and 1 for failure."""
-    options = vars(_argument_parser().parse_args(arguments))
-    command = options.pop("command")
-    job, _ = _COMMANDS[command]
+    options = _argument_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("adtally").setLevel(logging.INFO)
     try:
-        job(spark or build_session(f"adtally {command}"), **options)
+        options.job(spark or build_session(f"adtally {options.command}"), options)
     except Exception:
-        logger.exception("The %s command failed", command)
+        logger.exception("The %s command failed", options.command)
         return 1
     return 0

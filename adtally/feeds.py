@@ -1,7 +1,9 @@
 """Descriptions of the vendors' feeds. A new vendor needs a new ``Feed`` and no new code."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from pathlib import Path
 from typing import Literal
 
 from adtally.schema import LABELS, METRICS
@@ -56,6 +58,16 @@ class Feed:
         return (path,) if self.file_format == "csv" else tuple(path.split("."))
 
 
+def read_feeds(file: str) -> tuple[Feed, ...]:
+    """Read feeds from a JSON file that lists one object with the attributes of each."""
+
+    def with_tuples(settings: dict) -> dict:
+        return {key: tuple(v) if isinstance(v, list) else v for key, v in settings.items()}
+
+    described = json.loads(Path(file).read_text(encoding="utf-8"), object_hook=with_tuples)
+    return tuple(Feed(**settings) for settings in described)
+
+
 #: Vendor A: JSON records whose fields are nested, flat or inside a ``data`` envelope.
 CAMPAIGN_FEED = Feed(
     vendor="vendor_a",

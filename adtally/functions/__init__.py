@@ -1 +1 @@
-"""Column expressions for text, numbers, times and JSON, made of Spark built-ins."""
+"""Column expressions for text, numbers, times and keys, made of Spark built-ins."""

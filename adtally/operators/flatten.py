@@ -9,18 +9,18 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from adtally.functions.text import quote_name
 
-Path = tuple[str, ...]
+FieldPath = tuple[str, ...]
 
 
 class Leaf(NamedTuple):
     """A value inside a nested table, and the field names that lead to it."""
 
-    path: Path
+    path: FieldPath
     value: Column
     data_type: DataType
 
 
-def _open_structs(leaf: Leaf, follow: Callable[[Path], bool]) -> Iterator[Leaf]:
+def _open_structs(leaf: Leaf, follow: Callable[[FieldPath], bool]) -> Iterator[Leaf]:
     if not isinstance(leaf.data_type, StructType):
         yield leaf
         return
@@ -31,7 +31,10 @@ def _open_structs(leaf: Leaf, follow: Callable[[Path], bool]) -> Iterator[Leaf]:
 
 
 def find_leaves(
-    rows: DataFrame, follow: Callable[[Path], bool] = lambda _: True, *, open_lists: bool = True
+    rows: DataFrame,
+    follow: Callable[[FieldPath], bool] = lambda _: True,
+    *,
+    open_lists: bool = True,
 ) -> tuple[DataFrame, list[Leaf]]:
     """Descend into the paths that ``follow`` accepts, giving each list element its own row.
 
@@ -69,7 +72,7 @@ def flatten(rows: DataFrame, *, open_lists: bool = True) -> DataFrame:
         ValueError: If two paths would give the same column name, ignoring case as Spark does.
     """
     rows, leaves = find_leaves(rows, open_lists=open_lists)
-    paths_by_name: dict[str, Path] = {}
+    paths_by_name: dict[str, FieldPath] = {}
     for leaf in leaves:
         name = "_".join(leaf.path)
         earlier = paths_by_name.setdefault(name.lower(), leaf.path)

@@ -3,10 +3,11 @@
 import csv
 import json
 import os
+from dataclasses import asdict
 
 import pytest
 
-from adtally import PartitionedStore, load_and_report, publish_reports
+from adtally import NETWORK_FEED, PartitionedStore, load_and_report, publish_reports
 from adtally.analytics.reports import numbered_campaign_report
 from adtally.cli import main
 from adtally.session import session_settings
@@ -115,6 +116,12 @@ def test_landed_files_can_be_checked_and_split_without_loading(spark, tmp_path,
     assert spark.read.json(str(tmp_path / "output")).count() == len(CAMPAIGNS)
 
 
+def test_feeds_can_be_described_in_a_file(spark, tmp_path, landing):
+    (tmp_path / "feeds").write_text(json.dumps([{**asdict(NETWORK_FEED), "vendor": "vendor_c"}]))
+    assert command(spark, tmp_path, "run", "landing", "store", "reports", "feeds") == 0
+    assert report_lines(tmp_path / "reports")["totals_by_vendor"][1:] == ["vendor_c,3.25,12,1"]
+
+
 def test_a_plan_can_be_run_by_name(spark, tmp_path, awkward_archive):
     options = ["--name=reports.totals_by_vendor", f"--archive={awkward_archive}"]
     assert main(["plan", *options, f"--output={tmp_path / 'result'}"], spark) == 0
