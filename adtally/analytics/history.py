@@ -5,7 +5,9 @@ Facts are first reduced to one row per second. Windows then cover either one day
 (86,400 rows at most) or a few rows for each of its days.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,31 +107,49 @@ def campaign_status_history(facts: DataFrame) -> DataFrame:
     return runs.where(~touches_midnight).drop("opens_day").unionByName(joined.drop("period"))
 
 
-def _last_known(facts: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Give ``known_<label>`` for each key at which a missing label can be filled."""
-    placed = _on_timelines(facts)
-    moments = placed.groupBy(*_CAMPAIGN_DAY, "event_timestamp").agg(
-        *(F.max(label).alias(label) for label in labels),
-        *(F.bool_or(F.isnull(label)).alias(f"lacks_{label}") for label in labels),
-    )
-    # What earlier days knew enters each day as one more row, which has no time and sorts first.
+def _any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
+def _lacking(labels: Sequence[str]) -> list[Column]:
+    return [F.bool_or(F.isnull(label)).alias(f"lacks_{label}") for label in labels]
+
+
+def _days_to_fill(placed: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Find the campaign days with a gap that may be filled, and what earlier days knew."""
     earlier_days = (
-        Window.partitionBy("id", "vendor")
-        .orderBy("day")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("id", "vendor").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried_in = (
+    earlier = {f"earlier_{label}": F.last(label, True).over(earlier_days) for label in labels}
+    may_fill = (
+        F.col(f"lacks_{label}") & F.isnotnull(F.coalesce(label, f"earlier_{label}"))
+        for label in labels
+    )
+    return (
         placed.groupBy(*_CAMPAIGN_DAY)
-        .agg(*(_latest_known(label) for label in labels))
-        .withColumns({label: F.last(label, True).over(earlier_days) for label in labels})
+        .agg(*map(_latest_known, labels), *_lacking(labels))
+        .withColumns(earlier)
+        .where(_any_of(may_fill))
+        .select(*CAMPAIGN_KEY, "day", *earlier)
     )
-    day_so_far = Window.partitionBy(*_CAMPAIGN_DAY).orderBy(F.asc_nulls_first("event_timestamp"))
+
+
+def _last_known(facts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Give ``known_<label>`` for each key at which a missing label can be filled."""
+    placed = _on_timelines(facts)
+    day_so_far = Window.partitionBy(*_CAMPAIGN_DAY).orderBy("event_timestamp")
+    known = {
+        f"known_{label}": F.coalesce(F.last(label, True).over(day_so_far), f"earlier_{label}")
+        for label in labels
+    }
     can_fill = (F.col(f"lacks_{label}") & F.isnotnull(f"known_{label}") for label in labels)
     return (
-        moments.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns({f"known_{label}": F.last(label, True).over(day_so_far) for label in labels})
-        .where(F.array_contains(F.array(*can_fill), True))
-        .select(*FACT_KEY, *(f"known_{label}" for label in labels))
+        look_up(placed, _days_to_fill(placed, labels), [*CAMPAIGN_KEY, "day"], "inner")
+        .groupBy(*_CAMPAIGN_DAY, "event_timestamp", *(f"earlier_{label}" for label in labels))
+        .agg(*(F.max(label).alias(label) for label in labels), *_lacking(labels))
+        .withColumns(known)
+        .where(_any_of(can_fill))
+        .select(*FACT_KEY, *known)
     )
 
 
@@ -143,7 +163,7 @@ def fill_missing_attributes(
     """
     filled = (F.isnull(label) & F.isnotnull(f"known_{label}") for label in labels)
     return (
-        look_up(facts, _last_known(facts, labels), ["id", "event_timestamp", "vendor"])
+        look_up(facts, _last_known(facts, labels), FACT_KEY)
         .withColumn("filled", sum(cell.cast("bigint") for cell in filled))
         .withColumns({label: F.coalesce(label, f"known_{label}") for label in labels})
         .select(*facts.columns, "filled")

@@ -36,60 +36,70 @@ class _Ratio(NamedTuple):
     too_high: str
     too_low: str | None = None
 
-    def observed(self) -> Column:
-        return F.when(is_finite(self.amount) & (F.col(self.amount) >= 0), F.col(self.amount))
-
     def units(self) -> Column:
-        if self.exposure is None:
-            return F.lit(1.0)
-        return F.when(F.col(self.exposure) >= 0, F.col(self.exposure))
+        return F.col(f"usable_{self.exposure}") if self.exposure else F.lit(1.0)
 
-    def expected(self) -> Column:
-        return F.col(f"normal.{self.amount}") * self.units()
+    def surprise(self) -> Column:
+        """How unlikely the gap is: the drop in the logarithm of Student's density."""
+        gap, expected = F.col(f"gap_{self.amount}"), F.col(f"expected_{self.amount}")
+        usual = F.col(f"usual_gap_{self.amount}") * _DEVIATION_PER_MEDIAN_GAP
+        # Small counts stray more by chance alone.
+        variance = F.greatest(usual * usual, F.lit(_LEAST_DEVIATION**2)) + 1 / (expected + 4)
+        drop = F.log1p(gap * gap / variance / _DEGREES_OF_FREEDOM) * ((_DEGREES_OF_FREEDOM + 1) / 2)
+        return F.coalesce(drop if self.too_low else F.when(gap > 0, drop), F.lit(0.0))
+
+    def reason(self) -> Column:
+        return F.when(F.col(f"gap_{self.amount}") > 0, self.too_high).otherwise(self.too_low)
 
-    def log_gap(self) -> Column:
-        return F.log((self.observed() + 1) / (self.expected() + 1))
 
-    def surprise(self) -> Column:
-        """How unlikely the gap is, with its reason. Small counts stray more by chance alone."""
-        usual = F.col(f"usual_gap.{self.amount}") * _DEVIATION_PER_MEDIAN_GAP
-        variance = F.greatest(usual * usual, F.lit(_LEAST_DEVIATION**2)) + 1 / (self.expected() + 4)
-        gap = self.log_gap() / F.sqrt(variance)
-        suspect_gap = F.greatest(F.abs(gap) if self.too_low else gap, F.lit(0.0))
-        # The drop in the logarithm of Student's density.
-        size = F.log1p(suspect_gap**2 / _DEGREES_OF_FREEDOM) * (_DEGREES_OF_FREEDOM + 1) / 2
-        reason = F.when(gap > 0, self.too_high).otherwise(self.too_low)
-        return F.struct(size.alias("size"), reason.alias("reason"))
-
-
-_CLICK_RATE = _Ratio("clicks", "impressions", "too_many_clicks")
 _RATIOS = (
     _Ratio("impressions", None, "impression_flood"),
-    _CLICK_RATE,
+    _Ratio("clicks", "impressions", "too_many_clicks"),
     _Ratio("conversions", "clicks", "too_many_conversions", "too_few_conversions"),
     _Ratio("spend", "clicks", "clicks_too_dear", "clicks_too_cheap"),
 )
 
 
-def _medians(values: list[Column]) -> Column:
-    medians = (F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY) for value in values)
-    return F.struct(*(median.alias(ratio.amount) for median, ratio in zip(medians, _RATIOS)))
+def _median(values: Column | str) -> Column:
+    return F.percentile_approx(values, 0.5, _MEDIAN_ACCURACY)
 
 
-def _with_normal_mix(facts: DataFrame) -> DataFrame:
-    mix = _medians([F.try_divide(ratio.observed(), ratio.units()) for ratio in _RATIOS])
-    campaigns = materialize(
-        group_by_key(facts, CAMPAIGN_KEY)
-        .agg(F.when(F.count("*") >= _LEAST_FACTS, mix).alias("own_mix"))
-        .select(*CAMPAIGN_KEY, "own_mix")
+def _with_usable_metrics(facts: DataFrame) -> DataFrame:
+    """Add ``usable_<metric>``, which is null where the metric is negative, NaN or infinite."""
+    return facts.withColumns(
+        {f"usable_{m}": F.when(is_finite(m) & (F.col(m) >= 0), F.col(m) * 1.0) for m in METRICS}
     )
-    typical_mix = _medians([F.col(f"own_mix.{ratio.amount}") for ratio in _RATIOS])
-    vendors = campaigns.groupBy("vendor").agg(typical_mix.alias("vendor_mix"))
-    return look_up(join_on(facts, campaigns, CAMPAIGN_KEY), vendors, ["vendor"]).select(
-        *facts.columns,
-        F.coalesce("own_mix", "vendor_mix").alias("normal"),
-        F.when(F.isnull("own_mix"), "vendor").otherwise("campaign").alias("compared_with"),
+
+
+def _normal_mixes(facts: DataFrame) -> DataFrame:
+    """Give each campaign its ``normal_<metric>`` ratios and tell whose they are."""
+    ratios = (
+        _median(F.try_divide(f"usable_{ratio.amount}", ratio.units())).alias(ratio.amount)
+        for ratio in _RATIOS
     )
+    campaigns = materialize(group_by_key(facts, CAMPAIGN_KEY).agg(F.count("*").alias("n"), *ratios))
+    has_own = F.col("n") >= _LEAST_FACTS
+    typical = (_median(metric).alias(f"typical_{metric}") for metric in METRICS)
+    normal = (
+        F.when(has_own, F.col(m)).otherwise(F.col(f"typical_{m}")).alias(f"normal_{m}")
+        for m in METRICS
+    )
+    vendors = campaigns.where(has_own).groupBy("vendor").agg(*typical)
+    compared_with = F.when(has_own, "campaign").otherwise("vendor")
+    return join_on(campaigns, vendors, ["vendor"]).select(
+        *CAMPAIGN_KEY, compared_with.alias("compared_with"), *normal
+    )
+
+
+def _with_gaps(facts: DataFrame) -> DataFrame:
+    """Add each metric as it is ``expected`` from the normal mix, and its logarithmic ``gap``."""
+    expected = {f"expected_{r.amount}": F.col(f"normal_{r.amount}") * r.units() for r in _RATIOS}
+    gaps = {
+        f"gap_{metric}": F.log((F.col(f"usable_{metric}") + 1) / (F.col(f"expected_{metric}") + 1))
+        for metric in METRICS
+    }
+    with_mixes = look_up(facts, _normal_mixes(facts), CAMPAIGN_KEY)
+    return with_mixes.withColumns(expected).withColumns(gaps)
 
 
 def flag_suspicious_traffic(facts: DataFrame, min_score: float = 8.0) -> DataFrame:
@@ -98,23 +108,25 @@ def flag_suspicious_traffic(facts: DataFrame, min_score: float = 8.0) -> DataFra
     The score adds up the surprise of all ratios, and ``reason`` names the one that strays
     most. Facts without an id cannot be judged.
     """
-    compared = _with_normal_mix(identified(facts).select(*FACT_KEY, *METRICS))
+    compared = _with_gaps(_with_usable_metrics(identified(facts).select(*FACT_KEY, *METRICS)))
     peers = ["vendor", "compared_with"]
     usual_gaps = compared.groupBy(*peers).agg(
-        _medians([F.abs(ratio.log_gap()) for ratio in _RATIOS]).alias("usual_gap")
+        *(_median(F.abs(f"gap_{metric}")).alias(f"usual_gap_{metric}") for metric in METRICS)
+    )
+    surprises = {f"surprise_{ratio.amount}": ratio for ratio in _RATIOS}
+    reasons = (
+        F.when(F.col(name) == F.greatest(*surprises), ratio.reason())
+        for name, ratio in surprises.items()
     )
-    sizes = (F.get("surprises", place)["size"] for place in range(len(_RATIOS)))
-    scored = (
+    # Behind a generator, the filter on the score is not pushed down to compute it all again.
+    score = F.explode(F.array(sum(F.col(name) for name in surprises)))
+    flagged = (
         look_up(compared, usual_gaps, peers)
-        .withColumn("surprises", F.array(*(ratio.surprise() for ratio in _RATIOS)))
-        .select(
-            *FACT_KEY,
-            *METRICS,
-            _CLICK_RATE.expected().alias("expected_clicks"),
-            "compared_with",
-            sum(sizes).alias("score"),
-            F.array_max("surprises")["reason"].alias("reason"),
-        )
+        .withColumns({name: ratio.surprise() for name, ratio in surprises.items()})
+        .withColumn("score", score)
+        .where(F.col("score") >= min_score)
+        .withColumn("reason", F.coalesce(*reasons))
+        .select(*FACT_KEY, *METRICS, "expected_clicks", "compared_with", "score", "reason")
     )
     order = [F.desc("score"), *(F.asc(column) for column in (*FACT_KEY, *METRICS))]
-    return with_position(materialize(scored.where(F.col("score") >= min_score)), order)
+    return with_position(materialize(flagged), order)
