@@ -189,7 +189,7 @@ def test_files_read_in_pieces_hold_the_same_records(spark, tmp_path, feed, piece
         (tmp_path / name).write_bytes(content.encode())
     whole = read_files(spark, str(tmp_path), feed)
     with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(piece_bytes)}):
-        pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, piece_bytes))
+        pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, piece_bytes, piece_bytes))
     assert pieces.count() > whole.count()
     assert_same_rows(*(conform(feed_records(rows, feed), feed) for rows in (pieces, whole)))
 
