@@ -70,7 +70,7 @@ def estimate_missing_conversions(
 UNTRAINED_FACTS_SQL = """
 SELECT id, event_timestamp, clicks, conversions FROM fact_store
 WHERE vendor = 'vendor_a' AND clicks >= 0
-  AND (conversions IS NULL OR event_timestamp IS NULL OR event_timestamp >= '2025-04-14')
+  AND (conversions IS NULL OR date_str = 'invalid_date' OR date_str >= '2025-04-14')
 """
 
 
