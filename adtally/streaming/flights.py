@@ -9,6 +9,7 @@ can change.
 import operator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from adtally.sources.store import PartitionedStore
 from adtally.streaming.runner import Runner
 
 _LONGEST_PAUSE = SECONDS_PER_DAY
+_MOST_RANGES = 24
 
 _FLIGHT_SCHEMA = StructType(
     [
@@ -73,11 +75,14 @@ def _month_of(instant: str) -> Column:
 
 def _months_at_stake(spans: DataFrame, flights: DataFrame) -> set[str]:
     """The months of the spans, and those in which a flight ends that comes close to any."""
-    extents = spans.groupBy(_month_of("last")).agg(F.min("first"), F.max("last")).collect()
-    # Parquet's statistics let this filter pass over the files of all other months.
+    extent = [F.min("first").alias("first"), F.max("last").alias("last")]
+    extents = sorted(spans.groupBy(_month_of("last")).agg(*extent).collect())
+    # Parquet's statistics let this filter pass over the files of all other months. Where there
+    # are very many months, neighbours share one range to keep the filter short.
     comes_close = (
-        (F.col("first") <= last + _LONGEST_PAUSE) & (F.col("last") >= first - _LONGEST_PAUSE)
-        for _, first, last in extents
+        (F.col("first") <= group[-1].last + _LONGEST_PAUSE)
+        & (F.col("last") >= group[0].first - _LONGEST_PAUSE)
+        for group in batched(extents, len(extents) // _MOST_RANGES + 1)
     )
     close = flights.where(reduce(operator.or_, comes_close, F.lit(False)))
     return {row[0] for row in [*extents, *close.select("end_month").distinct().collect()]}

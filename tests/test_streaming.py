@@ -99,6 +99,13 @@ def test_flights_move_between_months_and_leave_others_untouched(spark, deliver,
     assert january and set(tmp_path.glob("flights/end_month=2025-01/*")) == january
 
 
+def test_flights_are_extended_in_many_months_at_once(spark, deliver, folder):
+    job, years = CampaignFlights(spark, folder), range(1950, 2000)
+    deliver(job, *(fact(time=f"{year}-02-01 00:00:00") for year in years))
+    deliver(job, *(fact(time=f"{year}-01-31 00:00:00") for year in years))
+    assert [flight.records for flight in job.read().collect()] == [2] * len(years)
+
+
 def test_a_correction_withdraws_the_earlier_figures(spark, deliver, folder):
     job = RestatedDailyTotals(spark, f"{folder}/records", f"{folder}/totals")
     deliver(job, fact("a", clicks=9, spend=9.0), fact("b", spend=1.0), fact(time=None, spend=4.0))
