@@ -44,11 +44,16 @@ class FileSystem:
         if not system.rename(location, self._path_class(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}")
 
+    def uri(self, path: str) -> str:
+        """Return the full URI of ``path``, by which tasks can reach it."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def create_folder(self, folder: str) -> str:
         """Make sure that ``folder`` exists and return its full URI."""
         system, location = self._resolve(folder)
         system.mkdirs(location)
-        return system.makeQualified(location).toUri().toASCIIString()
+        return self.uri(folder)
 
     def create_temporary(self, folder: str) -> None:
         """Create ``folder``, which must be new, and have it removed when the application ends."""
