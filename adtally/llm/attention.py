@@ -6,23 +6,29 @@ context. One attention head with a learned bias per distance feeds a rectified l
 softmax. The key and value projections are folded into the matrices before and after them.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided, sliding_window_view
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from adtally.llm.arrays import Ragged, bounds_of, ranges
 
 BLOCK = 16
-STRIP_BLOCKS = 16
+# An odd number keeps the rows of a strip from competing for the same lines of the cache.
+STRIP_BLOCKS = 17
 # The input that stands before a text's first token.
 OPENING = 0
 _STRIP = BLOCK * STRIP_BLOCKS
 _STRIPS_PER_BATCH = 8
-# Logits are clipped to this size, which spares the softmax its search for the maximum.
-_LOGIT_LIMIT = 20.0
-_DISTANCES = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
+# How far each place of a window (row) lies before each token of its block (column).
+_DISTANCES = BLOCK + np.arange(BLOCK) - np.arange(2 * BLOCK)[:, None]
+# Powers of 2 are computed twice as fast as those of e, so logits are scaled by this.
+_LOG2_E = 1 / math.log(2)
+# Scaled logits are clipped to this size, which spares the softmax its search for the maximum.
+_LOGIT_LIMIT = 30.0
 
 
 class Strips(NamedTuple):
@@ -84,8 +90,7 @@ class Shape:
             "embedding": (self.inputs, self.width),
             "query": (self.width, self.width),
             "distance": (1, 2 * BLOCK),
-            "own": (self.hidden, self.width),
-            "context": (self.hidden, self.width),
+            "hidden": (self.hidden, 2 * self.width),
             "output": (self.classes, self.hidden),
         }
 
@@ -106,79 +111,164 @@ class Shape:
         return flat
 
 
+def _windows(rows: np.ndarray) -> np.ndarray:
+    """View strips that have a row per token as one such matrix per window."""
+    strip, token, unit = rows.strides
+    shape = (len(rows), STRIP_BLOCKS, 2 * BLOCK, rows.shape[2])
+    return np.ndarray(shape, rows.dtype, rows, strides=(strip, BLOCK * token, token, unit))
+
+
+def _blocks(columns: np.ndarray) -> np.ndarray:
+    """View strips that have a column per token as one such matrix per block."""
+    return columns.reshape(*columns.shape[:2], STRIP_BLOCKS, BLOCK).swapaxes(1, 2)
+
+
+def _odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+
+
+def _column_sums(columns: np.ndarray) -> np.ndarray:
+    return np.ones((1, columns.shape[1]), columns.dtype) @ columns
+
+
+def _summed_products(columns: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Add up, over all tokens, the outer product of a token's two columns."""
+    return (columns @ others.mT).sum(axis=0)
+
+
+def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """Add each vector to its row of a matrix. Taken as complex, two numbers go in one step."""
+    pairs = vectors.view(np.result_type(vectors, np.complex64))
+    cells = np.arange(count * pairs.shape[-1]).reshape(count, -1)
+    sums = np.zeros(cells.size, pairs.dtype)
+    np.add.at(sums, cells.take(rows, axis=0).ravel(), pairs.ravel())
+    return sums.view(vectors.dtype)
+
+
+def _target_cells(batch: Strips, classes: int) -> np.ndarray:
+    rows = np.arange(len(batch.targets))[:, None] * classes + batch.targets
+    return rows * _STRIP + np.arange(_STRIP)
+
+
+class _Workspace:
+    """Arrays that are reused from batch to batch and begin on a cache line."""
+
+    def __init__(self, dtype: np.dtype) -> None:
+        self._dtype = dtype
+        self._arrays: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, *shape: int) -> np.ndarray:
+        if name not in self._arrays or self._arrays[name].shape != shape:
+            memory = pa.allocate_buffer(math.prod(shape) * self._dtype.itemsize)
+            self._arrays[name] = np.frombuffer(memory, self._dtype).reshape(shape)
+        return self._arrays[name]
+
+    def times(self, name: str, matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Multiply all columns by one matrix."""
+        return np.matmul(matrix, columns, out=self.array(name, len(columns), len(matrix), _STRIP))
+
+    def times_blocks(self, name: str, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Multiply each block of columns by its own matrix."""
+        result = self.array(name, len(columns), matrices.shape[2], _STRIP)
+        np.matmul(matrices, _blocks(columns), out=_blocks(result))
+        return result
+
+    def rows(self, name: str, columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """Turn each column into a row, and multiply that by a matrix."""
+        result = self.array(name, len(columns), _STRIP, matrix.shape[1])
+        np.matmul(columns.mT, matrix, out=result)
+        return result.reshape(len(columns), STRIP_BLOCKS, BLOCK, -1)
+
+
 class Network:
-    """Scores strips with, or improves, one vector of weights."""
+    """Scores strips with, or improves, one vector of weights.
+
+    Activations have one matrix per strip with a column per token. Products of that size need no
+    repacking, and all other steps run along long rows.
+    """
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape = shape
-        self.weights = weights.copy()
+        self._space = _Workspace(weights.dtype)
+        self.weights = self._space.array("weights", len(weights))
+        self.weights[:] = weights
         self._matrices = shape.split(self.weights)
 
     def _forward(self, batch: Strips) -> tuple[np.ndarray, ...]:
-        """Return the activations. The last two have a column per token, the last its class odds."""
-        weights = self._matrices
-        embedded = weights["embedding"].take(batch.inputs, axis=0)
-        strip, token, unit = embedded.strides
-        blocks = (len(embedded), STRIP_BLOCKS)
-        windows = as_strided(
-            embedded, (*blocks, 2 * BLOCK, self.shape.width), (strip, BLOCK * token, token, unit)
-        )
-        own = embedded[:, BLOCK:].reshape(-1, self.shape.width)
-        queries = (own @ weights["query"]).reshape(*blocks, BLOCK, -1)
-        attention = _odds(queries @ windows.swapaxes(2, 3))
-        attention *= np.exp(weights["distance"][0, _DISTANCES]) * (_DISTANCES >= 0)
-        attention[batch.opens, :, :BLOCK] = 0
-        by_token = attention.reshape(-1, 2 * BLOCK)
-        by_token *= 1 / (by_token @ np.ones((2 * BLOCK, 1), by_token.dtype))
-        context = (attention @ windows).reshape(own.shape)
-        hidden = weights["own"] @ own.T
-        hidden += weights["context"] @ context.T
-        np.maximum(hidden, 0, out=hidden)
+        """Return the activations, of which the last are the odds of each class."""
+        weights, width, space = self._matrices, self.shape.width, self._space
+        embedded = space.array("embedded", *batch.inputs.shape, width)
+        weights["embedding"].take(batch.inputs, axis=0, out=embedded, mode="clip")
+        windows = _windows(embedded)
+        both = space.array("both", len(embedded), 2 * width, _STRIP)
+        own, context = both[:, :width], both[:, width:]
+        own[:] = embedded[:, BLOCK:].mT
+        queries = space.times("queries", weights["query"] * _LOG2_E, own)
+        attention = _odds(space.times_blocks("attention", windows, queries))
+        visible = np.exp(weights["distance"].take(_DISTANCES)) * (_DISTANCES >= 0)
+        attention *= np.tile(visible, STRIP_BLOCKS)
+        _blocks(attention)[batch.opens, :BLOCK] = 0
+        attention *= 1 / _column_sums(attention)
+        np.matmul(windows.mT, _blocks(attention), out=_blocks(context))
+        hidden = space.times("hidden", weights["hidden"], both)
+        hidden.clip(0, np.inf, out=hidden)
         # The first unit is constant, and its weights are the biases of the classes.
-        hidden[0] = 1
-        return windows, own, queries, attention, context, hidden, _odds(weights["output"] @ hidden)
+        hidden[:, 0] = 1
+        odds = _odds(space.times("odds", weights["output"] * _LOG2_E, hidden))
+        return embedded, attention, both, hidden, odds
 
     def log_probabilities(self, strips: Strips) -> np.ndarray:
         """Return the natural logarithm of each real target's probability, in their order."""
         chances = []
         for batch in strips.batches():
             odds = self._forward(batch)[-1]
-            chances.append(odds.take(_target_cells(batch)) / _column_sums(odds))
-        return np.log(np.concatenate(chances)[strips.real.ravel()])
+            of_targets = odds.take(_target_cells(batch, self.shape.classes))
+            chances.append(of_targets / _column_sums(odds)[:, 0])
+        return np.log(np.concatenate(chances)[strips.real])
 
     def gradient(self, batch: Strips) -> np.ndarray:
-        """Return the gradient of the summed negative log probabilities of the real targets."""
-        windows, own, queries, attention, context, hidden, d_logits = self._forward(batch)
-        weights, real = self._matrices, batch.real.ravel()
-        d_logits *= real / _column_sums(d_logits)
-        d_logits.ravel()[_target_cells(batch)] -= real
-        d_hidden = weights["output"].T @ d_logits
-        d_hidden *= hidden > 0
-        d_hidden[0] = 0
-        d_context = d_hidden.T @ weights["context"]
-        expected = np.einsum("tw,tw->t", d_context, context).reshape(*queries.shape[:3], 1)
-        d_context = d_context.reshape(queries.shape)
-        d_scores = d_context @ windows.swapaxes(2, 3)
-        d_scores -= expected
+        """Return the gradient of the summed negative log probabilities of the real targets.
+
+        A gradient takes the place of its activation as soon as that is no longer needed.
+        """
+        embedded, attention, both, hidden, d_logits = self._forward(batch)
+        weights, width, space = self._matrices, self.shape.width, self._space
+        windows = _windows(embedded)
+        from_own, from_context = weights["hidden"][:, :width], weights["hidden"][:, width:]
+        d_logits *= batch.real[:, None] / _column_sums(d_logits)
+        d_logits.ravel()[_target_cells(batch, self.shape.classes)] -= batch.real
+        d_output, active = _summed_products(d_logits, hidden), hidden > 0
+        d_hidden = space.times("hidden", weights["output"].T, d_logits)
+        d_hidden *= active
+        d_hidden[:, 0] = 0
+        d_weights = _summed_products(d_hidden, both)
+        d_context = space.times("queries", from_context.T, d_hidden)
+        d_scores = space.times_blocks("scores", windows, d_context)
+        d_context *= both[:, width:]
+        d_scores -= _column_sums(d_context)
         d_scores *= attention
-        d_queries = (d_scores @ windows).reshape(own.shape)
-        d_windows = attention.swapaxes(2, 3) @ d_context
-        d_windows += d_scores.swapaxes(2, 3) @ queries
-        d_own = d_hidden.T @ weights["own"] + d_queries @ weights["query"].T
-        d_embedded = np.zeros((len(windows), STRIP_BLOCKS + 1, *queries.shape[2:]), own.dtype)
-        np.add(d_own.reshape(queries.shape), d_windows[:, :, BLOCK:], out=d_embedded[:, 1:])
-        d_embedded[:, :-1] += d_windows[:, :, :BLOCK]
-        cells = np.arange(weights["embedding"].size).reshape(-1, self.shape.width)
-        d_bias = _column_sums(d_scores.reshape(-1, _DISTANCES.size))
+        d_distances = np.ones(STRIP_BLOCKS, both.dtype) @ d_scores.reshape(-1, STRIP_BLOCKS, BLOCK)
+        d_queries = space.times_blocks("queries", windows.mT, d_scores)
+
+        # The embeddings have a row per token, and so has all that flows back into them.
+        d_embedded = embedded.reshape(len(embedded), STRIP_BLOCKS + 1, BLOCK, width)
+        d_embedded[:, 0] = 0
+        d_embedded[:, 1:] = space.rows("rows", d_hidden, from_own)
+        d_embedded[:, 1:] += space.rows("rows", d_queries, weights["query"])
+        as_values, as_keys = space.array("windows", 2, *windows.shape)
+        np.matmul(_blocks(attention), space.rows("rows", d_hidden, from_context), out=as_values)
+        queries = space.rows("rows", both[:, :width], weights["query"].T.copy())
+        as_values += np.matmul(_blocks(d_scores), queries, out=as_keys)
+        d_embedded[:, :-1] += as_values[:, :, :BLOCK]
+        d_embedded[:, 1:] += as_values[:, :, BLOCK:]
         gradients = (
-            np.bincount(cells.take(batch.inputs, axis=0).ravel(), d_embedded.ravel(), cells.size),
-            own.T @ d_queries,
-            np.bincount(np.abs(_DISTANCES).ravel(), d_bias),
-            d_hidden @ own,
-            d_hidden @ context,
-            d_logits @ hidden.T,
+            _sums_by_row(batch.inputs, d_embedded, self.shape.inputs),
+            _summed_products(d_queries, both[:, :width]),
+            np.bincount(np.abs(_DISTANCES).ravel(), d_distances.reshape(len(both), -1).sum(axis=0)),
+            d_weights,
+            d_output,
         )
-        return np.concatenate(gradients, axis=None, dtype=own.dtype)
+        return np.concatenate(gradients, axis=None, dtype=both.dtype)
 
 
 class Trainer:
@@ -201,16 +291,3 @@ class Trainer:
             self._square += (gradient * gradient - self._square) * max(0.01, 1 / self._steps)
             rate = self._rate * min(self._steps / 4, (1 + self._steps / 100) ** -0.5)
             self._network.weights -= rate * self._mean / (np.sqrt(self._square) + 1e-2)
-
-
-def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-
-
-def _column_sums(matrix: np.ndarray) -> np.ndarray:
-    return np.ones(len(matrix), matrix.dtype) @ matrix
-
-
-def _target_cells(batch: Strips) -> np.ndarray:
-    tokens = batch.targets.size
-    return batch.targets.ravel().astype(np.intp) * tokens + np.arange(tokens)

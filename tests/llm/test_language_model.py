@@ -33,10 +33,10 @@ def score_by_hand(model, text: np.ndarray, place: int) -> float:
     weights = SHAPE.split(model.weights)
     seen = [OPENING, *model.input_of[text[:place]]][max(place // BLOCK - 1, 0) * BLOCK :]
     window = weights["embedding"][seen]
-    attention = np.exp(window @ (window[-1] @ weights["query"]))
+    attention = np.exp(window @ (weights["query"] @ window[-1]))
     attention *= np.exp(weights["distance"][0, : len(window)][::-1])
     context = attention @ window / attention.sum()
-    hidden = np.maximum(weights["own"] @ window[-1] + weights["context"] @ context, 0)
+    hidden = np.maximum(weights["hidden"] @ [*window[-1], *context], 0)
     odds = np.exp(weights["output"] @ [1, *hidden[1:]])
     share = math.exp(model.log_share[text[place]])
     return math.log10(odds[model.class_of[text[place]]] / odds.sum() * share)
@@ -75,7 +75,8 @@ def test_training_learns_what_only_earlier_words_tell(spark, tokenizer_file):
         return " ".join(f"{name} will {sound_of(name)}" for name in rng.choices(list(sounds), k=80))
 
     rows = [(number, story(sounds.get)) for number in range(3000)]
-    rows += [(-number, story(lambda _: rng.choice(list(sounds.values())))) for number in range(1, 21)]
+    any_sound = list(sounds.values())
+    rows += [(-number, story(lambda _: rng.choice(any_sound))) for number in range(1, 21)]
     _, scored = score_with_attention(frame(spark, rows, 2), tokenizer_file, F.col("doc_id") >= 20)
     scores = dict(scored.where("doc_id < 20").collect())
     one_free_choice = 80 * math.log10(1 / 4)
