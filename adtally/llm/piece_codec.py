@@ -18,12 +18,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from adtally.llm.arrays import Ragged
 from adtally.llm.batches import map_slices
-from adtally.llm.subwords import WordMemory, valid_text
+from adtally.llm.subwords import valid_text
+from adtally.llm.word_memory import WordMemory
 
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
@@ -82,7 +83,7 @@ class _Encoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._words = WordMemory(np.dtype(np.int32))
+        self._words = WordMemory(SparkSession.active(), np.dtype(np.int32))
         self._pairs: dict[int, bool] = {}
 
     @cached_property

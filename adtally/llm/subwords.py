@@ -1,9 +1,9 @@
-"""Turning texts into subword ids, encoding each distinct word of a task only once."""
+"""Turning texts into subword ids with a vocabulary of the ``tokenizers`` library."""
 
 import os
 from array import array
-from collections.abc import Callable, Sequence
-from itertools import batched, chain, filterfalse, islice
+from collections.abc import Sequence
+from itertools import batched, chain, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,8 @@ from tokenizers import Tokenizer
 
 from adtally.llm.arrays import Ragged
 from adtally.llm.batches import ids_and_texts, text_or_empty
-from adtally.llm.words import is_letter
-
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 32
+from adtally.llm.word_memory import WordMemory
+from adtally.llm.words import is_letter, is_space
 
 
 def vocabulary_file(name: str) -> str:
@@ -35,47 +33,26 @@ def ids_and_valid_texts(documents: DataFrame) -> DataFrame:
     return ids_and_texts(documents).withColumn("text", valid_text())
 
 
-class WordMemory:
-    """Remembers the ids of the first words it meets, among which are the frequent ones."""
-
-    def __init__(self, dtype: np.dtype) -> None:
-        self._dtype = dtype
-        self._known: dict[str, bytes] = {}
-
-    def encode(
-        self, words: pa.Array, bounds: np.ndarray, encode_new: Callable[[list[str]], list[bytes]]
-    ) -> Ragged:
-        """Return the ids of texts, given all their words and where each text's words begin."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        new_words = [distinct[place] for place in missing]
-        new_ids = encode_new(new_words)
-        for place, found in zip(missing, new_ids):
-            ids[place] = found
-        short = (entry for entry in zip(new_words, new_ids) if len(entry[0]) <= _LONGEST_REMEMBERED)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        in_order = pa.array(ids, pa.large_binary()).take(coded.indices)
-        by_word = Ragged.from_binary(in_order, self._dtype)
-        return Ragged(by_word.values, by_word.bounds[bounds])
-
-
 def _split_words(texts: pa.Array) -> pa.ListArray:
-    """Cut texts at white space, and before a full stop or a comma that follows an ASCII letter."""
+    """Cut texts into words, such that few of them differ only by their place in a sentence.
+
+    The cuts are at white space and between an ASCII letter and a full stop or comma. A first
+    letter from A to Z is put in lower case.
+    """
     data = Ragged.from_binary(texts)
     marks = np.flatnonzero((data.values == ord(".")) | (data.values == ord(",")))
     marks = marks[is_letter(data.values[marks - 1])]
-    spaced = Ragged(
-        np.insert(data.values, marks, ord(" ")), data.bounds + np.searchsorted(marks, data.bounds)
-    )
-    return pc.ascii_split_whitespace(spaced.to_binary().view(pa.string()))
+    spaced = np.insert(data.values, marks, ord(" "))
+    capitals = np.flatnonzero(spaced - np.uint8(ord("A")) < 26)
+    spaced[capitals[is_space(spaced[capitals - 1])]] |= 0x20
+    rows = Ragged(spaced, data.bounds + np.searchsorted(marks, data.bounds))
+    return pc.ascii_split_whitespace(rows.to_binary().view(pa.string()))
 
 
 class SubwordEncoder:
     """A ``tokenizers`` vocabulary that is read on the driver and used in tasks.
 
-    A vocabulary that drops white space is applied word by word, and any other to whole texts.
+    A vocabulary that ignores case and white space is applied word by word, others to whole texts.
 
     Attributes:
         size: One more than the greatest id that ``encode`` can give.
@@ -90,17 +67,18 @@ class SubwordEncoder:
         self.end_id = tokenizer.get_vocab_size() if end_id is None else end_id
         self.size = max(tokenizer.get_vocab_size(), self.end_id + 1)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._word_by_word = self._keeps_words_apart(tokenizer)
+        self._word_by_word = self._works_word_by_word(tokenizer)
         self._ends_word = np.zeros(self.size, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
             vocabulary = tokenizer.get_vocab().items()
             self._ends_word[[number for text, number in vocabulary if text.endswith(suffix)]] = True
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self._memory = WordMemory(self.dtype)
+        self._memory = WordMemory(spark, self.dtype)
 
     @staticmethod
-    def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         probe = " It's  of the, e.g.\t1 2\n\n. ,\x0bx\x0cy\r\nz... "
+        probe += " ".join(added.content for added in tokenizer.get_added_tokens_decoder().values())
         [words] = _split_words(pa.array([probe])).to_pylist()
         by_word = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return by_word.ids == tokenizer.encode(probe, add_special_tokens=False).ids
