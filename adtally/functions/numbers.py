@@ -61,6 +61,12 @@ def sum_money(amount: Column | str, over: WindowSpec | None = None) -> Column:
     return exact / _MICROS_PER_DOLLAR + rest
 
 
+def sum_counts(count: Column | str) -> Column:
+    """Add up counters exactly and give a double, which no total can overflow."""
+    count = F.col(count) if isinstance(count, str) else count
+    return F.sum(count.cast("decimal(28,0)")).cast("double")
+
+
 def totals(*metrics: str) -> list[Column]:
     """Sum each metric into ``total_<metric>``, with null and NaN counting as 0."""
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.feeds import CAMPAIGN_FEED
+from adtally.functions.numbers import sum_counts
 from adtally.functions.text import fold_label
 from adtally.operators.lookup import join_on
 from adtally.scratch import materialize
@@ -40,8 +41,8 @@ class ConversionModel:
             facts.withColumns(_folded_labels())
             .groupBy(*_folded_labels())
             .agg(
-                F.sum("clicks").alias("clicks"),
-                F.sum(F.greatest("conversions", F.lit(0))).alias("conversions"),
+                sum_counts("clicks").alias("clicks"),
+                sum_counts(F.greatest("conversions", F.lit(0))).alias("conversions"),
             )
         )
         [rate] = cells.agg(F.try_divide(F.sum("conversions"), F.sum("clicks"))).first()

@@ -24,14 +24,17 @@ _LEAST_DAYS = 7
 
 def _daily_clicks(facts: DataFrame, start: date, days: int) -> DataFrame:
     """One row per recently active campaign, with its ``clicks`` by days since ``start``."""
-    first, last = start - timedelta(2 * _RECENT_DAYS), start + timedelta(days - 1)
+    last = start + timedelta(days - 1)
+    offset = F.datediff(calendar_day("date_str"), F.lit(start))
+    # All earlier days count as this one: they only tell that the campaign had begun.
+    long_ago = -_RECENT_DAYS - 1
     day = F.col("day")
     is_recent = day.between(-_RECENT_DAYS, -1)
     return (
         campaign_facts(facts)
-        .where(F.col("date_str").between(first.isoformat(), last.isoformat()))
-        .groupBy(*CAMPAIGN_KEY, F.datediff(calendar_day("date_str"), F.lit(start)).alias("day"))
-        .agg(F.sum("clicks").alias("day_clicks"))
+        .where(F.col("date_str") <= last.isoformat())
+        .groupBy(*CAMPAIGN_KEY, F.greatest(offset, F.lit(long_ago)).alias("day"))
+        .agg(F.sum(F.when(offset > long_ago, F.col("clicks"))).alias("day_clicks"))
         .groupBy("id", "vendor")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(day, "day_clicks"))).alias("clicks"),

@@ -1,11 +1,11 @@
 """What clicks cost: plausible ranges, movements over time and diminishing returns."""
 
-import numpy as np
-import pyarrow as pa
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.numbers import sum_money
+from adtally.functions.numbers import sum_counts, sum_money
 from adtally.operators.filters import dated, identified, paid_clicks
 from adtally.operators.lookup import join_on
 from adtally.schema import CAMPAIGN_KEY
@@ -20,37 +20,13 @@ _DEVIATIONS = 3
 _SLACK = 1e-9
 
 
-def _trim_in_tasks(costs: DataFrame) -> DataFrame:
-    """Trim groups of bounded size, each within one task."""
-
-    def trim(remaining: np.ndarray) -> tuple[int, float, float]:
-        while True:
-            mean, spread = remaining.mean(), remaining.std()
-            is_near = np.abs(remaining - mean) <= _DEVIATIONS * spread + _SLACK
-            if is_near.all():
-                return len(remaining), mean, spread
-            remaining = remaining[is_near]
-
-    @F.arrow_udf("kept bigint, mean double, spread double")
-    def trim_each(groups: pa.Array) -> pa.Array:
-        outcome = pa.struct({"kept": pa.int64(), "mean": pa.float64(), "spread": pa.float64()})
-        return pa.array([trim(np.sort(group.values.to_numpy())) for group in groups], outcome)
-
-    return (
-        costs.groupBy("platform", "vendor", "rows")
-        .agg(F.collect_list("log_cost").alias("log_costs"))
-        .withColumn("trimmed", trim_each("log_costs"))
-        .select(*_PLATFORM_KEY, "rows", "trimmed.*")
-    )
-
-
 def _trim_in_passes(costs: DataFrame, groups: DataFrame) -> DataFrame:
     """Trim groups of any size, with one aggregate over the unsettled groups per pass.
 
     What remains of a group is always a range of costs, so two bounds are its whole state.
     """
     log_cost, reach = F.col("log_cost"), F.col("spread") * _DEVIATIONS + _SLACK
-    start = {"kept": 0, "mean": 0.0, "spread": 0.0, "low": -np.inf, "high": np.inf}
+    start = {"kept": 0, "mean": 0.0, "spread": 0.0, "low": -math.inf, "high": math.inf}
     ranges = groups.withColumns({name: F.lit(value) for name, value in start.items()})
     ranges = ranges.withColumn("settled", F.lit(False))
     while not (unsettled := ranges.where("NOT settled")).isEmpty():
@@ -74,23 +50,16 @@ def _trim_in_passes(costs: DataFrame, groups: DataFrame) -> DataFrame:
     return ranges.drop("low", "high", "settled")
 
 
-def trim_click_cost_outliers(facts: DataFrame, rows_per_task: int = 20_000) -> DataFrame:
-    """Find each platform's plausible cost per click by removing outliers until none is left.
-
-    Platforms with up to ``rows_per_task`` facts are settled at once, and larger ones in
-    distributed passes. Both ways give the same result.
-    """
+def trim_click_cost_outliers(facts: DataFrame) -> DataFrame:
+    """Find each platform's plausible cost per click by removing outliers until none is left."""
     log_cost = F.log(F.col("spend") / F.col("clicks"))
     costs = materialize(paid_clicks(facts).select(*_PLATFORM_KEY, log_cost.alias("log_cost")))
     groups = materialize(costs.groupBy(*_PLATFORM_KEY).agg(F.count("*").alias("rows")))
-    is_small = F.col("rows") <= rows_per_task
-    small = _trim_in_tasks(join_on(costs, groups.where(is_small), _PLATFORM_KEY, "inner"))
-    large = _trim_in_passes(costs, groups.where(~is_small))
 
     def cost_at(deviations: int) -> Column:
         return F.exp(F.col("mean") + F.col("spread") * deviations)
 
-    return small.unionByName(large).select(
+    return _trim_in_passes(costs, groups).select(
         *_PLATFORM_KEY,
         "rows",
         (F.col("rows") - F.col("kept")).alias("outliers"),
@@ -111,7 +80,7 @@ def daily_price_index(facts: DataFrame, passes: int = 10) -> DataFrame:
     campaign_days = (
         identified(dated(paid_clicks(facts)))
         .groupBy(*CAMPAIGN_KEY, "date_str")
-        .agg(sum_money("spend").alias("spend"), F.sum("clicks").alias("clicks"))
+        .agg(sum_money("spend").alias("spend"), sum_counts("clicks").alias("clicks"))
         .withColumn("campaign_spend", F.sum("spend").over(campaign))
     )
     clicks = F.col("clicks")

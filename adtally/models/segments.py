@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.numbers import sum_money
+from adtally.functions.numbers import sum_counts, sum_money
 from adtally.operators.filters import paid_clicks
 from adtally.schema import CAMPAIGN_KEY
 from adtally.scratch import checkpoint, materialize
@@ -23,8 +23,8 @@ def _campaign_measures(facts: DataFrame) -> DataFrame:
         .groupBy(*CAMPAIGN_KEY)
         .agg(
             F.avg("impressions").alias("mean_impressions"),
-            (F.sum("clicks") / F.sum("impressions")).alias("ctr"),
-            (sum_money("spend") / F.sum("clicks")).alias("cost_per_click"),
+            (sum_counts("clicks") / sum_counts("impressions")).alias("ctr"),
+            (sum_money("spend") / sum_counts("clicks")).alias("cost_per_click"),
         )
     )
 
@@ -43,7 +43,7 @@ def cluster_campaigns(facts: DataFrame, segments: int = 5, seed: int = 7) -> Dat
     campaigns = materialize(_campaign_measures(facts))
     moments = (F.array(F.avg(F.log(name)), F.stddev_pop(F.log(name))) for name in _MEASURES)
     count, *scales = campaigns.agg(F.count("*"), *moments).first()
-    if count == 0:
+    if not any(round(deviation or 0, 9) for _, deviation in scales):
         return campaigns.withColumn("segment", F.lit(0).cast("bigint"))
 
     point = F.array(*(_standardized(name, *scale) for name, scale in zip(_MEASURES, scales)))

@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 from adtally.feeds import CAMPAIGN_FEED
 from adtally.functions.text import fold_label
 from adtally.functions.times import calendar_day
-from adtally.operators.filters import identified
+from adtally.operators.filters import dated, identified
 from adtally.scratch import materialize
 
-_HISTORY_WEEKS = 26
+# A silence adds at most this many days to a campaign's age, so one stray date long ago does not
+# make a diligent campaign look idle.
+_LONGEST_SILENCE = 56
 
 
 def _campaign_weeks(facts: DataFrame, as_of: date) -> DataFrame:
     """One row per id and week with facts; week -1 is the one that ends just before ``as_of``."""
-    first, last = as_of - timedelta(weeks=_HISTORY_WEEKS), as_of + timedelta(days=13)
+    last = as_of + timedelta(days=13)
     status = fold_label("status")
     return (
-        identified(facts)
-        .where(F.col("date_str").between(first.isoformat(), last.isoformat()))
+        identified(dated(facts))
+        .where(F.col("date_str") <= last.isoformat())
         .withColumn("day", F.datediff(calendar_day("date_str"), F.lit(as_of)))
         .groupBy("id", F.floor(F.col("day") / 7).alias("week"))
         .agg(
@@ -46,7 +48,10 @@ def _examples(weeks: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("id").orderBy("week")
     earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
     week_end = F.col("week") * 7 + 6
-    days_seen, age = F.sum("days").over(so_far), week_end - F.min("first_day").over(so_far)
+    silence = F.col("first_day") - F.lag("last_day").over(so_far)
+    weeks = weeks.withColumn("excess", F.greatest(silence - _LONGEST_SILENCE, F.lit(0)))
+    age = week_end - F.min("first_day").over(so_far) - F.sum("excess").over(so_far)
+    days_seen = F.sum("days").over(so_far)
     measures = {
         "active_days": F.log("days"),
         "silent_days": week_end - F.col("last_day"),

@@ -124,8 +124,32 @@ def test_identical_campaigns_share_one_segment(spark):
     assert [row.segment for row in cluster_campaigns(rows).collect()] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("rows_per_task", [20_000, 60])
-def test_trimming_matches_brute_force_by_either_way(spark, archive, rows_per_task):
+def test_counters_that_add_up_beyond_64_bits_are_measured(spark):
+    huge = fact(impressions=9 * 10**18, clicks=6 * 10**18, conversions=6 * 10**18, spend=1.0)
+    rows = facts(spark, huge, huge, fact(time="2025-04-20 00:00:00", clicks=3))
+    assert cluster_campaigns(rows).first().ctr == pytest.approx(2 / 3)
+    assert daily_price_index(rows, passes=1).first().price_index == pytest.approx(1)
+    assert estimate_missing_conversions(rows, HOLDOUT_START).first().estimate == pytest.approx(3)
+
+
+def test_an_old_campaign_that_paused_is_not_taken_for_a_new_one(spark):
+    week = [f"2025-04-{day:02} 00:00:00" for day in range(7, 14)]
+    rows = [fact(campaign, time, clicks=10) for campaign in ("old", "new") for time in week]
+    rows.append(fact("old", "2024-01-01 00:00:00"))
+    forecast = forecast_daily_clicks(facts(spark, *rows), date(2025, 4, 14), days=1)
+    assert_same_rows(forecast.select("id", "forecast_clicks"), [("old", 0.0), ("new", 10.0)])
+
+
+def test_history_of_any_age_bears_on_the_chance_of_stopping(spark, sample_archive):
+    year_ago = (datetime(2024, 1, 1) + timedelta(day) for day in range(100))
+    rows = [fact("veteran", str(time)) for time in year_ago]
+    rows += [fact(campaign, "2025-04-10 00:00:00") for campaign in ("veteran", "novice")]
+    stored = Archive(spark, sample_archive).facts().unionByName(facts(spark, *rows))
+    scores = dict(predict_campaign_stop(stored, date(2025, 4, 14)).select("id", "score").collect())
+    assert abs(scores["veteran"] - scores["novice"]) > 0.01
+
+
+def test_trimming_matches_brute_force(spark, archive):
     groups, expected = defaultdict(list), []
     for row in read_table(archive, "fact_store"):
         if (row["clicks"] or 0) > 0 and 0 < (row["spend"] or 0) < math.inf:
@@ -138,7 +162,7 @@ def test_trimming_matches_brute_force_by_either_way(spark, archive, rows_per_tas
             kept = [cost for cost in kept if abs(cost - mean) <= 3 * spread + 1e-9]
         bounds = (math.exp(mean + spread * steps) for steps in (0, -3, 3))
         expected.append((*key, len(costs), len(costs) - len(kept), *bounds))
-    found = trim_click_cost_outliers(Archive(spark, archive).facts(), rows_per_task)
+    found = trim_click_cost_outliers(Archive(spark, archive).facts())
     assert_same_rows(found, expected)
 
 
