@@ -1,6 +1,8 @@
 """Flattening nested deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from adtally.functions.times import received_time
 from adtally.operators.flatten import explode_lists, flatten
@@ -70,26 +72,40 @@ LEFT JOIN unnest(c.data.audience.interests) b(data_audience_interests) ON true
 
 
 def flatten_structs(spark: SparkSession, archive: str) -> DataFrame:
-    """Spread the structs of vendor A's records over plain columns, one row per record."""
-    campaigns = Archive(spark, archive).table("campaign_feed").drop("received_at")
-    flat = flatten(campaigns, open_lists=False)
-    return flat.drop("audience_interests", "data_audience_interests")
+    """Spread the structs of vendor A's records over plain columns; lists become JSON text."""
+    campaigns = Archive(spark, archive).table("campaign_feed")
+    flat = flatten(campaigns.withColumn("received_at", received_time()), open_lists=False)
+    lists = (column.name for column in flat.schema if isinstance(column.dataType, ArrayType))
+    return flat.withColumns({name: F.to_json(name) for name in lists})
 
 
 FLATTEN_STRUCTS_SQL = f"""
-SELECT {_aliases("c", "", _RECORD_PATHS + _OLD_LAYOUT_PATHS)}, extra_field,
-       {_aliases("c.data", "data_", _RECORD_PATHS + _OLD_LAYOUT_PATHS)}
+SELECT {_aliases("c", "", _RECORD_PATHS)},
+       to_json(c.audience.interests)::VARCHAR AS audience_interests,
+       {_aliases("c", "", _OLD_LAYOUT_PATHS)}, extra_field,
+       {_aliases("c.data", "data_", _RECORD_PATHS)},
+       to_json(c.data.audience.interests)::VARCHAR AS data_audience_interests,
+       {_aliases("c.data", "data_", _OLD_LAYOUT_PATHS)},
+       {sql.time_text("c.received_at")} AS received_at
 FROM campaign_feed c
 """
 
 
 def explode_arrays(spark: SparkSession, archive: str) -> DataFrame:
-    """Give each interest of vendor A's records its own row; a record without any keeps one."""
-    campaigns = Archive(spark, archive).table("campaign_feed")
-    return explode_lists(campaigns.select("campaign_id", "vendor_timestamp", "audience.interests"))
+    """Give each interest of vendor A's records, enveloped or not, its own row.
+
+    A record without any keeps one row, and one with both lists gets a row for each combination.
+    """
+    flat = flatten(Archive(spark, archive).table("campaign_feed"), open_lists=False)
+    fields = ("campaign_id", "vendor_timestamp", "audience_interests")
+    return explode_lists(flat.select(*fields, *(f"data_{name}" for name in fields)))
 
 
 EXPLODE_ARRAYS_SQL = """
-SELECT campaign_id, vendor_timestamp, interests
-FROM campaign_feed LEFT JOIN unnest(audience.interests) a(interests) ON true
+SELECT c.campaign_id, c.vendor_timestamp, audience_interests,
+       c.data.campaign_id AS data_campaign_id, c.data.vendor_timestamp AS data_vendor_timestamp,
+       data_audience_interests
+FROM campaign_feed c
+LEFT JOIN unnest(c.audience.interests) a(audience_interests) ON true
+LEFT JOIN unnest(c.data.audience.interests) b(data_audience_interests) ON true
 """
