@@ -4,6 +4,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -13,14 +14,15 @@ from adtally.feeds import STANDARD_FEEDS, read_feeds
 from adtally.jobs.compact import compact
 from adtally.jobs.load import load_and_report, load_landing_folder
 from adtally.jobs.publish import publish_report, publish_reports
+from adtally.jobs.retention import ColdStorage
 from adtally.jobs.split import split_json_files
 from adtally.quality.landed_files import check_landing_files
 from adtally.session import build_session, many_files
 from adtally.sources.filesystem import FileSystem
-from adtally.sources.landing import read_files, read_landing_folder
+from adtally.sources.landing import read_files
 from adtally.sources.store import PartitionedStore
 from adtally.streaming.runner import Runner
-from adtally.streaming.stores import InsertingStream
+from adtally.streaming.stores import LandingStream
 
 logger = logging.getLogger(__name__)
 
@@ -28,13 +30,18 @@ _OPTIONS = {
     "landing": "the folder in which the vendors' files arrive",
     "store": "the folder of the partitioned fact store",
     "reports": "the folder for the CSV reports",
+    "cold": "the folder for expired facts and their totals",
+    "before": "the first day to keep, as yyyy-mm-dd",
     "output": "a new folder for the result",
     "progress": "the folder in which the stream saves its position",
     "archive": "the folder of archived tables",
     "name": "a plan's module and name, such as quality.delivery_lag",
     "feeds": "a JSON file that describes the feeds to use instead of vendor A's and B's",
 }
-_OPTIONAL = {"feeds": {"type": read_feeds, "default": STANDARD_FEEDS}}
+_HANDLING = {
+    "feeds": {"type": read_feeds, "default": STANDARD_FEEDS},
+    "before": {"type": date.fromisoformat, "required": True},
+}
 
 
 def _existing_store(spark: SparkSession, folder: str) -> PartitionedStore:
@@ -61,10 +68,9 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
     """Add the new facts of files that have landed since the last catch-up."""
-    records = read_landing_folder(spark, options.landing, options.feeds, streaming=True)
-    stream = InsertingStream(PartitionedStore(spark, options.store))
+    stream = LandingStream(PartitionedStore(spark, options.store), options.feeds)
     with many_files(spark):
-        stream.start(records, Runner(options.progress)).awaitTermination()
+        stream.start(stream.watch(options.landing), Runner(options.progress)).awaitTermination()
 
 
 def _check(spark: SparkSession, options: Namespace) -> None:
@@ -79,6 +85,11 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact(_existing_store(spark, options.store))
 
 
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Move old days out of the store, and save their monthly totals."""
+    ColdStorage(_existing_store(spark, options.store), options.cold).expire(options.before)
+
+
 def _split(spark: SparkSession, options: Namespace) -> None:
     """Split vendor A's whole-file JSON into line-delimited files by event day."""
     split_json_files(spark, options.landing, options.output)
@@ -97,6 +108,7 @@ _COMMANDS = {
     "catch-up": (_catch_up, ("landing", "store", "progress", "feeds")),
     "check": (_check, ("landing", "reports", "feeds")),
     "compact": (_compact, ("store",)),
+    "expire": (_expire, ("store", "cold", "before")),
     "split": (_split, ("landing", "output")),
     "plan": (_plan, ("name", "archive", "output")),
 }
@@ -109,7 +121,7 @@ def _argument_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__)
         command.set_defaults(job=job)
         for option in options:
-            handling = _OPTIONAL.get(option, {"required": True})
+            handling = _HANDLING.get(option, {"required": True})
             command.add_argument(f"--{option}", help=_OPTIONS[option], **handling)
     return parser
 

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from itertools import product
 from pathlib import Path
 from typing import Literal
 
@@ -22,8 +23,8 @@ class Feed:
         sources: For each fact column, the dotted paths that may hold it, best first.
             Columns that are left out become null.
         time_patterns: Spark datetime patterns for the event time, tried in order.
-        list_paths: The paths that hold lists in this feed's JSON files. Each element of
-            such a list becomes a record of its own.
+        list_paths: The paths that may hold a list instead of an object in this feed's JSON
+            files. Each element of such a list, or of a list in it, becomes a record of its own.
     """
 
     vendor: str
@@ -49,6 +50,23 @@ class Feed:
         """Return the same feed with just some of its fact columns mapped."""
         return replace(self, sources={column: self.sources[column] for column in columns})
 
+    def with_flattened_keys(self) -> "Feed":
+        """Return a feed that also takes keys such as ``metrics_clicks`` for ``metrics.clicks``.
+
+        Any dot of a path may be an underscore. These spellings directly follow their path.
+        """
+
+        def spellings(path: str) -> list[str]:
+            first, *rest = self.steps(path)
+            endings = product(*((f".{key}", f"_{key}") for key in rest))
+            return [first + "".join(ending) for ending in endings]
+
+        sources = {
+            column: tuple(spelling for path in paths for spelling in spellings(path))
+            for column, paths in self.sources.items()
+        }
+        return replace(self, sources=sources)
+
     def leads_to_source(self, steps: tuple[str, ...]) -> bool:
         """Tell whether a run of field names is a source path or the start of one."""
         return any(self.steps(path)[: len(steps)] == steps for path in self.paths)
@@ -101,7 +119,7 @@ CAMPAIGN_FEED = Feed(
     ),
 )
 
-#: Vendor A's paged export, whose envelope holds a list of records.
+#: Vendor A's records together with its paged export, whose envelope holds a list of records.
 PAGED_FEED = replace(CAMPAIGN_FEED, list_paths=("data",))
 
 #: Vendor B: CSV rows with one ad network's figures for a day.

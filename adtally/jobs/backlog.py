@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from adtally.functions.times import received_date
+from adtally.functions.times import month_text, received_day
 from adtally.jobs.load import load_records
 from adtally.schema import FACT_SCHEMA
+from adtally.scratch import temporary_folder
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.store import PartitionedStore
 
@@ -47,13 +48,15 @@ class Backlog:
 
     def steps(self) -> Iterator[tuple[str, str]]:
         """Do the work one lasting step at a time, yielding the month and what was done."""
-        month_start = F.trunc(received_date(), "month")
-        starts = self.records.select(month_start).distinct().collect()
-        months = {start.isoformat()[:7]: start for [start] in starts}
-        for month in sorted(months.keys() - self.finished_months()):
-            # Spark applies this filter first, so each record is conformed in one batch only.
-            batch = self.records.where(month_start == months[month]).drop("received_at")
-            load_records(batch.withColumn("batch_month", F.lit(month)), self.store)
+        unfinished = self.records.withColumn("batch_month", month_text(received_day())).where(
+            ~F.col("batch_month").isin(self.finished_months())
+        )
+        # The deliveries are read once and laid out by month, so that a batch opens only its own.
+        folder = temporary_folder(self.store.spark)
+        batches = PartitionedStore(self.store.spark, folder, unfinished.schema, ("batch_month",))
+        batches.replace_partitions(unfinished, arranged=True)
+        for month in batches.days():
+            load_records(batches.read_days([month]).drop("received_at"), self.store)
             yield month, "written"
             FileSystem(self.store.spark).touch(f"{self.ledger_folder}/{month}.done")
             yield month, "recorded"

@@ -10,7 +10,7 @@ from adtally.functions.numbers import roll_up, totals
 from adtally.operators.lookup import join_on
 from adtally.schema import CAMPAIGN_KEY
 from adtally.scratch import materialize
-from adtally.sources.store import PartitionedStore, days_of
+from adtally.sources.store import Change, PartitionedStore, days_of
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def compact(store: PartitionedStore) -> DataFrame:
     Partitions that are compact already stay untouched. Row counts are checked before any
     file is replaced, and a stopped run is completed by the next. Returns the earlier files.
     """
-    store.finish_rewrites()
+    store.finish_changes()
     files_before = data_files(store)
     files = _fragmented(files_before, store)
 
@@ -65,7 +65,7 @@ def compact(store: PartitionedStore) -> DataFrame:
             store.spark.sparkContext.defaultParallelism,
         )
         arranged = placed.repartition(tasks, *store.partition_by, new_file)
-        store.rewrite_partitions(arranged, arranged=True, verify=verify)
+        store.apply(Change(arranged, arranged=True, verify=verify))
     logger.info("Compacted %d partitions of %s", len(expected), store.path)
     return files_before
 

@@ -12,7 +12,7 @@ from adtally.operators.dedup import deduplicate
 from adtally.session import many_files
 from adtally.sources.filesystem import FileSystem
 from adtally.sources.landing import read_landing_folder
-from adtally.sources.store import PartitionedStore
+from adtally.sources.store import Change, PartitionedStore
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,16 @@ def load_records(records: DataFrame, store: PartitionedStore, load_time: str | N
     store.replace_partitions(with_load_time(deduplicate(records), load_time))
 
 
+def load_undoably(
+    records: DataFrame, store: PartitionedStore, name: str, load_time: str | None = None
+) -> None:
+    """Load like ``load_records``, but set the replaced days aside for ``store.undo(name)``.
+
+    They are renamed, not copied. Repeating a finished load under its name does nothing.
+    """
+    store.apply(Change(with_load_time(deduplicate(records), load_time)), name)
+
+
 def load_landing_folder(
     landing_folder: str,
     store: PartitionedStore,

@@ -1,13 +1,14 @@
 """Bring partial deliveries into the store by key, instead of replacing whole days.
 
-A key fixes its day, so only the days that a delivery touches are read or written.
+A key fixes its day, so only the days that a delivery touches are read, and only those in
+which it replaces a row are rewritten.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.numbers import amount_or_zero, sum_money
-from adtally.operators.conform import with_load_time
+from adtally.operators.conform import unite, with_load_time
 from adtally.operators.dedup import (
     SURVIVOR_ORDER,
     deduplicate,
@@ -15,56 +16,88 @@ from adtally.operators.dedup import (
     keep_latest,
     without_keys,
 )
-from adtally.operators.lookup import join_on
+from adtally.operators.filters import dated
+from adtally.operators.lookup import broadcast_if_small, join_on
 from adtally.schema import FACT_KEY, RECORD_COLUMNS
 from adtally.scratch import materialize
 from adtally.session import cached
-from adtally.sources.store import PartitionedStore, days_of
+from adtally.sources.filesystem import FileSystem
+from adtally.sources.store import Change, PartitionedStore, days_of
 
 
-def _days_with_undated_keys(store: PartitionedStore, batch: DataFrame) -> set[str]:
-    """Find every day that holds one of the batch's keys without a time."""
-    timeless = F.isnull("event_timestamp")
-    keys = batch.where(timeless).select(*FACT_KEY)
-    return set(days_of(join_on(store.read().where(timeless), keys, FACT_KEY, "semi")))
+# Holds a marker for each day that has facts without a time. Readers skip it.
+_MISFILED = "_misfiled"
 
 
-def upsert(
-    records: DataFrame,
-    store: PartitionedStore,
-    load_time: str | None = None,
-    *,
-    find_misfiled: bool = False,
-) -> None:
-    """Let each key's latest record, by ``received_at``, replace all stored rows of that key.
+def import_facts(facts: DataFrame, store: PartitionedStore) -> None:
+    """Append facts from another tool, which may have filed some without a time under a day.
 
-    A store filled by other tools may hold facts without a time outside ``invalid_date``. With
-    ``find_misfiled`` those are replaced too, at the cost of reading every file's footer.
+    Those days are noted, so that ``upsert`` finds such facts without searching the store.
     """
-    store.finish_rewrites()
-    with cached(keep_latest(records).drop("received_at")) as batch:
-        days = set(days_of(batch))
-        other_days = _days_with_undated_keys(store, batch) - days if find_misfiled else set()
-        untouched = without_keys(store.read_days(days | other_days), batch)
-        emptied = other_days and other_days - set(days_of(untouched))
-        store.rewrite_partitions(untouched.unionByName(with_load_time(batch, load_time)))
-        if emptied:
-            store.clear_days(emptied)
+    files = FileSystem(store.spark)
+    for day in days_of(dated(facts).where(F.isnull("event_timestamp"))):
+        files.touch(f"{store.path}/{_MISFILED}/{day}")
+    store.append(facts)
+
+
+def _misfiled_days(store: PartitionedStore) -> list[str]:
+    markers = FileSystem(store.spark).glob(f"{store.path}/{_MISFILED}/*")
+    return [marker.rpartition("/")[2] for marker in markers]
+
+
+def _keys_of(batch: DataFrame) -> DataFrame:
+    """Return keys for which, while they measure small, stored rows need not be shuffled."""
+    return broadcast_if_small(batch.select(*FACT_KEY))
+
+
+def _replace_keys(store: PartitionedStore, facts: DataFrame, days: list[str]) -> None:
+    """Add facts, and rewrite only the ``days`` that hold earlier rows of their keys."""
+    others = without_keys(store.read_days(days), _keys_of(facts)) if days else None
+    store.apply(Change(others, added=facts, days=days))
+
+
+def upsert(records: DataFrame, store: PartitionedStore, load_time: str | None = None) -> None:
+    """Let each key's latest record, by ``received_at``, replace all stored rows of that key."""
+    store.finish_changes()
+    with cached(with_load_time(keep_latest(records), load_time)) as batch:
+        stored = store.read_days([*days_of(batch), *_misfiled_days(store)])
+        _replace_keys(store, batch, days_of(join_on(stored, _keys_of(batch), FACT_KEY, "semi")))
+
+
+def contest(batch: DataFrame, store: PartitionedStore) -> DataFrame:
+    """Find the keys whose latest record in ``batch`` beats all those that the store has of them.
+
+    Only stored rows with one of the batch's keys take part.
+
+    Returns:
+        Each such key's ``new`` record and, unless it had none, its latest ``old`` one, as structs.
+    """
+    rivals = join_on(store.read_days(days_of(batch)), _keys_of(batch), FACT_KEY, "semi")
+    record = F.struct("received_at", *SURVIVOR_ORDER, *FACT_KEY, "date_str")
+    both = unite([rivals.withColumn("old", record), batch.withColumn("new", record)])
+    return materialize(
+        group_by_key(both, FACT_KEY)
+        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        .where(F.isnull("old") | (F.col("new") > F.col("old")))
+        .select("new", "old")
+    )
 
 
 def merge_latest(records: DataFrame, store: PartitionedStore) -> None:
     """Merge into a store that keeps ``received_at``, so that older deliveries never win.
 
-    The outcome does not depend on the order of merges or on repeating one.
+    The outcome does not depend on the order of merges, and repeating one touches no file.
     """
-    store.finish_rewrites()
+    store.finish_changes()
     with cached(records.select(*store.schema.names)) as batch:
-        store.rewrite_partitions(keep_latest(store.read_days(days_of(batch)).unionByName(batch)))
+        changed = contest(batch, store)
+    corrected = changed.where(F.isnotnull("old")).select("old.date_str")
+    _replace_keys(store, changed.select("new.*"), days_of(corrected))
 
 
 def insert_new(records: DataFrame, store: PartitionedStore, load_time: str | None = None) -> None:
     """Append one fact for each key that is not stored yet. Stored facts stay as they are."""
-    store.finish_rewrites()
+    store.finish_changes()
     with cached(deduplicate(records)) as batch:
         unknown = without_keys(batch, store.read_days(days_of(batch)))
         store.append(with_load_time(unknown, load_time))

@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 
 from adtally.analytics.reports import STANDARD_REPORTS, Report
 from adtally.operators.conform import unite
-from adtally.scratch import checkpoint
 from adtally.session import empty_table, run_together
-from adtally.sources.report_files import write_report
+from adtally.sources.report_files import read_report, write_report
 
 logger = logging.getLogger(__name__)
 
@@ -24,11 +23,11 @@ _STACKED_SCHEMA = (
 
 
 def publish_report(facts: DataFrame, folder: str, report: Report) -> DataFrame:
-    """Overwrite ``<folder>/<report name>`` and return the rows that were written."""
-    rows = checkpoint(report.sorted_rows(facts))
+    """Overwrite ``<folder>/<report name>`` and return its rows as they are read from there."""
+    rows = report.sorted_rows(facts)
     write_report(rows, folder, report.name)
     logger.info("Published %s in %s", report.name, folder)
-    return rows
+    return read_report(facts.sparkSession, folder, report.name, rows.schema)
 
 
 def publish_reports(

@@ -1,25 +1,43 @@
-"""Store good records and set bad ones aside."""
+"""Store good records, set bad ones aside, and bring back those that can be mended."""
 
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from adtally.functions.numbers import amount_or_zero
+from adtally.functions.times import partition_day, received_time
 from adtally.operators.conform import with_load_time
+from adtally.quality.dates import recovered_time
+from adtally.quality.repair import repair_labels
 from adtally.quality.validation import split_by_verdict, with_failed_rules
-from adtally.schema import RECORD_SCHEMA
+from adtally.schema import FACT_SCHEMA, RECORD_SCHEMA
 from adtally.scratch import materialize
 from adtally.session import run_together
-from adtally.sources.store import PartitionedStore, days_of
+from adtally.sources.store import Change, PartitionedStore, apply_together, days_of, finish_together
 
 QUARANTINE_SCHEMA = StructType([*RECORD_SCHEMA, StructField("failed_rules", StringType())])
 
+#: A quarantine that also keeps what is needed to date a record after all.
+MENDABLE_SCHEMA = StructType(
+    [
+        *QUARANTINE_SCHEMA,
+        StructField("raw_time", StringType()),
+        StructField("received_at", TimestampNTZType()),
+    ]
+)
+
+#: A store in which released facts show the rules they once broke. For other facts that is null.
+RELEASED_SCHEMA = StructType([*FACT_SCHEMA, QUARANTINE_SCHEMA["failed_rules"]])
+
 
 def _replace_days(store: PartitionedStore, rows: DataFrame, days: set[str]) -> int:
     """Let ``days`` hold exactly ``rows`` and return the number of rows found there afterwards."""
     store.replace_partitions(rows)
-    store.clear_days(days - set(days_of(rows)))
+    if emptied := (days & set(store.days())) - set(days_of(rows)):
+        store.apply(Change(days=emptied))
     return store.read_days(days).count()
 
 
@@ -47,3 +65,33 @@ def validate_and_quarantine(
     )
     if sum(written) != sum(per_day.values()):
         raise RuntimeError(f"{sum(per_day.values())} records came in but {written} were written")
+
+
+def mend(records: DataFrame, repair_rules: DataFrame) -> DataFrame:
+    """Repair labels, take missing spend as 0, and date by further spellings or else by arrival."""
+    time = F.coalesce("event_timestamp", recovered_time("raw_time"), received_time())
+    return (
+        repair_labels(records, repair_rules)
+        .withColumns({"spend": amount_or_zero("spend"), "event_timestamp": time})
+        .withColumn("date_str", partition_day("event_timestamp"))
+    )
+
+
+def release_quarantine(
+    store: PartitionedStore,
+    quarantine: PartitionedStore,
+    repair_rules: DataFrame,
+    rules: Mapping[str, Column] | None = None,
+) -> None:
+    """Move the quarantined records that pass once mended to the store; others stay unchanged.
+
+    Both places change together, so a run that stops can be repeated, and no stored file is
+    rewritten. The quarantine must have ``MENDABLE_SCHEMA``.
+    """
+    finish_together(store, quarantine)
+    mended = mend(quarantine.read().withColumn("original", F.struct("*")), repair_rules)
+    passing, failing = split_by_verdict(materialize(with_failed_rules(mended, rules)))
+    if days := days_of(passing, "original.date_str"):
+        released = with_load_time(passing.select("*", "original.failed_rules"))
+        staying = failing.select("original.*").where(F.col("date_str").isin(days))
+        apply_together((store, Change(added=released)), (quarantine, Change(staying, days=days)))

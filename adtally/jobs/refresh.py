@@ -1,71 +1,69 @@
 """Keep the campaign report current without reading the whole store after every reload."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from adtally.analytics.reports import CAMPAIGN_REPORT, Report
-from adtally.functions.numbers import roll_up, to_cents, totals
+from adtally.functions.numbers import to_cents
 from adtally.jobs.publish import publish_report
+from adtally.operators.balances import as_totals, balance_schema, entries, settle, withdrawn
 from adtally.operators.conform import with_load_time
 from adtally.operators.dedup import deduplicate
-from adtally.session import cached
-from adtally.sources.store import PartitionedStore
-
-_DAILY_TOTALS_SCHEMA = StructType(
-    [
-        StructField("id", StringType()),
-        StructField("name", StringType()),
-        StructField("total_spend", DoubleType()),
-        StructField("total_clicks", LongType()),
-        StructField("rows", LongType()),
-        StructField("date_str", StringType()),
-    ]
-)
+from adtally.session import cached, run_together
+from adtally.sources.store import Change, PartitionedStore, apply_together, days_of, finish_together
 
+_CAMPAIGN = ("id", "name")
+_CAMPAIGN_DAY = (*_CAMPAIGN, "date_str")
 
-def _daily_totals(facts: DataFrame) -> DataFrame:
-    # Facts without clicks count as 0 instead of being dropped. Otherwise a day that has only
-    # such facts would not replace its earlier totals.
-    return (
-        facts.withColumn("spend", F.when(F.isnotnull("clicks"), F.col("spend")))
-        .groupBy("id", "name", "date_str")
-        .agg(*totals("spend", "clicks"), F.count("clicks").alias("rows"))
-    )
 
-
-def _add_up_days(daily_totals: DataFrame) -> DataFrame:
-    return (
-        daily_totals.where(F.col("rows") > 0)
-        .groupBy("id", "name")
-        .agg(*roll_up("spend", "clicks"), F.sum("rows").alias("rows"))
-        .withColumn("total_spend", to_cents("total_spend"))
-    )
+def _report_rows(balances: DataFrame) -> DataFrame:
+    spend = to_cents("total_spend").alias("total_spend")
+    return as_totals(balances, _CAMPAIGN).select(*_CAMPAIGN, spend, "total_clicks", "rows")
 
 
 class IncrementalCampaignReport:
-    """The campaign report, saved as daily totals that are replaced along with the store's days.
+    """The campaign report's totals, saved along with each day's part in them.
 
-    Nothing is ever subtracted, so a reload can be repeated, or run again after a stop,
-    without counting twice.
+    A reload withdraws the saved parts of its days and adds the new ones. Totals and parts change
+    together, so a reload can be repeated, or run again after a stop, without counting twice.
     """
 
     def __init__(self, store: PartitionedStore, state_folder: str, report_folder: str) -> None:
+        table = partial(PartitionedStore, store.spark)
         self._store = store
-        self._state = PartitionedStore(store.spark, state_folder, _DAILY_TOTALS_SCHEMA)
+        self._parts = table(f"{state_folder}/days", balance_schema(_CAMPAIGN_DAY))
+        self._totals = table(
+            f"{state_folder}/totals", balance_schema([*_CAMPAIGN, "period"]), ("period",)
+        )
         self._report_folder = report_folder
 
     def initialize(self) -> None:
-        """Save the daily totals of the whole store. No other step reads stored facts."""
-        self._state.replace_partitions(_daily_totals(self._store.read()))
+        """Save the totals of the whole store. No other step reads stored facts."""
+        self._replace_days(self._store.read(), {*self._store.days(), *self._parts.days()})
 
     def reload(self, records: DataFrame, load_time: str | None = None) -> None:
         """Replace the records' days, both in the store and in the saved totals."""
         with cached(with_load_time(deduplicate(records), load_time)) as batch:
-            self._store.replace_partitions(batch)
-            self._state.replace_partitions(_daily_totals(batch))
+            run_together(
+                self._store.spark,
+                partial(self._replace_days, batch, days_of(batch)),
+                partial(self._store.replace_partitions, batch),
+            )
 
     def publish(self) -> DataFrame:
         """Write the report from the saved totals, with spend in whole cents, and return it."""
-        report = Report(CAMPAIGN_REPORT.name, _add_up_days, CAMPAIGN_REPORT.order)
-        return publish_report(self._state.read(), self._report_folder, report)
+        finish_together(self._parts, self._totals)
+        report = Report(CAMPAIGN_REPORT.name, _report_rows, CAMPAIGN_REPORT.order)
+        return publish_report(self._totals.read(), self._report_folder, report)
+
+    def _replace_days(self, facts: DataFrame, days: Collection[str]) -> None:
+        finish_together(self._parts, self._totals)
+        new = entries(facts, _CAMPAIGN_DAY)
+        totals = settle(_CAMPAIGN, self._totals.read(), withdrawn(self._parts.read_days(days)), new)
+        apply_together(
+            (self._parts, Change(settle(_CAMPAIGN_DAY, new), days=days)),
+            (self._totals, Change(totals.withColumn("period", F.lit("all")), days=["all"])),
+        )

@@ -5,14 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.analytics.layouts import LAYOUTS, compare_layouts
 from adtally.feeds import NETWORK_FEED, PAGED_FEED
 from adtally.functions.numbers import totals
 from adtally.jobs.backlog import BATCHED_FACT_SCHEMA, Backlog
 from adtally.jobs.compact import compact, compaction_summary
-from adtally.jobs.load import load_and_report, load_landing_folder, load_records
-from adtally.jobs.merge import preview_reload, upsert
+from adtally.jobs.lineage import LINEAGE_SCHEMA, load_with_lineage
+from adtally.jobs.load import load_and_report, load_landing_folder, load_records, load_undoably
+from adtally.jobs.merge import import_facts, preview_reload, upsert
 from adtally.jobs.publish import stack_reports
 from adtally.jobs.refresh import IncrementalCampaignReport
+from adtally.jobs.retention import ColdStorage
 from adtally.operators.conform import conform
 from adtally.plans import sql_terms as sql
 from adtally.plans.conforming import DEDUP_EVENTS_SQL, LATEST_RECORDS_SQL, RECEIVED_RECORDS_SQL
@@ -141,9 +144,9 @@ QUALIFY batch_month = max(batch_month) OVER (PARTITION BY date_str) AND row_numb
 
 def upsert_facts(spark: SparkSession, archive: str, load_time: str = RELOAD_TIME) -> DataFrame:
     """Merge the deliveries into the existing store by key, and read all of it back."""
-    tables = Archive(spark, archive)
-    store = tables.restore_store()
-    upsert(tables.records("received_at"), store, load_time, find_misfiled=True)
+    tables, store = Archive(spark, archive), PartitionedStore(spark, new_folder(spark, "store"))
+    import_facts(tables.facts(), store)
+    upsert(tables.records("received_at"), store, load_time)
     return store.read()
 
 
@@ -226,3 +229,74 @@ def read_store_date_range(
 READ_STORE_DATE_RANGE_SQL = f"""
 SELECT {sql.FACT_COLUMNS} FROM fact_store WHERE date_str BETWEEN '2025-03-01' AND '2025-03-31'
 """
+
+
+def roll_back_load(spark: SparkSession, archive: str) -> DataFrame:
+    """Let the deliveries replace their days, undo that load, and read the whole store back."""
+    tables = Archive(spark, archive)
+    store = tables.restore_store()
+    load_undoably(tables.records(), store, "deliveries", RELOAD_TIME)
+    restored = store.undo("deliveries")
+    return store.read().withColumn("restored", F.col("date_str").isin(restored))
+
+
+ROLL_BACK_LOAD_SQL = f"""
+SELECT {sql.FACT_COLUMNS}, date_str IN (SELECT date_str FROM ({DEDUP_EVENTS_SQL})) AS restored
+FROM fact_store
+"""
+
+
+def archive_old_days(
+    spark: SparkSession, archive: str, first_day_kept: date = date(2025, 3, 15)
+) -> DataFrame:
+    """Move expired days to cold storage, and report monthly totals of the whole history."""
+    cold = ColdStorage(Archive(spark, archive).restore_store(), new_folder(spark, "cold"))
+    cold.expire(first_day_kept)
+    return cold.report()
+
+
+ARCHIVE_OLD_DAYS_SQL = f"""
+SELECT date_str < '2025-03-15' AS archived,
+       if(date_str = 'invalid_date', date_str, left(date_str, 7)) AS month, vendor, id, name,
+       count(*) AS "rows", {sql.TOTAL_SPEND}, {sql.TOTAL_CLICKS}, {sql.TOTAL_CONVERSIONS}
+FROM {sql.REPORTED_FACTS} GROUP BY ALL
+"""
+
+
+def trace_facts_to_files(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the landed files, and read back which file and record supplied each fact."""
+    tables, folder = Archive(spark, archive), new_folder(spark, "traced")
+    store = PartitionedStore(spark, f"{folder}/store")
+    lineage = PartitionedStore(spark, f"{folder}/lineage", LINEAGE_SCHEMA)
+    arrivals = tables.table("landing_files")
+    load_with_lineage(tables.restore_landing_folder(), store, lineage, arrivals=arrivals)
+    return lineage.read().drop("date_str")
+
+
+def compare_partition_keys(spark: SparkSession, archive: str) -> DataFrame:
+    """Compare layouts by how even they are and how much the deliveries would replace or erase."""
+    tables = Archive(spark, archive)
+    return compare_layouts(tables.facts(), tables.records())
+
+
+def _layout_sql(name: str, columns: str) -> str:
+    return f"""
+    SELECT '{name}' AS layout, *
+    FROM (
+        SELECT count(*) AS partitions, coalesce(max(n), 0) AS largest_rows,
+               coalesce(median(n), 0) AS median_rows
+        FROM (SELECT count(*) AS n FROM fact_store GROUP BY {columns})
+    ), (
+        SELECT count(*) AS batch_partitions FROM (SELECT DISTINCT {columns} FROM batch)
+    ), (
+        SELECT count(*) AS replaced_rows, count(*) - count(k.vendor) AS erased_rows
+        FROM fact_store f SEMI JOIN batch b ON {sql.same("f", "b", columns)}
+        LEFT JOIN batch k ON {sql.same("f", "k", sql.FACT_KEY)}
+    )
+    """
+
+
+COMPARE_PARTITION_KEYS_SQL = f"""
+WITH batch AS MATERIALIZED ({DEDUP_EVENTS_SQL})
+{"UNION ALL".join(_layout_sql(name, ", ".join(columns)) for name, columns in LAYOUTS.items())}
+"""

@@ -1,6 +1,7 @@
 """Validating, repairing and auditing deliveries and the store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.feeds import CAMPAIGN_FEED, NETWORK_FEED
 from adtally.jobs import quarantine
@@ -42,6 +43,24 @@ SELECT * EXCLUDE (received_at) FROM ({CHECKED_RECORDS_SQL}) WHERE failed_rules <
 """
 
 
+def release_quarantine(spark: SparkSession, archive: str) -> DataFrame:
+    """Mend the quarantined records, store those that now pass, and show where each one ended."""
+    tables, folder = Archive(spark, archive), new_folder(spark, "validation")
+    records = unite(
+        dates.conform_with_raw_time(tables.table(name), feed)
+        for name, feed in (("campaign_feed", CAMPAIGN_FEED), ("network_feed", NETWORK_FEED))
+    )
+    held = PartitionedStore(spark, f"{folder}/quarantine", quarantine.MENDABLE_SCHEMA)
+    quarantine.validate_and_quarantine(records, PartitionedStore(spark, f"{folder}/store"), held)
+    store = PartitionedStore(spark, f"{folder}/store", quarantine.RELEASED_SCHEMA)
+    quarantine.release_quarantine(store, held, tables.table("repair_rules"))
+    places = {True: store.read().where(F.isnotnull("failed_rules")), False: held.read()}
+    return unite(
+        rows.select(*quarantine.QUARANTINE_SCHEMA.names, F.lit(released).alias("released"))
+        for released, rows in places.items()
+    )
+
+
 def repair_with_rules(spark: SparkSession, archive: str) -> DataFrame:
     """Apply the repair rules to all facts, write them to a new store and read it back."""
     tables = Archive(spark, archive)

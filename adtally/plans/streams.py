@@ -42,7 +42,7 @@ def stream_landing_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """Watch a landing folder, add each new fact to a store once, and read that back."""
     inbox = LandingInbox(Archive(spark, archive).table("landing_files"))
     store = PartitionedStore(spark, new_folder(spark, "store"))
-    replay(inbox.stream(), stores.InsertingStream(store).start, inbox)
+    replay(inbox.stream(), stores.LandingStream(store).start, inbox)
     return store.read()
 
 

@@ -48,29 +48,32 @@ def _delivered(feed: Feed, column: str) -> Column:
     return F.coalesce(*feed.sources[column])
 
 
+def conform_with_raw_time(deliveries: DataFrame, feed: Feed) -> DataFrame:
+    """Conform records, keeping ``received_at`` and the ``raw_time`` that was delivered."""
+    with_text = deliveries.withColumn("raw_time", _delivered(feed, "event_timestamp"))
+    return conform(with_text, feed, keep=["raw_time", "received_at"])
+
+
 def undated_records(deliveries: DataFrame, feed: Feed) -> DataFrame:
     """The records that a load leaves undated, with the ``raw_time`` that was delivered."""
-    with_text = deliveries.withColumn("raw_time", _delivered(feed, "event_timestamp"))
-    return undated(conform(with_text, feed, keep=["raw_time", "received_at"]))
+    return undated(conform_with_raw_time(deliveries, feed))
+
+
+def recovered_time(raw_time: str) -> Column:
+    """Read a time by more spellings than a load accepts, as UTC text in whole seconds."""
+    text = F.trim(raw_time)
+    epoch_seconds = F.when(text.rlike(_EPOCH_SECONDS_SHAPE), text.try_cast("bigint"))
+    return time_text(F.coalesce(read_instant(text, _RECOVERY_PATTERNS), epoch_seconds))
 
 
 def recover_days(records: DataFrame) -> DataFrame:
     """Give undated records a day: ``parsed`` from more spellings, or by ``default`` of arrival."""
-    text = F.col("_text")
-    instant = F.coalesce(
-        read_instant(text, _RECOVERY_PATTERNS),
-        F.when(text.rlike(_EPOCH_SECONDS_SHAPE), text.try_cast("bigint")),
-    )
-    return (
-        records.withColumn("_text", F.trim("raw_time"))
-        .withColumn("_day", day_text(time_text(instant)))
-        .select(
-            "vendor",
-            "id",
-            "raw_time",
-            F.coalesce("_day", received_day()).alias("date_str"),
-            F.when(F.isnull("_day"), "default").otherwise("parsed").alias("method"),
-        )
+    return records.withColumn("_day", day_text(recovered_time("raw_time"))).select(
+        "vendor",
+        "id",
+        "raw_time",
+        F.coalesce("_day", received_day()).alias("date_str"),
+        F.when(F.isnull("_day"), "default").otherwise("parsed").alias("method"),
     )
 
 

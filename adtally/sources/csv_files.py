@@ -46,11 +46,11 @@ def with_csv_lines(files: DataFrame, content: Column | str = "content") -> DataF
     )
 
 
-def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def csv_records(files: DataFrame, columns: Sequence[str], *, numbered: bool = False) -> DataFrame:
     """Replace each file's ``content`` by one row per data line, with ``columns`` as text.
 
     Columns are found by exact name, and the first of equal names wins. A column is null
-    where the header lacks it or a short line does not reach it.
+    where the header lacks it or a short line does not reach it. ``numbered`` adds ``record_no``.
     """
     others = [column for column in files.columns if column != "content"]
     positions = F.array(*(F.array_position("csv_header", column) for column in columns))
@@ -58,7 +58,7 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows = (
         with_csv_lines(files)
         .withColumn("_places", places)
-        .select(*others, "_places", F.explode_outer("csv_lines").alias("_line"))
+        .select(*others, "_places", F.posexplode_outer("csv_lines").alias("_place", "_line"))
         .where(F.isnotnull("_line"))
         .withColumn("_cells", raw_cells("_line"))
     )
@@ -66,7 +66,8 @@ def csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         cell_text(F.get("_cells", F.get("_places", number))).alias(column)
         for number, column in enumerate(columns)
     )
-    return rows.select(*others, *cells)
+    record_no = [(F.col("_place").cast("bigint") + 1).alias("record_no")] if numbered else []
+    return rows.select(*others, *record_no, *cells)
 
 
 def csv_cells(files: DataFrame) -> DataFrame:

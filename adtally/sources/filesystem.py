@@ -1,9 +1,5 @@
 """Folder and marker operations on whichever file system a path names."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 
@@ -39,9 +35,11 @@ class FileSystem:
         system.create(location).close()
 
     def rename(self, path: str, new_path: str) -> None:
-        """Give a file or folder an unused name."""
+        """Give a file or folder an unused name, creating the folders that lead to it."""
         system, location = self._resolve(path)
-        if not system.rename(location, self._path_class(new_path)):
+        new_location = self._path_class(new_path)
+        system.mkdirs(new_location.getParent())
+        if system.exists(new_location) or not system.rename(location, new_location):
             raise OSError(f"Could not rename {path} to {new_path}")
 
     def uri(self, path: str) -> str:
@@ -62,12 +60,3 @@ class FileSystem:
             raise FileExistsError(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
-
-    @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """Give a new folder under ``parent``. It is removed after the block unless that fails."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
-        system, location = self._resolve(folder)
-        system.mkdirs(location)
-        yield folder
-        system.delete(location, True)

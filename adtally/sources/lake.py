@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adtally.functions.json_text import as_written
 from adtally.functions.times import day_text, received_day, received_time
 from adtally.operators.conform import unite
 from adtally.operators.flatten import flatten
 from adtally.operators.json_values import json_values, path_keys
-from adtally.scratch import checkpoint
+from adtally.scratch import materialize
 from adtally.session import run_together
 from adtally.sources.filesystem import FileSystem
+from adtally.sources.json_files import find_values
 from adtally.sources.store import PartitionedStore, days_of
 
 _LINEAGE_TYPES = {"received_day": "string", "file_name": "string", "record_no": "bigint"}
@@ -47,11 +49,14 @@ def _wider(one: str, other: str) -> str:
     """Return the narrowest type that holds the values of both."""
     if one == other:
         return one
+    if "json" in (one, other):
+        return "json"
     return "double" if {one, other} == {"bigint", "double"} else "string"
 
 
 def _unused_name(path: str, taken: set[str]) -> str:
-    base = re.sub(r"[^a-z0-9]+", "_", "_".join(path_keys(path)).lower()).strip("_") or "field"
+    base = re.sub(r"[^a-z0-9]+", "_", "_".join(path_keys(path)).lower()).strip("_")
+    base = base or ("field" if path else "whole_record")
     names = (base if number == 1 else f"{base}_{number}" for number in count(1))
     return next(name for name in names if name not in taken)
 
@@ -100,16 +105,51 @@ def _by_version(
     return {number: records.where(version == number) for number in first_days}
 
 
-def _value_at(path: str, column_type: str) -> Column:
-    """Pick the value at a JSON pointer out of ``record``."""
-    keys = path_keys(path)
-    if all(re.fullmatch(r"[\w .-]+", key) for key in keys):
-        return F.try_variant_get("record", "$" + "".join(f'["{key}"]' for key in keys), column_type)
-    # Variant paths have no escapes, so unusual keys are looked up in maps instead.
-    value = F.col("record")
-    for key in keys:
-        value = F.try_element_at(F.try_variant_get(value, "$", "map<string, variant>"), F.lit(key))
-    return F.try_variant_get(value, "$", column_type)
+def _stored_type(column_type: str) -> str:
+    return "string" if column_type == "json" else column_type
+
+
+def _as_type(text: Column, column_type: str) -> Column:
+    # A whole number may be written with a fraction or an exponent.
+    number = text.try_cast("double") if column_type == "bigint" else text
+    return number.try_cast(_stored_type(column_type))
+
+
+def _sightings(records: DataFrame) -> DataFrame:
+    """Find the first ``day`` of each ``path`` and ``type``. A list counts as one string."""
+    number, in_list = F.col("number_value"), F.col("path") != F.col("field")
+    # Whole numbers beyond the precision of a double are ids, so all their digits are kept.
+    seen_type = (
+        F.when(in_list | (F.abs(number) >= 2**53), "string")
+        .when(number == F.rint(number), "bigint")
+        .when(F.col("kind") == "number", "double")
+        .otherwise(F.col("kind"))
+    )
+    steps = F.split("path", "/")
+    is_position = F.zip_with(steps, F.split("field", "/"), lambda step, key: step != key)
+    list_path = F.array_join(F.slice(steps, 1, F.array_position(is_position, True) - 1), "/")
+    return (
+        json_values(records.select("received_day", "record"))
+        .groupBy("path", "field", seen_type.alias("type"))
+        .agg(F.min("received_day").alias("day"))
+        .groupBy(F.when(in_list, list_path).otherwise(F.col("path")).alias("path"), "type")
+        .agg(F.min("day").alias("day"))
+    )
+
+
+def _enclosing_maps(paths: DataFrame, known_maps: list[str], max_keys: int) -> DataFrame:
+    """Give each ``path`` that lies in an object with too many keys the outermost such ``map``."""
+    members = (
+        paths.select("path", F.posexplode(F.split("path", "/")).alias("depth", "key"))
+        .where("depth > 0")
+        .withColumn("map", F.expr("substring_index(path, '/', depth)"))
+    )
+    maps = (
+        members.groupBy("map")
+        .agg(F.count_distinct("key").alias("keys"))
+        .where((F.col("keys") > max_keys) | F.col("map").isin(known_maps))
+    )
+    return members.join(maps, "map").groupBy("path").agg(F.min("map").alias("map"))
 
 
 @dataclass(frozen=True)
@@ -122,12 +162,14 @@ class EvolvingLake:
     in the folder of their schema version and are converted when read.
 
     Attributes:
-        max_columns: More columns than this fail the append. That many are a sign of keys
-            that are really data, for which ``json_values`` is the right tool.
+        max_keys: An object that comes with more different keys has keys that are really data.
+            It is kept whole in one column of JSON text.
+        max_columns: If more columns would be needed even so, one takes each whole record.
     """
 
     spark: SparkSession
     path: str
+    max_keys: int = 200
     max_columns: int = 2_000
 
     def history(self) -> list[ColumnChange]:
@@ -151,9 +193,7 @@ class EvolvingLake:
         """
         records = self._unseen(records)
         history = self.history()
-        changes = _plan_changes(history, self._sightings(records))
-        if len({change.path for change in history + changes}) > self.max_columns:
-            raise ValueError(f"{self.path} would have more than {self.max_columns} columns")
+        changes = _plan_changes(history, self._column_sightings(records, history))
         if changes:
             # Columns are recorded first: after a stop, one may lack rows but never the reverse.
             record = self.spark.createDataFrame(changes, _HISTORY_SCHEMA).hint("rebalance")
@@ -166,42 +206,41 @@ class EvolvingLake:
 
     def _unseen(self, records: DataFrame) -> DataFrame:
         dated = records.withColumn("received_day", received_day())
-        arrived = checkpoint(dated.select(*_LINEAGE_TYPES, "record"))
+        arrived = materialize(dated.select(*_LINEAGE_TYPES, "record"))
         return arrived.join(self.read(days_of(arrived, "received_day")), [*_LINEAGE_TYPES], "anti")
 
-    def _sightings(self, records: DataFrame) -> list[tuple]:
-        """Return the first day of each path and type, or enough of them to exceed the limit."""
-        number, in_list = F.col("number_value"), F.col("path") != F.col("field")
-        # Whole numbers beyond the precision of a double are ids, so all their digits are kept.
-        seen_type = (
-            F.when(in_list | (F.abs(number) >= 2**53), "string")
-            .when(number == F.rint(number), "bigint")
-            .when(F.col("kind") == "number", "double")
-            .otherwise(F.col("kind"))
-        )
-        steps = F.split("path", "/")
-        is_position = F.zip_with(steps, F.split("field", "/"), lambda step, key: step != key)
-        list_path = F.array_join(F.slice(steps, 1, F.array_position(is_position, True) - 1), "/")
-        first_days = (
-            json_values(records.select("received_day", "record"))
-            .groupBy("path", "field", seen_type.alias("type"))
-            .agg(F.min("received_day").alias("day"))
-            .groupBy(F.when(in_list, list_path).otherwise(F.col("path")).alias("path"), "type")
-            .agg(F.min("day").alias("day"))
-        )
-        most = 4 * self.max_columns + 1
-        return [tuple(row) for row in first_days.select("day", "path", "type").take(most)]
+    def _column_sightings(self, records: DataFrame, history: list[ColumnChange]) -> list[tuple]:
+        """Return the first day of each type in each of at most ``max_columns + 1`` columns."""
+        known = sorted({change.path for change in history})
+        known_maps = [change.path for change in history if change.type == "json" and change.path]
+        is_new = ~F.col("path").isin(known)
+
+        def folded(rows: DataFrame, into: Column) -> DataFrame:
+            folds = is_new & into.isNotNull()
+            return rows.groupBy(
+                F.when(folds, into).otherwise(F.col("path")).alias("path"),
+                F.when(folds, "json").otherwise(F.col("type")).alias("type"),
+            ).agg(F.min("day").alias("day"))
+
+        seen = materialize(_sightings(records))
+        maps = _enclosing_maps(seen, known_maps, self.max_keys)
+        seen = materialize(folded(seen.join(maps, "path", "left"), F.col("map")))
+        if len(known) + seen.where(is_new).select("path").distinct().count() > self.max_columns:
+            seen = folded(seen, F.lit(""))
+        return [tuple(row) for row in seen.select("day", "path", "type").collect()]
 
     def _version(self, history: list[ColumnChange], number: int) -> PartitionedStore:
-        types = {change.column: change.type for change in _columns_at(history, number).values()}
+        columns = _columns_at(history, number).values()
+        types = {column.column: _stored_type(column.type) for column in columns}
         fields = (f"`{name}` {kind}" for name, kind in {**_LINEAGE_TYPES, **types}.items())
         schema = StructType.fromDDL(", ".join(fields))
         return PartitionedStore(self.spark, f"{self.path}/v{number}", schema, ("received_day",))
 
-    def _versions(self, history: list[ColumnChange]) -> list[PartitionedStore]:
-        return [self._version(history, number) for number in range(_latest_version(history) + 1)]
-
     def _write(self, records: DataFrame, history: list[ColumnChange], number: int) -> None:
-        columns = _columns_at(history, number).values()
-        values = (_value_at(column.path, column.type).alias(column.column) for column in columns)
-        self._version(history, number).append(records.select(*_LINEAGE_TYPES, *values))
+        columns = {tuple(path_keys(path)): c for path, c in _columns_at(history, number).items()}
+        found, holders = find_values(records, columns)
+        values = (
+            _as_type(as_written(holders[keys]), column.type).alias(column.column)
+            for keys, column in columns.items()
+        )
+        self._version(history, number).append(found.select(*_LINEAGE_TYPES, *values))

@@ -3,12 +3,13 @@
 Where a record ends cannot be told from the middle of a file, because the bytes there may lie
 inside quotes. So every byte range is first summarised under both assumptions. Chaining the
 summaries of a file gives the true state at the start of each range, and from there each task
-finds its own first and last record.
+finds the first record end in its own range. The pieces run from one such end to the next.
 """
 
+import json
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -26,17 +27,28 @@ ship_with_tasks(__name__)
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _FIRST_LOOK_AHEAD = 16 * 1024
+_LARGEST_PIECE = 1024 * 1024 * 1024
 _STATE = "struct<quoted: boolean, depth: bigint>"
 
 
 class _Json:
-    """Records end at the commas that lie directly inside the outermost array."""
+    """Records end at the commas directly inside one list, which is called the body here.
+
+    It is the outermost array or, in a lone object, the list under one of ``list_keys``. What
+    stands around the body of a lone object is repeated in every piece.
+    """
 
     # A range never starts right after a backslash, so no escape is cut in two.
     range_edge = re.compile(rb"[^\\]")
 
     _FILLING = bytes(set(range(256)) - set(b'"[]{}'))
 
+    _LIST_IN_OBJECT = 3
+
+    def __init__(self, list_keys: Sequence[str]) -> None:
+        names = "|".join(re.escape(json.dumps(key, ensure_ascii=False)) for key in list_keys)
+        self._list_key = re.compile(rf"[{{,]\s*(?:{names})\s*:\s*\Z".encode()) if names else None
+
     @staticmethod
     def _trace(text: bytes, quoted: bool, skip: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
         """Tell for each byte not in ``skip`` whether it is quoted and how it changes the depth."""
@@ -53,15 +65,42 @@ class _Json:
         ends_quoted = bool(is_quoted[-1]) if is_quoted.size else quoted
         return {"quoted": ends_quoted, "depth": int(changes.sum())}
 
-    def record_end(self, text: bytes, quoted: bool, depth: int) -> int | None:
+    def _first_comma(self, text: bytes, quoted: bool, depth: int, level: int = 1) -> int | None:
         is_quoted, changes = self._trace(text, quoted)
         is_comma = np.frombuffer(text, np.uint8) == ord(",")
-        ends = np.flatnonzero(is_comma & ~is_quoted & (changes.cumsum() + depth == 1))
+        ends = np.flatnonzero(is_comma & ~is_quoted & (changes.cumsum() + depth == level))
         return int(ends[0]) + 1 if ends.size else None
 
-    def piece(self, file: pa.NativeFile, first: int, last: int) -> bytes:
+    def _follows_list_key(self, file: pa.NativeFile, offset: int) -> bool:
+        length = min(offset, 256)
+        return bool(self._list_key.search(file.read_at(length, offset - length)))
+
+    def landmarks(
+        self, file: pa.NativeFile, start: int, end: int, quoted: bool, depth: int
+    ) -> dict:
+        """Find a range's first ``cut``, and where lists of a lone object open and close in it."""
+        root = _search(file, 0, lambda text: _end_of(re.search(rb"[\[{]", text)))
+        if file.read_at(1, root - 1) != b"{":
+            find = partial(self._first_comma, quoted=quoted, depth=depth)
+            return {"cut": _search_range(file, start, end, find)}
+        if self._list_key is None:
+            return {}
+        text = file.read_at(end - start, start)
+        _, changes = self._trace(text, quoted)
+        depths = changes.cumsum() + depth
+        opened = start + np.flatnonzero((changes == 1) & (depths == self._LIST_IN_OBJECT))
+        closed = start + np.flatnonzero((changes == -1) & (depths == self._LIST_IN_OBJECT - 1))
+        bodies = (at + 1 for at in opened.tolist() if self._follows_list_key(file, at))
+        cut = self._first_comma(text, quoted, depth, self._LIST_IN_OBJECT)
+        return {"cut": cut and start + cut, "opens": max(bodies, default=None), "closes": closed}
+
+    def piece(self, file: pa.NativeFile, first: int, last: int, body: dict | None) -> bytes:
+        before, after = b"[", b"]"
+        if body:
+            before = file.read_at(body["start"], 0)
+            after = file.read_at(file.size() - body["end"], body["end"])
         text = file.read_at(last - first, first)
-        return (b"[" if first else b"") + (text if last == file.size() else text[:-1] + b"]")
+        return (before if first else b"") + (text if last == file.size() else text[:-1] + after)
 
 
 class _Csv:
@@ -78,11 +117,16 @@ class _Csv:
     def effect(self, text: bytes, quoted: bool) -> dict:
         return {"quoted": not self._BALANCED.fullmatch(b'"' * quoted + text), "depth": 0}
 
-    def record_end(self, text: bytes, quoted: bool, depth: int) -> int | None:
-        line = self._LINE.match(b'"' * quoted + text)
-        return line and line.end() - quoted
+    def landmarks(
+        self, file: pa.NativeFile, start: int, end: int, quoted: bool, depth: int
+    ) -> dict:
+        def line_end(text: bytes) -> int | None:
+            line = self._LINE.match(b'"' * quoted + text)
+            return line and line.end() - quoted
 
-    def piece(self, file: pa.NativeFile, first: int, last: int) -> bytes:
+        return {"cut": _search_range(file, start, end, line_end)}
+
+    def piece(self, file: pa.NativeFile, first: int, last: int, body: None) -> bytes:
         header_end = _search(file, 0, lambda text: _end_of(self._HEADER.match(text)))
         first, last = max(first, header_end), max(last, header_end)
         return file.read_at(header_end, 0) + file.read_at(last - first, first)
@@ -92,16 +136,23 @@ def _end_of(match: re.Match | None) -> int | None:
     return match and match.end()
 
 
-def _search(file: pa.NativeFile, start: int, find: Callable[[bytes], int | None]) -> int:
-    """Look ever further ahead until ``find`` gives an offset; failing that, give the file's end."""
+def _search_range(
+    file: pa.NativeFile, start: int, end: int, find: Callable[[bytes], int | None]
+) -> int | None:
+    """Look ever further ahead, but not beyond ``end``, until ``find`` gives an offset."""
     length = _FIRST_LOOK_AHEAD
-    while (found := find(file.read_at(length, start))) is None:
-        if start + length >= file.size():
-            return file.size()
+    while (found := find(file.read_at(min(length, end - start), start))) is None:
+        if start + length >= end:
+            return None
         length *= 4
     return start + found
 
 
+def _search(file: pa.NativeFile, start: int, find: Callable[[bytes], int | None]) -> int:
+    """Return the first offset from ``start`` on that ``find`` gives, or else the file's end."""
+    return _search_range(file, start, file.size(), find) or file.size()
+
+
 def _aligned(file: pa.NativeFile, offset: int, layout: _Json | _Csv) -> int:
     """Move an offset forward to where a range may start."""
     if offset == 0 or offset >= file.size():
@@ -126,7 +177,7 @@ def _for_each_range(
 
 
 def _with_states(summaries: DataFrame) -> DataFrame:
-    """Chain the summaries of each file into the state ``before`` and ``after`` each range."""
+    """Chain the summaries of each file into the state ``before`` each range."""
     in_order = Window.partitionBy("file_path").orderBy("start")
     outside, inside = F.col("from_outside"), F.col("from_inside")
     # A range either forces one outcome, or keeps or flips whatever it started with. It thus
@@ -141,17 +192,38 @@ def _with_states(summaries: DataFrame) -> DataFrame:
         .withColumn("began_quoted", began_quoted)
         .withColumn("after", F.struct("quoted", depth.over(in_order).alias("depth")))
         .withColumn("before", F.coalesce(F.lag("after").over(in_order), at_file_start))
-        .select("file_path", "file_name", "start", "before", "after")
+        .select(*summaries.drop("from_outside", "from_inside").columns, "before")
     )
 
 
-def cut_into_pieces(files: DataFrame, file_format: str, piece_bytes: int) -> DataFrame:
-    """Read files in pieces of about ``piece_bytes``, each a JSON array or CSV text by itself.
+def _pieces_between(landmarks: DataFrame, piece_bytes: int) -> DataFrame:
+    """Turn the landmarks of each file into its ``body`` and pieces from ``first`` to ``last``."""
+    file, cut = Window.partitionBy("file_path"), F.col("cut")
+    start, end = F.col("body_start"), F.col("body_end")
+    later_closes = F.filter("closes", lambda offset: offset >= start)
+    # With much around the body, repeating that would cost more than reading the file whole.
+    in_body = cut.between(start, end) & (F.col("length") - (end - start) <= 4 * piece_bytes)
+    usable = F.when((F.isnull("closes") | in_body) & (cut < F.col("length")), cut)
+    firsts = F.array_compact(F.array(F.when(F.col("start") == 0, 0), usable))
+    return (
+        landmarks.withColumn("body_start", F.max("opens").over(file))
+        .withColumn("body_end", F.min(F.array_min(later_closes)).over(file))
+        .withColumn("body", F.when(end >= 0, F.struct(start.alias("start"), end.alias("end"))))
+        .withColumn("first", F.explode(firsts))
+        .withColumn("last", F.coalesce(F.lead("first").over(file.orderBy("first")), "length"))
+    )
 
-    Takes ``file_path``, ``file_name`` and ``length``. Returns ``file_path``, ``file_name`` and
-    ``content``. Only a few numbers per piece are shuffled, never the content.
+
+def cut_into_pieces(
+    files: DataFrame, file_format: str, piece_bytes: int, list_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Read files in pieces of about ``piece_bytes``, each a JSON document or CSV text by itself.
+
+    Takes ``file_path`` and ``length``, and adds each piece's ``content`` and its offset,
+    ``first``. Only a few numbers per piece are shuffled, never the content. A stretch of more
+    than a gibibyte that cannot be cut fails the job with the name of its file.
     """
-    layout = {"json": _Json, "csv": _Csv}[file_format]()
+    layout = _Json(list_keys) if file_format == "json" else _Csv()
 
     def edges(file: pa.NativeFile, row: dict) -> list[int]:
         return [_aligned(file, row["start"] + offset, layout) for offset in (0, piece_bytes)]
@@ -164,23 +236,23 @@ def cut_into_pieces(files: DataFrame, file_format: str, piece_bytes: int) -> Dat
             "from_inside": layout.effect(text, quoted=True),
         }
 
+    def survey(file: pa.NativeFile, row: dict) -> dict:
+        return layout.landmarks(file, *edges(file, row), **row["before"])
+
     def read_piece(file: pa.NativeFile, row: dict) -> dict:
-        first, last = (
-            edge and _search(file, edge, partial(layout.record_end, **row[state]))
-            for edge, state in zip(edges(file, row), ("before", "after"))
-        )
-        return {"content": layout.piece(file, first, last) if first < last else None}
+        if row["last"] - row["first"] > _LARGEST_PIECE:
+            raise ValueError(f"{row['file_path']} has a record that is too large to read")
+        return {"content": layout.piece(file, row["first"], row["last"], row["body"])}
 
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
-    ranges = files.select("file_path", "file_name", F.explode(starts).alias("start"))
+    ranges = files.withColumn("start", F.explode(starts))
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(ranges.count() * piece_bytes / _BYTES_PER_TASK))
     summaries = _for_each_range(
         ranges.repartition(tasks), f"from_outside {_STATE}, from_inside {_STATE}", summarise
     )
-    placed = materialize(_with_states(summaries)).repartition(tasks)
-    return (
-        _for_each_range(placed, "content binary", read_piece)
-        .where(F.isnotnull("content"))
-        .select("file_path", "file_name", F.col("content").cast("string"))
-    )
+    placed = _with_states(summaries).repartition(tasks)
+    landmarks = _for_each_range(placed, "cut bigint, opens bigint, closes array<bigint>", survey)
+    pieces = _pieces_between(landmarks, piece_bytes).select(*files.columns, "body", "first", "last")
+    read = _for_each_range(materialize(pieces).repartition(tasks), "content binary", read_piece)
+    return read.select(*files.columns, "first", F.col("content").cast("string"))

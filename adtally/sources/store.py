@@ -2,31 +2,48 @@
 
 import secrets
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from adtally.operators.conform import unite
 from adtally.schema import FACT_SCHEMA
-from adtally.session import empty_table, many_files, session_settings
+from adtally.session import empty_table, many_files, run_together
+from adtally.sources.changes import Changes, new_change_name
 from adtally.sources.filesystem import FileSystem
 
-# Readers skip names that begin with an underscore.
-_STAGING, _READY, _PUBLISHED = "_staging", "_READY", "_PUBLISHED"
-
-# Under these, staged files are neither split nor combined, so copying keeps their layout.
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "64g",
-    "spark.sql.files.openCostInBytes": "64g",
-}
-
 
 def days_of(rows: DataFrame, column: str = "date_str") -> list[str]:
     """List the days that occur in a column. The calendar bounds their number."""
     return sorted(day for [day] in rows.select(column).distinct().collect())
 
 
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+@dataclass(frozen=True)
+class Change:
+    """What is to happen to a store, all at once.
+
+    Attributes:
+        rows: The whole new content of the partitions that occur in it.
+        added: Rows that then join their partitions.
+        days: Days that lose their stored rows even if ``rows`` has none for them.
+        arranged: Whether the rows are already spread over tasks.
+        verify: Gets all rows as they were staged. If it raises, the store stays as it is.
+    """
+
+    rows: DataFrame | None = None
+    added: DataFrame | None = None
+    days: Collection[str] = ()
+    arranged: bool = False
+    verify: Callable[[DataFrame], None] | None = None
+
+
 @dataclass(frozen=True)
 class PartitionedStore:
     """A partitioned Parquet table with a declared schema. It expects one writer at a time.
@@ -64,98 +81,118 @@ class PartitionedStore:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and keep all that are stored."""
-        self.finish_rewrites()
-        self._write(self._lay_out(rows), "append")
+        self.finish_changes()
+        self._write(self._lay_out(rows), self.path, "append")
 
     def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Let each partition that occurs in ``rows`` hold only those; touch no other.
 
         If this stops halfway, call it again. For rows that were read from this store that is
-        not possible, so use ``rewrite_partitions`` for them.
+        not possible, so use ``apply`` for them.
 
         Args:
             rows: The whole new content of the partitions that occur in it.
             arranged: Whether the caller has already spread the rows over tasks.
         """
-        self.finish_rewrites()
-        self._write(self._lay_out(rows, arranged), "overwrite")
-
-    def clear_days(self, days: Collection[str]) -> None:
-        """Replace the rows of some days by none, which a write of rows cannot express."""
-        nothing = empty_table(self.spark, self.schema).drop(*self.partition_by)
-        for folder, day in self._day_folders().items():
-            if day in days:
-                nothing.write.mode("overwrite").parquet(folder)
-
-    def rewrite_partitions(
-        self,
-        rows: DataFrame,
-        *,
-        arranged: bool = False,
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        """Replace partitions by rows derived from them, losing nothing if the job stops.
-
-        Spark's overwrite removes a partition before it moves the new one in. The rows are
-        therefore staged in full first, so that ``finish_rewrites`` can repeat the overwrite.
-        Call that method before reading the rows that are to be rewritten.
+        self.finish_changes()
+        self._write(self._lay_out(rows, arranged), self.path, "overwrite")
+
+    def apply(self, change: Change, name: str | None = None) -> None:
+        """Make a change, even one derived from the store, so that a stop loses no row.
+
+        The change is staged in full and then renamed into place. Call ``finish_changes`` before
+        reading the rows that it is derived from.
 
         Args:
-            rows: The whole new content of the partitions that occur in it.
-            arranged: Whether the caller has already spread the rows over tasks.
-            verify: Gets the staged rows. If it raises, the store stays as it is.
+            name: Lets ``undo`` find the change. A change of a name is made only once.
+        """
+        self.finish_changes()
+        if name is None or not self._changes().is_finished(name):
+            apply_together((self, change), name=name)
+
+    def undo(self, name: str) -> list[str]:
+        """Give the days that a named change replaced, created or removed their earlier content.
+
+        Later changes to those days are taken back with it. Returns the days, on every call.
         """
-        files = FileSystem(self.spark)
-        with files.staging_folder(f"{self.path}/{_STAGING}") as staging:
-            self._lay_out(rows, arranged).write.parquet(f"{staging}/rows")
-            if verify is not None:
-                verify(self._staged_rows(staging))
-            files.touch(f"{staging}/{_READY}")
-            self._publish(staging)
-
-    def finish_rewrites(self) -> None:
-        """Complete a rewrite that was staged in full but stopped while replacing partitions."""
-        for staging in self._unfinished_rewrites():
-            self._publish(staging)
-
-    def _unfinished_rewrites(self) -> list[str]:
-        markers = FileSystem(self.spark).glob(f"{self.path}/{_STAGING}/*/{_READY}")
-        return [marker.removesuffix(f"/{_READY}") for marker in markers]
-
-    def _staged_rows(self, staging: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{staging}/rows")
-
-    def _publish(self, staging: str) -> None:
-        with session_settings(self.spark, _ONE_TASK_PER_FILE):
-            self._write(self._staged_rows(staging), "overwrite")
-        FileSystem(self.spark).rename(f"{staging}/{_READY}", f"{staging}/{_PUBLISHED}")
+        self.finish_changes()
+        return sorted({_day_of(partition) for partition in self._changes().undo(name)})
+
+    def finish_changes(self) -> None:
+        """Complete a change that was staged in full but stopped while it was put in place."""
+        changes = self._changes()
+        for name in changes.unfinished():
+            changes.commit(name)
+
+    def _changes(self) -> Changes:
+        return Changes(FileSystem(self.spark), self.path, self.partition_by)
+
+    def _stage(self, change: Change, name: str) -> None:
+        changes = self._changes()
+        staging = changes.staging(name)
+        parts = {f"{staging}/rows": change.rows, f"{staging}/added": change.added}
+        folders = {folder: rows for folder, rows in parts.items() if rows is not None}
+        for folder, rows in folders.items():
+            self._write(self._lay_out(rows, change.arranged), folder, "overwrite")
+        if change.days:
+            days, stored = set(change.days), changes.partitions(self.path)
+            changes.stage_removal(name, (found for found in stored if _day_of(found) in days))
+        if change.verify is not None:
+            change.verify(unite(map(self._staged_rows, folders)))
+
+    def _staged_rows(self, folder: str) -> DataFrame:
+        return replace(self, path=folder).read()
 
     def _lay_out(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
         rows = rows.select(*self.schema.names)
         # A small day gets one file, while a crowded day is split over as many tasks as it needs.
         return rows if arranged else rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
+        # Leftovers in a staging folder must not outlast a new attempt.
+        scope = "dynamic" if folder == self.path else "static"
         # Writes share one working folder unless their attempts are numbered apart. An append
         # would then also publish the finished tasks of an earlier one that was killed.
         (
             rows.write.mode(mode)
             .option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.rows_per_file)
+            .options(partitionOverwriteMode=scope, maxRecordsPerFile=self.rows_per_file)
             .partitionBy(*self.partition_by)
-            .parquet(self.path)
+            .parquet(folder)
         )
 
     def _day_folders(self) -> dict[str, str]:
         """Map each partition's folder to its day."""
         pattern = "/".join([self.path, *(f"{column}=*" for column in self.partition_by)])
-        return {path: path.rpartition("=")[2] for path in FileSystem(self.spark).glob(pattern)}
+        return {path: _day_of(path) for path in FileSystem(self.spark).glob(pattern)}
 
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        if self._unfinished_rewrites():
-            raise RuntimeError(f"{self.path} may lack rows until a rewrite of it is finished")
+        if self._changes().unfinished():
+            raise RuntimeError(f"{self.path} may lack rows until a change of it is finished")
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         with many_files(self.spark):
             return reader.parquet(*folders).select(*self.schema.names)
+
+
+def apply_together(*changes: tuple[PartitionedStore, Change], name: str | None = None) -> None:
+    """Change several stores, all or none, from rows that may be read from any of them.
+
+    All changes are staged first, and committing the first store's decides for the others. Begin
+    with ``finish_together`` for the same stores in the same order.
+    """
+    name = name or new_change_name()
+    stagings = (partial(store._stage, change, name) for store, change in changes)
+    run_together(changes[0][0].spark, *stagings)
+    for store, _ in changes:
+        store._changes().commit(name)
+
+
+def finish_together(first: PartitionedStore, *others: PartitionedStore) -> None:
+    """Complete what a stopped ``apply_together`` had decided on."""
+    first.finish_changes()
+    for changes in (store._changes() for store in others):
+        decided = filter(first._changes().is_finished, changes.staged())
+        for name in {*changes.unfinished(), *decided}:
+            changes.commit(name)

@@ -20,7 +20,7 @@ from adtally.functions.times import SECONDS_PER_DAY, month_text, text_instant, t
 from adtally.operators.conform import unite
 from adtally.operators.filters import identified
 from adtally.session import cached
-from adtally.sources.store import PartitionedStore
+from adtally.sources.store import Change, PartitionedStore
 from adtally.streaming.runner import Runner
 
 _LONGEST_PAUSE = SECONDS_PER_DAY
@@ -113,7 +113,7 @@ class CampaignFlights:
         )
 
     def _add_batch(self, records: DataFrame, number: int) -> None:
-        self._table.finish_rewrites()
+        self._table.finish_changes()
         stored = self._table.read()
         if not stored.where(F.col("batch") == number).isEmpty():
             return
@@ -127,4 +127,4 @@ class CampaignFlights:
                 F.explode(F.lit(months).cast("array<string>")).alias("end_month"),
                 F.lit(number).cast("bigint").alias("batch"),
             )
-            self._table.rewrite_partitions(unite([flights, receipts]))
+            self._table.apply(Change(unite([flights, receipts])))

@@ -12,7 +12,7 @@ from adtally.functions.times import instant_of
 from adtally.scratch import new_folder
 from adtally.session import many_files
 from adtally.sources.filesystem import FileSystem
-from adtally.sources.landing import read_landing_folder
+from adtally.sources.landing import watch_files
 from adtally.sources.task_files import write_files
 from adtally.streaming.runner import Runner
 
@@ -74,7 +74,7 @@ class TableInbox:
 
 
 class LandingInbox:
-    """An inbox in which archived files arrive as themselves. Its stream has conformed records."""
+    """An inbox in which archived files arrive as themselves."""
 
     records = None
 
@@ -84,7 +84,7 @@ class LandingInbox:
         FileSystem(files.sparkSession).create_folder(self._folder)
 
     def stream(self) -> DataFrame:
-        return read_landing_folder(self._waves.sparkSession, self._folder, streaming=True)
+        return watch_files(self._waves.sparkSession, self._folder)
 
     def deliver(self, wave: int) -> None:
         write_files(self._waves.where(F.col("wave") == wave), self._folder)

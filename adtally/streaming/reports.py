@@ -1,87 +1,115 @@
 """Streams that keep a report current. None has a watermark, so no record is ever too late."""
 
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-from adtally.functions.numbers import amount_or_zero, roll_up, sum_money, totals
-from adtally.functions.times import text_instant, utc_timestamp
-from adtally.operators.dedup import keep_latest
-from adtally.operators.filters import with_clicks
+from pyspark.sql.types import StructType
+
+from adtally.functions.numbers import amount_or_zero, roll_up, sum_money
+from adtally.functions.times import day_text, text_instant, utc_timestamp
+from adtally.jobs.merge import contest
+from adtally.operators.balances import as_totals, balance_schema, entries, settle, withdrawn
+from adtally.operators.conform import unite
+from adtally.operators.filters import identified, with_clicks
+from adtally.operators.lookup import join_on
 from adtally.quality.dates import LATE_AFTER_SECONDS
 from adtally.schema import CAMPAIGN_KEY
 from adtally.session import cached
-from adtally.sources.store import PartitionedStore, days_of
+from adtally.sources.store import Change, PartitionedStore, apply_together, days_of, finish_together
 from adtally.streaming.runner import Runner
 from adtally.streaming.stores import RECEIVED_SCHEMA
 
-_DAILY_TOTALS_SCHEMA = StructType(
-    [
-        StructField("vendor", StringType()),
-        StructField("date_str", StringType()),
-        StructField("facts", LongType()),
-        StructField("total_clicks", LongType()),
-        StructField("total_conversions", LongType()),
-        StructField("total_spend", DoubleType()),
-    ]
+_VENDOR_TOTALS = (
+    "vendor string, total_spend double, total_clicks bigint, campaigns bigint, batch bigint"
+)
+_HOURLY_TOTALS = (
+    "platform string, hour_start string, records bigint, total_clicks bigint, total_spend double,"
+    " late_records bigint, late_spend double, date_str string"
 )
+_PLATFORM_HOUR = ("platform", "hour_start")
+_VENDOR_DAY = ("vendor", "date_str")
 
 
 @dataclass(frozen=True)
-class LiveReport(ABC):
-    """A report held in streaming state and overwritten in ``<folder>/report`` after each batch."""
+class VendorTotals:
+    """Spend, clicks and the exact number of campaigns per vendor, from a stream of facts.
+
+    The stream's state only tells which campaigns are new. Each batch adds its own figures to the
+    last version of the report and writes the next beside it, so readers always find a whole one.
+    """
 
     spark: SparkSession
     folder: str
 
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """Return the streaming aggregate whose rows are the state."""
-
-    def finish(self, state: DataFrame) -> DataFrame:
-        """Turn the state into the rows to publish."""
-        return state
+    @property
+    def _versions(self) -> PartitionedStore:
+        schema = StructType.fromDDL(_VENDOR_TOTALS)
+        return PartitionedStore(self.spark, self.folder, schema, ("batch",))
 
-    def start(self, stream: DataFrame, runner: Runner) -> StreamingQuery:
+    def start(self, facts: DataFrame, runner: Runner) -> StreamingQuery:
         """Start or resume keeping the report current."""
-
-        def publish(state: DataFrame, _: int) -> None:
-            self.finish(state).write.mode("overwrite").parquet(f"{self.folder}/report")
-
-        return runner.start(self.aggregate(stream), publish, "complete")
+        counted = with_clicks(facts)
+        figures = counted.select(
+            "vendor",
+            amount_or_zero("spend").alias("total_spend"),
+            F.col("clicks").alias("total_clicks"),
+        )
+        newcomers = identified(counted).select(*CAMPAIGN_KEY).dropDuplicates()
+        gains = unite([figures, newcomers.select("vendor", F.lit(1).alias("campaigns"))])
+        return runner.start(gains.fillna(0), self._add_batch)
 
     def read(self) -> DataFrame:
         """Read the report as it was last published."""
-        return self.spark.read.parquet(f"{self.folder}/report")
-
-
-class VendorTotals(LiveReport):
-    """Spend, clicks and the exact number of campaigns per vendor, from a stream of facts.
-
-    The state has one row per campaign, so that it is spread over all tasks.
-    """
-
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        return with_clicks(stream).groupBy(*CAMPAIGN_KEY).agg(*totals("spend", "clicks"))
-
-    def finish(self, state: DataFrame) -> DataFrame:
-        return state.groupBy("vendor").agg(
-            *roll_up("spend", "clicks"), F.count("id").alias("campaigns")
+        versions = self._versions
+        return versions.read_days(sorted(versions.days(), key=int)[-1:]).drop("batch")
+
+    def _add_batch(self, gains: DataFrame, number: int) -> None:
+        versions = self._versions
+        versions.replace_partitions(
+            unite([gains, versions.read_days([str(number - 1)])])
+            .groupBy("vendor")
+            .agg(*roll_up("spend", "clicks"), F.sum("campaigns").alias("campaigns"))
+            .withColumn("batch", F.lit(number))
         )
 
 
-class HourlyPlatformTotals(LiveReport):
+@dataclass(frozen=True)
+class HourlyPlatformTotals:
     """Totals per platform and event hour, with late records counted apart.
 
     Lateness is judged by a record's own ``received_at``, so it does not depend on batching.
-    The state grows with platforms and hours, not with records.
+    A batch emits only the hours that it changes, and they are merged into their days.
     """
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    spark: SparkSession
+    folder: str
+
+    @property
+    def _table(self) -> PartitionedStore:
+        return PartitionedStore(self.spark, self.folder, StructType.fromDDL(_HOURLY_TOTALS))
+
+    def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start or resume keeping the totals current."""
+        return runner.start(self._aggregate(records), self._merge, "update")
+
+    def read(self) -> DataFrame:
+        """Read the published totals."""
+        return self._table.read().drop("date_str")
+
+    def _merge(self, hours: DataFrame, _: int) -> None:
+        table = self._table
+        table.finish_changes()
+        with cached(hours.withColumn("date_str", day_text("hour_start"))) as emitted:
+            # Dropping undated records any earlier would make Spark read every time twice.
+            changed = emitted.where(F.isnotnull("hour_start"))
+            stored = table.read_days(days_of(changed))
+            others = join_on(stored, changed.select(*_PLATFORM_HOUR), _PLATFORM_HOUR, "anti")
+            table.apply(Change(unite([changed, others])))
+
+    @staticmethod
+    def _aggregate(stream: DataFrame) -> DataFrame:
         def only(condition: Column, value: Column) -> Column:
             return F.when(condition, value).otherwise(0)
 
@@ -101,18 +129,14 @@ class HourlyPlatformTotals(LiveReport):
             )
         )
 
-    def finish(self, state: DataFrame) -> DataFrame:
-        # Dropping undated records any earlier would make Spark read every time twice.
-        return state.where(F.isnotnull("hour_start"))
-
 
 @dataclass(frozen=True)
 class RestatedDailyTotals:
     """Daily totals in which a correction replaces a record's earlier figures.
 
-    Each batch is appended to a log of records by day. The days that it touches are then added
-    up afresh from the latest record of each key, which withdraws whatever was corrected. No
-    logged file is ever rewritten, and a batch that is logged twice changes no total.
+    A log by day holds every record that was once current. A batch looks up its own keys there,
+    logs the records that win, and adds their figures to the totals less those they displace.
+    Log and totals change together, and a batch that comes again wins nothing.
     """
 
     spark: SparkSession
@@ -121,7 +145,7 @@ class RestatedDailyTotals:
 
     @property
     def _totals(self) -> PartitionedStore:
-        return PartitionedStore(self.spark, self.totals_folder, _DAILY_TOTALS_SCHEMA)
+        return PartitionedStore(self.spark, self.totals_folder, balance_schema(_VENDOR_DAY))
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
         """Start or resume keeping the totals current."""
@@ -130,19 +154,16 @@ class RestatedDailyTotals:
     def restate(self, records: DataFrame) -> None:
         """Take in conformed records with ``received_at`` and publish the days they change."""
         log = PartitionedStore(self.spark, self.records_folder, RECEIVED_SCHEMA)
+        totals = self._totals
+        finish_together(log, totals)
         with cached(records) as batch:
-            log.append(batch)
-            current = keep_latest(log.read_days(days_of(batch)))
-        # Records without clicks count as 0, so that a day with only such replaces its totals.
-        counting = current.withColumns(
-            {name: F.when(F.isnotnull("clicks"), F.col(name)) for name in ("conversions", "spend")}
-        )
-        self._totals.replace_partitions(
-            counting.groupBy("vendor", "date_str").agg(
-                F.count("clicks").alias("facts"), *totals("clicks", "conversions", "spend")
-            )
-        )
+            changed = contest(batch, log)
+        new, old = changed.select("new.*"), changed.select("old.*")
+        if days := days_of(new):
+            gained, lost = entries(new, _VENDOR_DAY), withdrawn(entries(old, _VENDOR_DAY))
+            restated = settle(_VENDOR_DAY, totals.read_days(days), gained, lost)
+            apply_together((log, Change(added=new)), (totals, Change(restated, days=days)))
 
     def read(self) -> DataFrame:
         """Read the published totals of every vendor and day that has a counting record."""
-        return self._totals.read().where(F.col("facts") > 0)
+        return as_totals(self._totals.read(), _VENDOR_DAY).withColumnRenamed("rows", "facts")

@@ -4,6 +4,7 @@ The store itself is their memory of earlier batches. They hold no streaming stat
 watermark and so never drop a record for being late. Repeating a batch changes nothing.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from adtally.feeds import STANDARD_FEEDS, Feed
 from adtally.functions.times import received_day
 from adtally.jobs.merge import insert_new, merge_latest
 from adtally.quality.validation import split_by_verdict, with_failed_rules
 from adtally.schema import RECORD_SCHEMA
 from adtally.session import cached, run_together
+from adtally.sources.landing import Cutting, conform_files, watch_files
 from adtally.sources.store import PartitionedStore
 from adtally.streaming.runner import Runner
 
@@ -38,6 +41,27 @@ class InsertingStream:
         return runner.start(records, lambda batch, _: insert_new(batch, self.store))
 
 
+@dataclass(frozen=True)
+class LandingStream:
+    """Adds the new keys of each landed file to a store, reading large files as a load does."""
+
+    store: PartitionedStore
+    feeds: Sequence[Feed] = STANDARD_FEEDS
+    cutting: Cutting = Cutting()
+
+    def watch(self, folder: str) -> DataFrame:
+        """Return the stream of files that ``start`` takes."""
+        return watch_files(self.store.spark, folder, self.feeds, self.cutting)
+
+    def start(self, files: DataFrame, runner: Runner) -> StreamingQuery:
+        """Start or resume on a stream of landed files."""
+        return runner.start(files, self._add_files)
+
+    def _add_files(self, files: DataFrame, _: int) -> None:
+        with cached(files) as batch:
+            insert_new(conform_files(batch, self.feeds, self.cutting), self.store)
+
+
 @dataclass(frozen=True)
 class MergingStream:
     """Keeps the delivery of each key with the latest ``received_at`` in a store."""

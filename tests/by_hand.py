@@ -169,9 +169,10 @@ def key_of(fact: tuple) -> tuple:
     return fact[1], fact[0], fact[11]
 
 
-def survivors(facts: list[tuple]) -> list[tuple]:
-    def rank(fact):
-        values = (fact[8], *fact[2:8], *fact[9:11])
-        return [(0,) if v is None else (2,) if v != v else (1, v) for v in values]
+def survivor_rank(fact: tuple) -> list[tuple]:
+    values = (fact[8], *fact[2:8], *fact[9:11])
+    return [(0,) if v is None else (2,) if v != v else (1, v) for v in values]
+
 
-    return list({key_of(fact): fact for fact in sorted(facts, key=rank)}.values())
+def survivors(facts: list[tuple]) -> list[tuple]:
+    return list({key_of(fact): fact for fact in sorted(facts, key=survivor_rank)}.values())

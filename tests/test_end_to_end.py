@@ -116,6 +116,18 @@ def test_landed_files_can_be_checked_and_split_without_loading(spark, tmp_path,
     assert spark.read.json(str(tmp_path / "output")).count() == len(CAMPAIGNS)
 
 
+def test_old_days_can_be_expired(spark, tmp_path, landing):
+    assert command(spark, tmp_path, "load", "landing", "store") == 0
+    folders = [f"--{name}={tmp_path / name}" for name in ("store", "cold")]
+    assert main(["expire", *folders, "--before=2025-03-02"], spark) == 0
+    assert PartitionedStore(spark, str(tmp_path / "store")).days() == ["2025-03-02", "invalid_date"]
+
+
+def test_a_published_report_is_read_from_its_own_files(spark, tmp_path):
+    for name, rows in publish_reports(facts(spark, fact()), str(tmp_path)).items():
+        assert {path.split("/")[-2] for path in rows.inputFiles()} == {name}
+
+
 def test_feeds_can_be_described_in_a_file(spark, tmp_path, landing):
     (tmp_path / "feeds").write_text(json.dumps([{**asdict(NETWORK_FEED), "vendor": "vendor_c"}]))
     assert command(spark, tmp_path, "run", "landing", "store", "reports", "feeds") == 0

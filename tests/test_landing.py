@@ -16,7 +16,13 @@ from adtally.scratch import checkpoint
 from adtally.session import session_settings
 from adtally.sources.archive import Archive
 from adtally.sources.csv_files import csv_records
-from adtally.sources.landing import feed_records, read_files, read_landing_folder, read_pieces
+from adtally.sources.landing import (
+    Cutting,
+    feed_records,
+    read_files,
+    read_landing_folder,
+    read_pieces,
+)
 from adtally.sources.task_files import write_files
 from tests import by_hand
 from tests.archives import CSV_FILES, JSON_FILES, read_table, write_archive
@@ -187,9 +193,9 @@ def test_files_read_in_pieces_hold_the_same_records(spark, tmp_path, feed, piece
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
-    whole = read_files(spark, str(tmp_path), feed)
+    whole, cutting = read_files(spark, str(tmp_path), feed), Cutting(piece_bytes, piece_bytes)
     with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(piece_bytes)}):
-        pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, piece_bytes, piece_bytes))
+        pieces = checkpoint(read_pieces(spark, str(tmp_path), feed, cutting))
     assert pieces.count() > whole.count()
     assert_same_rows(*(conform(feed_records(rows, feed), feed) for rows in (pieces, whole)))
 
@@ -235,3 +241,25 @@ def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
     with pytest.raises(Exception, match="not a plain file name"):
         write_files(files, str(tmp_path / "landing"))
     assert not (tmp_path / "outside.json").exists()
+
+
+def test_each_fact_is_traced_to_the_first_of_its_surviving_records(spark, archive, files):
+    deliveries = defaultdict(list)
+    for file in sorted(files, key=lambda file: (file["received_at"], file["file_name"])):
+        for number, fact in enumerate(by_hand.landed_facts([file]), 1):
+            origin = (file["file_name"], number, str(file["received_at"])[:19])
+            deliveries[by_hand.key_of(fact)].append((fact, origin))
+    expected = []
+    for key, delivered in deliveries.items():
+        fact, origin = max(delivered, key=lambda delivery: by_hand.survivor_rank(delivery[0]))
+        names = {name for _, (name, *_) in delivered}
+        expected.append((*key, fact[8], fact[10], *origin, len(delivered), len(names)))
+    assert_same_rows(loads.trace_facts_to_files(spark, archive), expected)
+
+
+def test_records_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
+    numbers = range(1, 60)
+    (tmp_path / "a.json").write_text(json.dumps([{"campaign_id": number} for number in numbers]))
+    (tmp_path / "b.csv").write_text("\n\n".join(["ad_network_id", *map(str, numbers)]))
+    found = read_landing_folder(spark, str(tmp_path), cutting=Cutting(50, 50), with_origin=True)
+    assert_same_rows(found.select("id", "record_no"), [(str(n), n) for n in numbers] * 2)

@@ -1,22 +1,33 @@
 """Loading, merging and compacting a store, including runs that stop halfway."""
 
 import math
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import islice
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from adtally import PartitionedStore
 from adtally.analytics.reports import totals_by_campaign
 from adtally.jobs.backlog import BATCHED_FACT_SCHEMA, Backlog
 from adtally.jobs.compact import compact
-from adtally.jobs.load import load_records
-from adtally.jobs.merge import insert_new, upsert
-from adtally.jobs.quarantine import QUARANTINE_SCHEMA, validate_and_quarantine
+from adtally.jobs.load import load_records, load_undoably
+from adtally.jobs.merge import import_facts, insert_new, upsert
+from adtally.jobs.quarantine import (
+    MENDABLE_SCHEMA,
+    QUARANTINE_SCHEMA,
+    RELEASED_SCHEMA,
+    release_quarantine,
+    validate_and_quarantine,
+)
 from adtally.jobs.refresh import IncrementalCampaignReport
-from tests.building import LOADED, fact, facts, records
+from adtally.jobs.retention import ColdStorage
+from adtally.sources.filesystem import FileSystem
+from tests.building import LOADED, fact, facts, records, table
 from tests.comparing import assert_same_rows, rows_of
 
 DAY_1, DAY_2, DAY_3 = (f"2025-03-0{day} 10:00:00" for day in (1, 2, 3))
@@ -44,14 +55,41 @@ def contents(store):
 
 
 def stop_at_worst_moment(patch, day):
-    """Make the next overwrite stop after it has removed a day and before it has replaced it."""
+    """Make the next change stop after it has taken a day away and before it has replaced it."""
+    rename = FileSystem.rename
 
-    def remove_and_stop(store, *_):
-        for path in files_of(store, day):
-            path.unlink()
-        raise Stopped
+    def rename_and_stop(files, path, new_path):
+        rename(files, path, new_path)
+        if new_path.endswith(f"/replaced/date_str={day[:10]}"):
+            raise Stopped
 
-    patch.setattr(PartitionedStore, "_write", remove_and_stop)
+    patch.setattr(FileSystem, "rename", rename_and_stop)
+
+
+def run_with_stops(monkeypatch, job, renames_per_run=1):
+    """Run a job again and again, stopping it each time after a few renames, until it finishes."""
+    rename, done = FileSystem.rename, []
+
+    def rename_and_stop(files, path, new_path):
+        rename(files, path, new_path)
+        done.append(path)
+        if len(done) % renames_per_run == 0:
+            raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "rename", rename_and_stop)
+        for stops in range(50):
+            with suppress(Stopped):
+                job()
+                assert stops > 0
+                return
+    pytest.fail("The job made no progress")
+
+
+def corrupt(store, day):
+    for path in files_of(store, day):
+        # Deliberately corrupted, to show that the day is never opened.
+        path.write_bytes(b"not parquet")
 
 
 def test_days_stay_text_without_an_invalid_date_folder(spark, tmp_path):
@@ -109,15 +147,24 @@ def test_a_stopped_rewrite_blocks_readers_and_spares_a_later_load(spark, store,
     with pytest.raises(RuntimeError, match="may lack rows"):
         store.read()
     load_records(records(spark, fact("later", DAY_1)), store)
-    store.finish_rewrites()
+    store.finish_changes()
     assert [row.id for row in store.read_days(["2025-03-01"]).collect()] == ["later"]
 
 
 def test_an_upsert_can_replace_undated_facts_that_were_filed_under_a_day(spark, store):
-    store.append(facts(spark, fact("m", None, date_str="2025-03-03")))
-    upsert(records(spark, fact("m", None, clicks=7)), store, find_misfiled=True)
-    found = store.read().where("id = 'm'").select("clicks", "date_str")
-    assert_same_rows(found, [(7, "invalid_date")])
+    import_facts(facts(spark, fact("m", None, date_str="2025-03-03")), store)
+    corrupt(store, DAY_2)
+    upsert(records(spark, fact("m", None, clicks=7)), store)
+    found = store.read_days(["2025-03-03", "invalid_date"]).where("id = 'm'")
+    assert_same_rows(found.select("clicks", "date_str"), [(7, "invalid_date")])
+
+
+def test_an_upsert_writes_each_row_once_and_rewrites_no_day_of_new_keys(spark, store):
+    kept, before = files_of(store, DAY_2), len(contents(store))
+    upsert(records(spark, fact("a", DAY_1, clicks=9), fact("new", DAY_2)), store)
+    assert kept.items() < files_of(store, DAY_2).items()
+    written = sum(pq.read_metadata(path).num_rows for path in Path(store.path).rglob("*.parquet"))
+    assert written == before + 3
 
 
 def test_inserting_leaves_stored_keys_as_they_are(spark, store):
@@ -180,7 +227,7 @@ def test_compaction_keeps_the_old_files_if_rows_went_missing(fragmented, monkeyp
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="number of rows"):
         patch.setattr(PartitionedStore, "_staged_rows", lambda *args: staged_rows(*args).limit(3))
         compact(fragmented)
-    fragmented.finish_rewrites()
+    fragmented.finish_changes()
     assert file_lengths(fragmented) == before
 
 
@@ -215,9 +262,8 @@ def test_a_refresh_needs_no_stored_fact_and_counts_nothing_twice(spark, store, t
     expected = rows_of(totals_by_campaign(store.read()))
     assert_same_rows(expected, [("a", None, 1.75, 2, 2), (None, None, 0.0, 1, 1)])
 
-    for path in files_of(store, DAY_3):
-        # Deliberately corrupted, to show that the untouched day is never read again.
-        path.write_bytes(b"not parquet")
+    corrupt(store, DAY_3)
+    corrupt(replace(store, path=str(tmp_path / "state" / "days")), DAY_3)
     assert_same_rows(report.publish(), expected)
     report.reload(delivery, LOADED)
     assert_same_rows(report.publish(), expected)
@@ -245,3 +291,96 @@ def test_validation_notices_records_that_were_not_written(spark, store, tmp_path
     monkeypatch.setattr(PartitionedStore, "replace_partitions", lambda *_: None)
     with pytest.raises(RuntimeError, match="1 records came in"):
         validate_and_quarantine(records(spark, fact()), store, quarantine)
+
+
+def test_a_backlog_reads_its_deliveries_once(spark, tmp_path):
+    arrivals = [fact(str(month), received_at=datetime(2025, month, 1)) for month in (3, 4, 5)]
+    records(spark, *arrivals).write.parquet(str(tmp_path / "deliveries"))
+    store = PartitionedStore(spark, str(tmp_path / "store"), BATCHED_FACT_SCHEMA)
+    deliveries = spark.read.parquet(str(tmp_path / "deliveries"))
+    steps = Backlog(deliveries, store, str(tmp_path / "ledger")).steps()
+    next(steps)
+    for path in tmp_path.glob("deliveries/*.parquet"):
+        # Deliberately corrupted, to show that later batches do not go back to the deliveries.
+        path.write_bytes(b"not parquet")
+    assert len(list(steps)) == 5
+    assert store.read().first().id == "5"
+
+
+def test_undoing_a_load_restores_its_days_wherever_it_stops(spark, store, monkeypatch):
+    before, untouched = rows_of(store.read()), files_of(store, DAY_2)
+    delivery = records(spark, fact("x", DAY_1), fact("x", DAY_3), fact("x", None))
+    run_with_stops(monkeypatch, lambda: load_undoably(delivery, store, "bad"))
+    assert_same_rows(store.read().select("id"), [("x",)] * 3 + [("a",)])
+    run_with_stops(monkeypatch, lambda: store.undo("bad"))
+    assert store.undo("bad") == ["2025-03-01", "2025-03-03", "invalid_date"]
+    assert_same_rows(store.read(), before)
+    assert "2025-03-03" not in store.days() and files_of(store, DAY_2) == untouched
+
+
+def test_undoing_an_empty_load_changes_nothing_and_an_unknown_one_fails(spark, store):
+    before = rows_of(store.read())
+    load_undoably(records(spark), store, "empty")
+    assert store.undo("empty") == []
+    assert_same_rows(store.read(), before)
+    with pytest.raises(FileNotFoundError):
+        store.undo("unknown")
+
+
+def test_expired_facts_move_once_wherever_the_job_stops(spark, store, tmp_path, monkeypatch):
+    cold, kept = ColdStorage(store, str(tmp_path / "cold")), files_of(store, DAY_2)
+    run_with_stops(monkeypatch, lambda: cold.expire(date(2025, 3, 2)))
+    store.append(facts(spark, fact("a", DAY_1, spend=2.5), fact("a", DAY_1, clicks=None)))
+    for _ in range(2):
+        cold.expire(date(2025, 3, 2))
+    assert store.days() == ["2025-03-02", "invalid_date"] and files_of(store, DAY_2) == kept
+    assert cold.facts.read().count() == 5
+    corrupt(cold.facts, DAY_1)
+    assert_same_rows(
+        cold.report().select("archived", "month", "id", "rows", "total_spend"),
+        [
+            (True, "2025-03", "a", 3, 2.5),
+            (True, "2025-03", "b", 1, 0.0),
+            (False, "2025-03", "a", 1, 0.0),
+            (False, "invalid_date", None, 1, 0.0),
+        ],
+    )
+
+
+def test_no_day_expires_if_its_copy_lacks_rows(store, tmp_path, monkeypatch):
+    cold, staged_rows = ColdStorage(store, str(tmp_path / "cold")), PartitionedStore._staged_rows
+    monkeypatch.setattr(PartitionedStore, "_staged_rows", lambda *args: staged_rows(*args).limit(1))
+    with pytest.raises(RuntimeError, match="not all copied"):
+        cold.expire(date.max)
+    assert cold.report().where("archived").isEmpty() and len(contents(store)) == 5
+
+
+def test_mended_records_move_once_wherever_the_job_stops(spark, tmp_path, monkeypatch):
+    store = PartitionedStore(spark, str(tmp_path / "store"))
+    quarantine = PartitionedStore(spark, str(tmp_path / "quarantine"), MENDABLE_SCHEMA)
+    delivery = records(
+        spark,
+        fact("sound", spend=1.0, status="lvie"),
+        *[fact("no spend", spend=math.nan, status="lvie")] * 2,
+        fact("odd time", None, spend=2.0),
+        fact("no time", None, spend=3.0),
+        fact("no clicks", clicks=None, status="lvie"),
+    ).withColumn("raw_time", F.when(F.col("id") == "odd time", " 2025-03-01T23:59:59.9-01:00"))
+    validate_and_quarantine(delivery, store, quarantine)
+    store = replace(store, schema=RELEASED_SCHEMA)
+    rule = {"rule_id": 1, "column_name": "status", "bad_value": "lvie", "new_value": "live"}
+    rules = table(spark, "repair_rules", rule)
+    run_with_stops(monkeypatch, lambda: release_quarantine(store, quarantine, rules))
+    shown = ["id", "status", "spend", "event_timestamp", "failed_rules"]
+    assert_same_rows(
+        store.read().select(*shown),
+        [
+            ("sound", "lvie", 1.0, DAY_1, None),
+            *[("no spend", "live", 0.0, DAY_1, "bad_spend")] * 2,
+            ("odd time", None, 2.0, "2025-03-02 00:59:59", "invalid_date"),
+            ("no time", None, 3.0, "2025-03-05 00:00:00", "invalid_date"),
+        ],
+    )
+    assert store.days() == ["2025-03-01", "2025-03-02", "2025-03-05"]
+    staying = [("no clicks", "lvie", None, DAY_1, "missing_clicks,bad_spend")]
+    assert_same_rows(quarantine.read().select(*shown), staying)

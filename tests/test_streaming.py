@@ -1,15 +1,18 @@
 """Streams fed out of order, restarted between deliveries and made to repeat batches."""
 
+import math
 from datetime import datetime
 
 import pytest
 
 from adtally import PartitionedStore
+from adtally.jobs import merge
+from adtally.session import session_settings
 from adtally.streaming.flights import CampaignFlights
 from adtally.streaming.reports import HourlyPlatformTotals, RestatedDailyTotals, VendorTotals
 from adtally.streaming.runner import Runner
 from adtally.streaming.stores import InsertingStream, MergingStream, ValidatingStream
-from tests.building import fact, records
+from tests.building import fact, physical_plan, records
 from tests.comparing import assert_same_rows
 
 EARLY, LATE = datetime(2025, 3, 2), datetime(2025, 4, 1)
@@ -128,3 +131,42 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, folder):
     finally:
         running.stop()
     assert job.read().first().total_clicks == 2
+
+
+def test_infinite_and_huge_amounts_are_withdrawn_without_a_trace(spark, folder):
+    job = RestatedDailyTotals(spark, f"{folder}/records", f"{folder}/totals")
+    amounts = {"a": math.inf, "b": 1e300, "c": 0.1}
+    job.restate(records(spark, *(fact(name, spend=spend) for name, spend in amounts.items())))
+    assert job.read().first().total_spend == math.inf
+    job.restate(records(spark, *(fact(name, spend=0.1, received_at=LATE) for name in "ab")))
+    assert job.read().first().total_spend == 0.3
+
+
+@pytest.mark.parametrize(
+    ("report", "publish", "rows"),
+    [(VendorTotals, "_add_batch", [400, 1]), (HourlyPlatformTotals, "_merge", [200, 1])],
+)
+def test_a_small_batch_emits_no_history(spark, deliver, folder, monkeypatch, report, publish, rows):
+    emitted = {}
+    monkeypatch.setattr(report, publish, lambda _, batch, n: emitted.update({n: batch.count()}))
+    history = [fact(str(number), platform=str(number)) for number in range(200)]
+    deliver(report(spark, folder), *history)
+    deliver(report(spark, folder), history[0])
+    assert list(emitted.values()) == rows
+
+
+def test_a_small_batch_shuffles_no_history_and_a_repeat_touches_no_file(
+    spark, tmp_path, monkeypatch
+):
+    store = MergingStream(spark, str(tmp_path)).store
+    history = records(spark, *(fact(str(number)) for number in range(200)))
+    merge.merge_latest(history, store)
+    files = set(tmp_path.glob("date_str=*/*"))
+    merge.merge_latest(history, store)
+    assert set(tmp_path.glob("date_str=*/*")) == files
+
+    # Without the intermediate table, the look-up shows in the final plan.
+    monkeypatch.setattr(merge, "materialize", lambda rows: rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(merge.contest(records(spark, fact("1", clicks=5)), store))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
