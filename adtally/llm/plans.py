@@ -6,6 +6,8 @@ operator makes texts, ids or files, its plan reports checksums of them, by which
 audited and compared.
 """
 
+from string import ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,22 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
+# The statements below are in DuckDB's dialect, and compute by brute force.
+_WORD = r"'[^\x20\x09-\x0D]+'"
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_uppercase.lower()}')"
+
+
+def _components_sql(table: str, key: str) -> str:
+    """Define ``components`` for a table whose symmetric ``links`` have ``one`` and ``other``."""
+    return f"""
+    reached AS (
+        SELECT {key}, {key} AS origin FROM {table}
+        UNION
+        SELECT other, origin FROM reached JOIN links ON one = {key} AND origin < other
+    ),
+    components AS (SELECT {key}, min(origin) AS component_id FROM reached GROUP BY {key})
+    """
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Archive(spark, folder).table("documents")
@@ -58,12 +76,38 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove repeats of 20 words or more, and report how much each document lost."""
-    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    single_spaced = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}|[\t-\r]", " "))
     return remove_repeats(_documents(spark, folder).select("doc_id", "text")).select(
         "document.doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
 
+REMOVE_REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS found FROM documents)
+),
+windows AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    ) AS passage
+    FROM words
+),
+judged AS (
+    SELECT doc_id, place, word, len(passage) = 20
+           AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids, and list where each piece lies."""
     pieces = pack_documents(_documents(spark, folder), vocabulary_file(WORD_VOCABULARY), END_ID)
@@ -83,6 +127,23 @@ def link_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(Archive(spark, folder).table("embeddings"), threshold=0.9)
 
 
+LINK_SIMILAR_EMBEDDINGS_SQL = f"""
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+),
+links AS MATERIALIZED (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id <> b.vec_id
+    WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.9 END
+),
+{_components_sql("embeddings", "vec_id")}
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links, component_id,
+       vec_id = component_id AS kept
+FROM components
+"""
+
+
 def round_trip_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text with the SentencePiece model and decode it again."""
     model = PieceModel.load(vocabulary_file(PIECE_MODEL))
@@ -135,6 +196,49 @@ def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return join_on(baseline, scores.dropDuplicates(key), key).drop("text_hash")
 
 
+#: The result of ``score_likelihood`` without the attention model's ``score``. DuckDB has no
+#: CRC-32, so a table ``folds`` has to give each ``doc_id`` its ``held_out``.
+UNIGRAM_SCORES_SQL = f"""
+WITH tokens AS (
+    SELECT doc_id, held_out,
+           unnest(list_append(regexp_extract_all({_LOWER_TEXT}, {_WORD}), ' ')) AS token
+    FROM documents JOIN folds USING (doc_id)
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+sizes AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), sizes GROUP BY ALL
+"""
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are connected by a five-word shingle similarity of 0.85 or more."""
     return near_duplicate_classes(_documents(spark, folder), threshold=0.85).drop("n_rows")
+
+
+GROUP_NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 4, 1)), lambda n: array_to_string(words[n + 1:n + 5], ' ')
+    )) AS shingle
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_WORD}) AS words FROM documents)
+    WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+links AS MATERIALIZED (
+    SELECT one, other
+    FROM (
+        SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    )
+    JOIN sizes s ON s.doc_id = one JOIN sizes t ON t.doc_id = other
+    WHERE 100 * shared >= 85 * (s.n_shingles + t.n_shingles - shared)
+),
+{_components_sql("documents", "doc_id")}
+SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept
+FROM sizes JOIN components USING (doc_id)
+"""

@@ -23,7 +23,7 @@ def test_the_tournament_finds_the_bin_that_a_scan_would(lengths):
     assert list(zip(*first_fit(lengths, 20))) == expected
 
 
-def test_every_id_lies_once_in_gapless_and_nearly_full_sequences(spark, texts, tokenizer_file, ids_of):
+def test_every_id_lies_once_in_gapless_tight_sequences(spark, texts, tokenizer_file, ids_of):
     pieces = pack_documents(frame(spark, texts), tokenizer_file, 1, 1024, 100).collect()
     for doc_id, text in texts.items():
         own = sorted((row for row in pieces if row.doc_id == doc_id), key=lambda row: row.start)

@@ -23,9 +23,10 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, texts, model, lib
     rng = random.Random(0)
     pieces = list(model.pieces)
     jumbles = ["".join(rng.choices(pieces[: rng.choice([300, 40_000])], k=8)) for _ in range(4000)]
-    runs = [f"a{mark * count}{end}" for mark in " -=.\r" for count in range(50) for end in ("", "b")]
+    runs = [f"a{mark * n}{end}" for mark in " -=.\r" for n in range(50) for end in ("", "b")]
     rows = [*texts.items(), *((None, text) for text in [*pieces, *jumbles, *runs])]
-    encoded = with_clashing_columns(frame(spark, rows)).withColumn("ids", encode_pieces("text", model))
+    documents = with_clashing_columns(frame(spark, rows))
+    encoded = documents.withColumn("ids", encode_pieces("text", model))
     found = encoded.select("text", "ids", decode_pieces("ids", model)).collect()
     assert len(found) == len(rows)
     for text, ids, decoded in found:

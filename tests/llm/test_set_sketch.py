@@ -51,7 +51,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, texts, percent, block_e
         for (one, a), (other, b) in combinations(sets.items(), 2)
         if a and (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
     ]
-    found = near_duplicate_classes(frame(spark, texts), percent / 100, block_elements=block_elements)
+    documents = frame(spark, texts)
+    found = near_duplicate_classes(documents, percent / 100, block_elements=block_elements)
     assert sorted(found.collect()) == sorted(
         (doc_id, len(sets[doc_id]), root, root == doc_id, 1)
         for doc_id, root in least_reachable(sets, links).items()

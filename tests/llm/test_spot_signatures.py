@@ -10,7 +10,8 @@ from tests.llm.corpora import frame, least_reachable, with_clashing_columns
 
 
 def signatures_by_hand(text, scheme=SpotScheme()) -> set[tuple[str, ...]]:
-    words = re.findall(f"[^{re.escape(string.whitespace + string.punctuation)}]+", (text or "").lower())
+    separators = re.escape(string.whitespace + string.punctuation)
+    words = re.findall(f"[^{separators}]+", (text or "").lower())
     anchors = set(scheme.anchors.lower().split())
     common = anchors | set(scheme.stopwords.split())
     spots = [place for place, word in enumerate(words) if word in anchors] or range(len(words))

@@ -66,7 +66,7 @@ def test_a_task_spreads_long_texts_over_several_files(spark, tokenizer_file, tmp
     store = TokenStore(spark, str(tmp_path))
     store.write(frame(spark, [(1, "word " * 500_000)] * 3), tokenizer_file, 1, file_tokens=1000)
     assert store.manifest().count() == 3
-    assert sorted(row.start for row in store.read().drop("ids").collect()) == [0, 500_001, 1_000_002]
+    assert sorted(store.read().select("start").collect()) == [(0,), (500_001,), (1_000_002,)]
 
 
 def test_no_rows_make_an_empty_store(spark, tokenizer_file, tmp_path):
