@@ -25,11 +25,19 @@ from adtally.llm.exchange import (
 )
 from adtally.llm.spans import PLACE_FIELDS, gather_spans, span_parcels
 from adtally.llm.words import Words, run_hashes
+from adtally.session import session_settings
 
 # The windows from ``start`` to before ``end`` share one occurrence of an anchor.
 _ANCHORED = np.dtype([("anchor", "<u8"), ("repeats", "?"), *PLACE_FIELDS, ("end", "<i4")])
 _BYTES_PER_WORD = 5
 
+# Where a record goes depends on its neighbours, which may differ when a lost task is repeated on
+# shuffled input. With these settings Spark notices that and repeats all readers of its output.
+_REDO_IF_DEALT_DIFFERENTLY = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def _repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark the anchors that occur more than once, and one occurrence of every anchor."""
@@ -93,4 +101,5 @@ def possible_repeats(texts: DataFrame, window: int, group_records: int) -> DataF
         yield span_parcels(records, records["end"], groups)
 
     found = texts.mapInArrow(find_anchors, PARCELS)
-    return gather_spans(reduce_groups(found, groups, _ANCHORED, keep_repeated), groups)
+    with session_settings(texts.sparkSession, _REDO_IF_DEALT_DIFFERENTLY):
+        return gather_spans(reduce_groups(found, groups, _ANCHORED, keep_repeated), groups)

@@ -20,14 +20,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, bounds_of, mix, ranges
 from adtally.llm.batches import sliced, slices, struct_of
-from adtally.llm.exchange import (
-    PARCELS,
-    concatenate,
-    group_count,
-    parcels,
-    records_of,
-    reduce_groups,
-)
+from adtally.llm.exchange import PARCELS, concatenate, group_count, parcels, records_of
 from adtally.llm.repeat_screen import possible_repeats
 from adtally.llm.spans import (
     PLACE_FIELDS,
@@ -39,7 +32,6 @@ from adtally.llm.spans import (
 )
 from adtally.llm.words import Words, run_hashes
 from adtally.scratch import materialize
-from adtally.session import use_all_cores
 
 _HASH_BYTES = 8
 # A subtree may fill this share of a group, which keeps groups of random subtrees even.
@@ -230,7 +222,7 @@ def remove_repeats(
         the remaining ``text``; ``n_words`` before and ``n_removed``; and ``spans``, the first and
         the after-last word of each removed passage in turn.
     """
-    texts = use_all_cores(documents.select(*document_key(), "text"))
+    texts = documents.select(*document_key(), "text")
     passages = _passages(texts, possible_repeats(texts, min_words, group_suffixes), min_words)
     repeats = _later_occurrences(passages, min_words, group_suffixes)
 
