@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _FIRST_LOOK_AHEAD = 16 * 1024
 _LARGEST_PIECE = 1024 * 1024 * 1024
+_LANDMARKS = "cut bigint, opens bigint, closes array<bigint>"
 _STATE = "struct<quoted: boolean, depth: bigint>"
 
 
@@ -236,7 +237,7 @@ def cut_into_pieces(
             "from_inside": layout.effect(text, quoted=True),
         }
 
-    def survey(file: pa.NativeFile, row: dict) -> dict:
+    def landmarks_in(file: pa.NativeFile, row: dict) -> dict:
         return layout.landmarks(file, *edges(file, row), **row["before"])
 
     def read_piece(file: pa.NativeFile, row: dict) -> dict:
@@ -252,7 +253,7 @@ def cut_into_pieces(
         ranges.repartition(tasks), f"from_outside {_STATE}, from_inside {_STATE}", summarise
     )
     placed = _with_states(summaries).repartition(tasks)
-    landmarks = _for_each_range(placed, "cut bigint, opens bigint, closes array<bigint>", survey)
+    landmarks = _for_each_range(placed, _LANDMARKS, landmarks_in)
     pieces = _pieces_between(landmarks, piece_bytes).select(*files.columns, "body", "first", "last")
     read = _for_each_range(materialize(pieces).repartition(tasks), "content binary", read_piece)
     return read.select(*files.columns, "first", F.col("content").cast("string"))
