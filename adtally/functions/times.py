@@ -108,6 +108,11 @@ def partition_day(time: Column | str) -> Column:
     return F.coalesce(day_text(time), F.lit(INVALID_DATE))
 
 
+def partition_month(day: str) -> Column:
+    """Return the month of a ``date_str``; ``invalid_date`` is a month of its own."""
+    return F.when(F.col(day) == INVALID_DATE, INVALID_DATE).otherwise(month_text(day))
+
+
 def calendar_day(day: str) -> Column:
     """Read a ``date_str`` as a date; ``invalid_date`` gives null."""
     return F.col(day).try_cast("date")

@@ -50,18 +50,23 @@ def _keys_of(batch: DataFrame) -> DataFrame:
     return broadcast_if_small(batch.select(*FACT_KEY))
 
 
-def _replace_keys(store: PartitionedStore, facts: DataFrame, days: list[str]) -> None:
-    """Add facts, and rewrite only the ``days`` that hold earlier rows of their keys."""
-    others = without_keys(store.read_days(days), _keys_of(facts)) if days else None
-    store.apply(Change(others, added=facts, days=days))
+def _replace_keys(
+    store: PartitionedStore, facts: DataFrame, keys: DataFrame, days: list[str]
+) -> None:
+    """Add facts, and rewrite only the ``days`` that hold earlier rows of their ``keys``."""
+    in_days, rewritten = F.col("date_str").isin(days), None
+    if days:
+        others = without_keys(store.read_days(days), keys)
+        rewritten = unite([others, facts.where(in_days)])
+    store.apply(Change(rewritten, added=facts.where(~in_days), days=days))
 
 
 def upsert(records: DataFrame, store: PartitionedStore, load_time: str | None = None) -> None:
     """Let each key's latest record, by ``received_at``, replace all stored rows of that key."""
     store.finish_changes()
     with cached(with_load_time(keep_latest(records), load_time)) as batch:
-        stored = store.read_days([*days_of(batch), *_misfiled_days(store)])
-        _replace_keys(store, batch, days_of(join_on(stored, _keys_of(batch), FACT_KEY, "semi")))
+        stored, keys = store.read_days([*days_of(batch), *_misfiled_days(store)]), _keys_of(batch)
+        _replace_keys(store, batch, keys, days_of(join_on(stored, keys, FACT_KEY, "semi")))
 
 
 def contest(batch: DataFrame, store: PartitionedStore) -> DataFrame:
@@ -91,8 +96,8 @@ def merge_latest(records: DataFrame, store: PartitionedStore) -> None:
     store.finish_changes()
     with cached(records.select(*store.schema.names)) as batch:
         changed = contest(batch, store)
-    corrected = changed.where(F.isnotnull("old")).select("old.date_str")
-    _replace_keys(store, changed.select("new.*"), days_of(corrected))
+    new, corrected = changed.select("new.*"), changed.where(F.isnotnull("old")).select("old.*")
+    _replace_keys(store, new, _keys_of(corrected), days_of(corrected))
 
 
 def insert_new(records: DataFrame, store: PartitionedStore, load_time: str | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.functions.numbers import roll_up, totals
-from adtally.functions.times import month_text
+from adtally.functions.times import partition_month
 from adtally.operators.filters import with_clicks
 from adtally.schema import INVALID_DATE
 from adtally.sources.store import Change, PartitionedStore, apply_together, finish_together
@@ -23,11 +23,9 @@ _TOTALS_SCHEMA = (
 
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Count and add up the facts with clicks per month, vendor, id and name."""
-    day = F.col("date_str")
-    month = F.when(day == INVALID_DATE, day).otherwise(month_text(day))
     return (
         with_clicks(facts)
-        .withColumn("month", month)
+        .withColumn("month", partition_month("date_str"))
         .groupBy(*_GROUP)
         .agg(F.count("*").alias("rows"), *totals(*_METRICS))
     )

@@ -132,8 +132,11 @@ class PartitionedStore:
         staging = changes.staging(name)
         parts = {f"{staging}/rows": change.rows, f"{staging}/added": change.added}
         folders = {folder: rows for folder, rows in parts.items() if rows is not None}
-        for folder, rows in folders.items():
-            self._write(self._lay_out(rows, change.arranged), folder, "overwrite")
+        writes = (
+            partial(self._write, self._lay_out(rows, change.arranged), folder, "overwrite")
+            for folder, rows in folders.items()
+        )
+        run_together(self.spark, *writes)
         if change.days:
             days, stored = set(change.days), changes.partitions(self.path)
             changes.stage_removal(name, (found for found in stored if _day_of(found) in days))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adtally.functions.numbers import amount_or_zero, roll_up, sum_money
-from adtally.functions.times import day_text, text_instant, utc_timestamp
+from adtally.functions.times import month_text, partition_month, text_instant, utc_timestamp
 from adtally.jobs.merge import contest
 from adtally.operators.balances import as_totals, balance_schema, entries, settle, withdrawn
 from adtally.operators.conform import unite
@@ -26,7 +26,7 @@ _VENDOR_TOTALS = (
 )
 _HOURLY_TOTALS = (
     "platform string, hour_start string, records bigint, total_clicks bigint, total_spend double,"
-    " late_records bigint, late_spend double, date_str string"
+    " late_records bigint, late_spend double, month string"
 )
 _PLATFORM_HOUR = ("platform", "hour_start")
 _VENDOR_DAY = ("vendor", "date_str")
@@ -80,7 +80,7 @@ class HourlyPlatformTotals:
     """Totals per platform and event hour, with late records counted apart.
 
     Lateness is judged by a record's own ``received_at``, so it does not depend on batching.
-    A batch emits only the hours that it changes, and they are merged into their days.
+    A batch emits only the hours that it changes, and they are merged into their months.
     """
 
     spark: SparkSession
@@ -88,7 +88,8 @@ class HourlyPlatformTotals:
 
     @property
     def _table(self) -> PartitionedStore:
-        return PartitionedStore(self.spark, self.folder, StructType.fromDDL(_HOURLY_TOTALS))
+        schema = StructType.fromDDL(_HOURLY_TOTALS)
+        return PartitionedStore(self.spark, self.folder, schema, ("month",))
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
         """Start or resume keeping the totals current."""
@@ -96,15 +97,15 @@ class HourlyPlatformTotals:
 
     def read(self) -> DataFrame:
         """Read the published totals."""
-        return self._table.read().drop("date_str")
+        return self._table.read().drop("month")
 
     def _merge(self, hours: DataFrame, _: int) -> None:
         table = self._table
         table.finish_changes()
-        with cached(hours.withColumn("date_str", day_text("hour_start"))) as emitted:
+        with cached(hours.withColumn("month", month_text("hour_start"))) as emitted:
             # Dropping undated records any earlier would make Spark read every time twice.
             changed = emitted.where(F.isnotnull("hour_start"))
-            stored = table.read_days(days_of(changed))
+            stored = table.read_days(days_of(changed, "month"))
             others = join_on(stored, changed.select(*_PLATFORM_HOUR), _PLATFORM_HOUR, "anti")
             table.apply(Change(unite([changed, others])))
 
@@ -145,7 +146,8 @@ class RestatedDailyTotals:
 
     @property
     def _totals(self) -> PartitionedStore:
-        return PartitionedStore(self.spark, self.totals_folder, balance_schema(_VENDOR_DAY))
+        schema = balance_schema([*_VENDOR_DAY, "month"])
+        return PartitionedStore(self.spark, self.totals_folder, schema, ("month",))
 
     def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
         """Start or resume keeping the totals current."""
@@ -159,10 +161,13 @@ class RestatedDailyTotals:
         with cached(records) as batch:
             changed = contest(batch, log)
         new, old = changed.select("new.*"), changed.select("old.*")
-        if days := days_of(new):
+        month = partition_month("date_str").alias("month")
+        if months := days_of(new.select(month), "month"):
             gained, lost = entries(new, _VENDOR_DAY), withdrawn(entries(old, _VENDOR_DAY))
-            restated = settle(_VENDOR_DAY, totals.read_days(days), gained, lost)
-            apply_together((log, Change(added=new)), (totals, Change(restated, days=days)))
+            restated = settle(_VENDOR_DAY, totals.read_days(months), gained, lost)
+            apply_together(
+                (log, Change(added=new)), (totals, Change(restated.select("*", month), days=months))
+            )
 
     def read(self) -> DataFrame:
         """Read the published totals of every vendor and day that has a counting record."""

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import adtally.plans
+from adtally.analytics.layouts import LAYOUTS
 from adtally.plans import loads
 from adtally.schema import LOAD_TIME
 from tests.comparing import assert_matches_sql
@@ -51,11 +52,16 @@ def test_plan_matches_its_statement(request, result_of, archive, name):
     assert_matches_sql(result_of(request.node, name, archive), PLANS[name][1], archive)
 
 
-@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("name", [name for name in PLANS if name != "compare_partition_keys"])
 def test_plan_gives_no_rows_for_no_input(request, result_of, empty_archive, name):
     assert result_of(request.node, name, empty_archive).collect() == []
 
 
+def test_every_layout_measures_zero_for_no_input(spark, empty_archive):
+    rows = loads.compare_partition_keys(spark, empty_archive).collect()
+    assert sorted(rows) == [(layout, 0, 0, 0, 0, 0, 0) for layout in sorted(LAYOUTS)]
+
+
 def test_paged_facts_match_apart_from_their_load_time(spark, archive):
     stored = loads.ingest_paged_feed(spark, archive)
     assert_matches_sql(stored.drop(LOAD_TIME), loads.PAGED_FACTS_SQL, archive)
