@@ -11,31 +11,63 @@ from adtally.llm.arrays import Ragged
 from adtally.llm.words import Words
 
 _SLOT_BITS = 22
-_MOST_BYTES = 48 * 1024 * 1024
+_MOST_WORDS = 1 << 21
+_MOST_BYTES = 24 * 1024 * 1024
+
+
+class _ByteStrings:
+    """A list of byte strings that grows in place, up to a fixed size. The first one is empty."""
+
+    def __init__(self) -> None:
+        self._data = np.empty(_MOST_BYTES, np.uint8)
+        self._bounds = np.zeros(_MOST_WORDS + 1, np.int32)
+        self.count = 1
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(places)
+
+    def has_room(self, rows: Ragged) -> bool:
+        end = int(self._bounds[self.count]) + len(rows.values)
+        return end <= len(self._data) and self.count + len(rows) < len(self._bounds)
+
+    def extend(self, rows: Ragged) -> None:
+        start = self._bounds[self.count]
+        self._data[start : start + len(rows.values)] = rows.values
+        self._bounds[self.count : self.count + len(rows.bounds)] = start + rows.bounds
+        self.count += len(rows)
 
 
 class _Table:
-    """Words with their ids, found through slots that name the first word with their hash."""
+    """Words with their ids, found through slots that name the first word with their hash.
+
+    A free slot names the empty word, which has no ids.
+    """
 
     def __init__(self) -> None:
-        # Free slots name the first entry, which equals no word.
-        self.words, self.ids = pa.nulls(1, pa.string()), pa.array([b""], pa.large_binary())
+        self._words, self._ids = _ByteStrings(), _ByteStrings()
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.is_full = False
 
     def look_up(self, distinct: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
         data = Ragged.from_binary(distinct)
         whole = Words(data, data.bounds[:-1], data.bounds[1:], np.arange(len(data.bounds)))
         slots = (whole.hashes().values >> (64 - _SLOT_BITS)).astype(np.intp)
         entries = self._slots.take(slots)
-        new = np.flatnonzero(pc.not_equal(self.words.take(entries), distinct).fill_null(True))
-        new_words = distinct.take(new)
-        new_ids = encode(new_words.to_numpy(zero_copy_only=False).tolist())
-        free = entries == 0
-        entries[new] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, new_words])
-        self.ids = pa.concat_arrays([self.ids, pa.array(new_ids, pa.large_binary())])
-        self._slots[slots[free]] = entries[free]
-        return self.ids.take(entries)
+        is_new = pc.not_equal(self._words.take(entries), distinct.view(pa.binary()))
+        new_words = distinct.filter(is_new)
+        new_ids = pa.array(encode(new_words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        new_slots = slots[np.flatnonzero(is_new)]
+        self._remember(new_slots, Ragged.from_binary(new_words), Ragged.from_binary(new_ids))
+        return pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+
+    def _remember(self, slots: np.ndarray, words: Ragged, ids: Ragged) -> None:
+        self.is_full = not (self._words.has_room(words) and self._ids.has_room(ids))
+        if not self.is_full:
+            free = np.flatnonzero(self._slots[slots] == 0)
+            self._slots[slots[free]] = self._words.count + free
+            self._words.extend(words)
+            self._ids.extend(ids)
 
 
 class WordMemory:
@@ -57,7 +89,7 @@ class WordMemory:
         table = shelf.pop() if shelf else _Table()
         coded = words.dictionary_encode()
         ids = table.look_up(coded.dictionary, encode_new).take(coded.indices)
-        if table.words.nbytes + table.ids.nbytes <= _MOST_BYTES:
+        if not table.is_full:
             shelf.append(table)
         by_word = Ragged.from_binary(ids, self._dtype)
         return Ragged(by_word.values, by_word.bounds[bounds])
