@@ -17,6 +17,9 @@ from adtally.llm.batches import ids_and_texts, text_or_empty
 from adtally.llm.word_memory import WordMemory
 from adtally.llm.words import is_letter, is_space
 
+# Signs that may trail a word. Those of contractions and special tokens are not among them.
+_TRAILING_SIGNS = '!"#$%&)*,.:;?'
+
 
 def vocabulary_file(name: str) -> str:
     """Return the path of a file in the folder that ``TOKENIZER_DIR`` names."""
@@ -36,21 +39,24 @@ def ids_and_valid_texts(documents: DataFrame) -> DataFrame:
 def _split_words(texts: pa.Array) -> pa.ListArray:
     """Cut texts into words, such that few of them differ only by their place in a sentence.
 
-    The cuts are at white space and between an ASCII letter and a full stop or comma. A first
+    The cuts are at white space and between an ASCII letter and a trailing sign. A first
     letter from A to Z is put in lower case.
     """
     data = Ragged.from_binary(texts)
-    marks = np.flatnonzero((data.values == ord(".")) | (data.values == ord(",")))
-    marks = marks[is_letter(data.values[marks - 1])]
+    signs = list(_TRAILING_SIGNS.encode())
+    marks = np.flatnonzero(data.values - np.uint8(min(signs)) <= max(signs) - min(signs))
+    marks = marks[np.isin(data.values[marks], signs) & is_letter(data.values[marks - 1])]
     spaced = np.insert(data.values, marks, ord(" "))
     capitals = np.flatnonzero(spaced - np.uint8(ord("A")) < 26)
-    spaced[capitals[is_space(spaced[capitals - 1])]] |= 0x20
+    # An accent that follows may combine with the small letter but not with the capital.
+    unaccented = spaced.take(capitals + 1, mode="clip") < 0x80
+    spaced[capitals[is_space(spaced[capitals - 1]) & unaccented]] |= 0x20
     rows = Ragged(spaced, data.bounds + np.searchsorted(marks, data.bounds))
     return pc.ascii_split_whitespace(rows.to_binary().view(pa.string()))
 
 
 class SubwordEncoder:
-    """A ``tokenizers`` vocabulary that is read on the driver and used in tasks.
+    """A ``tokenizers`` vocabulary that is read once and sent to all tasks.
 
     A vocabulary that ignores case and white space is applied word by word, others to whole texts.
 
@@ -78,6 +84,7 @@ class SubwordEncoder:
     @staticmethod
     def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         probe = " It's  of the, e.g.\t1 2\n\n. ,\x0bx\x0cy\r\nz... "
+        probe += "".join(f"word{sign}{sign}s " for sign in _TRAILING_SIGNS)
         probe += " ".join(added.content for added in tokenizer.get_added_tokens_decoder().values())
         [words] = _split_words(pa.array([probe])).to_pylist()
         by_word = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)

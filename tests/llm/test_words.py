@@ -40,7 +40,7 @@ def test_slices_cover_all_rows_and_never_cut_one():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(spark, name):
     rng = random.Random(1)
-    parts = [*"aBz.,'st1 \ń éİΣ日!", "<|endoftext|>", "'re", "the"]
+    parts = [*"aBz.,'st1 \ń éİΣ日!?*)", "<|endoftext|>", "'re", "the", " J\u030c"]
     texts = ODD_TEXTS[1:] + ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(3000)]
     encoder = SubwordEncoder(spark, vocabulary_file(name), end_id=1)
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
