@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from adtally.llm.arrays import Ragged
-from adtally.llm.batches import map_slices
+from adtally.llm.batches import map_slices, struct_of
 from adtally.llm.subwords import valid_text
 from adtally.llm.word_memory import WordMemory
 
@@ -206,3 +206,14 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     the vocabulary is an error.
     """
     return map_slices(ids, _Decoder(model), "string")
+
+
+def round_trip(text: Column | str, model: PieceModel) -> Column:
+    """Return the ``ids`` of each text and what they are ``decoded`` to, from one Python worker."""
+    encode, decode = _Encoder(model), _Decoder(model)
+
+    def compute(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return struct_of(ids=ids, decoded=decode(ids))
+
+    return map_slices(valid_text(text), compute, "ids array<int>, decoded string")

@@ -16,7 +16,7 @@ from adtally.llm.collision_counting import near_duplicate_vectors
 from adtally.llm.hilbert_shards import assign_shards
 from adtally.llm.language_model import score_with_attention
 from adtally.llm.packing import pack_documents
-from adtally.llm.piece_codec import PieceModel, decode_pieces, encode_pieces
+from adtally.llm.piece_codec import PieceModel, round_trip
 from adtally.llm.quality_ranking import PASS_MARK, rank_quality
 from adtally.llm.set_sketch import near_duplicate_classes
 from adtally.llm.subwords import vocabulary_file
@@ -148,11 +148,12 @@ def round_trip_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text with the SentencePiece model and decode it again."""
     model = PieceModel.load(vocabulary_file(PIECE_MODEL))
     texts = use_all_cores(_documents(spark, folder).select("doc_id", "text"))
-    return texts.withColumn("ids", encode_pieces("text", model)).select(
+    coded = texts.withColumn("pieces", round_trip("text", model)).select("doc_id", "pieces.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
