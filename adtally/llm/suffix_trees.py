@@ -12,6 +12,7 @@ Suffixes that ``repeat_screen`` proves to branch off above that depth are left o
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _HASH_BYTES = 8
 _SUBTREE_SHARE = 1 / 16
 # Subtree sizes are estimated from so many sampled paths per subtree of the greatest size.
 _SAMPLES_PER_SUBTREE = 16
+_MOST_CROWDED_PREFIXES = 1 << 22
 
 
 def _leaf_type(depth: int) -> np.dtype:
@@ -111,11 +113,11 @@ def _lengthen(prefixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return mix(prefixes + symbols + np.uint64(1))
 
 
-def _crowded_prefixes(passages: DataFrame, depth: int, largest: float) -> np.ndarray:
+def _crowded_prefixes(passages: DataFrame, depth: int, largest: float) -> np.ndarray | None:
     """Return the hashes of the prefixes under which more than ``largest`` distinct paths lie.
 
-    There are at most ``1 / _SUBTREE_SHARE`` of them per group and length. They only steer
-    leaves to tasks, so they are estimated from the paths that a hash selects.
+    They only steer leaves to tasks, so they are estimated from the paths that a hash selects.
+    If they are too many to send to every task the result is None, which stands for all prefixes.
     """
     stride = max(1, int(largest / _SAMPLES_PER_SUBTREE))
 
@@ -129,7 +131,7 @@ def _crowded_prefixes(passages: DataFrame, depth: int, largest: float) -> np.nda
                 prefixes[:, length + 1] = _lengthen(prefixes[:, length], symbols)
             yield pa.record_batch({"path": Ragged.from_matrix(prefixes.view(np.int64)).to_lists()})
 
-    crowded = (
+    crowded = materialize(
         passages.mapInArrow(sample, "path array<long>")
         .distinct()
         .select(F.explode("path").alias("prefix"))
@@ -137,12 +139,16 @@ def _crowded_prefixes(passages: DataFrame, depth: int, largest: float) -> np.nda
         .count()
         .where(F.col("count") * stride > max(largest, 1))
     )
+    if crowded.count() > _MOST_CROWDED_PREFIXES:
+        return None
     return np.sort(crowded.toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
-def subtree_prefixes(paths: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+def subtree_prefixes(paths: np.ndarray, crowded: np.ndarray | None) -> np.ndarray:
     """Return the hash of each path's shortest prefix that is not among the ``crowded``."""
     prefixes = np.zeros(len(paths), np.uint64)
+    if crowded is None:
+        return reduce(_lengthen, paths.T, prefixes)
     pending = np.arange(len(paths) if len(crowded) else 0)
     for symbols in paths.T:
         prefixes[pending] = longer = _lengthen(prefixes[pending], symbols[pending])

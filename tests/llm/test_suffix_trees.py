@@ -29,7 +29,9 @@ def kept(result) -> dict:
     return {row.doc_id: (row.n_words, row.n_removed, words_of(row.text)) for row in rows}
 
 
-def test_removal_is_that_of_remembering_every_window(spark, texts):
+@pytest.mark.parametrize("most_prefixes", [0, 1 << 22])
+def test_removal_is_that_of_remembering_every_window(spark, texts, monkeypatch, most_prefixes):
+    monkeypatch.setattr(suffix_trees, "_MOST_CROWDED_PREFIXES", most_prefixes)
     result = remove_repeats(frame(spark, texts), group_suffixes=5000)
     assert kept(result) == kept_by_hand(texts, 20)
 
