@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.text import quote_name
 from adtally.operators.ordering import with_cumulative_share, with_position
 from adtally.session import run_together
 
@@ -98,7 +99,7 @@ def assign_shards(
         documents.sparkSession, *(partial(_cell, documents, name, bits) for name in dimensions)
     )
     axes = [f"axis_{number}" for number in range(len(cells))]
-    kept = [documents[f"`{name}`"] for name in documents.drop(*_ADDED).columns]
+    kept = [F.col(quote_name(name)) for name in documents.drop(*_ADDED).columns]
     points = documents.select(
         F.struct(*kept).alias("row"),
         F.greatest(F.lit(1), F.lit(1) if weight is None else weight).cast("long").alias("weight"),

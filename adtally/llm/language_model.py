@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.text import quote_name
 from adtally.llm.arrays import Ragged
 from adtally.llm.attention import OPENING, Network, Shape, Strips, Trainer
 from adtally.llm.batches import map_slices, sliced
@@ -156,7 +157,7 @@ def score_with_attention(
         documents.select(
             ids.alias("ids"),
             F.when(is_training, F.pmod(F.xxhash64("text"), F.lit(_PHASE_ENDS[-1]))).alias("turn"),
-            *(documents[f"`{name}`"].alias(f"kept_{place}") for place, name in enumerate(kept)),
+            *(F.col(quote_name(name)).alias(f"kept_{place}") for place, name in enumerate(kept)),
         )
     )
     turn = F.col("turn")

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.text import quote_name
 from adtally.llm.arrays import Ragged
 from adtally.llm.batches import map_slices, sliced, struct_of, text_or_empty
 from adtally.llm.words import Words
@@ -91,7 +92,7 @@ def score_with_unigrams(
         text_or_empty(), settle_frequent, "n_tokens long, frequent_logs double, rare array<long>"
     )
     rows = materialize(
-        documents.select(settled, *(documents[f"`{name}`"] for name in kept))
+        documents.select(settled, *(F.col(quote_name(name)) for name in kept))
         .toDF("settled", *aliases)
         .select("settled.*", *aliases, F.size("settled.rare").alias("n_rare"))
         .withColumn("row", F.monotonically_increasing_id())
