@@ -23,6 +23,7 @@ from adtally.sources.json_files import find_values
 from adtally.sources.store import PartitionedStore, days_of
 
 _LINEAGE_TYPES = {"received_day": "string", "file_name": "string", "record_no": "bigint"}
+_RARE_SHARE = 0.01
 _HISTORY_SCHEMA = "version bigint, since_day string, path string, column string, type string"
 
 
@@ -116,7 +117,7 @@ def _as_type(text: Column, column_type: str) -> Column:
 
 
 def _sightings(records: DataFrame) -> DataFrame:
-    """Find the first ``day`` of each ``path`` and ``type``. A list counts as one string."""
+    """Give each ``path`` and ``type`` its first ``day`` and its number of ``values``."""
     number, in_list = F.col("number_value"), F.col("path") != F.col("field")
     # Whole numbers beyond the precision of a double are ids, so all their digits are kept.
     seen_type = (
@@ -131,9 +132,9 @@ def _sightings(records: DataFrame) -> DataFrame:
     return (
         json_values(records.select("received_day", "record"))
         .groupBy("path", "field", seen_type.alias("type"))
-        .agg(F.min("received_day").alias("day"))
+        .agg(F.min("received_day").alias("day"), F.count("*").alias("values"))
         .groupBy(F.when(in_list, list_path).otherwise(F.col("path")).alias("path"), "type")
-        .agg(F.min("day").alias("day"))
+        .agg(F.min("day").alias("day"), F.sum("values").alias("values"))
     )
 
 
@@ -163,7 +164,7 @@ class EvolvingLake:
 
     Attributes:
         max_keys: An object that comes with more different keys has keys that are really data.
-            It is kept whole in one column of JSON text.
+            It is kept whole in one column of JSON text, and only its common fields get their own.
         max_columns: If more columns would be needed even so, one takes each whole record.
     """
 
@@ -224,10 +225,14 @@ class EvolvingLake:
 
         seen = materialize(_sightings(records))
         maps = _enclosing_maps(seen, known_maps, self.max_keys)
-        seen = materialize(folded(seen.join(maps, "path", "left"), F.col("map")))
-        if len(known) + seen.where(is_new).select("path").distinct().count() > self.max_columns:
-            seen = folded(seen, F.lit(""))
-        return [tuple(row) for row in seen.select("day", "path", "type").collect()]
+        seen = materialize(seen.join(maps, "path", "left"))
+        is_rare = F.col("values") <= max(1, records.count() * _RARE_SHARE)
+        for into in (F.when(is_rare, F.col("map")), F.col("map"), F.lit("")):
+            columns = folded(seen, into)
+            added = columns.where(is_new).select("path").distinct().count()
+            if len(known) + added <= self.max_columns:
+                break
+        return [tuple(row) for row in columns.select("day", "path", "type").collect()]
 
     def _version(self, history: list[ColumnChange], number: int) -> PartitionedStore:
         columns = _columns_at(history, number).values()
