@@ -53,6 +53,20 @@ def map_slices(
     return F.arrow_udf(compute_all, result)(column)
 
 
+def map_slices_together(
+    column: Column | str, compute: Callable[[pa.Array], pa.Array], result: str
+) -> Column:
+    """Like ``map_slices``, but one Python worker computes all such columns of a projection.
+
+    It holds the results of a whole batch, so they should be no larger than the input.
+    """
+
+    def compute_batch(rows: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(rows[part]) for part in slices(rows)])
+
+    return F.arrow_udf(compute_batch, result)(column)
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Put arrays of equal length side by side."""
     return pa.record_batch(fields).to_struct_array()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, mix
-from adtally.llm.batches import map_slices, text_or_empty
+from adtally.llm.batches import map_slices_together, text_or_empty
 from adtally.llm.document_sets import DocumentSets
 from adtally.llm.set_linking import LinkRule, link_within_buckets
 from adtally.llm.words import Words, chain_hashes
@@ -94,7 +94,7 @@ def fingerprint(text: Column | str, scheme: SpotScheme = SpotScheme()) -> Column
         found = scheme.signatures(texts)
         return Ragged(found.values.view(np.int64), found.bounds).to_lists()
 
-    return map_slices(F.make_valid_utf8(text_or_empty(text)), compute, "array<long>")
+    return map_slices_together(F.make_valid_utf8(text_or_empty(text)), compute, "array<long>")
 
 
 def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
