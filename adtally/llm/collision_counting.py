@@ -91,26 +91,35 @@ def _rescaled(vectors: Ragged) -> np.ndarray:
 
 
 class _SortedLines:
-    """Vectors sorted along each line, and the window of each query in that order."""
+    """Vectors sorted along each line, and the window of each query in that order.
+
+    Ranks are coarsened to one byte. That can only widen a window, so no collision is lost.
+    """
 
     def __init__(self, places: np.ndarray, queries: np.ndarray, reach: float) -> None:
-        narrow = np.min_scalar_type(places.shape[1])
-        self._ranks = np.empty(places.shape, narrow)
-        self._firsts, self._widths = np.empty((2, *queries.shape), narrow)
-        for line, order in enumerate(np.argsort(places, axis=1)):
-            self._ranks[line, order] = np.arange(len(order))
-            window = [queries[line] - reach, queries[line] + reach]
-            firsts, ends = np.searchsorted(places[line, order], window)
-            self._firsts[line], self._widths[line] = firsts, ends - firsts
+        edges = np.sort(places, axis=1)[:, np.arange(1, 256) * places.shape[1] // 256]
+        self._ranks = np.empty(places.shape, np.uint8)
+        self._firsts, lasts = np.empty((2, *queries.shape), np.uint8)
+        for line, (own, asking) in enumerate(zip(places.argsort(), queries.argsort())):
+            self._ranks[line, own] = np.searchsorted(edges[line], places[line, own])
+            window = queries[line, asking] + [[-reach], [reach]]
+            self._firsts[line, asking], lasts[line, asking] = np.searchsorted(edges[line], window)
+        self._widths = lasts - self._firsts
 
     def collisions(self, queries: slice, vectors: slice) -> np.ndarray:
         """Count, for each of these queries and vectors, the lines on which they collide."""
         ranks = self._ranks[:, vectors]
         firsts, widths = self._firsts[:, queries, None], self._widths[:, queries, None]
-        counts = np.zeros((firsts.shape[1], ranks.shape[1]), np.min_scalar_type(len(ranks)))
-        for rank, first, width in zip(ranks, firsts, widths):
-            # Unsigned ranks before a window wrap around to beyond its width.
-            counts += (rank - first < width).view(np.uint8)
+        offsets = np.empty((firsts.shape[1], ranks.shape[1]), np.uint8)
+        inside = np.empty(offsets.shape, bool)
+        counts = np.zeros(offsets.shape, np.min_scalar_type(len(ranks)))
+        # A small buffer lets NumPy run along whole rows instead of copying them.
+        with np.errstate():
+            np.setbufsize(16)
+            for rank, first, width in zip(ranks, firsts, widths):
+                # Unsigned ranks before a window wrap around to beyond its width.
+                np.less_equal(np.subtract(rank, first, out=offsets), width, out=inside)
+                counts += inside.view(np.uint8)
         return counts
 
 
