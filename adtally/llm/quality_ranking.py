@@ -25,11 +25,13 @@ _KNOT_QUANTILES = (0.0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1.0)
 # Strengths are counted in steps of this size within these limits: 16,385 counts at most.
 _STEP, _STRONGEST = 1 / 128, 64.0
 _QUANTILES_TRIED = 10_000
+_PAIRS_AT_ONCE = 2048
 
 
 def _ramps(features: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    rises = (features[:, None, :] - knots[:-1]) / np.maximum(np.diff(knots, axis=0), 1e-3)
-    return np.clip(rises, 0, 1).reshape(len(features), knots[1:].size)
+    rises = features[:, None, :] - knots[:-1]
+    rises /= np.maximum(np.diff(knots, axis=0), 1e-3)
+    return rises.clip(0, 1, out=rises).reshape(len(features), knots[1:].size)
 
 
 def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -61,15 +63,17 @@ class QualityModel:
         )
 
 
-def fit_preferences(preferred: np.ndarray, other: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Minimize the logistic loss on the differences of paired rows by Newton's method."""
-    differences = (preferred - other).astype(np.float64)
+def fit_preferences(differences: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Minimize the logistic loss on rows of preferred minus other features, by Newton's method."""
     weights = np.zeros(differences.shape[1])
     for _ in range(50):
-        upset = (1 - np.tanh(differences @ weights / 2)) / 2
-        gradient = penalty * weights - upset @ differences
-        curvature = (differences.T * (upset * (1 - upset))) @ differences
-        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), gradient)
+        gradient, curvature = penalty * weights, penalty * np.eye(len(weights))
+        for first in range(0, len(differences), _PAIRS_AT_ONCE):
+            pairs = differences[first : first + _PAIRS_AT_ONCE].astype(np.float64)
+            upset = (1 - np.tanh(pairs @ weights / 2)) / 2
+            gradient -= upset @ pairs
+            curvature += (pairs.T * (upset * (1 - upset))) @ pairs
+        step = np.linalg.solve(curvature, gradient)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
@@ -80,13 +84,14 @@ def _fit(features: np.ndarray, good: np.ndarray, seed: int) -> QualityModel:
     """Pair good with bad rows at random, using every row of each kind about equally often."""
     known = features if len(features) else np.zeros((1, len(FEATURES)), np.float32)
     knots = np.quantile(known, _KNOT_QUANTILES, axis=0).astype(np.float32)
-    ramps = _ramps(features, knots)
     random = np.random.default_rng(seed)
     pairs = 0 if good.all() or not good.any() else len(good)
     preferred, other = (
         np.resize(random.permutation(np.flatnonzero(kind)), pairs) for kind in (good, ~good)
     )
-    return QualityModel(knots, fit_preferences(ramps[preferred], ramps[other]))
+    differences = _ramps(features[preferred], knots)
+    differences -= _ramps(features[other], knots)
+    return QualityModel(knots, fit_preferences(differences))
 
 
 def _quantiles(strength: DataFrame, shares: np.ndarray) -> np.ndarray:
@@ -126,8 +131,8 @@ def rank_quality(
         labels: ``doc_id`` and ``quality``. A document with quality 1 is preferred to one with 0.
         reject_share: The quantile of all strengths below which documents fail. By default it is
             the quantile that agrees best with the labels.
-        max_labelled: The most labelled rows to learn from. They are chosen by a hash, and their
-            features are all that reaches the driver.
+        max_labelled: The most labelled rows to learn from. They are chosen by a hash, and only
+            their features are collected.
 
     Returns:
         The model, and each row's ``doc_id`` and ``score``; ``PASS_MARK`` or more passes.

@@ -24,7 +24,7 @@ SPOILERS = [
 def corpus():
     rng = random.Random(2)
     writers = (" ".join if number % 5 else rng.choice(SPOILERS) for number in range(600))
-    return [(number, write(prose(rng, rng.randint(30, 300)))) for number, write in enumerate(writers)]
+    return list(enumerate(write(prose(rng, rng.randint(30, 300))) for write in writers))
 
 
 def labels(spark, rows):
@@ -41,7 +41,7 @@ def test_fitting_recovers_the_weights_behind_noisy_preferences():
     rng = np.random.default_rng(0)
     truth, (one, other) = np.array([2.0, -1.0, 0.0]), rng.normal(size=(2, 20_000, 3))
     wins = (rng.random(len(one)) < 1 / (1 + np.exp((other - one) @ truth)))[:, None]
-    fitted = fit_preferences(np.where(wins, one, other), np.where(wins, other, one))
+    fitted = fit_preferences(np.where(wins, one - other, other - one))
     assert fitted == pytest.approx(truth, abs=0.1)
 
 
