@@ -80,6 +80,17 @@ def fit_preferences(differences: np.ndarray, penalty: float = 1.0) -> np.ndarray
     return weights
 
 
+def _labelled_sample(measured: DataFrame, labels: DataFrame, size: int, seed: int) -> pa.Table:
+    """Collect ``features`` and ``good`` for at most ``size`` labelled ids, chosen by a hash."""
+    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
+    verdicts = materialize(verdicts.join(measured, "doc_id", "semi"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(max(1, verdicts.count())))
+    # Without the filter every task would send its own best rows to the one that picks among them.
+    chosen = verdicts.where(draw < 2 * size).orderBy(draw, "doc_id").limit(size)
+    sample = measured.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
+    return sample.agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
+
+
 def _fit(features: np.ndarray, good: np.ndarray, seed: int) -> QualityModel:
     """Pair good with bad rows at random, using every row of each kind about equally often."""
     known = features if len(features) else np.zeros((1, len(FEATURES)), np.float32)
@@ -131,7 +142,7 @@ def rank_quality(
         labels: ``doc_id`` and ``quality``. A document with quality 1 is preferred to one with 0.
         reject_share: The quantile of all strengths below which documents fail. By default it is
             the quantile that agrees best with the labels.
-        max_labelled: The most labelled rows to learn from. They are chosen by a hash, and only
+        max_labelled: The most labelled ids to learn from. They are chosen by a hash, and only
             their features are collected.
 
     Returns:
@@ -146,13 +157,7 @@ def rank_quality(
             "doc_id", map_slices(F.col("text"), measure, "binary").alias("features")
         )
     )
-    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-    sample = (
-        measured.join(verdicts, "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "features")
-        .limit(max_labelled)
-        .toArrow()
-    )
+    sample = _labelled_sample(measured, labels, max_labelled, seed)
     features, good = _matrix(sample["features"]), sample["good"].to_numpy()
     model = _fit(features, good, seed)
 
