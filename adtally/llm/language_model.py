@@ -1,9 +1,9 @@
 """Scoring texts with a self-attention language model that is trained on the corpus itself.
 
-The network predicts the class of the next subword. Frequent ids are classes of their own, and
-the others share classes, within which their counts divide the probability. Training is local
-gradient descent with averaging: in each of a few phases, every task improves the current weights
-on its own documents, and the results are averaged. Every training token is used in one phase.
+The network predicts the class of the next subword. Ids that follow the same kinds of ids share a
+class, within which their counts divide the probability. Training is local gradient descent with
+averaging: in each of a few phases, every task improves the current weights on its own documents,
+and the results are averaged. Every training token is used in one phase.
 """
 
 import math
@@ -28,19 +28,36 @@ from adtally.scratch import materialize
 # that start from poor weights drift apart the most.
 _PHASE_ENDS = (0, 2, 8, 24, 64)
 _SMOOTHING = 0.1
+_CONTEXTS = 61
+# What a token is taken to lose by sharing a class, beyond what the id before it shows. This gives
+# spare classes to frequent ids, which longer contexts may tell apart.
+_COST_OF_SHARING = 0.05
 # Weights are summed in whole multiples of this, so that the order of tasks plays no part.
 _WEIGHT_UNIT = 2.0**-16
 
 
-def _classes_by_rank(shares: np.ndarray, classes: int) -> np.ndarray:
-    """Cut descending shares into runs: each takes its even part of what is left, or one share."""
-    running = np.cumsum(shares)
-    ends = [0]
-    for left in range(classes, 1, -1):
-        taken = running[ends[-1] - 1] if ends[-1] else 0
-        end = np.searchsorted(running, taken + (running[-1] - taken) / left, side="right")
-        ends.append(max(end, ends[-1] + 1))
-    return np.repeat(np.arange(classes), np.diff([*ends, len(shares)]))
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    smoothed = counts + _SMOOTHING
+    return np.log(smoothed / smoothed.sum(axis=-1, keepdims=True))
+
+
+def _cluster(counts: np.ndarray, classes: int, passes: int = 10) -> np.ndarray:
+    """Group rows of counts by their proportions, with k-means on the log likelihood.
+
+    Each class starts from, and keeps, the row that the classes before it explain worst.
+    """
+    best = (counts * _log_shares(counts)).sum(axis=1)
+    loss, seeds = best - counts @ _log_shares(counts.sum(axis=0)), []
+    for _ in range(classes):
+        seeds.append((loss + _COST_OF_SHARING * counts.sum(axis=1)).argmax())
+        loss = np.minimum(loss, best - counts @ _log_shares(counts[seeds[-1]]))
+        loss[seeds[-1]] = -np.inf
+    centres = counts[seeds]
+    for _ in range(passes):
+        class_of = (counts @ _log_shares(centres).T).argmax(axis=1)
+        class_of[seeds] = np.arange(classes)
+        centres = np.eye(classes)[class_of].T @ counts
+    return class_of
 
 
 @dataclass(frozen=True)
@@ -55,16 +72,21 @@ class LanguageModel:
 
     @classmethod
     def untrained(cls, counts: np.ndarray, shape: Shape, seed: int) -> Self:
-        """Return a model that predicts every id by its smoothed count alone."""
-        shares = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum()
-        by_frequency = np.argsort(-shares, kind="stable")
-        ranks = np.argsort(by_frequency)
-        class_of = _classes_by_rank(shares[by_frequency], shape.classes)[ranks]
-        class_shares = np.bincount(class_of, shares)
+        """Return a model that predicts every id by its smoothed count alone.
+
+        ``counts`` has a row for each id and a column for each kind of id before it.
+        """
+        shares = np.exp(_log_shares(counts.sum(axis=1)))
+        ranks = np.argsort(np.argsort(-shares, kind="stable"))
         # The rare ids share the last eighth of the inputs.
         pool = max(1, shape.inputs // 8)
         own = OPENING + 1 + ranks
         input_of = np.where(own < shape.inputs, own, shape.inputs - 1 - ranks % pool)
+        inputs, rows = np.unique(input_of, return_inverse=True)
+        by_input = np.zeros((len(inputs), counts.shape[1]))
+        np.add.at(by_input, rows, counts)
+        class_of = _cluster(by_input, shape.classes)[rows]
+        class_shares = np.bincount(class_of, shares)
         return cls(
             shape,
             shape.initial_weights(class_shares, seed),
@@ -97,15 +119,18 @@ def _entries(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_ids(texts: DataFrame, encoder: SubwordEncoder) -> np.ndarray:
-    size, dtype = encoder.size, encoder.dtype
+    """Count each id apart by the remainder of the id before it."""
+    size, dtype = encoder.size * _CONTEXTS, encoder.dtype
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in sliced(batches, "ids"):
-            counts += np.bincount(Ragged.from_binary(batch["ids"], dtype).values, minlength=size)
+            ids = Ragged.from_binary(batch["ids"], dtype).values
+            np.add.at(counts, ids.astype(np.intp) * _CONTEXTS + np.roll(ids, 1) % _CONTEXTS, 1)
         yield _entries(counts)
 
-    return _summed(texts.select("ids").mapInArrow(count, "index long, value long"), size)
+    entries = texts.select("ids").mapInArrow(count, "index long, value long")
+    return _summed(entries, size).reshape(-1, _CONTEXTS)
 
 
 def _improve(

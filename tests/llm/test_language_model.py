@@ -18,7 +18,7 @@ SHAPE = Shape(inputs=16, width=4, hidden=6, classes=5)
 
 @pytest.fixture(scope="module")
 def model():
-    untrained = LanguageModel.untrained(np.arange(30) ** 2, SHAPE, seed=0)
+    untrained = LanguageModel.untrained(np.arange(90).reshape(30, 3) ** 2 % 17, SHAPE, seed=0)
     weights = np.random.default_rng(0).normal(0, 0.5, len(untrained.weights))
     return replace(untrained, weights=weights)
 
@@ -56,6 +56,12 @@ def test_the_probabilities_of_all_next_ids_add_up_to_one(model):
     assert (10 ** model.log10_probabilities(continued).to_matrix()[:, -1]).sum() == pytest.approx(1)
 
 
+def test_ids_that_follow_the_same_ids_share_a_class():
+    counts = np.array([[90, 0], [0, 80], [70, 1], [1, 60], [50, 0]])
+    classes = LanguageModel.untrained(counts, replace(SHAPE, classes=2), seed=0).class_of
+    assert classes[0] == classes[2] == classes[4] != classes[1] == classes[3]
+
+
 def test_the_gradient_matches_finite_differences(model, ids):
     strips = model.strips(ids.take(np.arange(5)))
 
