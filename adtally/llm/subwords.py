@@ -2,8 +2,9 @@
 
 import os
 from array import array
-from collections.abc import Sequence
-from itertools import batched, chain, filterfalse
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from adtally.llm.arrays import Ragged
 from adtally.llm.batches import ids_and_texts, text_or_empty
@@ -55,6 +57,13 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(rows.to_binary().view(pa.string()))
 
 
+def _bare(tokenizer: Tokenizer) -> Tokenizer:
+    """Return the same model without the steps that leave words of a to z as they are."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    return bare
+
+
 class SubwordEncoder:
     """A ``tokenizers`` vocabulary that is read once and sent to all tasks.
 
@@ -74,6 +83,9 @@ class SubwordEncoder:
         self.size = max(tokenizer.get_vocab_size(), self.end_id + 1)
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._word_by_word = self._works_word_by_word(tokenizer)
+        plain = f"the {ascii_lowercase} is a word"
+        expected = tokenizer.encode(plain, add_special_tokens=False).ids
+        self._bare_will_do = _bare(tokenizer).encode(plain).ids == expected
         self._ends_word = np.zeros(self.size, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
             vocabulary = tokenizer.get_vocab().items()
@@ -90,25 +102,34 @@ class SubwordEncoder:
         by_word = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return by_word.ids == tokenizer.encode(probe, add_special_tokens=False).ids
 
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
+    def _encode_each(self, tokenizer: Tokenizer, strings: Sequence[str]) -> list[bytes]:
         # Spark already runs a task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        coded = self._tokenizer.value.encode_batch_fast(strings, add_special_tokens=False)
+        coded = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return [array(self.dtype.char, one.ids).tobytes() for one in coded]
 
-    def _encode_letters(self, words: Sequence[str]) -> list[bytes]:
-        """Encode words as one text, which is twice as fast, if their ends tell their ids apart."""
-        ids = np.frombuffer(self._encode_each([" ".join(words)])[0], self.dtype)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._encode_each(list(words))
-        return Ragged(ids, np.append(0, ends)).to_binary().to_numpy(zero_copy_only=False).tolist()
+    def _encode_letters(self, tokenizer: Tokenizer, words: Sequence[str]) -> Iterator[bytes]:
+        """Encode many words as one text, which is faster, if their ends tell their ids apart."""
+        for part in batched(words, 1024):
+            ids = np.frombuffer(self._encode_each(tokenizer, [" ".join(part)])[0], self.dtype)
+            bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+            if len(bounds) - 1 == len(part):
+                yield from Ragged(ids, bounds).to_binary().to_numpy(zero_copy_only=False).tolist()
+            else:
+                yield from self._encode_each(tokenizer, part)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        letters = batched(filter(str.isalpha, words), 1024)
-        of_letters = chain.from_iterable(map(self._encode_letters, letters))
-        of_others = iter(self._encode_each(list(filterfalse(str.isalpha, words))))
-        return [next(of_letters if word.isalpha() else of_others) for word in words]
+        tokenizer = self._tokenizer.value
+        others, letters, plain = groups = [], [], []
+        kinds = [word.isalpha() and 1 + (word.isascii() and word.islower()) for word in words]
+        for kind, word in zip(kinds, words):
+            groups[kind].append(word)
+        encoded = (
+            iter(self._encode_each(tokenizer, others)),
+            self._encode_letters(tokenizer, letters),
+            self._encode_letters(_bare(tokenizer) if self._bare_will_do else tokenizer, plain),
+        )
+        return [next(encoded[kind]) for kind in kinds]
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Return each text's ids, without added special tokens, followed by the end id."""
@@ -116,7 +137,7 @@ class SubwordEncoder:
             words = _split_words(texts)
             ids = self._memory.encode(words.flatten(), words.offsets.to_numpy(), self._encode_words)
         else:
-            whole = pa.array(self._encode_each(texts.to_pylist()), pa.large_binary())
-            ids = Ragged.from_binary(whole, self.dtype)
+            whole = self._encode_each(self._tokenizer.value, texts.to_pylist())
+            ids = Ragged.from_binary(pa.array(whole, pa.large_binary()), self.dtype)
         closed = np.insert(ids.values, ids.bounds[1:], self.end_id)
         return Ragged(closed, ids.bounds + np.arange(len(ids.bounds)))
