@@ -136,20 +136,6 @@ def _summed_products(columns: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (columns @ others.mT).sum(axis=0)
 
 
-def _sums_by_row(rows: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    """Add each vector to its row of a matrix. Taken as complex, two numbers go in one step."""
-    pairs = vectors.view(np.result_type(vectors, np.complex64))
-    cells = np.arange(count * pairs.shape[-1]).reshape(count, -1)
-    sums = np.zeros(cells.size, pairs.dtype)
-    np.add.at(sums, cells.take(rows, axis=0).ravel(), pairs.ravel())
-    return sums.view(vectors.dtype)
-
-
-def _target_cells(batch: Strips, classes: int) -> np.ndarray:
-    rows = np.arange(len(batch.targets))[:, None] * classes + batch.targets
-    return rows * _STRIP + np.arange(_STRIP)
-
-
 class _Workspace:
     """Arrays that are reused from batch to batch and begin on a cache line."""
 
@@ -193,6 +179,19 @@ class Network:
         self.weights = self._space.array("weights", len(weights))
         self.weights[:] = weights
         self._matrices = shape.split(self.weights)
+        self._pair_cells = np.arange(shape.inputs * shape.width // 2).reshape(shape.inputs, -1)
+        strips = np.arange(_STRIPS_PER_BATCH)[:, None]
+        self._first_class_cells = strips * shape.classes * _STRIP + np.arange(_STRIP)
+
+    def _target_cells(self, batch: Strips) -> np.ndarray:
+        return self._first_class_cells[: len(batch.targets)] + batch.targets * _STRIP
+
+    def _sums_by_input(self, batch: Strips, vectors: np.ndarray) -> np.ndarray:
+        """Add up the vectors of each input. Taken as complex, two numbers go in one step."""
+        pairs = vectors.view(np.result_type(vectors, np.complex64))
+        sums = np.zeros(self._pair_cells.size, pairs.dtype)
+        np.add.at(sums, self._pair_cells.take(batch.inputs, axis=0).ravel(), pairs.ravel())
+        return sums.view(vectors.dtype)
 
     def _forward(self, batch: Strips) -> tuple[np.ndarray, ...]:
         """Return the activations, of which the last are the odds of each class."""
@@ -222,7 +221,7 @@ class Network:
         chances = []
         for batch in strips.batches():
             odds = self._forward(batch)[-1]
-            of_targets = odds.take(_target_cells(batch, self.shape.classes))
+            of_targets = odds.take(self._target_cells(batch))
             chances.append(of_targets / _column_sums(odds)[:, 0])
         return np.log(np.concatenate(chances)[strips.real])
 
@@ -235,11 +234,17 @@ class Network:
         weights, width, space = self._matrices, self.shape.width, self._space
         windows = _windows(embedded)
         from_own, from_context = weights["hidden"][:, :width], weights["hidden"][:, width:]
-        d_logits *= batch.real[:, None] / _column_sums(d_logits)
-        d_logits.ravel()[_target_cells(batch, self.shape.classes)] -= batch.real
-        d_output, active = _summed_products(d_logits, hidden), hidden > 0
+        # Dividing by the total odds is left to the narrower arrays on either side of them.
+        totals = _column_sums(d_logits)
+        np.subtract.at(d_logits.ravel(), self._target_cells(batch).ravel(), totals.ravel())
+        scale = np.greater(hidden, 0, out=space.array("scale", *hidden.shape))
+        scale *= batch.real[:, None] / totals
+        hidden *= scale
+        hidden_rows = space.array("hidden rows", *hidden.mT.shape)
+        hidden_rows[:] = hidden.mT
+        d_output = (d_logits @ hidden_rows).sum(axis=0)
         d_hidden = space.times("hidden", weights["output"].T, d_logits)
-        d_hidden *= active
+        d_hidden *= scale
         d_hidden[:, 0] = 0
         d_weights = _summed_products(d_hidden, both)
         d_context = space.times("queries", from_context.T, d_hidden)
@@ -262,7 +267,7 @@ class Network:
         d_embedded[:, :-1] += as_values[:, :, :BLOCK]
         d_embedded[:, 1:] += as_values[:, :, BLOCK:]
         gradients = (
-            _sums_by_row(batch.inputs, d_embedded, self.shape.inputs),
+            self._sums_by_input(batch, d_embedded),
             _summed_products(d_queries, both[:, :width]),
             np.bincount(np.abs(_DISTANCES).ravel(), d_distances.reshape(len(both), -1).sum(axis=0)),
             d_weights,
