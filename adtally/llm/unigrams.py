@@ -67,6 +67,8 @@ def score_with_unigrams(
         documents.where(is_training)
         .select(text_or_empty().alias("text"))
         .mapInArrow(_count_tokens, "token long, count long")
+        # The counts are already combined, and doing so again before the shuffle gains little.
+        .repartition("token")
         .groupBy("token")
         .agg(F.sum("count").alias("count"))
     )
