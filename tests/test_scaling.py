@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from adtally import PartitionedStore, scratch
+from adtally import CAMPAIGN_FEED, PAGED_FEED, PartitionedStore, scratch
 from adtally.analytics import reports
 from adtally.operators.dedup import deduplicate, without_keys
 from adtally.operators.lookup import join_on, look_up
@@ -13,6 +13,7 @@ from adtally.plans import analytics, conforming, estimates, landing
 from adtally.quality.repair import repair_labels
 from adtally.session import session_settings
 from adtally.sources.archive import Archive
+from adtally.sources.landing import read_landing_folder
 from tests.building import fact, facts, physical_plan
 from tests.comparing import assert_same_rows
 
@@ -50,6 +51,18 @@ def test_reading_and_conforming_need_no_shuffle_and_no_python(spark, awkward_arc
     assert not re.search("Exchange|Python|MapInArrow", physical_plan(plan(spark, awkward_archive)))
 
 
+@pytest.mark.parametrize("feed", [CAMPAIGN_FEED, PAGED_FEED], ids=["plain", "paged"])
+@pytest.mark.parametrize("flattened", [False, True], ids=["nested", "flattened"])
+def test_json_is_read_by_methods_that_the_jvm_compiles(spark, tmp_path, capsys, feed, flattened):
+    (tmp_path / "one.json").write_text('{"campaign_id": "c1", "metrics": {"clicks": 3}}')
+    feed = feed.with_flattened_keys() if flattened else feed
+    records = read_landing_folder(spark, str(tmp_path), [feed])
+    records.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= 8000 for size in sizes), sizes
+    assert [(row.id, row.clicks) for row in records.collect()] == [("c1", 3)]
+
+
 def test_conforming_reads_no_unmapped_field(spark, awkward_archive):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         plan = physical_plan(conforming.conform_nested_feed(spark, awkward_archive))
