@@ -37,7 +37,7 @@ def result_of(spark, request):
 
     def result(test, name, folder):
         for item in request.session.items:
-            if item.originalname == test.originalname:
+            if item.function is test.function:
                 key = (item.callspec.params["name"], folder)
                 runs[key] = runs.get(key) or pool.submit(run, *key)
         return runs[name, folder].result()
