@@ -1,4 +1,4 @@
-"""A small causal self-attention network in NumPy, with its gradients.
+"""A small causal self-attention network, with its gradients.
 
 Tokens are cut into blocks, and each block attends to a window of itself and the block before
 it. Windows thus overlap by half, and every token is predicted once, with at least a block of
@@ -7,28 +7,29 @@ softmax. The key and value projections are folded into the matrices before and a
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple, Self
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from adtally.llm.arrays import Ragged, bounds_of, ranges
+from adtally.llm.tensor_graphs import Graph
 
 BLOCK = 16
-# An odd number keeps the rows of a strip from competing for the same lines of the cache.
 STRIP_BLOCKS = 17
 # The input that stands before a text's first token.
 OPENING = 0
 _STRIP = BLOCK * STRIP_BLOCKS
 _STRIPS_PER_BATCH = 8
-# How far each place of a window (row) lies before each token of its block (column).
-_DISTANCES = BLOCK + np.arange(BLOCK) - np.arange(2 * BLOCK)[:, None]
-# Powers of 2 are computed twice as fast as those of e, so logits are scaled by this.
-_LOG2_E = 1 / math.log(2)
-# Scaled logits are clipped to this size, which spares the softmax its search for the maximum.
-_LOGIT_LIMIT = 30.0
+# The places of each block's window among the inputs of its strip.
+_WINDOWS = BLOCK * np.arange(STRIP_BLOCKS)[:, None] + np.arange(2 * BLOCK)
+# How far each token of a block (row) lies after each place of its window (column).
+_DISTANCES = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)
+# Logits are clipped to this size, so that no probability is rounded to 0.
+_LOGIT_LIMIT = 30 * math.log(2)
 
 
 class Strips(NamedTuple):
@@ -111,80 +112,111 @@ class Shape:
         return flat
 
 
-def _windows(rows: np.ndarray) -> np.ndarray:
-    """View strips that have a row per token as one such matrix per window."""
-    strip, token, unit = rows.strides
-    shape = (len(rows), STRIP_BLOCKS, 2 * BLOCK, rows.shape[2])
-    return np.ndarray(shape, rows.dtype, rows, strides=(strip, BLOCK * token, token, unit))
+class _Passes(Graph):
+    """The network's forward and backward passes over a batch, with a row per token.
 
+    Attributes:
+        chances: The probability of each class, for each token.
+    """
 
-def _blocks(columns: np.ndarray) -> np.ndarray:
-    """View strips that have a column per token as one such matrix per block."""
-    return columns.reshape(*columns.shape[:2], STRIP_BLOCKS, BLOCK).swapaxes(1, 2)
-
-
-def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp2(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-
-
-def _column_sums(columns: np.ndarray) -> np.ndarray:
-    return np.ones((1, columns.shape[1]), columns.dtype) @ columns
-
-
-def _summed_products(columns: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Add up, over all tokens, the outer product of a token's two columns."""
-    return (columns @ others.mT).sum(axis=0)
-
-
-class _Workspace:
-    """Arrays that are reused from batch to batch and begin on a cache line."""
-
-    def __init__(self, dtype: np.dtype) -> None:
-        self._dtype = dtype
-        self._arrays: dict[str, np.ndarray] = {}
-
-    def array(self, name: str, *shape: int) -> np.ndarray:
-        if name not in self._arrays or self._arrays[name].shape != shape:
-            memory = pa.allocate_buffer(math.prod(shape) * self._dtype.itemsize)
-            self._arrays[name] = np.frombuffer(memory, self._dtype).reshape(shape)
-        return self._arrays[name]
-
-    def times(self, name: str, matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Multiply all columns by one matrix."""
-        return np.matmul(matrix, columns, out=self.array(name, len(columns), len(matrix), _STRIP))
-
-    def times_blocks(self, name: str, matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Multiply each block of columns by its own matrix."""
-        result = self.array(name, len(columns), matrices.shape[2], _STRIP)
-        np.matmul(matrices, _blocks(columns), out=_blocks(result))
-        return result
-
-    def rows(self, name: str, columns: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """Turn each column into a row, and multiply that by a matrix."""
-        result = self.array(name, len(columns), _STRIP, matrix.shape[1])
-        np.matmul(columns.mT, matrix, out=result)
-        return result.reshape(len(columns), STRIP_BLOCKS, BLOCK, -1)
+    def __init__(self, shape: Shape, dtype: np.dtype) -> None:
+        super().__init__()
+        self._shape, self._dtype, op = shape, dtype, self.apply
+        for name, sizes in shape.layout().items():
+            self.input(name, dtype, *sizes)
+        self._windows = self.input("windows", dtype, "blocks", 2 * BLOCK, shape.width)
+        opens = self.input("opens", np.int32, "blocks")
+        self._own = op("Slice", self._windows, [BLOCK], [2 * BLOCK], [1])
+        self._queries = op("MatMul", self._own, op("Transpose", "query"))
+        scores = self._clipped(op("MatMul", self._queries, self._flipped(self._windows)))
+        # One matrix of biases for blocks inside a text, and one for those that open it.
+        visible = [(_DISTANCES >= 0) & (np.arange(2 * BLOCK) >= first) for first in (0, BLOCK)]
+        biases = op("Gather", "distance", _DISTANCES, axis=1)
+        biases = op("Add", biases, np.where(visible, 0, -np.inf).astype(dtype))
+        self._attention = op("Softmax", op("Add", scores, op("Gather", biases, opens)))
+        self._context = op("MatMul", self._attention, self._windows)
+        self._both = self._rows(op("Concat", self._own, self._context, axis=2))
+        # The first unit is constant, and its weights are the biases of the classes.
+        self._varies = (np.arange(shape.hidden) > 0).astype(dtype)
+        weights = op("Mul", op("Transpose", "hidden"), self._varies)
+        self._hidden = op("Relu", op("Gemm", self._both, weights, 1 - self._varies))
+        logits = op("MatMul", self._hidden, op("Transpose", "output"))
+        self.chances = op("Softmax", self._clipped(logits))
+
+    def _flipped(self, blocks: str) -> str:
+        return self.apply("Transpose", blocks, perm=(0, 2, 1))
+
+    def _rows(self, blocks: str) -> str:
+        return self.apply("Flatten", blocks, axis=-1)
+
+    def _clipped(self, logits: str) -> str:
+        return self.apply("Clip", logits, *np.array([-_LOGIT_LIMIT, _LOGIT_LIMIT], self._dtype))
+
+    def _summed_products(self, rows: str, others: str) -> str:
+        """Add up, over all tokens, the outer product of a token's two rows."""
+        return self.apply("Gemm", self._rows(rows), self._rows(others), transA=1)
+
+    def gradients(self) -> tuple[str, ...]:
+        """Add the backward pass, and return the gradients that ``Network.gradient`` joins."""
+        shape, dtype, op = self._shape, self._dtype, self.apply
+        targets = self.input("targets", np.int32, "tokens")
+        padding = self.input("padding", np.int64, "padded", 1)
+        zeros = self.input("zeros", dtype, "padded", shape.hidden)
+        certain = op("Gather", np.eye(shape.classes, dtype=dtype), targets)
+        d_logits = op("Sub", self.chances, certain)
+        # Nothing flows back through a unit that is 0, so padding adds to no gradient.
+        hidden = op("ScatterND", self._hidden, padding, zeros)
+        d_hidden = op("MatMul", d_logits, op("Mul", "output", self._varies))
+        d_hidden = op("Mul", d_hidden, op("CastLike", op("Greater", hidden, dtype.type(0)), hidden))
+        d_hidden = op("Reshape", d_hidden, [-1, BLOCK, shape.hidden])
+        d_own, d_context = (
+            op("MatMul", d_hidden, op("Slice", "hidden", [first], [first + shape.width], [1]))
+            for first in (0, shape.width)
+        )
+        d_attention = op("MatMul", d_context, self._flipped(self._windows))
+        # A product with ones sums each row and repeats that sum, faster than broadcasting does.
+        ones = np.ones((shape.width, 2 * BLOCK), dtype)
+        means = op("MatMul", op("Mul", d_context, self._context), ones)
+        d_scores = op("Mul", op("Sub", d_attention, means), self._attention)
+        d_queries = op("MatMul", d_scores, self._windows)
+        as_values = op("MatMul", self._flipped(self._attention), d_context)
+        as_keys = op("MatMul", self._flipped(d_scores), self._queries)
+        return (
+            op("Add", as_values, as_keys),
+            op("Add", d_own, op("MatMul", d_queries, "query")),
+            self._summed_products(d_queries, self._own),
+            op("ReduceSum", d_scores, [0]),
+            self._summed_products(d_hidden, self._both),
+            # This gives the transpose, as the narrower of the two arrays is the faster to flip.
+            self._summed_products(hidden, d_logits),
+        )
 
 
 class Network:
-    """Scores strips with, or improves, one vector of weights.
-
-    Activations have one matrix per strip with a column per token. Products of that size need no
-    repacking, and all other steps run along long rows.
-    """
+    """Scores strips with, or improves, one vector of weights."""
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape = shape
-        self._space = _Workspace(weights.dtype)
-        self.weights = self._space.array("weights", len(weights))
-        self.weights[:] = weights
+        self.weights = weights.copy()
         self._matrices = shape.split(self.weights)
         self._pair_cells = np.arange(shape.inputs * shape.width // 2).reshape(shape.inputs, -1)
-        strips = np.arange(_STRIPS_PER_BATCH)[:, None]
-        self._first_class_cells = strips * shape.classes * _STRIP + np.arange(_STRIP)
 
-    def _target_cells(self, batch: Strips) -> np.ndarray:
-        return self._first_class_cells[: len(batch.targets)] + batch.targets * _STRIP
+    @cached_property
+    def _forward(self) -> Callable:
+        passes = _Passes(self.shape, self.weights.dtype)
+        return passes.function(passes.chances)
+
+    @cached_property
+    def _backward(self) -> Callable:
+        passes = _Passes(self.shape, self.weights.dtype)
+        return passes.function(*passes.gradients())
+
+    def _arguments(self, batch: Strips) -> dict[str, np.ndarray]:
+        inputs = batch.inputs.take(_WINDOWS, axis=1).reshape(-1, 2 * BLOCK)
+        return self._matrices | {
+            "windows": self._matrices["embedding"].take(inputs, axis=0),
+            "opens": batch.opens.ravel().astype(np.int32),
+        }
 
     def _sums_by_input(self, batch: Strips, vectors: np.ndarray) -> np.ndarray:
         """Add up the vectors of each input. Taken as complex, two numbers go in one step."""
@@ -193,87 +225,36 @@ class Network:
         np.add.at(sums, self._pair_cells.take(batch.inputs, axis=0).ravel(), pairs.ravel())
         return sums.view(vectors.dtype)
 
-    def _forward(self, batch: Strips) -> tuple[np.ndarray, ...]:
-        """Return the activations, of which the last are the odds of each class."""
-        weights, width, space = self._matrices, self.shape.width, self._space
-        embedded = space.array("embedded", *batch.inputs.shape, width)
-        weights["embedding"].take(batch.inputs, axis=0, out=embedded, mode="clip")
-        windows = _windows(embedded)
-        both = space.array("both", len(embedded), 2 * width, _STRIP)
-        own, context = both[:, :width], both[:, width:]
-        own[:] = embedded[:, BLOCK:].mT
-        queries = space.times("queries", weights["query"] * _LOG2_E, own)
-        attention = _odds(space.times_blocks("attention", windows, queries))
-        visible = np.exp(weights["distance"].take(_DISTANCES)) * (_DISTANCES >= 0)
-        attention *= np.tile(visible, STRIP_BLOCKS)
-        _blocks(attention)[batch.opens, :BLOCK] = 0
-        attention *= 1 / _column_sums(attention)
-        np.matmul(windows.mT, _blocks(attention), out=_blocks(context))
-        hidden = space.times("hidden", weights["hidden"], both)
-        hidden.clip(0, np.inf, out=hidden)
-        # The first unit is constant, and its weights are the biases of the classes.
-        hidden[:, 0] = 1
-        odds = _odds(space.times("odds", weights["output"] * _LOG2_E, hidden))
-        return embedded, attention, both, hidden, odds
-
     def log_probabilities(self, strips: Strips) -> np.ndarray:
         """Return the natural logarithm of each real target's probability, in their order."""
-        chances = []
+        of_targets = []
         for batch in strips.batches():
-            odds = self._forward(batch)[-1]
-            of_targets = odds.take(self._target_cells(batch))
-            chances.append(of_targets / _column_sums(odds)[:, 0])
-        return np.log(np.concatenate(chances)[strips.real])
+            [chances] = self._forward(self._arguments(batch))
+            first_cells = np.arange(0, chances.size, self.shape.classes)
+            of_targets.append(chances.take(first_cells + batch.targets.ravel()))
+        return np.log(np.concatenate(of_targets)[strips.real.ravel()])
 
     def gradient(self, batch: Strips) -> np.ndarray:
-        """Return the gradient of the summed negative log probabilities of the real targets.
-
-        A gradient takes the place of its activation as soon as that is no longer needed.
-        """
-        embedded, attention, both, hidden, d_logits = self._forward(batch)
-        weights, width, space = self._matrices, self.shape.width, self._space
-        windows = _windows(embedded)
-        from_own, from_context = weights["hidden"][:, :width], weights["hidden"][:, width:]
-        # Dividing by the total odds is left to the narrower arrays on either side of them.
-        totals = _column_sums(d_logits)
-        np.subtract.at(d_logits.ravel(), self._target_cells(batch).ravel(), totals.ravel())
-        scale = np.greater(hidden, 0, out=space.array("scale", *hidden.shape))
-        scale *= batch.real[:, None] / totals
-        hidden *= scale
-        hidden_rows = space.array("hidden rows", *hidden.mT.shape)
-        hidden_rows[:] = hidden.mT
-        d_output = (d_logits @ hidden_rows).sum(axis=0)
-        d_hidden = space.times("hidden", weights["output"].T, d_logits)
-        d_hidden *= scale
-        d_hidden[:, 0] = 0
-        d_weights = _summed_products(d_hidden, both)
-        d_context = space.times("queries", from_context.T, d_hidden)
-        d_scores = space.times_blocks("scores", windows, d_context)
-        d_context *= both[:, width:]
-        d_scores -= _column_sums(d_context)
-        d_scores *= attention
-        d_distances = np.ones(STRIP_BLOCKS, both.dtype) @ d_scores.reshape(-1, STRIP_BLOCKS, BLOCK)
-        d_queries = space.times_blocks("queries", windows.mT, d_scores)
-
-        # The embeddings have a row per token, and so has all that flows back into them.
-        d_embedded = embedded.reshape(len(embedded), STRIP_BLOCKS + 1, BLOCK, width)
-        d_embedded[:, 0] = 0
-        d_embedded[:, 1:] = space.rows("rows", d_hidden, from_own)
-        d_embedded[:, 1:] += space.rows("rows", d_queries, weights["query"])
-        as_values, as_keys = space.array("windows", 2, *windows.shape)
-        np.matmul(_blocks(attention), space.rows("rows", d_hidden, from_context), out=as_values)
-        queries = space.rows("rows", both[:, :width], weights["query"].T.copy())
-        as_values += np.matmul(_blocks(d_scores), queries, out=as_keys)
-        d_embedded[:, :-1] += as_values[:, :, :BLOCK]
-        d_embedded[:, 1:] += as_values[:, :, BLOCK:]
+        """Return the gradient of the summed negative log probabilities of the real targets."""
+        dtype, padding = self.weights.dtype, np.flatnonzero(~batch.real)
+        arguments = self._arguments(batch) | {
+            "targets": batch.targets.ravel().astype(np.int32),
+            "padding": padding[:, None],
+            "zeros": np.zeros((len(padding), self.shape.hidden), dtype),
+        }
+        d_windows, d_own, d_query, d_biases, d_weights, d_output = self._backward(arguments)
+        halves = d_windows.reshape(len(batch.inputs), STRIP_BLOCKS, 2, -1)
+        d_embedded = np.zeros((len(halves), STRIP_BLOCKS + 1, halves.shape[-1]), dtype)
+        np.add(halves[:, :, 1], d_own.reshape(len(halves), STRIP_BLOCKS, -1), out=d_embedded[:, 1:])
+        d_embedded[:, :-1] += halves[:, :, 0]
         gradients = (
             self._sums_by_input(batch, d_embedded),
-            _summed_products(d_queries, both[:, :width]),
-            np.bincount(np.abs(_DISTANCES).ravel(), d_distances.reshape(len(both), -1).sum(axis=0)),
+            d_query,
+            np.bincount(np.abs(_DISTANCES).ravel(), d_biases.ravel()),
             d_weights,
-            d_output,
+            d_output.T,
         )
-        return np.concatenate(gradients, axis=None, dtype=both.dtype)
+        return np.concatenate(gradients, axis=None, dtype=dtype)
 
 
 class Trainer:

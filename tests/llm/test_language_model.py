@@ -2,13 +2,14 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import Ragged, bounds_of
-from adtally.llm.attention import BLOCK, OPENING, Network, Shape
+from adtally.llm.attention import BLOCK, OPENING, STRIP_BLOCKS, Network, Shape
 from adtally.llm.language_model import LanguageModel, score_with_attention
 from adtally.llm.unigrams import score_with_unigrams
 from tests.llm.corpora import ascii_lower, frame, with_clashing_columns, words_of
@@ -73,6 +74,25 @@ def test_the_gradient_matches_finite_differences(model, ids):
     assert Network(SHAPE, model.weights).gradient(strips) == pytest.approx(expected, abs=1e-3)
 
 
+def test_the_network_avoids_the_numpy_routines_that_are_slow_without_avx512(model, ids):
+    strips = model.strips(ids.take(np.arange(5)))
+    network = Network(SHAPE, model.weights.astype(np.float32))
+    slow = {name: Mock(wraps=getattr(np, name)) for name in ("exp2", "matmul")}
+    with patch.multiple(np, **slow):
+        network.log_probabilities(strips)
+        network.gradient(strips)
+    assert [name for name, routine in slow.items() if routine.called] == []
+
+
+@pytest.mark.parametrize("length", [1, 300, BLOCK * STRIP_BLOCKS])
+def test_single_precision_agrees_with_double_with_and_without_padding(model, length):
+    strips = model.strips(Ragged.from_matrix(np.arange(length)[None] ** 2 % 30))
+    single, double = (Network(SHAPE, model.weights.astype(dtype)) for dtype in "fd")
+    assert single.gradient(strips) == pytest.approx(double.gradient(strips), abs=1e-3)
+    expected = double.log_probabilities(strips)
+    assert single.log_probabilities(strips) == pytest.approx(expected, abs=1e-5)
+
+
 def test_training_learns_what_only_earlier_words_tell(spark, tokenizer_file):
     rng = random.Random(0)
     sounds = {"dog": "bark", "cat": "meow", "cow": "moo", "bee": "buzz"}
